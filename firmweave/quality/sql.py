@@ -75,7 +75,7 @@ INFERRED_TYPES = per_column(
 COLUMN_PROFILES = per_column(
     """count(*) AS row_count, count(*) - count(v) AS null_values,
        count(*) FILTER (regexp_full_match(v, ' *')) AS blank_values,
-       count(*) FILTER (v LIKE ' %' OR v LIKE '% ') - blank_values AS padded_values,
+       count(*) FILTER (regexp_matches(v, '^ +[^ ]|[^ ] +$')) AS padded_values,
        count(DISTINCT v) AS distinct_values, max(length(v)) AS max_length,
        (SELECT v FROM cells GROUP BY v ORDER BY count(v) DESC, v LIMIT 1) AS top_value,
        ifnull((SELECT count(v) FROM cells GROUP BY v ORDER BY 1 DESC LIMIT 1), 0) AS top_count"""

@@ -7,12 +7,14 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from firmweave.quality.sql import LABELLED_PAIRS
+
 # These hold the run's time, which no SQL can state.
 AUDIT_COLUMNS = ("data_carga_bronze", "data_processamento_silver", "data_atualizacao")
 
@@ -81,6 +83,19 @@ def assert_matches_sql(frame: DataFrame, tables: Tables, sql: str) -> int:
     return actual.num_rows
 
 
+class Accuracy(NamedTuple):
+    precision: float
+    recall: float
+
+
+def pairwise_accuracy(group_of: Mapping[str, str], tables: Tables, condition: str = "true") -> Accuracy:
+    """How well "these records are in one group" agrees with the clerks' verdicts that meet the condition."""
+    verdicts = tables.tuples(f"SELECT cid, other_feed, cleaned_key, label FROM ({LABELLED_PAIRS}) WHERE {condition}")
+    counts = Counter((group_of[f"places:{cid}"] == group_of[f"{feed}:{key}"], label) for cid, feed, key, label in verdicts)
+    hits = counts[True, True]
+    return Accuracy(hits / (hits + counts[True, False]), hits / (hits + counts[False, True]))
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     def name_of(data_type: pa.DataType) -> str:
         if pa.types.is_timestamp(data_type):
