@@ -18,7 +18,12 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # The frequent-items sketch miscounts by at most 3.5 / TRACKED_VALUES of the rows.
 TRACKED_VALUES = 4_000
 
-_DISTINCT_KEYS = {"companies": "id", "storefronts": "ifood_slug", "listings": "google_cid", "tax_ids": "rfb_document_number"}
+_DISTINCT_KEYS = {
+    "companies": "id",
+    "storefronts": "ifood_slug",
+    "listings": "google_cid",
+    "tax_ids": "rfb_document_number",
+}
 _ADDRESS = "concat(street_name, '|', street_number)"
 _KEY_KINDS = {
     PLACES: {"postal_code": "zipcode", "address": _ADDRESS},
@@ -55,7 +60,7 @@ def key_overlap(feeds: FeedFrames) -> DataFrame:
     )
     left, right = F.theta_sketch_estimate("lefts"), F.theta_sketch_estimate("rights")
     shared = F.least(left, right, F.theta_sketch_estimate(F.theta_intersection("lefts", "rights")))
-    return sketches.select("match_rule", left.alias("left_keys"), right.alias("right_keys"), shared.alias("shared_keys"))
+    return sketches.withColumns({"left_keys": left, "right_keys": right, "shared_keys": shared}).drop("lefts", "rights")
 
 
 def hot_keys(feeds: FeedFrames, min_share: float = 0.01) -> DataFrame:

@@ -27,7 +27,8 @@ def geocode_registry(feeds: FeedFrames) -> DataFrame:
     medians = exact_median(values.unpivot("area", list(POSITION), "axis", "degrees"), ["area", "axis"], "degrees")
     axes = ", ".join(f"max(if(axis = '{axis}', median, NULL)) AS {axis}" for axis in POSITION)
     level = "if(size(area) = 1, 'postal_code', 'address') AS match_level"
-    centres = materialize(medians.groupBy("area").agg(F.expr(f"struct({level}, max(value_count) AS points, {axes}) AS centre")))
+    centre = F.expr(f"struct({level}, max(value_count) AS points, {axes}) AS centre")
+    centres = materialize(medians.groupBy("area").agg(centre))
 
     registered = ["cnpj", "cep", "street_name", "street_number"]
     return (

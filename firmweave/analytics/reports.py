@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.feeds import DELIVERY, PLACES, REGISTRY, FeedFrames
+from firmweave.feeds import DELIVERY, PLACES, REGISTRY, Feed, FeedFrames
 from firmweave.functions.text import fold
 from firmweave.operators.joins import link, lookup
 from firmweave.operators.merge import filter_linked, union_all
@@ -53,11 +53,12 @@ def enrich(master: DataFrame, crosswalks: FeedFrames, feeds: FeedFrames) -> Data
     """For each master id, the phones, operating state and opening date of its source records."""
     says_open = "CASE lower(trim(is_operational)) WHEN 'true' THEN true WHEN 'false' THEN false END AS says_open"
     facts = {PLACES: ["phone", says_open], DELIVERY: ["phone"], REGISTRY: ["to_date(data_abertura) AS opened_on"]}
-    reached = [
-        link(bridge.distinct(), feeds.get(feed).selectExpr(feed.key, *facts[feed]).distinct(), {SOURCE_KEYS[feed]: feed.key}, "inner")
-        for feed, bridge in crosswalks.items()
-    ]
-    return union_all([master.selectExpr("id AS company_id"), *reached]).groupBy("company_id").agg(
+
+    def reached(feed: Feed) -> DataFrame:
+        known = feeds.get(feed).selectExpr(feed.key, *facts[feed]).distinct()
+        return link(crosswalks.get(feed).distinct(), known, {SOURCE_KEYS[feed]: feed.key}, "inner")
+
+    return union_all([master.selectExpr("id AS company_id"), *map(reached, facts)]).groupBy("company_id").agg(
         F.sort_array(F.collect_set("phone")).alias("phones"),
         F.max("says_open").alias("is_operational"),
         F.min("opened_on").alias("opened_on"),
@@ -67,7 +68,8 @@ def enrich(master: DataFrame, crosswalks: FeedFrames, feeds: FeedFrames) -> Data
 def company_groups(master: DataFrame) -> DataFrame:
     """Each company's branches, storefronts and listings, under the legal name that most branches have."""
     root = f"left(rfb_document_number, {COMPANY_ROOT_LENGTH}) AS company_root"
-    branches = materialize(master.where("has_rfb").selectExpr(root, "rfb_social_name", "rfb_situation", *SOURCE_KEYS.values()))
+    details = ["rfb_social_name", "rfb_situation", *SOURCE_KEYS.values()]
+    branches = materialize(master.where("has_rfb").selectExpr(root, *details))
     members = branches.selectExpr(
         "company_root",
         f"""stack(4, 'registrations', rfb_document_number,
@@ -80,7 +82,8 @@ def company_groups(master: DataFrame) -> DataFrame:
     names = filter_linked(branches, "rfb_social_name").groupBy("company_root", "rfb_social_name")
     votes = names.agg(F.count_distinct("rfb_document_number").alias("votes"))
     elected = best_per_key(votes, ["company_root"], [F.desc("votes"), "rfb_social_name"])
-    return counts.join(elected, "company_root", "left").selectExpr("company_root", "rfb_social_name AS legal_name", *kinds)
+    companies = counts.join(elected, "company_root", "left")
+    return companies.selectExpr("company_root", "rfb_social_name AS legal_name", *kinds)
 
 
 def delivery_prospects(master: DataFrame, per_group: int = 10, min_ratings: int = 10) -> DataFrame:
@@ -101,7 +104,8 @@ def category_activity_map(master: DataFrame) -> DataFrame:
     category = ["feed", "category"]
     both_feeds = f"stack(2, '{DELIVERY.name}', ifood_category, '{PLACES.name}', google_place_type) AS (feed, category)"
     linked = master.selectExpr(both_feeds, "rfb_cnae", "rfb_document_number").dropna()
-    counts = materialize(linked.groupBy(*category, "rfb_cnae").agg(F.count_distinct("rfb_document_number").alias("registrations")))
+    registrations = F.count_distinct("rfb_document_number").alias("registrations")
+    counts = materialize(linked.groupBy(*category, "rfb_cnae").agg(registrations))
     totals = counts.groupBy(*category).agg(
         F.sum("registrations").alias("total"), F.expr("min_by(rfb_cnae, struct(-registrations, rfb_cnae)) AS top_code")
     )
@@ -123,4 +127,5 @@ def opening_cohorts(registry: DataFrame, master: DataFrame) -> DataFrame:
         F.expr("count(ifood_slug) > 0 AS on_delivery"), F.expr("count(google_cid) > 0 AS on_map")
     )
     flags = [F.count_if(name).alias(name) for name in ("active", "on_delivery", "on_map")]
-    return lookup(members, presence, {"cnpj": "rfb_document_number"}).groupBy(*cohort).agg(F.count("*").alias("registrations"), *flags)
+    reached = lookup(members, presence, {"cnpj": "rfb_document_number"})
+    return reached.groupBy(*cohort).agg(F.count("*").alias("registrations"), *flags)

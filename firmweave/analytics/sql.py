@@ -12,11 +12,13 @@ COVERAGE_BY_AREA = f"""
     SELECT CASE grouping(state, city, district) WHEN 0 THEN 'district' WHEN 1 THEN 'city' WHEN 3 THEN 'state'
                 ELSE 'all' END AS area_level,
            state, city, district, {COVERAGE_COUNTS}
-    FROM (SELECT *, {", ".join(f"{fold(f'address_{c}')} AS {c}" for c in ("state", "city", "district"))} FROM ({MASTER}))
+    FROM (SELECT *, {fold("address_state")} AS state, {fold("address_city")} AS city,
+                 {fold("address_district")} AS district FROM ({MASTER}))
     GROUP BY ROLLUP (state, city, district)"""
 STOREFRONT_COMPLIANCE = query(
     """SELECT slug, cnpj,
-              ARRAY(SELECT DISTINCT status FROM registry r WHERE r.cnpj = s.cnpj AND status IS NOT NULL ORDER BY 1) AS statuses,
+              ARRAY(SELECT DISTINCT status FROM registry r WHERE r.cnpj = s.cnpj AND status IS NOT NULL ORDER BY 1)
+                  AS statuses,
               CASE WHEN cnpj IS NULL THEN 'no_tax_id'
                    WHEN cnpj IN (SELECT cnpj FROM registry WHERE status = 'ATIVA') THEN 'active'
                    WHEN cnpj IN (SELECT cnpj FROM registry) THEN 'inactive' ELSE 'unregistered' END AS verdict,
@@ -45,7 +47,8 @@ COMPANY_GROUPS = query(
                ORDER BY count(DISTINCT rfb_document_number) DESC, legal_name""",
 )
 DELIVERY_PROSPECTS = f"""
-    SELECT google_cid, {fold("address_state")} AS state, {fold("address_city")} AS city, google_place_type AS place_type,
+    SELECT google_cid, {fold("address_state")} AS state, {fold("address_city")} AS city,
+           google_place_type AS place_type,
            row_number() OVER (PARTITION BY state, city, place_type
                               ORDER BY google_rating DESC, google_rating_count DESC, google_cid) AS prospect_rank,
            name, rfb_document_number, google_rating, google_rating_count
@@ -59,7 +62,8 @@ CATEGORY_ACTIVITY_MAP = query(
        WINDOW codes AS (PARTITION BY feed, category)""",
     master=MASTER,
     counts=union_all(
-        f"""SELECT '{feed}' AS feed, {category} AS category, rfb_cnae, count(DISTINCT rfb_document_number) AS registrations
+        f"""SELECT '{feed}' AS feed, {category} AS category, rfb_cnae,
+                   count(DISTINCT rfb_document_number) AS registrations
             FROM master GROUP BY ALL"""
         for feed, category in (("delivery", "ifood_category"), ("places", "google_place_type"))
     ),
@@ -104,7 +108,8 @@ TRUE_DISTINCT_COVERAGE = f"""
     FROM ({MASTER}) GROUP BY ROLLUP (address_state)"""
 TRUE_KEY_OVERLAP = query(
     union_all(
-        f"""SELECT '{rule.name}' AS match_rule, count(l) AS left_keys, count(r) AS right_keys, count(l + r) AS shared_keys
+        f"""SELECT '{rule.name}' AS match_rule,
+                   count(l) AS left_keys, count(r) AS right_keys, count(l + r) AS shared_keys
             FROM (SELECT DISTINCT {", ".join(rule.columns)}, 1 AS l FROM {rule.left.name})
             NATURAL FULL JOIN (SELECT DISTINCT {", ".join(rule.columns)}, 1 AS r FROM {rule.right.name})
             WHERE {" || ".join(rule.columns)} IS NOT NULL"""
@@ -112,13 +117,14 @@ TRUE_KEY_OVERLAP = query(
     ),
     **CLEAN,
 )
+_ADDRESS = "street_name || '|' || street_number"
 TRUE_KEY_COUNTS = query(
     union_all(
         f"""SELECT '{feed}' AS feed, '{kind}' AS key_kind, {value} AS key_value, count(*) AS true_rows,
                    (SELECT count(*) FROM {feed}) AS feed_rows
             FROM {feed} WHERE key_value IS NOT NULL GROUP BY key_value"""
         for feed, postal_code in (("places", "zipcode"), ("delivery", "zipcode"), ("registry", "cep"))
-        for kind, value in (("tax_id", "cnpj"), ("postal_code", postal_code), ("address", "street_name || '|' || street_number"))
+        for kind, value in dict(tax_id="cnpj", postal_code=postal_code, address=_ADDRESS).items()
         if (feed, kind) != ("places", "tax_id")
     ),
     **CLEAN,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmweave.feeds import Feed
 from firmweave.operators.joins import drop_matching, keep_matching
-from firmweave.operators.merge import filter_linked, union_tagged
+from firmweave.operators.merge import filter_linked, union_all, union_tagged
 from firmweave.operators.ranking import best_per_key
 from firmweave.sources.keyed_table import KEY, KeyedTable
 from firmweave.sources.scratch import materialize
@@ -50,7 +50,7 @@ def latest_changes(feed: Feed, changes: DataFrame, per: Sequence[str] = ()) -> D
 def apply_changes(feed: Feed, raw: DataFrame, changes: DataFrame) -> DataFrame:
     """The raw feed after all these changes."""
     untouched = drop_matching(with_key(feed, raw), with_key(feed, changes), KEY)
-    return untouched.selectExpr(*feed.columns).union(latest_changes(feed, changes).where(IS_LIVE).selectExpr(*feed.columns))
+    return union_all([untouched, latest_changes(feed, changes).where(IS_LIVE)]).selectExpr(*feed.columns)
 
 
 def contenders(stored: DataFrame, arriving: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ class CurrentFeed:
     def start_from(self, raw: DataFrame) -> None:
         """Store the snapshot, unless an earlier run did."""
         if self.warehouse.latest(*self.table) is None:
-            KeyedTable.create(self.warehouse, *self.table, as_snapshot(self.feed, raw))
+            KeyedTable.stage(self.warehouse, *self.table, as_snapshot(self.feed, raw)).commit()
 
     def merge(self, changes: DataFrame, fold: bool = False) -> None:
         """Insert, update and delete. `fold` leaves the result as a single table, as after a large batch."""
@@ -86,4 +86,5 @@ class CurrentFeed:
 
     def read(self) -> DataFrame:
         """The live rows, each with the `change_id` that made it; null for rows of the snapshot."""
-        return KeyedTable.open(self.warehouse, *self.table).read().where(IS_LIVE).selectExpr(*self.feed.columns, "change_id")
+        rows = KeyedTable.open(self.warehouse, *self.table).read()
+        return rows.where(IS_LIVE).selectExpr(*self.feed.columns, "change_id")

@@ -43,7 +43,8 @@ MASTER_DIFFERENCES = query(
               (SELECT count(*) FROM later WHERE id = d.id) AS new_rows,
               CASE WHEN id NOT IN (SELECT id FROM earlier) THEN 'added'
                    WHEN id NOT IN (SELECT id FROM later) THEN 'removed' ELSE 'changed' END AS change_kind
-       FROM (SELECT id FROM (FROM earlier EXCEPT FROM later) UNION SELECT id FROM (FROM later EXCEPT FROM earlier)) d""",
+       FROM (SELECT id FROM (FROM earlier EXCEPT FROM later)
+             UNION SELECT id FROM (FROM later EXCEPT FROM earlier)) d""",
     earlier=MASTER,
     later=CURRENT_MASTER,
 )
@@ -53,7 +54,8 @@ ID_REDIRECTS = query(
     later=CURRENT_MASTER,
     retired=f"FROM ({MASTER}) ANTI JOIN later USING (id)",
     successors=union_all(
-        f"""SELECT r.id, {preference} AS preference, '{key}' AS matched_on, min(l.id) AS new_id, count(DISTINCT l.id) AS heirs
+        f"""SELECT r.id, {preference} AS preference, '{key}' AS matched_on,
+                   min(l.id) AS new_id, count(DISTINCT l.id) AS heirs
             FROM retired r JOIN later l USING ({key}) GROUP BY r.id"""
         for preference, key in enumerate(("ifood_slug", "google_cid", "rfb_document_number"))
     ),
@@ -73,7 +75,7 @@ STATUS_HISTORY = query(
     **STATUS_EVENTS,
     instants="SELECT DISTINCT ON (cnpj, changed_at) * FROM events ORDER BY change_id DESC",
     starts=f"""FROM instants {_IN_TIME}
-               QUALIFY lag(listed) OVER in_time IS DISTINCT FROM listed OR lag(status) OVER in_time IS DISTINCT FROM status""",
+               QUALIFY lag((listed, status)) OVER in_time IS DISTINCT FROM (listed, status)""",
 )
 STATUS_AS_OF = query(
     f"""SELECT DISTINCT ON (d.change_id) d.change_id, slug, d.changed_at, d.cnpj, e.status,
@@ -88,7 +90,8 @@ LATENESS = union_all(
     query(
         f"""SELECT '{feed.name}' AS feed, {utc("received_at")}::DATE AS received_on,
                    count(DISTINCT change_id) AS changes, count(*) - changes AS repeats,
-                   count(DISTINCT change_id) FILTER (delay > 3600) AS over_one_hour, floor(max(delay))::BIGINT AS max_delay_s,
+                   count(DISTINCT change_id) FILTER (delay > 3600) AS over_one_hour,
+                   floor(max(delay))::BIGINT AS max_delay_s,
                    count(DISTINCT change_id) FILTER (overtaken) AS out_of_order
             FROM (SELECT *, EXISTS (FROM keyed o WHERE o.k = c.k AND o.received_at < c.received_at
                                                    AND o.changed_at > c.changed_at) AS overtaken FROM keyed c)

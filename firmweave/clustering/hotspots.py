@@ -12,21 +12,21 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.functions.geo import EARTH_RADIUS_M, Grid, distance_m, on_globe
+from firmweave.functions.geo import Grid, distance_m, on_globe
 from firmweave.operators.graph import connected_components
 from firmweave.operators.joins import link, lookup
 from firmweave.operators.merge import filter_linked, prefixed
 from firmweave.operators.ranking import best_per_key
-from firmweave.operators.spatial import POSITION, distance_to_other, pairs_within, with_cells_within, with_own_cell
+from firmweave.operators.spatial import (
+    AXES,
+    POSITION,
+    distance_to_other,
+    pairs_within,
+    with_cells_within,
+    with_own_cell,
+)
 from firmweave.sources.scratch import materialize
 
-# A position in space, in metres. Boxes in these axes don't break at the poles or the antimeridian.
-_AXES = {
-    "x": f"{EARTH_RADIUS_M} * cos(radians(latitude)) * cos(radians(longitude))",
-    "y": f"{EARTH_RADIUS_M} * cos(radians(latitude)) * sin(radians(longitude))",
-    "z": f"{EARTH_RADIUS_M} * sin(radians(latitude))",
-}
-
 
 def find_hotspots(places: DataFrame, radius_m: int = 150, min_points: int = 8) -> DataFrame:
     """Each located listing's `role` (core, border or noise) and `hotspot_id`, the lowest core cid of its hotspot."""
@@ -36,7 +36,8 @@ def find_hotspots(places: DataFrame, radius_m: int = 150, min_points: int = 8) -
     cores = sites.where("is_core")
 
     patches = materialize(_summarize_patches(cores))
-    connected = materialize(connected_components(patches.select("patch", "cid"), _touching(patches, cores, radius_m), "patch"))
+    touching = _touching(patches, cores, radius_m)
+    connected = materialize(connected_components(patches.select("patch", "cid"), touching, "patch"))
     names = connected.groupBy("component").agg(F.min("cid").alias("hotspot_id"))
     hotspots = lookup(connected, names, "component", "inner").select("patch", "hotspot_id")
     core_sites = materialize(lookup(cores, hotspots, "patch", "inner").select(*POSITION, "hotspot_id"))
@@ -60,10 +61,13 @@ def _sites_with_core_flag(points: DataFrame, radius_m: int, min_points: int) ->
 
 def _summarize_patches(cores: DataFrame) -> DataFrame:
     """Each patch's lowest core cid, the box around its core sites and the outermost of them."""
-    box = ", ".join(f"min({value}) AS min_{axis}, max({value}) AS max_{axis}" for axis, value in _AXES.items())
-    outermost = ", ".join(f"{end}_by(struct(latitude, longitude), {value})" for value in _AXES.values() for end in ("min", "max"))
+    box = ", ".join(f"min({value}) AS min_{axis}, max({value}) AS max_{axis}" for axis, value in AXES.items())
+    site = "struct(latitude, longitude)"
+    outermost = ", ".join(f"min_by({site}, {value}), max_by({site}, {value})" for value in AXES.values())
     return cores.groupBy("patch").agg(
-        F.min("cid").alias("cid"), F.expr(f"struct({box}) AS box"), F.expr(f"array_distinct(array({outermost})) AS outermost")
+        F.min("cid").alias("cid"),
+        F.expr(f"struct({box}) AS box"),
+        F.expr(f"array_distinct(array({outermost})) AS outermost"),
     )
 
 
@@ -78,12 +82,12 @@ def _touching(patches: DataFrame, cores: DataFrame, radius_m: int) -> DataFrame:
         return distance_m(a["latitude"], a["longitude"], b["latitude"], b["longitude"]) <= radius_m
 
     def near_box(box: str, low: dict[str, str], high: dict[str, str]) -> str:
-        gaps = (f"pow(greatest(0, {box}.min_{axis} - {high[axis]}, {low[axis]} - {box}.max_{axis}), 2)" for axis in _AXES)
+        gaps = (f"pow(greatest(0, {box}.min_{a} - {high[a]}, {low[a]} - {box}.max_{a}), 2)" for a in AXES)
         return f"{' + '.join(gaps)} <= {(radius_m + 1) ** 2}"
 
     anchored = patches.selectExpr("*", *(f"outermost[0].{name} AS {name}" for name in POSITION))
     around = with_cells_within(anchored, Grid(radius_m / math.sqrt(2)), 2 * radius_m, "other_patch")
-    corners = ({axis: f"box.{end}_{axis}" for axis in _AXES} for end in ("min", "max"))
+    corners = ({axis: f"box.{end}_{axis}" for axis in AXES} for end in ("min", "max"))
     settled = F.exists("outermost", lambda a: F.exists("other_outermost", lambda b: in_reach(a, b)))
     pairs = materialize(
         around.where("patch < other_patch")
@@ -94,8 +98,9 @@ def _touching(patches: DataFrame, cores: DataFrame, radius_m: int) -> DataFrame:
 
     sites, pair = cores.select("patch", *POSITION), ["patch", "other_patch"]
     unsettled = pairs.where("NOT settled")
-    facing = lookup(sites, unsettled, "patch", "inner").where(near_box("other_box", _AXES, _AXES))
+    facing = lookup(sites, unsettled, "patch", "inner").where(near_box("other_box", AXES, AXES))
     opposite = lookup(sites.withColumnRenamed("patch", "other_patch"), unsettled, "other_patch", "inner")
-    faced = opposite.where(near_box("box", _AXES, _AXES)).selectExpr(*pair, *(f"{name} AS other_{name}" for name in POSITION))
+    other_position = [f"{name} AS other_{name}" for name in POSITION]
+    faced = opposite.where(near_box("box", AXES, AXES)).selectExpr(*pair, *other_position)
     compared = link(facing, faced, pair, "inner").where(distance_to_other() <= radius_m)
     return pairs.where("settled").select(*pair).union(compared.select(*pair))

@@ -12,7 +12,9 @@ from firmweave.operators.merge import filter_linked
 from firmweave.sources.scratch import materialize
 
 
-def merge_duplicates(places: DataFrame, radius_m: int = SAME_SPOT_M, threshold: float = DUPLICATE_SIMILARITY) -> DataFrame:
+def merge_duplicates(
+    places: DataFrame, radius_m: int = SAME_SPOT_M, threshold: float = DUPLICATE_SIMILARITY
+) -> DataFrame:
     """Each listing with the survivor of its chain of duplicates: the one with most ratings.
 
     Listings with the same sign are tied to the lowest of them, and only those stand for the sign,

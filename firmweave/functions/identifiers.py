@@ -31,7 +31,8 @@ def lay_out(text: ColumnOrName, mask: str) -> Column:
             position += width
         else:
             pieces.append(F.lit(character * width))
-    return F.concat(*pieces)
+    # In this form the null check that a join pushes down reduces to one on the raw column.
+    return F.when(F.isnotnull(text), F.concat_ws("", *pieces))
 
 
 def format_tax_id(text: ColumnOrName) -> Column:

@@ -25,4 +25,5 @@ def mine_abbreviations(delivery: DataFrame, registry: DataFrame, min_support: in
         .where(F.col("support") >= min_support)
     )
     totals = rewrites.groupBy("short_form").agg(F.sum("support").alias("total"))
-    return lookup(rewrites, totals, "short_form", "inner").selectExpr(*rewrites.columns, "support / total AS confidence")
+    with_totals = lookup(rewrites, totals, "short_form", "inner")
+    return with_totals.selectExpr(*rewrites.columns, "support / total AS confidence")

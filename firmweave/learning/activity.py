@@ -39,8 +39,11 @@ def storefront_tokens(delivery: DataFrame) -> DataFrame:
 
 def train(tokens: DataFrame) -> DataFrame:
     """The model, from tokens with their storefront's `known_cnae`. A token has at most a row for each code."""
-    counts = filter_linked(tokens, "known_cnae").groupBy("token", F.col("known_cnae").alias("code")).agg(F.count("*").alias("seen"))
-    spread = counts.groupBy("token").agg(F.sum("seen").alias("token_seen"), F.expr("sum(cast(seen AS decimal(18)) * seen) AS token_squares"))
+    labelled = filter_linked(tokens, "known_cnae").withColumnRenamed("known_cnae", "code")
+    counts = labelled.groupBy("token", "code").agg(F.count("*").alias("seen"))
+    spread = counts.groupBy("token").agg(
+        F.sum("seen").alias("token_seen"), F.expr("sum(cast(seen AS decimal(18)) * seen) AS token_squares")
+    )
     return counts.join(spread, "token")
 
 
@@ -69,5 +72,8 @@ def predict(tokens: DataFrame, model: DataFrame) -> DataFrame:
         held_out.groupBy("slug", "code")
         .agg(F.expr(f"sum({vote}) AS votes"))
         .groupBy("slug")
-        .agg(F.expr("min_by(code, struct(-votes, code)) AS predicted_cnae"), F.expr("max(votes) / sum(votes) AS confidence"))
+        .agg(
+            F.expr("min_by(code, struct(-votes, code)) AS predicted_cnae"),
+            F.expr("max(votes) / sum(votes) AS confidence"),
+        )
     )

@@ -33,7 +33,8 @@ def count_agreement_patterns(left: DataFrame, right: DataFrame, block: str, fiel
     rows = union_all(side.select(block, *fields, F.lit(side is left).alias("is_left")) for side in (left, right))
     subsets = [[block, *compress(fields, flags)] for flags in _patterns(len(fields))]
     groups = filter_linked(rows, block).groupingSets(subsets, block, *fields).agg(
-        F.expr("cast(count_if(is_left) AS decimal(18)) * count_if(NOT is_left) AS pairs"), F.grouping_id().alias("left_out")
+        F.expr("cast(count_if(is_left) AS decimal(18)) * count_if(NOT is_left) AS pairs"),
+        F.grouping_id().alias("left_out"),
     )
     nulls = " + ".join(f"int({name} IS NULL)" for name in fields)
     agreeing = groups.where(f"pairs > 0 AND {nulls} = bit_count(left_out)").groupBy("left_out").sum("pairs")
@@ -47,7 +48,9 @@ def count_agreement_patterns(left: DataFrame, right: DataFrame, block: str, fiel
     return counts
 
 
-def fit_mixture(counts: Sequence[int], fields: int, iterations: int = ITERATIONS) -> tuple[np.ndarray, np.ndarray, float]:
+def fit_mixture(
+    counts: Sequence[int], fields: int, iterations: int = ITERATIONS
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Each field's chance of agreeing among matches (m) and non-matches (u), and the share of matches."""
     agrees, pairs = _patterns(fields), np.array(counts, dtype=float)
     share, m, u = INITIAL_MATCH_SHARE, np.full(fields, INITIAL_M), np.full(fields, INITIAL_U)
@@ -60,11 +63,14 @@ def fit_mixture(counts: Sequence[int], fields: int, iterations: int = ITERATIONS
     return m, u, float(share)
 
 
-def match_weights(delivery: DataFrame, places: DataFrame, block: str = "zipcode", fields: Sequence[str] = FIELDS) -> DataFrame:
+def match_weights(
+    delivery: DataFrame, places: DataFrame, block: str = "zipcode", fields: Sequence[str] = FIELDS
+) -> DataFrame:
     """One row for each field, or none if no storefront and listing share a block."""
     counts = count_agreement_patterns(delivery, places, block, fields)
     rows = []
     if any(counts):
         m, u, share = fit_mixture(counts, len(fields))
         rows = [(*field, share) for field in zip(fields, m.tolist(), u.tolist(), (m / u).tolist())]
-    return literal_frame(places.sparkSession, rows, "field_name string, m double, u double, agree_odds double, match_share double")
+    schema = "field_name string, m double, u double, agree_odds double, match_share double"
+    return literal_frame(places.sparkSession, rows, schema)

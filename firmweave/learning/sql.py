@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from firmweave.functions.sql import fold, query
+from firmweave.learning.agreement import FIELDS
 from firmweave.plans.sql import CLEAN
 
 STREET_ABBREVIATIONS = query(
@@ -15,7 +16,7 @@ STREET_ABBREVIATIONS = query(
                 FROM delivery d JOIN registry r USING (cnpj)""",
 )
 PAIR_AGREEMENTS = query(
-    f"""SELECT {", ".join(f"ifnull(d.{c} = p.{c}, false)" for c in ("name", "street_name", "street_number", "lat_lon", "phone"))}
+    f"""SELECT {", ".join(f"ifnull(d.{name} = p.{name}, false)" for name in FIELDS)}
         FROM delivery d JOIN places p USING (zipcode)""",
     **CLEAN,
 )

@@ -115,7 +115,9 @@ def single_links(feeds: FeedFrames) -> DataFrame:
     storefronts = filter_linked(feeds.delivery, "slug").withColumnRenamed("slug", "id")
     listings = filter_linked(feeds.places, "cid").withColumnRenamed("cid", "partner")
     tax_ids, reach = materialize_all(
-        flag_matching(storefronts, feeds.registry, "cnpj", "known").groupBy("id").agg(F.expr("min(if(known, cnpj, NULL)) AS cnpj")),
+        flag_matching(storefronts, feeds.registry, "cnpj", "known")
+        .groupBy("id")
+        .agg(F.expr("min(cnpj) FILTER (WHERE known) AS cnpj")),
         union_all(listings.selectExpr("partner", site) for site in (at_coordinates, at_address)).distinct(),
     )
     sites = reach.where("size(array_compact(site)) = size(site)").groupBy("site")

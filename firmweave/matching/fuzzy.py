@@ -29,7 +29,8 @@ OTHER_SIGN = {f"other_{name}": name for name in SIGN}
 
 def nearest_listings(places: DataFrame, delivery: DataFrame, radius_m: int = SAME_SPOT_M) -> DataFrame:
     """Each storefront's nearest listing within the radius, and how many there are."""
-    found = spatial.neighbours_within(delivery.withColumnRenamed("slug", "id"), places.withColumnRenamed("cid", "id"), radius_m)
+    storefronts, listings = delivery.withColumnRenamed("slug", "id"), places.withColumnRenamed("cid", "id")
+    found = spatial.neighbours_within(storefronts, listings, radius_m)
     return lookup(distinct_keys("slug", delivery), found, {"slug": "id"}).selectExpr(
         "slug", "nearest_id AS cid", "distance_m", "nvl(partners, 0) AS candidates"
     )
@@ -38,7 +39,9 @@ def nearest_listings(places: DataFrame, delivery: DataFrame, radius_m: int = SAM
 def most_similar_registrations(places: DataFrame, registry: DataFrame, threshold: float = 0.5) -> DataFrame:
     """For each listing, the registration in its postal code whose trading or legal name is most like its own."""
     named = ["zipcode", "name"]
-    both_names = filter_linked(registry, "cnpj").selectExpr("cnpj", "cep AS zipcode", "explode(array(name, real_name)) AS name")
+    both_names = filter_linked(registry, "cnpj").selectExpr(
+        "cnpj", "cep AS zipcode", "explode(array(name, real_name)) AS name"
+    )
     listings, registered = materialize_all(
         filter_linked(places, "cid").select("cid", "zipcode", fold("name").alias("name")),
         both_names.withColumn("name", fold("name")).groupBy(*named).agg(F.min("cnpj").alias("cnpj")),

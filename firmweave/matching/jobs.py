@@ -50,7 +50,8 @@ def link_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_with_wide_keys(spark: SparkSession, data_dir: str, keys: AddressKeys = NATIONWIDE_KEYS) -> DataFrame:
     """The master's links when addresses must also agree in city and state, accents aside."""
-    return build_master(read_clean_feeds(spark, data_dir), keys).select("id", "source", *SOURCE_KEYS.values(), "has_rfb")
+    master = build_master(read_clean_feeds(spark, data_dir), keys)
+    return master.select("id", "source", *SOURCE_KEYS.values(), "has_rfb")
 
 
 def link_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,4 +50,5 @@ def match_keys(feeds: FeedFrames, rules: Sequence[MatchRule] = MATCH_RULES) -> D
         return rows.select(record_id(feed).alias("record_id"), F.expr(f"inline(array({keys}))"))
 
     involved = {feed for rule in rules for feed in (rule.left, rule.right)}
-    return union_all(of_feed(feed, rows) for feed, rows in feeds.items() if feed in involved).where("match_key IS NOT NULL")
+    keyed = union_all(of_feed(feed, rows) for feed, rows in feeds.items() if feed in involved)
+    return keyed.where("match_key IS NOT NULL")

@@ -10,13 +10,15 @@ from firmweave.plans.sql import CANDIDATES, CLEAN, claims, entities, master, nat
 
 COMPARABLE_RECORDS = query(
     rf"""SELECT feed, source_key, name_key, nullif(ltrim(regexp_extract(street_number, '\d+'), '0'), '') AS number_key,
-                regexp_replace(regexp_replace({fold("street_name")}, '^R( |$)', 'RUA\1'), '^AV( |$)', 'AVENIDA\1') AS street_key,
+                regexp_replace(regexp_replace({fold("street_name")}, '^R( |$)', 'RUA\1'), '^AV( |$)', 'AVENIDA\1')
+                    AS street_key,
                 {fold("district")} AS district_key, {fold("city")} AS city_key, {fold("state")} AS state_key
          FROM records""",
     records=f"""
         SELECT 'places' AS feed, cid AS source_key, {fold("name")} AS name_key,
                street_name, street_number, district, city, state FROM raw_places
-        UNION ALL SELECT 'delivery', slug, {fold("name")}, street_name, street_number, district, city, state FROM raw_delivery
+        UNION ALL SELECT 'delivery', slug, {fold("name")},
+                         street_name, street_number, district, city, state FROM raw_delivery
         UNION ALL SELECT 'registry', {natural_key(REGISTRY)}, ifnull({fold("nome_fantasia")}, {fold("razao_social")}),
                          logradouro, numero, bairro, municipio, uf FROM raw_registry""",
 )
@@ -28,7 +30,8 @@ STOREFRONT_REGISTRATIONS = query(
     **CLEAN,
 )
 FALLBACK_RULES = query(
-    f"""SELECT slug, near.cid AS coordinate_cid, fallback.cid AS address_cid, ifnull(near.cid, fallback.cid) AS google_cid,
+    f"""SELECT slug, near.cid AS coordinate_cid, fallback.cid AS address_cid,
+               ifnull(near.cid, fallback.cid) AS google_cid,
                CASE WHEN near.cid IS NULL THEN if(fallback.cid IS NULL, 'none', 'address')
                     WHEN fallback.cid IS NULL THEN 'coordinates'
                     ELSE if(near.cid = fallback.cid, 'both', 'conflict') END AS match_rule,
@@ -92,7 +95,8 @@ MOST_SIMILAR_REGISTRATIONS = query(
     **CLEAN,
     a=f"SELECT cid, zipcode, {sql.trigrams('folded')} AS grams FROM (SELECT *, {fold('name')} AS folded FROM places)",
     b=f"""SELECT cnpj, cep, {sql.trigrams("folded")} AS grams
-          FROM (SELECT *, unnest([{fold("name")}, {fold("real_name")}]) AS folded FROM registry WHERE cnpj IS NOT NULL)""",
+          FROM (SELECT *, unnest([{fold("name")}, {fold("real_name")}]) AS folded FROM registry)
+          WHERE cnpj IS NOT NULL""",
     pairs=f"SELECT cid, cnpj, {_SIMILARITY} AS score FROM a JOIN b ON cep = zipcode WHERE score >= 0.5",
 )
 

@@ -34,8 +34,7 @@ def greedy_matching(members: DataFrame, offers: DataFrame) -> DataFrame:
     """
     kept: list[DataFrame] = []
     for passes in count():
-        taken = union_all(kept).selectExpr("stack(2, 'left', left_id, 'right', right_id) AS (side, id)") if kept else None
-        free = members if taken is None else drop_matching(members, taken, ["side", "id"])
+        free = drop_matching(members, _matched_ids(union_all(kept)), ["side", "id"]) if kept else members
         offers = materialize(_with_first_free_ids(offers, free))
         if offers.isEmpty():
             return union_all([*kept, offers.select("left_id", "right_id", "score")])
@@ -47,6 +46,10 @@ def greedy_matching(members: DataFrame, offers: DataFrame) -> DataFrame:
             kept.append(materialize(pairs))
 
 
+def _matched_ids(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, 'left', left_id, 'right', right_id) AS (side, id)")
+
+
 def _with_first_free_ids(offers: DataFrame, free: DataFrame) -> DataFrame:
     """The offers whose groups both have free ids, with the lowest of each."""
     lowest = free.groupBy("side", "group").agg(F.min("id").alias("id"))
@@ -80,10 +83,12 @@ def _pair_off_tie_blocks(offers: DataFrame, free: DataFrame) -> DataFrame:
     for side in _SIDES:
         of_side = best.where(F.col("side") == side).selectExpr("group", "score", f"struct(choice, ties) AS {side}_best")
         mutual = lookup(mutual, of_side, {f"{side}_group": "group", "score": "score"}, "inner")
-    mutual = materialize(mutual.selectExpr("left_group", "right_group", "struct(left_best, right_best, score) AS block"))
+    block = "struct(left_best, right_best, score) AS block"
+    mutual = materialize(mutual.selectExpr("left_group", "right_group", block))
 
     complete = mutual.groupBy("block").count().where("count = block.left_best.ties * block.right_best.ties")
-    seats = _seen_from_both_sides(lookup(mutual, complete, "block", "left_semi")).select("side", "group", "block").distinct()
+    in_blocks = lookup(mutual, complete, "block", "left_semi")
+    seats = _seen_from_both_sides(in_blocks).select("side", "group", "block").distinct()
     queued = number_rows(lookup(free, seats, ["side", "group"], "inner"), ["block", "side"], ["id"], "turn")
     ids = (F.expr(f"max(if(side = '{side}', id, NULL)) AS {side}_id") for side in _SIDES)
     return queued.groupBy("block", "turn").agg(*ids).selectExpr("left_id", "right_id", "block.score").dropna()

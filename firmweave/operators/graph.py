@@ -50,7 +50,8 @@ def _merge_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     at each other, so a node takes the first of its next two steps, and then that node's label.
     """
     ends = graph.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    pointers = ends.groupBy("node").agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS label"))
+    first_neighbour = f"min_by(neighbour, struct(xxhash64({seed}, neighbour), neighbour))"
+    pointers = ends.groupBy("node").agg(F.expr(f"{first_neighbour} AS label"))
     two_steps = _relabel(pointers.selectExpr("*", "label AS next"), "next", pointers)
     labels = two_steps.selectExpr("node", f"if(xxhash64({seed}, label) < xxhash64({seed}, next), label, next) AS label")
     return _relabel(labels, "label", labels)

@@ -7,11 +7,12 @@ The right side's key columns are dropped from the result, and its other names mu
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 from firmweave.sources.literals import literal_frame
 
@@ -34,15 +35,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", null_
     hash gives the join a partitioning of its own, and a numeric sort prefix with it.
     """
     pairs = _key_pairs(on)
-    right = _with_private_keys(table, pairs)
     left_keys, right_keys = list(pairs), _private_names(pairs)
-    equal = F.equal_null if null_safe else _equal
-    condition = [_equal("_left_hash", "_right_hash"), *map(equal, left_keys, right_keys)]
-    return (
-        rows.withColumn("_left_hash", _hash(rows, left_keys))
-        .join(right.withColumn("_right_hash", _hash(right, right_keys)), condition, how)
-        .drop("_left_hash", "_right_hash", *right_keys)
-    )
+    # Both sides must hash alike even if one holds an integer key in a narrower type.
+    widen = ["::bigint" if isinstance(table.schema[name].dataType, IntegralType) else "" for name in pairs.values()]
+    seed = zlib.crc32(repr((how, table.columns)).encode())
+    hashes = (", ".join(f"`{key}`{cast}" for key, cast in zip(keys, widen)) for keys in (left_keys, right_keys))
+    same_hash = " = ".join(f"xxhash64({seed}, {keys})" for keys in hashes)
+    condition = F.expr(f"{same_hash} AND {_all_equal(left_keys, right_keys, null_safe)}")
+    return rows.join(_with_private_keys(table, pairs), condition, how).drop(*right_keys)
 
 
 def keep_matching(rows: DataFrame, other: DataFrame, on: Keys, null_safe: bool = False) -> DataFrame:
@@ -74,16 +74,16 @@ def link(
     pairs = _key_pairs(on)
     left_keys, right_keys = list(pairs), _private_names(pairs)
     right = _with_private_keys(right, pairs)
-    same_key = list(map(_equal, left_keys, right_keys))
+    same_key = _all_equal(left_keys, right_keys)
     hot = _hot_keys(right.select(*right_keys), rows_per_slice)
     if hot is None:
-        return left.join(right, same_key, how).drop(*right_keys)
+        return left.join(right, F.expr(same_key), how).drop(*right_keys)
 
     every_slice = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
     visits = left.join(hot.toDF(*left_keys, "_slices"), left_keys, "left").withColumn("_visit", F.explode(every_slice))
     sliced = _deal_into_slices(right, hot, right_keys, rows_per_slice)
     return (
-        visits.join(sliced.hint("merge"), [*same_key, _equal("_visit", "_slice")], how)
+        visits.join(sliced.hint("merge"), F.expr(f"{same_key} AND _visit = _slice"), how)
         .where(F.isnull("_slices") | F.isnotnull("_slice"))
         .withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), "_copies")))
         .select(*left.columns, *right.drop(*right_keys).columns)
@@ -139,11 +139,5 @@ def _distinct_keys(frame: DataFrame, on: Keys) -> DataFrame:
     return frame.select(*_key_pairs(on).values()).distinct()
 
 
-def _equal(left: str, right: str) -> Column:
-    return F.expr(f"`{left}` = `{right}`")
-
-
-def _hash(frame: DataFrame, keys: Sequence[str]) -> Column:
-    """Equal for equal keys, even if one side holds an integer key in a narrower type."""
-    types = dict(frame.dtypes)
-    return F.xxhash64(*(F.col(key).cast("bigint") if types[key].endswith("int") else key for key in keys))
+def _all_equal(left: Sequence[str], right: Sequence[str], null_safe: bool = False) -> str:
+    return " AND ".join(f"`{a}` {'<=>' if null_safe else '='} `{b}`" for a, b in zip(left, right))

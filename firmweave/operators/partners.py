@@ -19,7 +19,8 @@ def count_distinct_partners(holders: DataFrame, reach: DataFrame) -> DataFrame:
     An id's fullest site is taken by its count. Only the partners of its other sites are listed,
     to add those that the fullest doesn't reach.
     """
-    fullest = best_per_key(holders, ["id"], [F.desc("partners"), "site"]).selectExpr("id", "site AS fullest", "partners")
+    by_size = [F.desc("partners"), "site"]
+    fullest = best_per_key(holders, ["id"], by_size).selectExpr("id", "site AS fullest", "partners")
     others = lookup(holders.select("id", "site"), fullest, "id", "inner").where("site != fullest")
     met = link(others, reach, "site", "inner").select("id", "fullest", "partner", "weight").distinct()
     added = drop_matching(met, reach, {"fullest": "site", "partner": "partner"}).selectExpr("id", "weight AS partners")

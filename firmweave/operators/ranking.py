@@ -17,7 +17,9 @@ def nulls_last(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
-def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, out: str) -> DataFrame:
+def top_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, out: str
+) -> DataFrame:
     """The first `count` rows of each key, numbered from 1.
 
     For counts up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000), Spark applies the limit

@@ -37,7 +37,11 @@ def stamp_lineage(frame: DataFrame, time_column: str, as_of: datetime | None = N
 
 
 def add_coordinate_key(
-    frame: DataFrame, latitude: str = "latitude", longitude: str = "longitude", out: str = "lat_lon", separator: str = ""
+    frame: DataFrame,
+    latitude: str = "latitude",
+    longitude: str = "longitude",
+    out: str = "lat_lon",
+    separator: str = "",
 ) -> DataFrame:
     return frame.withColumn(out, coordinate_key(latitude, longitude, separator))
 

@@ -116,7 +116,8 @@ def entities(nationwide: bool = False, **feeds: str) -> str:
                    ifnull(d.street_number, r.street_number) AS address_street_number,
                    coalesce(d.zipcode, r.cep, near.zipcode, fallback.state) AS address_zipcode,
                    ifnull(near.sk_google, fallback.sk_google) AS sk_google,
-                   {", ".join(f"ifnull(near.{c}, fallback.{c}) AS google_{c}" for c in ("cid", "place_type", "rating"))},
+                   ifnull(near.cid, fallback.cid) AS google_cid, ifnull(near.rating, fallback.rating) AS google_rating,
+                   ifnull(near.place_type, fallback.place_type) AS google_place_type,
                    ifnull(near.rating_count, fallback.rating) AS google_rating_count
             FROM {storefront_links(nationwide)}""",
         from_places=f"""
@@ -205,7 +206,8 @@ REGISTRY_STATUSES = f"SELECT cnpj, status FROM ({CLEAN_REGISTRY})"
 LISTING_LINEAGE = "SELECT cid, 'google' AS sistema_origem FROM raw_places"
 COORDINATE_KEYS = f"SELECT cid, latitude, longitude, lat_lon FROM ({TYPED_PLACES})"
 TIDIED_STOREFRONTS = f"SELECT slug, name, category, district, city, state FROM ({CLEAN_DELIVERY})"
-EXPANDED_STREETS = f"SELECT cid, street_name AS raw_street_name, {sql.street('street_name')} AS street_name FROM raw_places"
+EXPANDED_STREETS = f"""
+    SELECT cid, street_name AS raw_street_name, {sql.street("street_name")} AS street_name FROM raw_places"""
 SPLIT_HOUSE_NUMBERS = f"""
     SELECT cid, raw_number, street_number, complement
     FROM ({cleaned(PLACES, "(SELECT *, street_number AS raw_number FROM raw_places)")})"""

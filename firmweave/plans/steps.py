@@ -147,7 +147,8 @@ def link_by_address_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those links numbered within each listing by tax id, unmatched rows last."""
-    return number_rows(link_by_address_district(spark, data_dir), ["places_cid"], nulls_last("registry_cnpj"), "position")
+    candidates = link_by_address_district(spark, data_dir)
+    return number_rows(candidates, ["places_cid"], nulls_last("registry_cnpj"), "position")
 
 
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def _source_keys(feeds: Sequence[Feed], feed_column: str, key_column: str) -> st
 def reconcile(feeds: FeedFrames, master: DataFrame) -> DataFrame:
     """The fate of every source key in the master: lost, split over origins, repeated, or there once."""
     record = ["feed", "source_key"]
-    given = union_tagged({feed.name: rows.selectExpr(f"{feed.key} AS source_key") for feed, rows in feeds.items()}, "feed")
+    keys = {feed.name: rows.selectExpr(f"{feed.key} AS source_key") for feed, rows in feeds.items()}
+    given = union_tagged(keys, "feed")
     inputs = filter_linked(given, "source_key").groupBy(*record).agg(F.count("*").alias("input_rows"))
     origin_bit = F.coalesce(*(F.when(F.col("source") == feed.origin, 1 << n) for n, feed in enumerate(SOURCE_KEYS)))
     outputs = (
@@ -44,7 +45,8 @@ def reconcile(feeds: FeedFrames, master: DataFrame) -> DataFrame:
     )
     fate = """CASE WHEN master_rows = 0 THEN 'lost' WHEN origins > 1 THEN 'split'
                    WHEN master_rows > 1 THEN 'repeated' ELSE 'once' END AS fate"""
-    return inputs.join(outputs, record, "left").fillna(0).selectExpr(*record, "input_rows", "master_rows", "master_ids", fate)
+    traced = inputs.join(outputs, record, "left").fillna(0)
+    return traced.selectExpr(*record, "input_rows", "master_rows", "master_ids", fate)
 
 
 def repeated_ids(master: DataFrame) -> DataFrame:
@@ -65,8 +67,9 @@ def repeated_ids(master: DataFrame) -> DataFrame:
     )
 
 
-def _supplier(candidates: Sequence[str]) -> Column:
+def _supplier(origin: Feed, field: str) -> Column:
     """The feed of the first non-null candidate; a linked column's prefix names its feed."""
+    candidates = consolidation.PRIORITIES[origin][field]
     return F.coalesce(*(F.when(F.isnotnull(name), name.partition("_")[0]) for name in candidates), F.lit("none"))
 
 
@@ -79,7 +82,7 @@ def field_provenance(feeds: FeedFrames) -> DataFrame:
         REGISTRY: consolidation.leftover_registrations(feeds, consolidation.to_entities(listings, PLACES)),
     }
     suppliers = {
-        origin.origin: rows.select(*(_supplier(consolidation.PRIORITIES[origin][name]).alias(name) for name in TRACED_FIELDS))
+        origin.origin: rows.select(*(_supplier(origin, name).alias(name) for name in TRACED_FIELDS))
         for origin, rows in linked.items()
     }
     return (
@@ -94,12 +97,14 @@ def field_provenance(feeds: FeedFrames) -> DataFrame:
 def source_conflicts(delivery: DataFrame, registry: DataFrame) -> DataFrame:
     """The address fields in which a storefront and its registration disagree, and whether only in spelling."""
     storefronts = filter_linked(delivery, "slug").select("slug", "cnpj", *COMPARED_FIELDS).distinct()
-    registered = prefixed(registry.withColumnRenamed("cep", "zipcode"), "registry", ["cnpj", *COMPARED_FIELDS]).distinct()
+    comparable = registry.withColumnRenamed("cep", "zipcode")
+    registered = prefixed(comparable, "registry", ["cnpj", *COMPARED_FIELDS]).distinct()
     fields = ", ".join(f"'{name}', {name}, registry_{name}" for name in COMPARED_FIELDS)
     same_when_folded = F.equal_null(fold("delivery_value"), fold("registry_value"))
     return (
         link(storefronts, registered, {"cnpj": "registry_cnpj"}, "inner")
-        .selectExpr("slug", "cnpj", f"stack({len(COMPARED_FIELDS)}, {fields}) AS (field_name, delivery_value, registry_value)")
+        .selectExpr("slug", "cnpj", f"stack({len(COMPARED_FIELDS)}, {fields})")
+        .toDF("slug", "cnpj", "field_name", "delivery_value", "registry_value")
         .where("delivery_value != registry_value")
         .distinct()
         .withColumn("kind", F.when(same_when_folded, "spelling").otherwise("different"))

@@ -45,7 +45,9 @@ HEADER_DRIFT = query(
        FROM headers""",
     **EXTRACT_LINES,
 )
-REJECTED_LINES = query("SELECT file_name, line_no, feed, reason, line_text FROM judged WHERE reason IS NOT NULL", **EXTRACT_LINES)
+REJECTED_LINES = query(
+    "SELECT file_name, line_no, feed, reason, line_text FROM judged WHERE reason IS NOT NULL", **EXTRACT_LINES
+)
 
 
 def per_column(measures: str, value: str = "{}") -> str:
@@ -101,7 +103,8 @@ def _check_digit(weights: str) -> str:
 
 
 TAX_ID_VERDICTS = query(
-    f"""SELECT feed, raw_cnpj, row_count, {sql.tax_id("digits")} AS repaired, ifnull(repaired != cleaned, false) AS garbled,
+    f"""SELECT feed, raw_cnpj, row_count, {sql.tax_id("digits")} AS repaired,
+               ifnull(repaired != cleaned, false) AS garbled,
                CASE WHEN digits IS NULL THEN 'malformed'
                     WHEN digits = repeat(digits[1], 14) THEN 'placeholder'
                     WHEN digits[13:] != {_check_digit("543298765432")} || {_check_digit("6543298765432")}
@@ -118,7 +121,8 @@ TAX_ID_VERDICTS = query(
 
 RECORD_FATES = query(
     union_all(
-        f"""SELECT '{feed.name}' AS feed, source_key, input_rows, count(id) AS master_rows, count(DISTINCT id) AS master_ids,
+        f"""SELECT '{feed.name}' AS feed, source_key, input_rows,
+                   count(id) AS master_rows, count(DISTINCT id) AS master_ids,
                    CASE WHEN master_rows = 0 THEN 'lost' WHEN count(DISTINCT source) > 1 THEN 'split'
                         WHEN master_rows > 1 THEN 'repeated' ELSE 'once' END AS fate
             FROM (SELECT {feed.key} AS source_key, count(*) AS input_rows FROM {feed.name} GROUP BY ALL)
@@ -133,7 +137,8 @@ REPEATED_IDS = query(
     """SELECT id, row_count, versions, ifnull(list(field ORDER BY field) FILTER (differs), []) AS differing_columns
        FROM repeated JOIN fields USING (id) GROUP BY id, row_count, versions""",
     master=MASTER,
-    repeated="SELECT id, count(*) AS row_count, count(DISTINCT master) AS versions FROM master GROUP BY id HAVING count(*) > 1",
+    repeated="""SELECT id, count(*) AS row_count, count(DISTINCT master) AS versions
+                FROM master GROUP BY id HAVING count(*) > 1""",
     fields="""
         SELECT id, field, count(DISTINCT [v]) > 1 AS differs
         FROM (SELECT COLUMNS(*)::VARCHAR FROM master SEMI JOIN repeated USING (id))
@@ -158,7 +163,9 @@ FIELD_SUPPLIERS = query(
     master=MASTER,
     supplied=union_all(
         [
-            _supplied("ifood", _LINKS, "name", places="ifnull(near.name, fallback.name)", delivery="d.name", registry="r.name"),
+            _supplied(
+                "ifood", _LINKS, "name", places="ifnull(near.name, fallback.name)", delivery="d.name", registry="r.name"
+            ),
             _supplied("ifood", _LINKS, _NUMBER, delivery="d.street_number", registry="r.street_number"),
             *(
                 _supplied(
@@ -175,8 +182,10 @@ FIELD_SUPPLIERS = query(
 )
 CONFLICTS = query(
     union_all(
-        f"""SELECT DISTINCT slug, cnpj, '{own}' AS field_name, d.{own} AS delivery_value, r.{registered} AS registry_value,
-                   if({sql.fold("delivery_value")} IS DISTINCT FROM {sql.fold("registry_value")}, 'different', 'spelling') AS kind
+        f"""SELECT DISTINCT slug, cnpj, '{own}' AS field_name,
+                   d.{own} AS delivery_value, r.{registered} AS registry_value,
+                   if({sql.fold("delivery_value")} IS DISTINCT FROM {sql.fold("registry_value")},
+                      'different', 'spelling') AS kind
             FROM delivery d JOIN registry r USING (cnpj) WHERE slug IS NOT NULL AND d.{own} != r.{registered}"""
         for own, registered in [*zip(_AREA, _AREA), ("street_number", "street_number"), ("zipcode", "cep")]
     ),
@@ -199,12 +208,12 @@ LINK_ACCURACY = query(
               count(*) FILTER (NOT linked AND label) AS false_negatives,
               count(*) FILTER (NOT linked AND NOT label) AS true_negatives,
               avg(label::INT) FILTER (linked) AS link_precision, avg(linked::INT) FILTER (label) AS link_recall
-       FROM (VALUES ('delivery'), ('registry')) AS feeds (other_feed) LEFT JOIN judged USING (other_feed) GROUP BY ALL""",
+       FROM (VALUES ('delivery'), ('registry')) AS feeds (other_feed)
+       LEFT JOIN judged USING (other_feed) GROUP BY ALL""",
     master=MASTER,
     judged=f"""
-        SELECT *, EXISTS (FROM master WHERE google_cid = cid AND ifood_slug = cleaned_key) AND other_feed = 'delivery'
-               OR EXISTS (FROM master WHERE google_cid = cid AND rfb_document_number = cleaned_key) AND other_feed = 'registry'
-               AS linked
+        SELECT *, EXISTS (FROM master WHERE google_cid = cid
+                          AND cleaned_key = if(other_feed = 'delivery', ifood_slug, rfb_document_number)) AS linked
         FROM ({LABELLED_PAIRS})""",
 )
 STRATIFIED_SAMPLE = f"""

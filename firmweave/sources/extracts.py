@@ -64,7 +64,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Every line after a header, split into `fields`, with the `reason` to reject it or else null."""
     known = _with_feed(lines)
     first_lines = known.where("line_no = 1").selectExpr("file_name", "line_text AS first_line")
-    headers = _read_headers(first_lines).selectExpr("file_name", "header", "loadable", "positions", "size(names) AS width")
+    headers = _read_headers(first_lines).selectExpr(
+        "file_name", "header", "loadable", "positions", "size(names) AS width"
+    )
     reason = (
         F.when(F.expr("loadable IS NOT TRUE"), "bad_header")
         .when(F.expr("line_text = ''"), "empty")

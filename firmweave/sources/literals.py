@@ -17,3 +17,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: St
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def array_constant(values: Iterable[float], element_type: str) -> str:
+    """SQL for an array of numbers. As one token it is analysed far faster than a literal for each value."""
+    return f"cast(split('{' '.join(map(str, values))}', ' ') AS array<{element_type}>)"

@@ -38,7 +38,9 @@ STATUS_CHANGES = ("streamed", "status_changes")
 CLOSURE_ALERTS = ("streamed", "closure_alerts")
 CURRENT_COVERAGE = ("streamed", models.COVERAGE.name)
 
-_ALERT_COLUMNS = "change_id bigint, cnpj string, changed_at timestamp, deleted boolean, status string, storefronts bigint"
+_ALERT_COLUMNS = (
+    "change_id bigint, cnpj string, changed_at timestamp, deleted boolean, status string, storefronts bigint"
+)
 
 
 def stream_clean_places(
@@ -76,7 +78,8 @@ def stream_link_storefronts(
         warehouse.append_batch(transforms.link_storefronts(batch, *lookups), *STOREFRONT_LINKS, batch_id)
 
     cleaned = transforms.cleaned_upserts(DELIVERY, read_change_stream(spark, data_dir, DELIVERY, pace))
-    for_each_batch(cleaned.select("change_id", "slug", "cnpj", "lat_lon"), warehouse, "storefront_links", pace, append_links)
+    match_keys = cleaned.select("change_id", "slug", "cnpj", "lat_lon")
+    for_each_batch(match_keys, warehouse, "storefront_links", pace, append_links)
     return warehouse.read(*STOREFRONT_LINKS)
 
 
@@ -118,7 +121,8 @@ def stream_registry_closures(
     snapshots = (read_clean(spark, data_dir, feed) for feed in (REGISTRY, DELIVERY))
     baseline = materialize(history.closure_baseline(*snapshots))
     if warehouse.latest(*CLOSURE_ALERTS) is None:
-        KeyedTable.create(warehouse, *CLOSURE_ALERTS, literal_frame(spark, [], f"{_ALERT_COLUMNS}, {KEY} string"))
+        no_alerts = literal_frame(spark, [], f"{_ALERT_COLUMNS}, {KEY} string")
+        KeyedTable.stage(warehouse, *CLOSURE_ALERTS, no_alerts).commit()
 
     def redo_alerts(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch(batch, *STATUS_CHANGES, batch_id)
@@ -137,11 +141,17 @@ def stream_coverage_report(
     """Keep the coverage report current, by updating the master with each batch of all three feeds' changes."""
     warehouse = Warehouse(spark, warehouse_dir)
     master = IncrementalMaster(warehouse, layer="streamed", crosswalks=False)
-    master.start_from(read_raw_feeds(spark, data_dir))
+    master.store_feeds(read_raw_feeds(spark, data_dir))
+
+    def publish_counts() -> None:
+        warehouse.publish_table(master.read(models.MASTER).agg(*gold.coverage_counts()), *CURRENT_COVERAGE)
 
     def update(batch: DataFrame, _: int) -> None:
         master.apply(FeedFrames.of(lambda feed: changes_of(feed, batch)))
-        warehouse.publish_table(master.read(models.MASTER).agg(*gold.coverage_counts()), *CURRENT_COVERAGE)
+        publish_counts()
 
     for_each_batch(read_all_change_streams(spark, data_dir, pace), warehouse, "current_coverage", pace, update)
+    if warehouse.latest(*CURRENT_COVERAGE) is None:
+        master.store_master()
+        publish_counts()
     return warehouse.read(*CURRENT_COVERAGE)

@@ -24,7 +24,9 @@ def load_landed_files(warehouse: Warehouse, landing_dir: str, pace: Pace = Pace(
     # A scan reports its file as a URI, in which a plus sign stands for itself.
     path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
     text = pace.reader(spark).text(landing_dir, recursiveFileLookup=True).selectExpr(
-        f"substr({path}, {len(root) + 1}) AS file_name", "_metadata.file_block_start AS block_start", "value AS line_text"
+        f"substr({path}, {len(root) + 1}) AS file_name",
+        "_metadata.file_block_start AS block_start",
+        "value AS line_text",
     )
 
     def load(lines: DataFrame, batch_id: int) -> None:
@@ -36,6 +38,7 @@ def load_landed_files(warehouse: Warehouse, landing_dir: str, pace: Pace = Pace(
 
 def lines_per_file(warehouse: Warehouse) -> DataFrame:
     """How many lines of each file the warehouse holds as records, and how many in quarantine."""
-    loaded = union_tagged({feed.name: warehouse.read(*extracts.records_table(feed)).select("file_name") for feed in FEEDS}, "feed")
+    records = {feed.name: warehouse.read(*extracts.records_table(feed)).select("file_name") for feed in FEEDS}
+    loaded = union_tagged(records, "feed")
     lines = union_all([loaded, warehouse.read(*extracts.REJECTED_LINES)]).groupBy("file_name", "feed")
     return lines.agg(F.expr("count_if(reason IS NULL) AS rows_loaded"), F.count("reason").alias("rows_rejected"))

@@ -34,7 +34,8 @@ HOURLY_VOLUME = union_all(
     f"""SELECT '{feed.name}' AS feed, to_timestamp(floor(epoch(changed_at) / 3600) * 3600) AS hour_start,
                count(*) FILTER (NOT late AND op != 'delete') AS upserts,
                count(*) FILTER (NOT late AND op = 'delete') AS deletes, count(*) FILTER (late) AS late_changes
-        FROM (SELECT DISTINCT *, epoch_us(received_at) - epoch_us(changed_at) > 48 * 3600e6 AS late FROM {feed.changes_table})
+        FROM (SELECT DISTINCT *, epoch_us(received_at) - epoch_us(changed_at) > 48 * 3600e6 AS late
+              FROM {feed.changes_table})
         GROUP BY hour_start"""
     for feed in FEEDS
 )

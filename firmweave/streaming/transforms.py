@@ -33,14 +33,12 @@ def listing_by_tax_id(places: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def link_storefronts(batch: DataFrame, by_coordinates: DataFrame, by_tax_id: DataFrame) -> DataFrame:
-    """Link a batch of cleaned storefront changes. The large sides are cut to its keys first, so they needn't be shuffled."""
-    rule = "CASE WHEN near_cid IS NOT NULL THEN 'coordinates' WHEN fallback_cid IS NOT NULL THEN 'address' ELSE 'none' END"
+    """Link a batch of cleaned storefront changes. The large sides are cut to its keys first, not shuffled."""
+    rule = "nvl2(near_cid, 'coordinates', nvl2(fallback_cid, 'address', 'none')) AS match_rule"
     return (
         batch.transform(lookup, keep_matching(by_tax_id, batch, "cnpj"), "cnpj")
         .transform(lookup, keep_matching(by_coordinates, batch, "lat_lon"), "lat_lon")
-        .selectExpr(
-            "change_id", "slug", "cnpj", "has_rfb IS TRUE AS has_rfb", "nvl(near_cid, fallback_cid) AS cid", f"{rule} AS match_rule"
-        )
+        .selectExpr("change_id", "slug", "cnpj", "has_rfb IS TRUE AS has_rfb", "nvl(near_cid, fallback_cid) cid", rule)
     )
 
 
@@ -51,7 +49,8 @@ def match_by_coordinates(storefronts: DataFrame, listings: DataFrame, hours: int
     A busy coordinate's state is thereby spread over tasks, and a change is compared only with those
     close to it in time. A storefront change visits every slice of the two periods it can match in.
     """
-    earliest_period = period_number(F.expr(f"timestamp_micros(unix_micros(changed_at) - {hours * MICROS_PER_HOUR})"), 2 * hours)
+    earliest = F.timestamp_micros(F.unix_micros("changed_at") - hours * MICROS_PER_HOUR)
+    earliest_period = period_number(earliest, 2 * hours)
     visiting = (
         storefronts.selectExpr("change_id AS delivery_change_id", "slug", "lat_lon", "changed_at")
         .withColumn("period", F.explode(F.array(earliest_period, earliest_period + 1)))
@@ -63,7 +62,8 @@ def match_by_coordinates(storefronts: DataFrame, listings: DataFrame, hours: int
     return (
         visiting.join(resident, ["lat_lon", "period", "slice"])
         .where(F.abs(micros_between("changed_at", "listed_at")) <= hours * MICROS_PER_HOUR)
-        .selectExpr("delivery_change_id", "places_change_id", "slug", "cid", "lat_lon", "greatest(changed_at, listed_at) AS matched_at")
+        .withColumn("matched_at", F.greatest("changed_at", "listed_at"))
+        .select("delivery_change_id", "places_change_id", "slug", "cid", "lat_lon", "matched_at")
     )
 
 

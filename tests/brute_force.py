@@ -58,7 +58,5 @@ def dbscan(points: dict[str, tuple[float, float]], radius_m: int = 150, min_poin
     near = {a: {b for b in points if metres(points[a], points[b]) <= radius_m} for a in points}
     cores = {a for a in points if len(near[a]) >= min_points}
     names = {a: min(group) for a, group in components(cores, ((a, b) for a in cores for b in near[a] & cores)).items()}
-    return [
-        (a, "core" if a in cores else "border" if near[a] & cores else "noise", min(map(names.get, near[a] & cores), default=None))
-        for a in points
-    ]
+    roles = {a: "core" if a in cores else "border" if near[a] & cores else "noise" for a in points}
+    return [(a, roles[a], min(map(names.get, near[a] & cores), default=None)) for a in points]

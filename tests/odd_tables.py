@@ -28,16 +28,25 @@ SCHEMAS = {
     **{feed.changes_table: pa.schema(_CHANGE + _text(*feed.columns)) for feed in FEEDS},
     "feed_lines": pa.schema([*_text("file_name"), ("line_no", pa.int64()), *_text("line_text")]),
     "match_reviews": pa.schema(
-        [("review_id", pa.int64()), *_text("cid", "other_feed", "other_key"), ("is_match", pa.bool_()), ("reviewed_at", _INSTANT)]
+        [
+            ("review_id", pa.int64()),
+            *_text("cid", "other_feed", "other_key"),
+            ("is_match", pa.bool_()),
+            ("reviewed_at", _INSTANT),
+        ]
     ),
 }
 
 NAMES = [
-    "Café do Zé", "CAFE DO ZE", "Cafe\N{COMBINING ACUTE ACCENT} do Ze - Centro", " padaria  sol ", "Padaria Sol Nascente",
-    "Sol Padaria", 'Bar "Lua", Ltda', "Bar\tLua\N{NO-BREAK SPACE}\N{POT OF FOOD}", "Oficina\\Norte", "Oficina\nNorte 2", "AB",
+    "Café do Zé", "CAFE DO ZE", "Cafe\N{COMBINING ACUTE ACCENT} do Ze - Centro", " padaria  sol ",
+    "Padaria Sol Nascente", "Sol Padaria", 'Bar "Lua", Ltda', "Bar\tLua\N{NO-BREAK SPACE}\N{POT OF FOOD}",
+    "Oficina\\Norte", "Oficina\nNorte 2", "AB",
     "********", "", "   ", "NA", "Mercado " + "muito longo " * 200 + "fim", "Mercado muito longo",
 ]
-STREETS = ["R. Alfa", "Rua Alfa", "RUA ALFA", " R. Alfa", "R.Alfa", "r. Alfa ", "Av. Béta", "AVENIDA BETA", "Tv. Gama", "TRAVESSA GAMA", "R", ""]
+STREETS = [
+    "R. Alfa", "Rua Alfa", "RUA ALFA", " R. Alfa", "R.Alfa", "r. Alfa ", "Av. Béta", "AVENIDA BETA", "Tv. Gama",
+    "TRAVESSA GAMA", "R", "",
+]
 HOUSE_NUMBERS = ["12b", "00012", "12-14", "S/N", "", "0", " 7", *map(str, range(1, 13))]
 DISTRICTS = ["Centro", "CENTRO", " centro", "Sé", "SE", "-"]
 CITIES = ["São Bento", "SAO BENTO", "Itapé", ""]
@@ -47,10 +56,15 @@ PHONES = [
     "(00) 0000-0000", "123", "", "551198765432",
     *(layout.format(n) for n in range(25) for layout in ("(11) 3000-00{:02}", "+55 11 300000{:02}")),
 ]
-NUMERALS = ["4.5", "4.50", " 5 ", "+1e1", "12", "300", ".5", "7.", "4,5", "NaN", "Infinity", "1e999", "1d", "0x1F", "", "5\n", "9" * 20]
+NUMERALS = [
+    "4.5", "4.50", " 5 ", "+1e1", "12", "300", ".5", "7.", "4,5", "NaN", "Infinity", "1e999", "1d", "0x1F", "", "5\n",
+    "9" * 20,
+]
 POSITIONS = [
-    ("0.0", "0.0"), ("-0.0", "0"), ("1.2", "34.5"), ("1.23", "4.5"), ("-10,5", "-40.5"), ("-105", "-405"), ("1e15", "1"),
-    ("90", "0"), ("89.9998", "120"), ("89.9997", "-100"), ("-89.9999", "7"), ("5", "179.9999"), ("5.0001", "-179.9998"), ("5", "180"),
+    ("0.0", "0.0"), ("-0.0", "0"), ("1.2", "34.5"), ("1.23", "4.5"),
+    ("-10,5", "-40.5"), ("-105", "-405"), ("1e15", "1"),
+    ("90", "0"), ("89.9998", "120"), ("89.9997", "-100"), ("-89.9999", "7"),
+    ("5", "179.9999"), ("5.0001", "-179.9998"), ("5", "180"),
     *[("-10.1230", "-40.5000"), ("-10.123", "-40.5")] * 3,
     *((f"{-20 - 0.0003 * row:.4f}", f"{-50 - 0.00035 * column:.5f}") for row in range(5) for column in range(14)),
     *((f"{-21 - 0.0004 * step:.4f}", "-51") for step in range(60)),
@@ -60,7 +74,10 @@ TAX_IDS = [
     "00000000000000", "isento", "", "123456789012345", *(f"{7_000_000 + n // 3}{n % 3:04}55" for n in range(120)),
 ]
 STATUSES = ["ATIVA", "ATIVA", "ativa ", "BAIXADA", "INAPTA", ""]
-DATES = ["2020-02-29", " 2021-07-01 ", "2020-12-31 23:59:59", "2021-02-29", "2020-01-01 24:00:00", "31/12/2020", "00000000", "2020-1-1", "1500-03-01", ""]
+DATES = [
+    "2020-02-29", " 2021-07-01 ", "2020-12-31 23:59:59", "2021-02-29", "2020-01-01 24:00:00", "31/12/2020", "00000000",
+    "2020-1-1", "1500-03-01", "",
+]
 
 _POOLS = {
     "cid": ["", " 7", "18446744073709551615", *map(str, range(170))],
@@ -99,7 +116,10 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> Path:
 def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     return {
-        **{feed.raw_table: _with_copies(rng, [_record(rng, feed) for _ in range(_SNAPSHOT_ROWS[feed])]) for feed in FEEDS},
+        **{
+            feed.raw_table: _with_copies(rng, [_record(rng, feed) for _ in range(rows)])
+            for feed, rows in _SNAPSHOT_ROWS.items()
+        },
         **{feed.changes_table: _with_copies(rng, [_change(rng, feed, n) for n in range(90)]) for feed in FEEDS},
         "feed_lines": [line for feed in FEEDS for line in _extracts(rng, feed)],
         "match_reviews": [_review(rng, n) for n in range(400)],
@@ -108,7 +128,9 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
 
 def _record(rng: random.Random, feed: Feed) -> dict:
     position = dict(zip(("latitude", "longitude"), rng.choice(POSITIONS)))
-    return {name: None if rng.random() < 0.07 else position.get(name) or rng.choice(_POOLS[name]) for name in feed.columns}
+    return {
+        name: None if rng.random() < 0.07 else position.get(name) or rng.choice(_POOLS[name]) for name in feed.columns
+    }
 
 
 def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
@@ -120,7 +142,8 @@ def _change(rng: random.Random, feed: Feed, change_id: int) -> dict:
     if rng.random() < 1 / 3:
         record[feed.key] = _POOLS[feed.key][4]
     op = rng.choice(["upsert", "upsert", "correction", "delete"])
-    changed_at = _START + timedelta(hours=rng.choice([0, 1, 167, 168, 169, 336, 840, 841]), microseconds=rng.choice([0, 0, 1]))
+    hours = rng.choice([0, 1, 167, 168, 169, 336, 840, 841])
+    changed_at = _START + timedelta(hours=hours, microseconds=rng.choice([0, 0, 1]))
     delay = timedelta(hours=rng.choice([0, 1, 48, 168, 700]), microseconds=rng.choice([-1_500_000, 0, 0, 1]))
     fields = {feed.key: record[feed.key]} if op == "delete" else record
     return {**fields, "change_id": change_id, "op": op, "changed_at": changed_at, "received_at": changed_at + delay}

@@ -51,24 +51,21 @@ def dicts(frame: DataFrame) -> list[dict[str, Any]]:
 def _comparable(value: Any) -> Any:
     if isinstance(value, float):
         return float(f"{value:.12g}")
-    if isinstance(value, list):
-        return tuple(value)
+    if isinstance(value, list | tuple):
+        return tuple(map(_comparable, value))
     return value.timestamp() if isinstance(value, datetime) and value.tzinfo else value
 
 
 def bag(rows: Iterable[Mapping[str, Any] | tuple]) -> Counter:
     """Rows as a multiset; mappings are compared by column name."""
-    return Counter(
-        tuple((name, _comparable(row[name])) for name in sorted(row)) if isinstance(row, Mapping) else tuple(map(_comparable, row))
-        for row in rows
-    )
+    return Counter(_comparable(sorted(row.items()) if isinstance(row, Mapping) else row) for row in rows)
 
 
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     found, wanted = bag(actual), bag(expected)
     extra, missing = list((found - wanted).items()), list((wanted - found).items())
     if extra or missing:
-        raise AssertionError(f"{len(extra)} unexpected, such as {extra[:2]}; {len(missing)} missing, such as {missing[:2]}")
+        raise AssertionError(f"{len(extra)} unexpected, like {extra[:2]}; {len(missing)} missing, like {missing[:2]}")
 
 
 def assert_matches_sql(frame: DataFrame, tables: Tables, sql: str) -> int:
@@ -91,7 +88,9 @@ class Accuracy(NamedTuple):
 def pairwise_accuracy(group_of: Mapping[str, str], tables: Tables, condition: str = "true") -> Accuracy:
     """How well "these records are in one group" agrees with the clerks' verdicts that meet the condition."""
     verdicts = tables.tuples(f"SELECT cid, other_feed, cleaned_key, label FROM ({LABELLED_PAIRS}) WHERE {condition}")
-    counts = Counter((group_of[f"places:{cid}"] == group_of[f"{feed}:{key}"], label) for cid, feed, key, label in verdicts)
+    counts = Counter(
+        (group_of[f"places:{cid}"] == group_of[f"{feed}:{key}"], label) for cid, feed, key, label in verdicts
+    )
     hits = counts[True, True]
     return Accuracy(hits / (hits + counts[True, False]), hits / (hits + counts[False, True]))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from firmweave.changes import jobs, sql
@@ -19,7 +21,8 @@ from tests.support import assert_matches_sql, assert_same_rows, dicts
 
 
 def test_older_and_repeated_changes_leave_a_merged_feed_as_it_is(spark, tables, tmp_path):
-    registry, changes = CurrentFeed(Warehouse(spark, str(tmp_path)), REGISTRY), read_changes(spark, tables.path, REGISTRY)
+    registry = CurrentFeed(Warehouse(spark, str(tmp_path)), REGISTRY)
+    changes = read_changes(spark, tables.path, REGISTRY)
     registry.start_from(read_raw(spark, tables.path, REGISTRY))
     registry.merge(changes.where("changed_at >= '2026-02-01'"), fold=True)
     for batch in (changes.where("changed_at < '2026-02-01'"), changes):
@@ -27,25 +30,31 @@ def test_older_and_repeated_changes_leave_a_merged_feed_as_it_is(spark, tables,
         assert_matches_sql(registry.read(), tables, sql.CURRENT_REGISTRY)
 
 
-def test_master_and_crosswalks_survive_a_crash_between_commits(spark, tables, tmp_path, monkeypatch):
+def test_patched_master_and_crosswalks_equal_a_rebuild_despite_a_crash(spark, tables, tmp_path, monkeypatch):
     warehouse, changes = Warehouse(spark, str(tmp_path)), read_all_changes(spark, tables.path)
-    master = IncrementalMaster(warehouse)
-    master.start_from(read_raw_feeds(spark, tables.path))
+    master = IncrementalMaster(warehouse, rebuild_share=math.inf)
+    master.store_feeds(read_raw_feeds(spark, tables.path))
+    master.store_master()
 
     def commit_until_storefronts(version):
         if version.name.startswith(models.CLEANED[DELIVERY].name):
             raise InterruptedError
         Warehouse.commit(warehouse, version)
 
-    monkeypatch.setattr(warehouse, "commit", commit_until_storefronts)
-    with pytest.raises(InterruptedError):
-        master.apply(changes)
+    def batch(condition):
+        return FeedFrames(*(rows.where(condition) for rows in changes))
+
+    few = "change_id % 9 = 0"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "commit", commit_until_storefronts)
+        master.apply(batch(few))
 
-    restarted = IncrementalMaster(Warehouse(spark, str(tmp_path)))
-    restarted.apply(changes)
-    assert_matches_sql(restarted.read(models.MASTER), tables, sql.CURRENT_MASTER)
-    for feed, model in models.CROSSWALKS.items():
-        assert_matches_sql(restarted.read(model), tables, crosswalk(SOURCE_KEYS[feed], sql.CURRENT_MASTER))
+    for arriving, applied in ((few, few), (f"NOT {few}", "true")):
+        master.apply(batch(arriving))
+        expected = sql.changed_master(applied)
+        assert_matches_sql(master.read(models.MASTER), tables, expected)
+        for feed, model in models.CROSSWALKS.items():
+            assert_matches_sql(master.read(model), tables, crosswalk(SOURCE_KEYS[feed], expected))
 
 
 def test_a_small_batch_rebuilds_few_businesses(spark, realistic_tables):

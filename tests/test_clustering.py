@@ -74,8 +74,13 @@ def test_golden_records_go_by_source_and_then_by_vote(spark, tables, graph):
 
 
 def test_extended_clusters_equal_those_of_the_enlarged_feeds(spark, tables, graph, tmp_path):
-    enlarged = Graph(lambda feed: tables.dicts(CLEAN[feed.name]) + tables.dicts(f"FROM ({cleaned_changes(feed)}) WHERE op != 'delete'"))
-    expected = [(record, min(members), min(graph.clusters.get(record, [None]))) for record, members in enlarged.clusters.items()]
+    def with_upserts(feed):
+        return tables.dicts(CLEAN[feed.name]) + tables.dicts(f"FROM ({cleaned_changes(feed)}) WHERE op != 'delete'")
+
+    expected = [
+        (record, min(members), min(graph.clusters.get(record, [None])))
+        for record, members in Graph(with_upserts).clusters.items()
+    ]
     assert_same_rows(jobs.incremental_entity_clusters(spark, tables.path, str(tmp_path)).collect(), expected)
     again = jobs.incremental_entity_clusters(spark, tables.path, str(tmp_path))
     assert_same_rows(again.collect(), [(record, cluster, cluster) for record, cluster, _ in expected])
@@ -96,7 +101,8 @@ def test_tax_ids_come_from_the_nearest_registration(spark, tables, graph):
 
 
 def test_duplicate_listings_merge_into_the_most_rated(spark, tables):
-    weights = dict(tables.tuples(f"SELECT cid, max(rating_count) FROM ({CLEAN['places']}) WHERE cid IS NOT NULL GROUP BY cid"))
+    weights = dict(tables.tuples(f"SELECT cid, max(rating_count) FROM ({CLEAN['places']}) GROUP BY cid"))
+    del weights[None]
     groups = brute_force.components(weights, (pair[:2] for pair in tables.tuples(DUPLICATE_LISTINGS)))
     expected = [
         (cid, min(group, key=lambda other: (weights[other] is None, -(weights[other] or 0), other)), len(group))
@@ -126,7 +132,8 @@ def test_hotspots_that_barely_touch_or_barely_miss(spark):
             for _ in range(14):
                 north, east = (centre + rng.uniform(-0.0003, 0.0003) for _ in range(2))
                 points[f"{rng.random():.9f}"] = (latitude + north, (longitude + east + 180) % 360 - 180)
-    places = literal_frame(spark, [(cid, *point) for cid, point in points.items()], "cid string, latitude double, longitude double")
+    rows = [(cid, *point) for cid, point in points.items()]
+    places = literal_frame(spark, rows, "cid string, latitude double, longitude double")
     expected = brute_force.dbscan(points)
     assert 45 < len({hotspot for *_, hotspot in expected}) < 75
     assert_same_rows(find_hotspots(places).collect(), expected)
@@ -135,13 +142,15 @@ def test_hotspots_that_barely_touch_or_barely_miss(spark):
 def test_a_shopping_centre_and_a_franchise_are_taken_apart(spark, tmp_path):
     # The shops and their tax ids are made up for the test.
     def site(number):
-        return {"street_name": "Rua Alfa", "street_number": str(number), "district": "Centro", "city": "Beta", "latitude": f"-{number}", "longitude": "-50"}
+        address = {"street_name": "Rua Alfa", "street_number": str(number), "district": "Centro", "city": "Beta"}
+        return {**address, "latitude": f"-{number}", "longitude": "-50"}
 
     def registration(cnpj, name):
-        return {"cnpj": cnpj, "nome_fantasia": name, "logradouro": "RUA ALFA", "numero": "1", "bairro": "CENTRO", "municipio": "BETA"}
+        address = {"logradouro": "RUA ALFA", "numero": "1", "bairro": "CENTRO", "municipio": "BETA"}
+        return {"cnpj": cnpj, "nome_fantasia": name, **address}
 
     rows = {
-        "raw_registry": [registration("1", "PIZZA TORRE"), registration("2", "LIVRARIA FAROL"), registration("3", "OTICA CLARA")],
+        "raw_registry": list(map(registration, "123", ["PIZZA TORRE", "LIVRARIA FAROL", "OTICA CLARA"])),
         "raw_places": [
             {"cid": "pizza", "name": "Pizza Torre", **site(1)},
             {"cid": "pizza-again", "name": "Pizza Torre Centro", **site(1)},

@@ -28,7 +28,8 @@ def by_key(rows, *key):
 
 def test_distinct_coverage(spark, inputs):
     key = ("area_level", "address_state")
-    estimated, true = by_key(dicts(jobs.approx_distinct_coverage(spark, inputs.path)), *key), by_key(inputs.dicts(sql.TRUE_DISTINCT_COVERAGE), *key)
+    estimated = by_key(dicts(jobs.approx_distinct_coverage(spark, inputs.path)), *key)
+    true = by_key(inputs.dicts(sql.TRUE_DISTINCT_COVERAGE), *key)
     assert estimated.keys() == true.keys()
     for area, exact in true.items():
         assert estimated[area]["row_count"] == exact["row_count"]
@@ -37,7 +38,8 @@ def test_distinct_coverage(spark, inputs):
 
 
 def test_key_overlap(spark, inputs):
-    estimated, true = by_key(dicts(jobs.approx_key_overlap(spark, inputs.path)), "match_rule"), by_key(inputs.dicts(sql.TRUE_KEY_OVERLAP), "match_rule")
+    estimated = by_key(dicts(jobs.approx_key_overlap(spark, inputs.path)), "match_rule")
+    true = by_key(inputs.dicts(sql.TRUE_KEY_OVERLAP), "match_rule")
     assert estimated.keys() == true.keys()
     for rule, exact in true.items():
         row, on_either_side = estimated[rule], exact["left_keys"] + exact["right_keys"] - exact["shared_keys"]
@@ -49,7 +51,8 @@ def test_key_overlap(spark, inputs):
 
 def test_hot_keys(spark, inputs):
     key = ("feed", "key_kind", "key_value")
-    reported, true = by_key(dicts(jobs.approx_hot_keys(spark, inputs.path)), *key), by_key(inputs.dicts(sql.TRUE_KEY_COUNTS), *key)
+    reported = by_key(dicts(jobs.approx_hot_keys(spark, inputs.path)), *key)
+    true = by_key(inputs.dicts(sql.TRUE_KEY_COUNTS), *key)
     assert {value for value, row in true.items() if row["true_rows"] >= 0.01 * row["feed_rows"]} <= reported.keys()
     for value, row in reported.items():
         half_a_percent = 0.005 * true[value]["feed_rows"]
@@ -68,7 +71,8 @@ def test_rating_quantiles(spark, inputs):
         size = len(values)
         assert estimated[group]["value_count"] == size
         for name, share in QUANTILES.items():
-            allowed = [value for rank, value in enumerate(sorted(values), 1) if abs(rank - share * size) <= 0.01 * size + 1]
+            ranked = enumerate(sorted(values), 1)
+            allowed = [value for rank, value in ranked if abs(rank - share * size) <= 0.01 * size + 1]
             assert estimated[group][name] in allowed
 
 

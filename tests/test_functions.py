@@ -22,20 +22,45 @@ def fields(line):
 
 CASES = {
     text.tidy: {"  são  bento ": "SÃO  BENTO", "\ta\N{NO-BREAK SPACE}": "\tA\N{NO-BREAK SPACE}", " ": ""},
-    text.fold: {"Açaí & Cia.": "ACAI CIA", "Se\N{COMBINING ACUTE ACCENT}rgio": "SERGIO", "Nº\t1": "N 1", "Nguyễn": "NGUYEN", "**": None},
-    identifiers.format_postal_code: {"1000001": "01000-001", "01000-001": "01000-001", "123456789": "12345-678", "": "00000-000"},
+    text.fold: {
+        "Açaí & Cia.": "ACAI CIA",
+        "Se\N{COMBINING ACUTE ACCENT}rgio": "SERGIO",
+        "Nº\t1": "N 1",
+        "Nguyễn": "NGUYEN",
+        "**": None,
+    },
+    identifiers.format_postal_code: {
+        "1000001": "01000-001",
+        "01000-001": "01000-001",
+        "123456789": "12345-678",
+        "": "00000-000",
+    },
     identifiers.format_tax_id: {"9876543000110": "09.876.543/0001-10", "98.765.432/0001-10": "98..76.5.4/32/0-00"},
-    identifiers.repair_tax_id: {" 191.0 ": "00000000000191", "11.222.333/0001-81": "11222333000181", "1" * 15: None, ".0": None},
+    identifiers.repair_tax_id: {
+        " 191.0 ": "00000000000191",
+        "11.222.333/0001-81": "11222333000181",
+        **dict.fromkeys(["1" * 15, ".0"]),
+    },
     identifiers.has_valid_check_digits: {"11222333000181": True, "11222333000182": False, "00000000000191": True},
-    identifiers.phone_key: {"+55 (11) 3000-0001": "1130000001", "5530000001": "5530000001", "(00) 0000-0000": None, "123": None},
-    casts.to_number: {" 4.50 ": 4.5, "+.5e1": 5.0, "7.": 7.0, **dict.fromkeys(["4,5", "NaN", "1e999", "1d", "0x1", "5\n", "\t5", "", "."])},
+    identifiers.phone_key: {
+        "+55 (11) 3000-0001": "1130000001",
+        "5530000001": "5530000001",
+        **dict.fromkeys(["(00) 0000-0000", "123"]),
+    },
+    casts.to_number: {
+        " 4.50 ": 4.5,
+        "+.5e1": 5.0,
+        "7.": 7.0,
+        **dict.fromkeys(["4,5", "NaN", "1e999", "1d", "0x1", "5\n", "\t5", "", "."]),
+    },
     casts.to_integer: {"007": 7, "-9223372036854775808": -(2**63), "9223372036854775808": None, "1.0": None},
     casts.to_local_timestamp: {
         " 2020-02-29 ": datetime(2020, 2, 29),
         "2020-12-31 23:59:59": datetime(2020, 12, 31, 23, 59, 59),
-        **dict.fromkeys(["2021-02-29", "2020-1-1", "2020-01-01T00:00:00", "2020-01-01 24:00:00", "2020-01-01 00:00:60", "0000-01-01"]),
+        **dict.fromkeys(["2021-02-29", "2020-1-1", "0000-01-01"]),
+        **dict.fromkeys(["2020-01-01T00:00:00", "2020-01-01 24:00:00", "2020-01-01 00:00:60"]),
     },
-    street_key: {"r. São Jorge": "RUA SAO JORGE", "Av.Beta": "AVENIDA BETA", "Rio Av": "RIO AV", "R": "RUA", "R2": "R2"},
+    street_key: {"r. São Gil": "RUA SAO GIL", "Av.Beta": "AVENIDA BETA", "Rio Av": "RIO AV", "R": "RUA", "R2": "R2"},
     number_key: {"012-14": "12", "nº 70b": "70", "S/N": None, "00-5": None},
     fields: {'a,"b,""c""",,""': ["a", 'b,"c"', None, None], ' "a",b"\\': [' "a"', 'b"\\'], '"a"b': None, '"a""': None},
 }
@@ -55,7 +80,8 @@ def test_a_field_of_any_length_is_split(spark):
 
 
 def test_street_prefix_is_cut_from_the_untrimmed_text(spark):
-    expected = {"r. Alfa": "RUA ALFA", "Av. Alfa ": "AV. ALFA", "R.Alfa": "RUAALFA", " R. Alfa": "RUA. ALFA", "R. Alfa ": "RUA ALFA ", None: None}
+    expected = {"r. Alfa": "RUA ALFA", "Av. Alfa ": "AV. ALFA", None: None}
+    expected |= {"R.Alfa": "RUAALFA", " R. Alfa": "RUA. ALFA", "R. Alfa ": "RUA ALFA "}
     streets = literal_frame(spark, [(street, street) for street in expected], "raw string, street string")
     assert dict(standardize.expand_street_prefix(streets, "street").collect()) == expected
 
@@ -74,13 +100,23 @@ def test_renaming_an_unknown_column_fails(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_coordinate_keys_are_plain_decimals(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    expected = [(-10.123, -40.0, "-10.123-40"), (100.0, 5e-9, "1000.000000005"), (-1e-12, 0.12345678906, "00.1234567891"), (1e30, 1.0, f"{10**30}1"), (1.0, None, None)]
+    expected = [
+        (-10.123, -40.0, "-10.123-40"),
+        (100.0, 5e-9, "1000.000000005"),
+        (-1e-12, 0.12345678906, "00.1234567891"),
+        (1e30, 1.0, f"{10**30}1"),
+        (1.0, None, None),
+    ]
     points = literal_frame(spark, [row[:2] for row in expected], "a double, b double")
     assert points.select("*", coordinate_key("a", "b")).collect() == expected
 
 
 def test_distances_reach_across_the_antimeridian_and_to_the_antipodes(spark):
-    expected = [(0.0, 179.9999, 0.0, -179.9999, 22), (12.0, -94.0, -12.0, 86.0, 20_015_087), (1.0, 1.0, None, 1.0, None)]
+    expected = [
+        (0.0, 179.9999, 0.0, -179.9999, 22),
+        (12.0, -94.0, -12.0, 86.0, 20_015_087),
+        (1.0, 1.0, None, 1.0, None),
+    ]
     pairs = literal_frame(spark, [row[:4] for row in expected], "a double, b double, c double, d double")
     assert pairs.select("*", distance_m(*map(F.col, "abcd"))).collect() == expected
 

@@ -43,7 +43,8 @@ def test_link_keeps_every_match_of_sliced_keys_and_copies(spark, rng, how):
 @pytest.mark.parametrize("payload", ["id", "0L"])
 def test_link_spreads_a_hot_right_key_over_tasks(spark, configure, payload):
     configure(UNCOALESCED)
-    left, right = spark.range(3).selectExpr("'hot' AS k"), spark.range(60_000).selectExpr("'hot' AS k", f"{payload} AS y")
+    left = spark.range(3).selectExpr("'hot' AS k")
+    right = spark.range(60_000).selectExpr("'hot' AS k", f"{payload} AS y")
     loads = dict(joins.link(left, right, "k").groupBy(F.spark_partition_id()).count().collect())
     assert sum(loads.values()) == 180_000
     assert max(loads.values()) < 180_000 / 3
@@ -66,7 +67,8 @@ def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, configure, capsys
 
 
 def test_null_keys_match_only_when_asked(spark):
-    rows, other = literal_frame(spark, [(1,), (2,), (None,)], "k int"), literal_frame(spark, [(1,), (1,), (None,)], "k bigint")
+    rows = literal_frame(spark, [(1,), (2,), (None,)], "k int")
+    other = literal_frame(spark, [(1,), (1,), (None,)], "k bigint")
     assert_same_rows(joins.keep_matching(rows, other, "k").collect(), [(1,)])
     assert_same_rows(joins.keep_matching(rows, other, "k", null_safe=True).collect(), [(1,), (None,)])
     assert_same_rows(joins.drop_matching(rows, other, "k").collect(), [(2,), (None,)])
@@ -75,7 +77,10 @@ def test_null_keys_match_only_when_asked(spark):
 
 def test_running_aggregates_carry_over_ranges(spark, configure, rng):
     configure(UNCOALESCED)
-    rows = [(rng.choice(["hot", "hot", None, f"k{n % 40}"]), n, rng.choice([None, rng.randrange(n + 1)])) for n in range(600)]
+    rows = [
+        (rng.choice(["hot", "hot", None, f"k{n % 40}"]), n, rng.choice([None, rng.randrange(n + 1)]))
+        for n in range(600)
+    ]
     expected, seen = [], defaultdict(list)
     for key, position, value in rows:
         expected.append((key, position, value, sum(seen[key]), max(seen[key], default=None)))
@@ -87,10 +92,12 @@ def test_running_aggregates_carry_over_ranges(spark, configure, rng):
 
 def test_exact_median(spark, configure, rng):
     configure(UNCOALESCED)
-    groups = {key: [float(rng.randrange(200)) for _ in range(size)] for key, size in [("hot", 500), (None, 301), ("one", 1), ("two", 2)]}
+    sizes = {"hot": 500, None: 301, "one": 1, "two": 2}
+    groups = {key: [float(rng.randrange(200)) for _ in range(size)] for key, size in sizes.items()}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     medians = ranking.exact_median(literal_frame(spark, rows, "k string, v double"), ["k"], "v")
-    assert_same_rows(medians.collect(), [(key, len(values), statistics.median(values)) for key, values in groups.items()])
+    expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
+    assert_same_rows(medians.collect(), expected)
 
 
 def test_best_per_key_is_reduced_before_the_shuffle(spark, capsys):
@@ -100,7 +107,8 @@ def test_best_per_key_is_reduced_before_the_shuffle(spark, capsys):
 
 def test_coverage_of_any_number_of_sources(spark):
     sources = {name: name for name in "abcd"}
-    every_subset = spark.range(16).selectExpr(*(f"nullif(getbit(id, {bit}), 0) AS {name}" for bit, name in enumerate(sources)))
+    flags = [f"nullif(getbit(id, {bit}), 0) AS {name}" for bit, name in enumerate(sources)]
+    every_subset = spark.range(16).selectExpr(*flags)
     groups = (coverage.totals(sources), coverage.pairwise(sources), coverage.exclusive(sources))
     counts = every_subset.agg(*(count for group in groups for count in group.values()), coverage.in_all(sources))
     assert list(counts.first()) == [8] * 4 + [4] * 6 + [1] * 4 + [1]
@@ -129,17 +137,19 @@ def test_neighbours_within_a_radius(spark, rng, among_themselves):
     expected = [(a, len({b for _, b in found}), *reversed(min(found))) for a, found in reached.items()]
 
     unusable = [("off", 91.0, 0.0), ("blank", None, 0.0), (None, -20.0, -50.0)]
-    frames = [literal_frame(spark, rows + unusable, "id string, latitude double, longitude double") for rows in (left, right)]
-    assert_same_rows(spatial.neighbours_within(frames[0], None if among_themselves else frames[1], 50).collect(), expected)
+    schema = "id string, latitude double, longitude double"
+    origins, targets = (literal_frame(spark, rows + unusable, schema) for rows in (left, right))
+    assert_same_rows(spatial.neighbours_within(origins, None if among_themselves else targets, 50).collect(), expected)
 
 
 def named_blocks(spark, rng):
     words = ["BAR", "CAFE", "SOL", "LUA NOVA", "PADARIA", "DO", "ZE", "NORTE", "MERCADO", "24H"]
     blocks = ["hot"] * 6 + ["a", "b", None]
-    sides = [
-        sorted({(rng.choice(blocks), " ".join(rng.sample(words, rng.randint(1, 5)))) for _ in range(400)} | {("hot", None)}, key=str)
-        for _ in range(2)
-    ]
+
+    def named():
+        return rng.choice(blocks), " ".join(rng.sample(words, rng.randint(1, 5)))
+
+    sides = [sorted({named() for _ in range(400)} | {("hot", None)}, key=str) for _ in range(2)]
     pairs = [(x, a, b, brute_force.similarity(a, b)) for x, a in sides[0] for y, b in sides[1] if x and x == y]
     return [materialize(literal_frame(spark, side, "block string, name string")) for side in sides], pairs
 
@@ -165,7 +175,7 @@ def test_components_of_long_chains_stars_and_loners(spark, rng):
     sparse = [(f"n{rng.randrange(600)}", f"n{rng.randrange(600)}") for _ in range(330)]
     edges = [*chain, *star, *sparse, *sparse[:20], ("loop", "loop")]
     nodes = {node for edge in edges for node in edge} | {"alone"}
-    frames = literal_frame(spark, [(node,) for node in nodes], "node string"), literal_frame(spark, edges, "x string, y string")
+    frames = literal_frame(spark, zip(nodes), "node string"), literal_frame(spark, edges, "x string, y string")
     groups = defaultdict(set)
     for node, component in connected_components(*frames, "node").collect():
         groups[component].add(node)
@@ -175,13 +185,17 @@ def test_components_of_long_chains_stars_and_loners(spark, rng):
 
 def test_greedy_matching_equals_the_sequential_algorithm(spark, rng):
     sizes = {"hot": 400, "tied": 150, **{f"g{n}": rng.choice([1, 1, 1, 2]) for n in range(25)}}
-    ids = {side: {group: [f"{rng.random():.9f}" for _ in range(size)] for group, size in sizes.items()} for side in ("left", "right")}
+    ids = {
+        side: {group: [f"{rng.random():.9f}" for _ in range(size)] for group, size in sizes.items()}
+        for side in ("left", "right")
+    }
     offers = {(rng.choice(list(sizes)), rng.choice(list(sizes))): rng.choice([0.3, 0.4, 0.6, 1.0]) for _ in range(60)}
     offers |= {("hot", "hot"): 0.9, ("tied", "hot"): 0.9, ("hot", "tied"): 0.5}
     candidates = [(a, b, score) for (x, y), score in offers.items() for a in ids["left"][x] for b in ids["right"][y]]
-    members = [(side, member, group) for side, groups in ids.items() for group, group_ids in groups.items() for member in group_ids]
+    members = [(side, member, group) for side in ids for group in sizes for member in ids[side][group]]
+    scored = [(*groups, score) for groups, score in offers.items()]
     matched = greedy_matching(
         literal_frame(spark, members, "side string, id string, group string"),
-        literal_frame(spark, [(*groups, score) for groups, score in offers.items()], "left_group string, right_group string, score double"),
+        literal_frame(spark, scored, "left_group string, right_group string, score double"),
     )
     assert_same_rows(matched.collect(), brute_force.greedy(candidates))

@@ -29,7 +29,10 @@ GOLD_SQL = {
     models.COVERAGE: sql.COVERAGE,
 }
 # Text that CSV readers tend to damage, made up for the test.
-AWKWARD = ["007", "NA", " padded ", "a,b", '"', 'say ""hi""', ' "x"', "back\\", '\\"', "two\nlines", "a\r\nb", "c\rd", "#1", "\t", "ação \N{POT OF FOOD}", "x" * 70_000]
+AWKWARD = [
+    "007", "NA", " padded ", "a,b", '"', 'say ""hi""', ' "x"', "back\\", '\\"', "two\nlines", "a\r\nb", "c\rd", "#1",
+    "\t", "ação \N{POT OF FOOD}", "x" * 70_000,
+]
 
 
 def write_feed(path: Path, columns, rows) -> str:
@@ -44,14 +47,20 @@ def write_feed(path: Path, columns, rows) -> str:
 def feed_paths(tmp_path_factory):
     """The columns stand in another order than declared, beside one that isn't declared."""
     folder, rows = tmp_path_factory.mktemp("feeds"), odd_rows()
-    return {feed.name: write_feed(folder / f"{feed.name}.csv", ["note", *reversed(feed.columns)], rows[feed.raw_table]) for feed in FEEDS}
+    return {
+        feed.name: write_feed(folder / f"{feed.name}.csv", ["note", *reversed(feed.columns)], rows[feed.raw_table])
+        for feed in FEEDS
+    }
 
 
 @pytest.fixture(scope="module")
 def loaded(tmp_path_factory):
     """What loading those files should give: empty text is null and nothing else changes."""
     rows = odd_rows()
-    emptied = {feed.raw_table: [{name: value or None for name, value in row.items()} for row in rows[feed.raw_table]] for feed in FEEDS}
+    emptied = {
+        feed.raw_table: [{name: value or None for name, value in row.items()} for row in rows[feed.raw_table]]
+        for feed in FEEDS
+    }
     return Tables(write_tables(tmp_path_factory.mktemp("loaded"), emptied))
 
 
@@ -89,7 +98,7 @@ def test_raw_tables_hold_the_files_unchanged(refreshed, loaded):
 
 
 @pytest.mark.parametrize("error", [AnalysisException, MissingColumnsError])
-def test_a_broken_feed_keeps_its_table_and_the_gold_tables_but_stops_no_other_feed(refreshed, feed_paths, tmp_path, error):
+def test_a_broken_feed_keeps_its_table_and_gold_but_stops_no_other_feed(refreshed, feed_paths, tmp_path, error):
     broken = tmp_path / "places.csv"
     if error is MissingColumnsError:
         write_feed(broken, PLACES.columns[1:], [])
@@ -121,7 +130,8 @@ def test_bronze_stores_no_rows_and_is_readable_in_a_later_run(spark, refreshed,
 def test_a_resumed_run_keeps_finished_tables_but_not_half_written_or_outdated_ones(spark, feed_paths, loaded, tmp_path):
     root = str(tmp_path / "warehouse")
     stopped = Refresh(Warehouse(spark, root), run_id="nightly")
-    stopped.load({**feed_paths, "delivery": write_feed(tmp_path / "outdated.csv", DELIVERY.columns, [{"slug": "gone"}])})
+    outdated = write_feed(tmp_path / "outdated.csv", DELIVERY.columns, [{"slug": "gone"}])
+    stopped.load({**feed_paths, "delivery": outdated})
     stopped.clean_feeds()
     stopped.warehouse.stage(spark.range(1), *models.ENTITIES)
     finished = [table[feed] for table in (models.RAW, models.CLEANED) for feed in (PLACES, REGISTRY)]
@@ -158,7 +168,8 @@ def test_csv_options_and_a_byte_order_mark(spark, tmp_path, multiline):
     path = tmp_path / "feed.csv"
     path.write_bytes('id,state\r\n007,NA\r\n8,""\r\n'.encode("utf-8-sig"))
     assert read_csv(spark, str(path), ["id", "state"], multiline=multiline).collect() == [("007", "NA"), ("8", None)]
-    assert read_csv(spark, str(path), multiline=multiline, infer_types=True, null_tokens=["NA"]).collect() == [(7, None), (8, None)]
+    inferred = read_csv(spark, str(path), multiline=multiline, infer_types=True, null_tokens=["NA"])
+    assert inferred.collect() == [(7, None), (8, None)]
 
 
 @pytest.mark.parametrize("second_file", ["a,b\n1,2,3\n", "b,a\n2,1\n"])
@@ -170,12 +181,15 @@ def test_a_malformed_record_or_differing_header_fails_the_load(spark, tmp_path,
 
 
 def test_database_tables_are_replaced_and_read_back_unchanged(spark, tables):
+    def measures(table, name):
+        return tables.tuples(f"SELECT count(*), count({name}), sum(length({name})) FROM {table}")[0]
+
     # The database is embedded in Spark's process and opens no port.
     database = Database("jdbc:derby:memory:round_trip;create=true", connections=3)
     raw = read_raw_feeds(spark, tables.path)
     assert_same_rows(dicts(copy_feed(PLACES, raw.places, database)), tables.dicts("FROM raw_places"))
     expected = [
-        tables.tuples(f"SELECT '{feed.raw_table}', '{name}', count(*), count({name}), sum(length({name})) FROM {feed.raw_table}")[0]
+        (feed.raw_table, name, *measures(feed.raw_table, name))
         for feed in FEEDS
         for name in feed.columns
     ]
@@ -186,6 +200,6 @@ def test_the_command_line_lists_and_runs_jobs(spark, tables, tmp_path, capsys):
     main(["jobs"])
     listed = capsys.readouterr().out
     assert all(name in listed for name in all_jobs())
-    main(["run", "clean_places", "--data", tables.path, "--warehouse", str(tmp_path), "--output", str(tmp_path / "out")])
+    main(["run", "clean_places", f"--data={tables.path}", f"--warehouse={tmp_path}", f"--output={tmp_path / 'out'}"])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), tables, sql.CLEAN_PLACES)
     assert Warehouse(spark, str(tmp_path)).latest(*models.CLEANED[PLACES])

@@ -24,7 +24,8 @@ def test_a_table_shows_only_once_it_is_committed(spark, warehouse):
         warehouse.read("gold", "numbers")
     warehouse.commit(staged)
     with pytest.raises(Exception, match="broken"):
-        warehouse.publish_table(spark.range(9).selectExpr("if(id = 8, raise_error('broken'), id) AS id"), "gold", "numbers")
+        failing = spark.range(9).selectExpr("if(id = 8, raise_error('broken'), id) AS id")
+        warehouse.publish_table(failing, "gold", "numbers")
     assert warehouse.read("gold", "numbers").count() == 2
 
 
@@ -48,10 +49,11 @@ def test_keyed_rows_are_replaced_and_removed_before_and_after_folding(spark, war
         return literal_frame(spark, pairs, "record_key string, value int")
 
     state = [("a", 0), ("a", 0), ("b", 0), ("c", 0), (None, 0)]
-    KeyedTable.create(warehouse, "current", "values", rows(*state))
+    KeyedTable.stage(warehouse, "current", "values", rows(*state)).commit()
     folded = set()
     for new, removed in [([("a", 1)], "b"), ([("b", 2), ("b", 3)], "ab"), ([("d", 4)], ""), ([], "cz")]:
-        table = KeyedTable.open(warehouse, "current", "values").replacing(rows(*new), rows(*((key, 0) for key in removed)))
+        removed_keys = rows(*((key, 0) for key in removed))
+        table = KeyedTable.open(warehouse, "current", "values").replacing(rows(*new), removed_keys)
         assert_same_rows(KeyedTable.open(warehouse, "current", "values").read().collect(), state)
         folded.add(table.commit().recent is None)
         state = [row for row in state if row[0] not in {*removed, *dict(new)}] + new

@@ -51,7 +51,8 @@ def test_shuffled_batches_with_a_restart(spark, tables, tmp_path, job):
 
     def run_after_arrival_of(half: int):
         for name, rows in changes.items():
-            pq.write_table(pa.Table.from_pylist(rows[half::2], SCHEMAS[name]), data_dir / f"{name}.parquet" / f"{half}.parquet")
+            arriving = pa.Table.from_pylist(rows[half::2], SCHEMAS[name])
+            pq.write_table(arriving, data_dir / f"{name}.parquet" / f"{half}.parquet")
         return job(spark, str(data_dir), str(warehouse_dir), Pace(files_per_batch=1))
 
     run_after_arrival_of(0)
@@ -77,4 +78,5 @@ def test_landed_files_are_loaded_once_even_when_read_in_blocks(spark, tables, tm
     assert_matches_sql(warehouse.read(*extracts.REJECTED_LINES), tables, REJECTED_LINES)
     rejected = Counter(row[0] for row in tables.tuples(REJECTED_LINES))
     sizes = tables.tuples(f"SELECT file_name, feed, data_lines FROM ({HEADER_DRIFT}) WHERE data_lines > 0")
-    assert_same_rows(lines_per_file(warehouse).collect(), [(name, feed, lines - rejected[name], rejected[name]) for name, feed, lines in sizes])
+    expected = [(name, feed, lines - rejected[name], rejected[name]) for name, feed, lines in sizes]
+    assert_same_rows(lines_per_file(warehouse).collect(), expected)
