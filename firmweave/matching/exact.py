@@ -131,8 +131,12 @@ def single_links(feeds: FeedFrames) -> DataFrame:
     unplaced = link(drop_matching(tax_ids, by_coordinates, "id"), addresses, "cnpj", "inner")
     holders = by_coordinates.unionByName(materialize(holding(unplaced, at_address, "address")))
 
+    def beyond_fullest(others: DataFrame) -> DataFrame:
+        met = link(others, reach, "site", "inner").selectExpr("id", "fullest", "partner", "1 AS weight").distinct()
+        return drop_matching(met, reach, {"fullest": "site", "partner": "partner"})
+
     chosen = holders.groupBy("id", "match_rule").agg(F.min("cid").alias("cid"))
-    counts = count_distinct_partners(holders, reach.withColumn("weight", F.lit(1)))
+    counts = count_distinct_partners(holders, beyond_fullest)
     return tax_ids.join(chosen.join(counts, "id"), "id", "left").selectExpr(
         "id AS slug", "cnpj", "cid", "nvl(match_rule, 'none') AS match_rule", "nvl(partners, 0) AS candidates"
     )

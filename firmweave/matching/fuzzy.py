@@ -13,14 +13,15 @@ from firmweave.functions.geo import on_globe
 from firmweave.functions.text import fold
 from firmweave.operators import spatial
 from firmweave.operators.assignment import greedy_matching, set_fingerprint
-from firmweave.operators.joins import link, lookup
-from firmweave.operators.merge import distinct_keys, filter_linked, union_tagged
+from firmweave.operators.joins import drop_matching, link, lookup
+from firmweave.operators.merge import distinct_keys, filter_linked, union_all, union_tagged
 from firmweave.operators.ranking import best_per_key
 from firmweave.operators.similarity import MinHash, similar_names
 from firmweave.sources.scratch import materialize, materialize_all
 
 SAME_SPOT_M = 50
 DUPLICATE_SIMILARITY = 0.5
+THRESHOLD_STEPS = (0.55, 0.42, 0.33)
 
 # A sign is a folded name at a position.
 SIGN = ("name", *spatial.POSITION)
@@ -96,14 +97,36 @@ def duplicate_listings(
 
 
 def one_to_one_links(
-    places: DataFrame, delivery: DataFrame, radius_m: int = SAME_SPOT_M, threshold: float = 0.25
+    places: DataFrame,
+    delivery: DataFrame,
+    radius_m: int = SAME_SPOT_M,
+    threshold: float = 0.25,
+    crowded_signs: int = 500,
 ) -> DataFrame:
-    """Storefronts matched to nearby listings, the most similar names first and none of either twice."""
+    """Storefronts matched to nearby listings, the most similar names first and none of either twice.
+
+    Where over `crowded_signs` stand close together, most candidates are weak ones that lose anyway.
+    The threshold is then lowered in steps, and each step sees only the records still unmatched.
+    """
 
     def grouped(signs: DataFrame) -> DataFrame:
         return lookup(signs, signs.groupBy("id").agg(set_fingerprint(*SIGN).alias("group")), "id", "inner")
 
     left, right = materialize_all(grouped(signs_of(delivery, "slug")), grouped(signs_of(places, "cid")))
+    cells = spatial.with_own_cell(left.select(*SIGN).distinct(), spatial.search_grid(radius_m)).groupBy("cell").count()
+    is_crowded = not cells.where(F.col("count") > crowded_signs).isEmpty()
+
+    matches = []
+    for step in (step for step in THRESHOLD_STEPS if is_crowded and step > threshold):
+        matches.append(_match_groups(left, right, radius_m, step))
+        left, right = materialize_all(
+            drop_matching(left, matches[-1], {"id": "left_id"}), drop_matching(right, matches[-1], {"id": "right_id"})
+        )
+    return union_all([*matches, _match_groups(left, right, radius_m, threshold)]).toDF("slug", "cid", "similarity")
+
+
+def _match_groups(left: DataFrame, right: DataFrame, radius_m: int, threshold: float) -> DataFrame:
+    """Records with the same signs form a `group` and have the same candidates."""
     offers = (
         similar_signs(left, right, radius_m, threshold)
         .transform(link, left.selectExpr(*SIGN, "group AS left_group").distinct(), SIGN, "inner")
@@ -112,4 +135,4 @@ def one_to_one_links(
         .agg(F.max("similarity").alias("score"))
     )
     members = union_tagged({"left": left, "right": right}, "side").select("side", "id", "group").distinct()
-    return greedy_matching(members, offers).toDF("slug", "cid", "similarity")
+    return greedy_matching(members, offers)

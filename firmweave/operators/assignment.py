@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from itertools import count
+import heapq
+import math
+from collections import defaultdict
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.joins import drop_matching, lookup
+from firmweave.operators.graph import connected_components
+from firmweave.operators.joins import drop_matching, keep_matching, lookup
 from firmweave.operators.merge import union_all
 from firmweave.operators.ranking import best_per_key, number_rows
 from firmweave.sources.scratch import materialize
 
-# Most graphs are done within this many passes. What is left after them is usually a block of ties.
-_PASSES_BEFORE_TIE_BLOCKS = 3
+ROWS_PER_TASK = 500_000
+# A pass that leaves more than this share of the offers open has usually run into ties.
+_STALLED = 0.5
 _SIDES = ("left", "right")
 
 
@@ -22,7 +27,7 @@ def set_fingerprint(*columns: str) -> Column:
     return F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *columns))) for seed in (1, 2)))
 
 
-def greedy_matching(members: DataFrame, offers: DataFrame) -> DataFrame:
+def greedy_matching(members: DataFrame, offers: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Match left ids to right ids, going by `score` descending, then `left_id`, then `right_id`.
 
     Ids that have the same candidates form a group, so their pairs are never listed. `members` has
@@ -30,20 +35,22 @@ def greedy_matching(members: DataFrame, offers: DataFrame) -> DataFrame:
     `left_group` and `right_group` whose ids are candidates.
 
     A candidate that comes first for both of its ids is one that the sequential algorithm keeps, so
-    each pass keeps all of those and drops their ids.
+    each pass keeps all of those and drops their ids. Ties can slow that to one match per pass. Then
+    each connected part of at most `rows_per_task` rows is finished in a task of its own, and in
+    larger parts whole blocks of ties are paired off.
     """
     kept: list[DataFrame] = []
-    for passes in count():
-        free = drop_matching(members, _matched_ids(union_all(kept)), ["side", "id"]) if kept else members
+    free, open_before = members, math.inf
+    while True:
         offers = materialize(_with_first_free_ids(offers, free))
-        if offers.isEmpty():
+        open_now = offers.count()
+        if not open_now:
             return union_all([*kept, offers.select("left_id", "right_id", "score")])
         pairs = _first_for_both(offers)
-        if passes >= _PASSES_BEFORE_TIE_BLOCKS:
-            pairs = pairs.unionByName(_pair_off_tie_blocks(offers, free)).distinct()
-            kept = [materialize(union_all([*kept, pairs]))]
-        else:
-            kept.append(materialize(pairs))
+        if open_now > _STALLED * open_before:
+            pairs, kept = union_all([*kept, pairs, *_break_ties(offers, free, rows_per_task)]).distinct(), []
+        kept.append(materialize(pairs))
+        free, open_before = drop_matching(members, _matched_ids(union_all(kept)), ["side", "id"]), open_now
 
 
 def _matched_ids(pairs: DataFrame) -> DataFrame:
@@ -71,6 +78,45 @@ def _first_for_both(offers: DataFrame) -> DataFrame:
     return firsts.groupBy("left_id", "right_id", "score").count().where("count = 2").drop("count")
 
 
+def _break_ties(offers: DataFrame, free: DataFrame, rows_per_task: int) -> list[DataFrame]:
+    involved = keep_matching(free, _seen_from_both_sides(offers), ["side", "group"])
+    rows = union_all(
+        [
+            involved.selectExpr("*", "side || group AS node"),
+            offers.selectExpr("left_group", "right_group", "score", "'left' || left_group AS node"),
+        ]
+    )
+    edges = offers.selectExpr("'left' || left_group", "'right' || right_group")
+    parts = materialize(connected_components(rows, edges, "node", out="part"))
+    large = materialize(parts.groupBy("part").count().where(F.col("count") > rows_per_task))
+    finished = _finish_parts(drop_matching(parts, large, "part"))
+    return [finished] if large.isEmpty() else [finished, _pair_off_tie_blocks(offers, involved)]
+
+
+def _finish_parts(parts: DataFrame) -> DataFrame:
+    # Nested, so that it travels with the task and executors don't need this package.
+    def match_in_order(part: pd.DataFrame) -> pd.DataFrame:
+        waiting, partners, pairs = defaultdict(list), defaultdict(lambda: defaultdict(list)), []
+        for row in part.sort_values("id", ascending=False).itertuples():
+            if pd.isna(row.score):
+                waiting[row.side, row.group].append(row.id)
+            else:
+                partners[row.score][row.left_group].append(waiting["right", row.right_group])
+
+        for score in sorted(partners, reverse=True):
+            turns = sorted((waiting["left", group][-1], group) for group in partners[score] if waiting["left", group])
+            while turns:
+                _, group = heapq.heappop(turns)
+                lefts = waiting["left", group]
+                if rights := min(filter(None, partners[score][group]), key=lambda ids: ids[-1], default=None):
+                    pairs.append((lefts.pop(), rights.pop(), score))
+                    if lefts:
+                        heapq.heappush(turns, (lefts[-1], group))
+        return pd.DataFrame(pairs, columns=["left_id", "right_id", "score"])
+
+    return parts.groupBy("part").applyInPandas(match_in_order, "left_id string, right_id string, score double")
+
+
 def _pair_off_tie_blocks(offers: DataFrame, free: DataFrame) -> DataFrame:
     """Settle at once each block in which the best offers of every group are all groups of the other side.
 

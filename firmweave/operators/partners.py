@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.joins import drop_matching, link, lookup
+from firmweave.operators.joins import lookup
 from firmweave.operators.ranking import best_per_key
 
 
-def count_distinct_partners(holders: DataFrame, reach: DataFrame) -> DataFrame:
+def count_distinct_partners(holders: DataFrame, beyond_fullest: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """For each `id`, how many distinct `partners` its sites reach together.
 
-    `holders` has the distinct `id` and `site`, with the number of `partners` that site reaches.
-    `reach` has the distinct `site` and `partner`, with the `weight` of partners that one stands
-    for. It need only cover the sites of ids that hold several.
-
-    An id's fullest site is taken by its count. Only the partners of its other sites are listed,
-    to add those that the fullest doesn't reach.
+    `holders` has each distinct `id` and `site`, with the number of `partners` that site reaches. An
+    id's fullest site is taken by that count alone. Only its other sites go to `beyond_fullest`, as
+    rows of `id`, `site` and `fullest`. It returns an `id` and a `weight` for each distinct partner,
+    or group of that many partners, that they reach and the fullest doesn't.
     """
-    by_size = [F.desc("partners"), "site"]
-    fullest = best_per_key(holders, ["id"], by_size).selectExpr("id", "site AS fullest", "partners")
-    others = lookup(holders.select("id", "site"), fullest, "id", "inner").where("site != fullest")
-    met = link(others, reach, "site", "inner").select("id", "fullest", "partner", "weight").distinct()
-    added = drop_matching(met, reach, {"fullest": "site", "partner": "partner"}).selectExpr("id", "weight AS partners")
-    return fullest.drop("fullest").unionByName(added).groupBy("id").agg(F.sum("partners").alias("partners"))
+    fullest = best_per_key(holders.select("id", "site", "partners"), ["id"], [F.desc("partners"), "site"])
+    sites = lookup(holders.select("id", "site"), fullest.selectExpr("id", "site AS fullest"), "id", "inner")
+    added = beyond_fullest(sites.where("site != fullest")).selectExpr("id", "weight AS partners")
+    return fullest.drop("site").unionByName(added).groupBy("id").agg(F.sum("partners").alias("partners"))

@@ -9,8 +9,10 @@ from firmweave.changes.sql import cleaned_changes
 from firmweave.clustering import jobs
 from firmweave.clustering.hotspots import find_hotspots
 from firmweave.feeds import FEEDS
+from firmweave.matching import fuzzy
 from firmweave.matching import jobs as matching
 from firmweave.matching.sql import DUPLICATE_LISTINGS, ONE_TO_ONE_CANDIDATES
+from firmweave.plans.silver import read_clean_feeds
 from firmweave.plans.sql import CLEAN
 from firmweave.sources.literals import literal_frame
 from tests import brute_force
@@ -116,6 +118,12 @@ def test_one_to_one_links_are_greedy(spark, tables):
     assert_same_rows(matching.one_to_one_links(spark, tables.path).collect(), expected)
 
 
+def test_lowering_the_threshold_in_steps_gives_the_same_links(spark, tables):
+    feeds = read_clean_feeds(spark, tables.path)
+    stepwise = fuzzy.one_to_one_links(feeds.places, feeds.delivery, crowded_signs=0)
+    assert_same_rows(stepwise.collect(), brute_force.greedy(tables.tuples(ONE_TO_ONE_CANDIDATES)))
+
+
 def test_hotspots(spark, tables):
     usable = f"FROM ({CLEAN['places']}) WHERE cid IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180"
     expected = brute_force.dbscan(dict(tables.tuples(f"SELECT cid, min([latitude, longitude]) {usable} GROUP BY cid")))

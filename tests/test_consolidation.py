@@ -16,7 +16,8 @@ from tests.support import assert_same_rows
 
 def at(number, spot):
     """A house number on the one street, and coordinates that differ from spot to spot."""
-    address = {"street_name": "R. Alfa", "street_number": str(number), "district": "Centro", "city": "Sé", "state": "SP"}
+    area = {"district": "Centro", "city": "Sé", "state": "SP"}
+    address = {"street_name": "R. Alfa", "street_number": str(number), **area}
     return {**address, "latitude": spot and f"-{spot}.5", "longitude": spot and "-40"}
 
 
@@ -117,7 +118,8 @@ def test_the_fallback_crosses_two_fields_unless_told_otherwise(feeds, master):
         return rows.where("ifood_slug = 'moved'").select("google_rating_count", "address_zipcode").first()
 
     assert of_moved(master) == (4.5, "SP")
-    straight = consolidation.link_storefronts(feeds, fallback_fields={name: name for name in consolidation.FALLBACK_FIELDS})
+    same_field = {name: name for name in consolidation.FALLBACK_FIELDS}
+    straight = consolidation.link_storefronts(feeds, fallback_fields=same_field)
     assert of_moved(consolidation.to_entities(straight, DELIVERY)) == (90.0, "01000-001")
 
 

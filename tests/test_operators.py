@@ -183,7 +183,8 @@ def test_components_of_long_chains_stars_and_loners(spark, rng):
     assert all(component in members for component, members in groups.items())
 
 
-def test_greedy_matching_equals_the_sequential_algorithm(spark, rng):
+@pytest.mark.parametrize("rows_per_task", [10, 100_000])
+def test_greedy_matching_equals_the_sequential_algorithm(spark, rng, rows_per_task):
     sizes = {"hot": 400, "tied": 150, **{f"g{n}": rng.choice([1, 1, 1, 2]) for n in range(25)}}
     ids = {
         side: {group: [f"{rng.random():.9f}" for _ in range(size)] for group, size in sizes.items()}
@@ -197,5 +198,6 @@ def test_greedy_matching_equals_the_sequential_algorithm(spark, rng):
     matched = greedy_matching(
         literal_frame(spark, members, "side string, id string, group string"),
         literal_frame(spark, scored, "left_group string, right_group string, score double"),
+        rows_per_task,
     )
     assert_same_rows(matched.collect(), brute_force.greedy(candidates))

@@ -48,7 +48,9 @@ def test_joins_are_on_keys_and_force_no_broadcast(spark, tables, plan_of, job):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", plan_of(job(spark, tables.path)))
 
 
-@pytest.mark.parametrize("job", [matching.link_fanout_forecast, analytics.approx_key_overlap, analytics.approx_hot_keys])
+@pytest.mark.parametrize(
+    "job", [matching.link_fanout_forecast, analytics.approx_key_overlap, analytics.approx_hot_keys]
+)
 def test_key_statistics_scan_each_feed_once_and_only_its_keys(spark, tables, plan_of, job):
     plan = plan_of(job(spark, tables.path))
     scans = re.findall("ReadSchema: (.*)", plan)
