@@ -77,7 +77,9 @@ OPENING_COHORTS = query(
     **CLEAN,
     master=MASTER,
 )
-_MEDIANS = "count(*) AS n, median(latitude) AS latitude, median(longitude) AS longitude"
+_MEDIANS = "count(*) AS n, " + ", ".join(
+    f"(quantile_disc({axis}, 0.5) - quantile_disc(-{axis}, 0.5)) / 2 AS {axis}" for axis in ("latitude", "longitude")
+)
 GEOCODED_REGISTRY = query(
     f"""SELECT DISTINCT cnpj, cep, street_name, street_number,
                CASE WHEN a.n > 0 THEN 'address' WHEN z.n > 0 THEN 'postal_code' ELSE 'none' END AS match_level,

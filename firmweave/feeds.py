@@ -33,7 +33,7 @@ class Feed:
 
     def natural_key(self) -> Column:
         """The key of a raw row, as cleaning spells it: lost zeros don't make another tax id."""
-        return format_tax_id(F.trim(self.key)) if self.key == "cnpj" else F.col(self.key)
+        return format_tax_id(self.key, trim=True) if self.key == "cnpj" else F.col(self.key)
 
 
 # Columns are in file order; `origin` is the tag that published tables use for the feed.

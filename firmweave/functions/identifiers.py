@@ -20,9 +20,10 @@ KEY_SEPARATOR = "-"
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 
-def lay_out(text: ColumnOrName, mask: str) -> Column:
+def _lay_out(text: ColumnOrName, mask: str, trim: bool, dropped: str = "") -> Column:
     """Zero-pad or cut text to the mask's width and insert its punctuation. Nothing is validated."""
-    padded = F.lpad(text, mask.count("#"), "0")
+    bare = F.trim(text) if trim else text
+    padded = F.lpad(F.replace(bare, F.lit(dropped)) if dropped else bare, mask.count("#"), "0")
     pieces, position = [], 1
     for character, run in groupby(mask):
         width = len(list(run))
@@ -35,12 +36,12 @@ def lay_out(text: ColumnOrName, mask: str) -> Column:
     return F.when(F.isnotnull(text), F.concat_ws("", *pieces))
 
 
-def format_tax_id(text: ColumnOrName) -> Column:
-    return lay_out(text, TAX_ID_MASK)
+def format_tax_id(text: ColumnOrName, trim: bool = False) -> Column:
+    return _lay_out(text, TAX_ID_MASK, trim)
 
 
-def format_postal_code(text: ColumnOrName) -> Column:
-    return lay_out(F.replace(text, F.lit("-")), POSTAL_CODE_MASK)
+def format_postal_code(text: ColumnOrName, trim: bool = False) -> Column:
+    return _lay_out(text, POSTAL_CODE_MASK, trim, dropped="-")
 
 
 def repair_tax_id(text: ColumnOrName) -> Column:

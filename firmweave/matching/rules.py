@@ -34,6 +34,16 @@ def record_id(feed: Feed) -> Column:
     return F.concat(F.lit(f"{feed.name}:"), feed.key)
 
 
+def is_of(feed: Feed, column: str = "record_id") -> str:
+    """SQL for whether a record id is one of this feed."""
+    return f"{column} LIKE '{feed.name}:%'"
+
+
+def key_of(column: str = "record_id") -> str:
+    """SQL for the natural key in a record id."""
+    return f"substr({column}, instr({column}, ':') + 1)"
+
+
 def match_keys(feeds: FeedFrames, rules: Sequence[MatchRule] = MATCH_RULES) -> DataFrame:
     """One row for each cleaned row and each rule it has a whole key for, in one scan of each feed.
 
@@ -41,12 +51,12 @@ def match_keys(feeds: FeedFrames, rules: Sequence[MatchRule] = MATCH_RULES) -> D
     when all of the rule's columns are.
     """
 
-    def key_of(rule: MatchRule, feed: Feed) -> str:
+    def keyed_by(rule: MatchRule, feed: Feed) -> str:
         parts = ", ".join(f"string(length({name})), ':', {name}" for name in rule.columns)
         return f"struct('{rule.name}' AS match_rule, {feed is rule.left} AS is_left, concat({parts}) AS match_key)"
 
     def of_feed(feed: Feed, rows: DataFrame) -> DataFrame:
-        keys = ", ".join(key_of(rule, feed) for rule in rules if feed in (rule.left, rule.right))
+        keys = ", ".join(keyed_by(rule, feed) for rule in rules if feed in (rule.left, rule.right))
         return rows.select(record_id(feed).alias("record_id"), F.expr(f"inline(array({keys}))"))
 
     involved = {feed for rule in rules for feed in (rule.left, rule.right)}

@@ -10,13 +10,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.graph import connected_components
+from firmweave.operators.graph import ROWS_PER_TASK, split_parts
 from firmweave.operators.joins import drop_matching, keep_matching, lookup
 from firmweave.operators.merge import union_all
 from firmweave.operators.ranking import best_per_key, number_rows
 from firmweave.sources.scratch import materialize
 
-ROWS_PER_TASK = 500_000
 # A pass that leaves more than this share of the offers open has usually run into ties.
 _STALLED = 0.5
 _SIDES = ("left", "right")
@@ -87,10 +86,8 @@ def _break_ties(offers: DataFrame, free: DataFrame, rows_per_task: int) -> list[
         ]
     )
     edges = offers.selectExpr("'left' || left_group", "'right' || right_group")
-    parts = materialize(connected_components(rows, edges, "node", out="part"))
-    large = materialize(parts.groupBy("part").count().where(F.col("count") > rows_per_task))
-    finished = _finish_parts(drop_matching(parts, large, "part"))
-    return [finished] if large.isEmpty() else [finished, _pair_off_tie_blocks(offers, involved)]
+    small, large = split_parts(rows, edges, "node", rows_per_task)
+    return [_finish_parts(small)] if large.isEmpty() else [_finish_parts(small), _pair_off_tie_blocks(offers, involved)]
 
 
 def _finish_parts(parts: DataFrame) -> DataFrame:

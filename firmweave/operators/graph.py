@@ -1,15 +1,23 @@
-"""Connected components by repeated contraction."""
+"""Connected components and shortest paths, without gathering any node's neighbours in one task."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.joins import lookup
+from firmweave.operators.joins import drop_matching, keep_matching, lookup
+from firmweave.operators.merge import filter_linked, union_all
 from firmweave.sources.scratch import materialize
 
+# The most rows of a connected part that one task may be given.
+ROWS_PER_TASK = 500_000
+# Most searches end within this many steps. One that goes on has run into long chains.
+_STEPS_BEFORE_SPLITTING = 6
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, key: str, out: str = "component") -> DataFrame:
     """Add to each row of `nodes` a label that it shares with exactly the nodes it is connected to.
@@ -18,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str, out: str
 
     Each pass merges nodes with their neighbours and goes on with the graph of the merged nodes. That
     graph shrinks by a constant factor, so the passes are logarithmic in number even for long chains,
-    and together cost little more than the first. No step gathers a node's neighbours in one task.
+    and together cost little more than the first.
     """
     graph = materialize(_simple(edges.toDF("a", "b")))
     merges = []
@@ -39,6 +47,60 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str, out: str
     return _relabel(labelled, out, final)
 
 
+def split_parts(rows: DataFrame, edges: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their connected `part`: first those of parts with at most `max_rows` rows, then the others."""
+    parts = materialize(connected_components(rows, edges, key, out="part"))
+    large = materialize(parts.groupBy("part").count().where(F.col("count") > max_rows))
+    return drop_matching(parts, large, "part"), keep_matching(parts, large, "part")
+
+
+def nearest_sources(ports: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """For each other `node` that a source reaches: the fewest `hops`, and the lowest `source` that near.
+
+    `ports` has a row for each `node` and `link` it takes part in, on the link's left or right side
+    (`is_left`). A link joins all its left nodes to all its right nodes. `source` is the name of a node
+    that is one, else null.
+
+    The search runs breadth first from all sources at once. A step passes one name through each link,
+    and goes on with the nodes not yet reached. Long chains would take a step for each node, so after
+    a few steps the connected parts that fit a task are finished there.
+    """
+    reached = []
+    for hops in count(1):
+        if hops == _STEPS_BEFORE_SPLITTING + 1:
+            edges = ports.selectExpr("'node ' || node", "'link ' || link")
+            small, ports = split_parts(ports.selectExpr("*", "'link ' || link AS end"), edges, "end", rows_per_task)
+            reached.append(_search_parts(small, hops))
+        offering = filter_linked(ports, "source").groupBy("link", F.expr("NOT is_left AS is_left"))
+        waiting = ports.where("source IS NULL").select("node", "link", "is_left")
+        offered = lookup(waiting, offering.agg(F.min("source").alias("source")), ["link", "is_left"], "inner")
+        ports = materialize(lookup(waiting, offered.groupBy("node").agg(F.min("source").alias("source")), "node"))
+        reached.append(filter_linked(ports, "source").selectExpr("node", "source", f"{hops}L AS hops"))
+        if reached[-1].isEmpty():
+            return union_all(reached).distinct()
+
+
+def _search_parts(parts: DataFrame, first_hops: int) -> DataFrame:
+    # Nested, so that it travels with the task and executors don't need this package.
+    def search(part: pd.DataFrame) -> pd.DataFrame:
+        sides, exits = defaultdict(list), defaultdict(list)
+        for port in part.itertuples():
+            sides[port.link, port.is_left].append(port.node)
+            exits[port.node].append((port.link, not port.is_left))
+
+        # The queue starts in the order of the sources' names and stays so, so the lowest arrives first.
+        starts = sorted(set(part.dropna(subset="source")[["source", "node"]].itertuples(index=False)))
+        queue, seen = [(node, source, first_hops - 1) for source, node in starts], {node for _, node in starts}
+        for node, source, hops in queue:
+            arrivals = {other for side in exits[node] for other in sides.pop(side, ())} - seen
+            queue.extend((other, source, hops + 1) for other in arrivals)
+            seen |= arrivals
+        return pd.DataFrame(queue[len(starts) :], columns=["node", "source", "hops"])
+
+    with_sources = keep_matching(parts, filter_linked(parts, "source"), "part")
+    return with_sources.groupBy("part").applyInPandas(search, "node string, source string, hops bigint")
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -94,7 +94,7 @@ def _hot_keys(keys: DataFrame, rows_per_slice: int) -> DataFrame | None:
     """The commonest keys that need several slices, and how many, ready to broadcast."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
     sampled_per_slice = rows_per_slice * fraction
-    counts = keys.sample(fraction, seed=0).dropna().groupBy(*keys.columns).count()
+    counts = keys.sample(fraction=fraction, seed=0).dropna().groupBy(*keys.columns).count()
     found = counts.where(F.col("count") > sampled_per_slice).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not found:
         return None
@@ -107,18 +107,16 @@ def _deal_into_slices(rows: DataFrame, hot: DataFrame, keys: list[str], rows_per
     """Add `_slice`, and `_copies`: how many equal rows this one stands for.
 
     The slice is a hash of the row, so a retried task deals the same way. Exact copies would all
-    hash alike, so they are counted and then dealt in numbered bundles.
+    hash alike, so they are counted and then dealt round in bundles.
     """
     ordinary = rows.join(hot, keys, "left_anti").withColumns({"_slice": F.lit(0), "_copies": F.lit(1)})
     counted = rows.join(hot, keys).groupBy(*rows.columns, "_slices").agg(F.count("*").alias("_count"))
-    bundles = counted.withColumn("_dealt", F.explode(F.sequence(F.lit(0), F.col("_count") - 1, F.lit(rows_per_slice))))
-    return ordinary.unionByName(
-        bundles.select(
-            *rows.columns,
-            F.pmod(F.hash(*rows.columns, "_dealt"), "_slices").alias("_slice"),
-            F.least(F.col("_count") - F.col("_dealt"), F.lit(rows_per_slice)).alias("_copies"),
-        )
-    )
+    bundles = counted.selectExpr("*", f"explode(sequence(0, (_count - 1) DIV {rows_per_slice})) AS _bundle")
+    dealt = {
+        "_slice": F.pmod(F.hash(*rows.columns) + F.col("_bundle"), "_slices"),
+        "_copies": F.expr(f"least(_count - _bundle * {rows_per_slice}, {rows_per_slice})"),
+    }
+    return ordinary.unionByName(bundles.withColumns(dealt).select(*ordinary.columns))
 
 
 def _key_pairs(on: Keys) -> dict[str, str]:

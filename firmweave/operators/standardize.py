@@ -67,11 +67,11 @@ def split_house_number(frame: DataFrame, column: str, rest: str = "complement")
 
 
 def standardize_postal_codes(frame: DataFrame, column: str, trim: bool = False) -> DataFrame:
-    return frame.withColumn(column, format_postal_code(F.trim(column) if trim else column))
+    return frame.withColumn(column, format_postal_code(column, trim))
 
 
 def standardize_tax_ids(frame: DataFrame, column: str, trim: bool = False) -> DataFrame:
-    return frame.withColumn(column, format_tax_id(F.trim(column) if trim else column))
+    return frame.withColumn(column, format_tax_id(column, trim))
 
 
 def conform_columns(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:

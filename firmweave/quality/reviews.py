@@ -18,7 +18,7 @@ PAIR = ("cid", "other_feed", "other_key")
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reviews. `other_key` is spelled as in the cleaned feeds, and `reviewed_key` as the clerk gave it."""
     given = F.col("reviewed_key")
-    cleaned = F.when(F.col("other_feed") == REGISTRY.name, format_tax_id(F.trim(given))).otherwise(given)
+    cleaned = F.when(F.col("other_feed") == REGISTRY.name, format_tax_id(given, trim=True)).otherwise(given)
     reviews = read_table(spark, data_dir, "match_reviews")
     return reviews.withColumnRenamed("other_key", "reviewed_key").withColumn("other_key", cleaned)
 

@@ -29,19 +29,19 @@ class Tables:
     def __init__(self, folder: str | Path):
         self.path = str(folder)
         self._database = duckdb.connect()
-        self._database.execute("SET TimeZone = 'UTC'")
+        self._database.execute("SET GLOBAL TimeZone = 'UTC'")
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             self._database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
 
     def arrow(self, sql: str) -> pa.Table:
-        return self._database.sql(sql).to_arrow_table()
+        return self._database.cursor().sql(sql).to_arrow_table()
 
     def dicts(self, sql: str) -> list[dict[str, Any]]:
         return self.arrow(sql).to_pylist()
 
     def tuples(self, sql: str) -> list[tuple]:
-        return self._database.execute(sql).fetchall()
+        return self._database.cursor().execute(sql).fetchall()
 
 
 def dicts(frame: DataFrame) -> list[dict[str, Any]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmweave.operators import coverage, joins, ranking, spatial
 from firmweave.operators.assignment import greedy_matching
-from firmweave.operators.graph import connected_components
+from firmweave.operators.graph import connected_components, nearest_sources
 from firmweave.operators.similarity import MinHash, similar_names
 from firmweave.sources.literals import literal_frame
 from firmweave.sources.scratch import materialize
@@ -183,6 +183,27 @@ def test_components_of_long_chains_stars_and_loners(spark, rng):
     assert all(component in members for component, members in groups.items())
 
 
+@pytest.mark.parametrize(("chain_length", "rows_per_task"), [(400, 100_000), (22, 5)])
+def test_nearest_sources_along_long_chains(spark, rng, chain_length, rows_per_task):
+    links = [([f"c{n}"], [f"c{n + 1}"]) for n in range(chain_length)] + [(["far"], ["off"])]
+    links += [tuple([f"n{rng.randrange(60)}" for _ in range(rng.randint(1, 3))] for _ in "lr") for _ in range(25)]
+    sources = {"c0": "z", f"c{chain_length}": "y", "n1": "b", "n2": "a"}
+    ports = [
+        (node, str(number), side == 0, sources.get(node))
+        for number, sides in enumerate(links)
+        for side, nodes in enumerate(sides)
+        for node in nodes
+    ]
+    around = brute_force.neighbours((a, b) for lefts, rights in links for a in lefts for b in rights)
+    best = {}
+    for source, name in sources.items():
+        for hops, ring in enumerate(brute_force.rings(source, around)):
+            best |= {node: min(best.get(node, (hops, name)), (hops, name)) for node in ring}
+    frame = literal_frame(spark, ports, "node string, link string, is_left boolean, source string")
+    expected = [(node, name, hops) for node, (hops, name) in best.items() if hops]
+    assert_same_rows(nearest_sources(frame, rows_per_task).collect(), expected)
+
+
 @pytest.mark.parametrize("rows_per_task", [10, 100_000])
 def test_greedy_matching_equals_the_sequential_algorithm(spark, rng, rows_per_task):
     sizes = {"hot": 400, "tied": 150, **{f"g{n}": rng.choice([1, 1, 1, 2]) for n in range(25)}}
