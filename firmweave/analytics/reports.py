@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmweave.feeds import DELIVERY, PLACES, REGISTRY, Feed, FeedFrames
 from firmweave.functions.text import fold
-from firmweave.operators.joins import link, lookup
+from firmweave.operators.joins import lookup
 from firmweave.operators.merge import filter_linked, union_all
 from firmweave.operators.ranking import best_per_key, top_per_key
 from firmweave.plans.gold import SOURCE_KEYS, coverage_counts
@@ -51,15 +51,16 @@ def storefront_compliance(delivery: DataFrame, registry: DataFrame) -> DataFrame
 
 def enrich(master: DataFrame, crosswalks: FeedFrames, feeds: FeedFrames) -> DataFrame:
     """For each master id, the phones, operating state and opening date of its source records."""
-    says_open = "CASE lower(trim(is_operational)) WHEN 'true' THEN true WHEN 'false' THEN false END AS says_open"
-    facts = {PLACES: ["phone", says_open], DELIVERY: ["phone"], REGISTRY: ["to_date(data_abertura) AS opened_on"]}
+    phones = "collect_set(phone) AS phones"
+    says_open = "max(CASE lower(trim(is_operational)) WHEN 'true' THEN true WHEN 'false' THEN false END) AS says_open"
+    facts = {PLACES: [phones, says_open], DELIVERY: [phones], REGISTRY: ["to_date(min(data_abertura)) AS opened_on"]}
 
     def reached(feed: Feed) -> DataFrame:
-        known = feeds.get(feed).selectExpr(feed.key, *facts[feed]).distinct()
-        return link(crosswalks.get(feed).distinct(), known, {SOURCE_KEYS[feed]: feed.key}, "inner")
+        known = filter_linked(feeds.get(feed), feed.key).groupBy(feed.key).agg(*map(F.expr, facts[feed]))
+        return lookup(crosswalks.get(feed).distinct(), known, {SOURCE_KEYS[feed]: feed.key}, "inner")
 
     return union_all([master.selectExpr("id AS company_id"), *map(reached, facts)]).groupBy("company_id").agg(
-        F.sort_array(F.collect_set("phone")).alias("phones"),
+        F.expr("sort_array(array_distinct(flatten(collect_list(phones)))) AS phones"),
         F.max("says_open").alias("is_operational"),
         F.min("opened_on").alias("opened_on"),
     )

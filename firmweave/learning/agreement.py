@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.merge import filter_linked, union_all
+from firmweave.operators.merge import filter_linked, union_tagged
 from firmweave.sources.literals import literal_frame
 
 FIELDS = ("name", "street_name", "street_number", "lat_lon", "phone")
@@ -30,11 +30,13 @@ def count_agreement_patterns(left: DataFrame, right: DataFrame, block: str, fiel
     No pair is formed. The pairs that agree in *at least* a subset are the sum, over its values, of
     left rows times right rows, and inclusion-exclusion turns those sums into exact counts.
     """
-    rows = union_all(side.select(block, *fields, F.lit(side is left).alias("is_left")) for side in (left, right))
+    sides = union_tagged({"left": left.select(block, *fields), "right": right.select(block, *fields)}, "side")
+    rows = filter_linked(sides, block).groupBy(block, *fields).agg(
+        F.expr("count_if(side = 'left') AS lefts"), F.expr("count_if(side = 'right') AS rights")
+    )
     subsets = [[block, *compress(fields, flags)] for flags in _patterns(len(fields))]
-    groups = filter_linked(rows, block).groupingSets(subsets, block, *fields).agg(
-        F.expr("cast(count_if(is_left) AS decimal(18)) * count_if(NOT is_left) AS pairs"),
-        F.grouping_id().alias("left_out"),
+    groups = rows.groupingSets(subsets, block, *fields).agg(
+        F.expr("cast(sum(lefts) AS decimal(18)) * sum(rights) AS pairs"), F.grouping_id().alias("left_out")
     )
     nulls = " + ".join(f"int({name} IS NULL)" for name in fields)
     agreeing = groups.where(f"pairs > 0 AND {nulls} = bit_count(left_out)").groupBy("left_out").sum("pairs")

@@ -107,7 +107,7 @@ def _deal_into_slices(rows: DataFrame, hot: DataFrame, keys: list[str], rows_per
     """Add `_slice`, and `_copies`: how many equal rows this one stands for.
 
     The slice is a hash of the row, so a retried task deals the same way. Exact copies would all
-    hash alike, so they are counted and then dealt round in bundles.
+    hash alike, so they are counted and then dealt in bundles, each to the next slice.
     """
     ordinary = rows.join(hot, keys, "left_anti").withColumns({"_slice": F.lit(0), "_copies": F.lit(1)})
     counted = rows.join(hot, keys).groupBy(*rows.columns, "_slices").agg(F.count("*").alias("_count"))

@@ -60,17 +60,21 @@ def over_preceding(
 
     A plain window would sort a hot key in one task. Here the rows are cut into evenly sized ranges
     of key and order, so a hot key spans many. Each range is scanned on its own, and then takes in
-    the subtotals of the ranges before it. Only a range's last key can go on in the next, so there
-    is one subtotal per shuffle partition, which is what gets broadcast.
+    the subtotals of the ranges before it. Only a range's first and last key can span several, so
+    what is broadcast has at most two rows per shuffle partition.
     """
-    # Range bounds are sampled, so the ranges are stored to be the same for both readers.
+    # Range bounds are sampled, so the ranges are stored to be the same for all their readers.
     ranged = materialize(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    subtotals = ranged.groupBy(*keys, "_range").agg(
-        *(running.aggregate(running.column).alias(out) for out, running in aggregates.items())
+    stretch = F.struct(*keys, "_range")
+    ends = ranged.groupBy("_range").agg(F.explode(F.array(F.min(stretch), F.max(stretch))).alias("_end")).drop("_range")
+    subtotals = (
+        ranged.join(F.broadcast(ends), stretch == F.col("_end"), "left_semi")
+        .groupBy(*keys, "_range")
+        .agg(*(running.aggregate(running.column).alias(out) for out, running in aggregates.items()))
     )
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = subtotals.select(
-        F.struct(*keys, "_range").alias("_continued"),
+        stretch.alias("_continued"),
         F.count("*").over(earlier_ranges).alias("_earlier_ranges"),
         *(running.aggregate(out).over(earlier_ranges).alias(out) for out, running in aggregates.items()),
     ).where("_earlier_ranges > 0")
@@ -81,7 +85,7 @@ def over_preceding(
         for out, running in aggregates.items()
     }
     return (
-        ranged.join(F.broadcast(carried), F.struct(*keys, "_range") == F.col("_continued"), "left")
+        ranged.join(F.broadcast(carried), stretch == F.col("_continued"), "left")
         .withColumns(totals)
         .select(*frame.columns, *aggregates)
     )

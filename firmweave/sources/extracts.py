@@ -15,6 +15,7 @@ from firmweave.functions.csv_line import field_value, is_well_quoted, split_fiel
 from firmweave.operators.joins import lookup
 
 REJECTED_LINES = ("quarantine", "rejected_lines")
+_REJECTION = ("feed", "reason", "line_text")
 
 
 def records_table(feed: Feed) -> tuple[str, str]:
@@ -90,7 +91,7 @@ def accepted_records(judged: DataFrame, feed: Feed) -> DataFrame:
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NOT NULL").select("file_name", "line_no", "feed", "reason", "line_text")
+    return judged.where("reason IS NOT NULL").select("file_name", "line_no", *_REJECTION)
 
 
 def route_lines(lines: DataFrame) -> dict[tuple[str, str], DataFrame]:
@@ -100,6 +101,15 @@ def route_lines(lines: DataFrame) -> dict[tuple[str, str], DataFrame]:
     return {**accepted, REJECTED_LINES: rejected_lines(judged)}
 
 
+def routed_schemas() -> dict[tuple[str, str], str]:
+    """The columns of the tables that `route_lines` fills."""
+    texts = {**{records_table(feed): feed.columns for feed in FEEDS}, REJECTED_LINES: _REJECTION}
+    return {
+        table: ", ".join(["file_name string", "line_no bigint", *(f"{name} string" for name in names)])
+        for table, names in texts.items()
+    }
+
+
 def in_scan_order(text: DataFrame) -> DataFrame:
     """Add `row_id` straight after a scan of text files, while each block's lines are still in order."""
     return text.withColumn("row_id", F.monotonically_increasing_id())

@@ -20,6 +20,7 @@ from firmweave.sources.scratch import scratch_folder
 
 FINISHED_MARKER = "_finished.json"
 VERSIONS_KEPT_PER_RUN = 3
+_BEFORE_FIRST = -1
 
 
 class TableNotFoundError(LookupError):
@@ -77,6 +78,13 @@ class Warehouse:
         while len(own_versions) > VERSIONS_KEPT_PER_RUN:
             own_versions.popleft().remove()
 
+    def declare(self, schema: StructType | str, layer: str, name: str) -> None:
+        """Make a table readable, as empty, before anything is written to it."""
+        if self.latest(layer, name) is None:
+            folder = NewFolder(self.spark, self.location(layer, name), _padded(_BEFORE_FIRST))
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._mark_finished(Version(layer, name, _BEFORE_FIRST, folder.path, columns, {}))
+
     def append_batch(self, frame: DataFrame, layer: str, name: str, batch_id: int) -> None:
         """Add a stream's batch to an append-only table, unless an earlier attempt already did."""
         if not self._finished(layer, name, prefix=_padded(batch_id)):

@@ -18,7 +18,6 @@ from firmweave.operators.joins import keep_matching
 from firmweave.plans import gold, models
 from firmweave.plans.silver import read_clean
 from firmweave.sources.keyed_table import KEY, KeyedTable
-from firmweave.sources.literals import literal_frame
 from firmweave.sources.scratch import materialize
 from firmweave.sources.tables import read_raw, read_raw_feeds
 from firmweave.sources.warehouse import Warehouse
@@ -38,6 +37,7 @@ STATUS_CHANGES = ("streamed", "status_changes")
 CLOSURE_ALERTS = ("streamed", "closure_alerts")
 CURRENT_COVERAGE = ("streamed", models.COVERAGE.name)
 
+_LINK_COLUMNS = "change_id bigint, slug string, cnpj string, has_rfb boolean, cid string, match_rule string"
 _ALERT_COLUMNS = (
     "change_id bigint, cnpj string, changed_at timestamp, deleted boolean, status string, storefronts bigint"
 )
@@ -79,6 +79,7 @@ def stream_link_storefronts(
 
     cleaned = transforms.cleaned_upserts(DELIVERY, read_change_stream(spark, data_dir, DELIVERY, pace))
     match_keys = cleaned.select("change_id", "slug", "cnpj", "lat_lon")
+    warehouse.declare(_LINK_COLUMNS, *STOREFRONT_LINKS)
     for_each_batch(match_keys, warehouse, "storefront_links", pace, append_links)
     return warehouse.read(*STOREFRONT_LINKS)
 
@@ -105,6 +106,7 @@ def stream_change_volume(
 
     # The table has three rows an hour whatever the volume, so each batch replaces all of it.
     volume = transforms.hourly_volume(read_all_change_streams(spark, data_dir, pace))
+    warehouse.declare(volume.schema, *HOURLY_VOLUME)
     for_each_batch(volume, warehouse, "hourly_volume", pace, publish, output_mode="complete")
     return warehouse.read(*HOURLY_VOLUME)
 
@@ -120,9 +122,7 @@ def stream_registry_closures(
     warehouse = Warehouse(spark, warehouse_dir)
     snapshots = (read_clean(spark, data_dir, feed) for feed in (REGISTRY, DELIVERY))
     baseline = materialize(history.closure_baseline(*snapshots))
-    if warehouse.latest(*CLOSURE_ALERTS) is None:
-        no_alerts = literal_frame(spark, [], f"{_ALERT_COLUMNS}, {KEY} string")
-        KeyedTable.stage(warehouse, *CLOSURE_ALERTS, no_alerts).commit()
+    warehouse.declare(f"{_ALERT_COLUMNS}, {KEY} string", *CLOSURE_ALERTS)
 
     def redo_alerts(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch(batch, *STATUS_CHANGES, batch_id)

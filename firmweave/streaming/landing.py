@@ -33,6 +33,8 @@ def load_landed_files(warehouse: Warehouse, landing_dir: str, pace: Pace = Pace(
         routed = extracts.route_lines(extracts.number_lines(lines))
         run_together(spark, lambda table: warehouse.append_batch(routed[table], *table, batch_id), routed)
 
+    for table, schema in extracts.routed_schemas().items():
+        warehouse.declare(schema, *table)
     for_each_batch(text, warehouse, "landed_files", pace, load, prepare=extracts.in_scan_order)
 
 

@@ -60,6 +60,14 @@ def test_shuffled_batches_with_a_restart(spark, tables, tmp_path, job):
     assert_matches_sql(run_after_arrival_of(1), tables, STATEMENTS[job])
 
 
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_a_stream_can_start_before_any_file_has_arrived(spark, empty_tables, tmp_path, job):
+    for feed in FEEDS:
+        (tmp_path / f"{feed.changes_table}.parquet").mkdir()
+        shutil.copy(Path(empty_tables.path, f"{feed.raw_table}.parquet"), tmp_path)
+    assert_matches_sql(job(spark, str(tmp_path)), empty_tables, STATEMENTS[job])
+
+
 def test_landed_files_are_loaded_once_even_when_read_in_blocks(spark, tables, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
     files = defaultdict(dict)
