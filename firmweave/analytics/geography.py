@@ -9,8 +9,9 @@ from firmweave.feeds import FeedFrames
 from firmweave.functions.geo import on_globe
 from firmweave.operators.joins import lookup
 from firmweave.operators.merge import distinct_keys, filter_linked, union_all
+from firmweave.operators.neighbours import mutual_neighbours
 from firmweave.operators.ranking import exact_median
-from firmweave.operators.spatial import POSITION, neighbours_within
+from firmweave.operators.spatial import POSITION
 from firmweave.sources.scratch import materialize
 
 
@@ -50,7 +51,7 @@ def geocode_registry(feeds: FeedFrames) -> DataFrame:
 
 def competitor_density(places: DataFrame, radius_m: int = 500) -> DataFrame:
     """For each listing, how many others of its type lie within the radius, and how close the nearest is."""
-    found = neighbours_within(places.withColumnRenamed("cid", "id"), None, radius_m, same=["place_type"])
+    found = mutual_neighbours(places.withColumnRenamed("cid", "id"), radius_m, same=["place_type"])
     return lookup(distinct_keys("cid", places), found, {"cid": "id"}).selectExpr(
         "cid", "nvl(partners, 0) AS competitors", "distance_m AS nearest_m"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.matching.fuzzy import DUPLICATE_SIMILARITY, OTHER_SIGN, SAME_SPOT_M, SIGN, signs_of, similar_signs
+from firmweave.matching.fuzzy import DUPLICATE_SIMILARITY, OTHER_SIGN, SAME_SPOT_M, SIGN, lookalike_signs, signs_of
 from firmweave.operators.graph import connected_components
 from firmweave.operators.joins import lookup
 from firmweave.operators.merge import filter_linked
@@ -20,11 +20,11 @@ def merge_duplicates(
     Listings with the same sign are tied to the lowest of them, and only those stand for the sign,
     so a group of copies makes as many edges as it has members.
     """
-    signs = materialize(signs_of(places, "cid").where("length(name) >= 3"))
+    signs = materialize(signs_of(places, "cid"))
     hubs = signs.groupBy(*SIGN).agg(F.min("id").alias("hub"))
     copies = lookup(signs, hubs, SIGN, "inner")
     lookalikes = (
-        similar_signs(signs, signs, radius_m, threshold)
+        lookalike_signs(signs, radius_m, threshold)
         .transform(lookup, hubs.withColumnRenamed("hub", "id"), SIGN, "inner")
         .transform(lookup, hubs, OTHER_SIGN, "inner")
     )

@@ -15,6 +15,7 @@ from firmweave.operators import spatial
 from firmweave.operators.assignment import greedy_matching, set_fingerprint
 from firmweave.operators.joins import drop_matching, link, lookup
 from firmweave.operators.merge import distinct_keys, filter_linked, union_all, union_tagged
+from firmweave.operators.neighbours import nearest_neighbours
 from firmweave.operators.ranking import best_per_key
 from firmweave.operators.similarity import MinHash, similar_names
 from firmweave.sources.scratch import materialize, materialize_all
@@ -31,7 +32,7 @@ OTHER_SIGN = {f"other_{name}": name for name in SIGN}
 def nearest_listings(places: DataFrame, delivery: DataFrame, radius_m: int = SAME_SPOT_M) -> DataFrame:
     """Each storefront's nearest listing within the radius, and how many there are."""
     storefronts, listings = delivery.withColumnRenamed("slug", "id"), places.withColumnRenamed("cid", "id")
-    found = spatial.neighbours_within(storefronts, listings, radius_m)
+    found = nearest_neighbours(storefronts, listings, radius_m)
     return lookup(distinct_keys("slug", delivery), found, {"slug": "id"}).selectExpr(
         "slug", "nearest_id AS cid", "distance_m", "nvl(partners, 0) AS candidates"
     )
@@ -67,9 +68,11 @@ def similar_names_in_city(
 
 
 def signs_of(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct signs of each record, whose key becomes `id`."""
-    located = filter_linked(rows, key).where(on_globe())
-    return located.select(F.col(key).alias("id"), fold("name").alias("name"), *spatial.POSITION).distinct()
+    """The distinct signs of each record, whose key becomes `id`. Names too short to compare make no sign."""
+    located = filter_linked(rows, key).where(on_globe()).select(F.col(key).alias("id"), *SIGN)
+    # Exploding, unlike a filter that is pushed down, folds each name only once.
+    comparable = F.filter(F.array(fold("name")), lambda name: F.length(name) >= 3)
+    return located.withColumn("name", F.explode(comparable)).distinct()
 
 
 def similar_signs(left: DataFrame, right: DataFrame, radius_m: int, threshold: float) -> DataFrame:
@@ -81,17 +84,25 @@ def similar_signs(left: DataFrame, right: DataFrame, radius_m: int, threshold: f
     return similar.withColumn("distance_m", spatial.distance_to_other()).where(F.col("distance_m") <= radius_m)
 
 
+def lookalike_signs(signs: DataFrame, radius_m: int, threshold: float) -> DataFrame:
+    """The similar pairs of different signs of one feed, each in one direction only."""
+    pairs = similar_signs(signs, signs, radius_m, threshold)
+    return pairs.where(f"({', '.join(SIGN)}) < ({', '.join(OTHER_SIGN)})")
+
+
 def duplicate_listings(
     places: DataFrame, radius_m: int = SAME_SPOT_M, threshold: float = DUPLICATE_SIMILARITY
 ) -> DataFrame:
     """Pairs of listings that probably show one business."""
     signs = materialize(signs_of(places, "cid"))
+    shared = signs.groupBy(*SIGN).count().where("count > 1").withColumns({a: F.col(b) for a, b in OTHER_SIGN.items()})
+    identical = shared.selectExpr("*", "1D AS similarity", "0L AS distance_m")
     return (
-        similar_signs(signs, signs, radius_m, threshold)
-        .transform(link, signs.withColumnRenamed("id", "cid_a"), SIGN, "inner")
-        .transform(link, signs.withColumnRenamed("id", "cid_b"), OTHER_SIGN, "inner")
-        .where("cid_a < cid_b")
-        .groupBy("cid_a", "cid_b")
+        union_all([lookalike_signs(signs, radius_m, threshold), identical])
+        .transform(link, signs, SIGN, "inner")
+        .transform(link, signs.withColumnRenamed("id", "other_id"), OTHER_SIGN, "inner")
+        .where("id != other_id")
+        .groupBy(F.least("id", "other_id").alias("cid_a"), F.greatest("id", "other_id").alias("cid_b"))
         .agg(F.max("similarity").alias("similarity"), F.min("distance_m").alias("distance_m"))
     )
 

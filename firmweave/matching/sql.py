@@ -113,17 +113,24 @@ PHONE_LINKS = f"""
     SELECT slug, cid, phone_key, slugs * cids = 1 AS one_to_one
     FROM ({_phone_holders("raw_delivery", "slug")}) JOIN ({_phone_holders("raw_places", "cid")}) USING (phone_key)
     WHERE greatest(slugs, cids) <= 5"""
+
+
+def _nearby_listings(rows: str, key: str) -> str:
+    """The `score` is taken as an aggregate only so that it is computed after the join."""
+    return f"""SELECT a.{key} AS id, b.cid, max({_SIMILARITY}) AS score, {sql.distance("a", "b")} AS metres
+               FROM {rows} a JOIN listings b ON {sql.within("a", "b", 50)} GROUP BY ALL"""
+
+
 DUPLICATE_LISTINGS = query(
-    """SELECT cid_a, cid_b, max(score) AS similarity, min(metres) AS distance_m
-       FROM pairs WHERE cid_a < cid_b AND score >= 0.5 GROUP BY ALL""",
+    """SELECT id AS cid_a, cid AS cid_b, max(score) AS similarity, min(metres) AS distance_m
+       FROM pairs WHERE id < cid AND score >= 0.5 GROUP BY ALL""",
     **LOCATED,
-    pairs=f"""SELECT a.cid AS cid_a, b.cid AS cid_b, {_SIMILARITY} AS score, {sql.distance("a", "b")} AS metres
-              FROM listings a JOIN listings b ON {sql.within("a", "b", 50)}""",
+    pairs=_nearby_listings("listings", "cid"),
 )
 ONE_TO_ONE_CANDIDATES = query(
-    f"""SELECT slug, cid, max({_SIMILARITY}) AS similarity
-        FROM storefronts a JOIN listings b ON {sql.within("a", "b", 50)} GROUP BY ALL HAVING similarity >= 0.25""",
+    "SELECT id AS slug, cid, max(score) AS similarity FROM pairs WHERE score >= 0.25 GROUP BY ALL",
     **LOCATED,
+    pairs=_nearby_listings("storefronts", "slug"),
 )
 
 

@@ -23,13 +23,15 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.withColumnRenamed("other_key", "reviewed_key").withColumn("other_key", cleaned)
 
 
-def labelled_pairs(reviews: DataFrame, feeds: FeedFrames) -> DataFrame:
-    """Each reviewed pair whose two records are in the cleaned feeds, with its latest decided verdict as `label`."""
-    decided = reviews.where("is_match IS NOT NULL")
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each reviewed pair of a listing with a storefront or registration, its latest decided verdict as `label`."""
+    decided = reviews.where(F.isnotnull("is_match") & F.col("other_feed").isin(DELIVERY.name, REGISTRY.name))
     latest = best_per_key(decided, ["cid", "other_feed", "reviewed_key"], [F.desc("reviewed_at"), F.desc("review_id")])
+    return latest.selectExpr(*PAIR, "reviewed_key", "is_match AS label")
+
+
+def labelled_pairs(reviews: DataFrame, feeds: FeedFrames) -> DataFrame:
+    """The latest verdicts on pairs whose two records are in the cleaned feeds."""
     others = {feed.name: feeds.get(feed).selectExpr(f"{feed.key} AS other_key") for feed in (DELIVERY, REGISTRY)}
-    return (
-        latest.selectExpr(*PAIR, "reviewed_key", "is_match AS label")
-        .transform(keep_matching, feeds.places, "cid")
-        .transform(keep_matching, union_tagged(others, "other_feed"), ["other_feed", "other_key"])
-    )
+    listed = keep_matching(latest_verdicts(reviews), feeds.places, "cid")
+    return keep_matching(listed, union_tagged(others, "other_feed"), ["other_feed", "other_key"])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow.parquet as pq
@@ -19,6 +20,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={os.devnull}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

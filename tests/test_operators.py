@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from firmweave.operators import coverage, joins, ranking, spatial
+from firmweave.operators import coverage, joins, neighbours, ranking
 from firmweave.operators.assignment import greedy_matching
 from firmweave.operators.graph import connected_components, nearest_sources
 from firmweave.operators.similarity import MinHash, similar_names
@@ -139,7 +139,10 @@ def test_neighbours_within_a_radius(spark, rng, among_themselves):
     unusable = [("off", 91.0, 0.0), ("blank", None, 0.0), (None, -20.0, -50.0)]
     schema = "id string, latitude double, longitude double"
     origins, targets = (literal_frame(spark, rows + unusable, schema) for rows in (left, right))
-    assert_same_rows(spatial.neighbours_within(origins, None if among_themselves else targets, 50).collect(), expected)
+    if among_themselves:
+        assert_same_rows(neighbours.mutual_neighbours(origins, 50).collect(), [(a, n, d) for a, n, _, d in expected])
+    else:
+        assert_same_rows(neighbours.nearest_neighbours(origins, targets, 50).collect(), expected)
 
 
 def named_blocks(spark, rng):
