@@ -38,6 +38,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", null_
     left_keys, right_keys = list(pairs), _private_names(pairs)
     # Both sides must hash alike even if one holds an integer key in a narrower type.
     widen = ["::bigint" if isinstance(table.schema[name].dataType, IntegralType) else "" for name in pairs.values()]
+    # Successive lookups on one key must not share a partitioning either.
     seed = zlib.crc32(repr((how, table.columns)).encode())
     hashes = (", ".join(f"`{key}`{cast}" for key, cast in zip(keys, widen)) for keys in (left_keys, right_keys))
     same_hash = " = ".join(f"xxhash64({seed}, {keys})" for keys in hashes)

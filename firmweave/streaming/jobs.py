@@ -85,13 +85,16 @@ def stream_link_storefronts(
 
 
 def stream_match_by_coordinates(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace(), slices: int = 4
 ) -> DataFrame:
-    """Match storefront and listing changes made at the same coordinates within a week, as both stream in."""
+    """Match storefront and listing changes made at the same coordinates within a week, as both stream in.
+
+    `slices` is how many tasks share a coordinate's fortnight of changes. It must stay the same when resuming.
+    """
     storefronts, listings = (
         transforms.cleaned_upserts(feed, read_change_stream(spark, data_dir, feed, pace)) for feed in (DELIVERY, PLACES)
     )
-    matches = transforms.match_by_coordinates(storefronts, listings)
+    matches = transforms.match_by_coordinates(storefronts, listings, slices)
     return append_to_files(matches, Warehouse(spark, warehouse_dir), "coordinate_matches", pace)
 
 

@@ -42,7 +42,7 @@ def link_storefronts(batch: DataFrame, by_coordinates: DataFrame, by_tax_id: Dat
     )
 
 
-def match_by_coordinates(storefronts: DataFrame, listings: DataFrame, hours: int = 168, slices: int = 4) -> DataFrame:
+def match_by_coordinates(storefronts: DataFrame, listings: DataFrame, slices: int, hours: int = 168) -> DataFrame:
     """Cleaned storefront and listing changes at the same coordinates, at most so many hours apart.
 
     Besides the coordinates, the join's key has a period of time and a slice of the listing changes.
