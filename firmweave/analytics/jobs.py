@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmweave.analytics import estimates, geography, reports
 from firmweave.feeds import DELIVERY, PLACES, REGISTRY, FeedFrames
-from firmweave.plans import gold
-from firmweave.plans.gold import build_master, read_master
+from firmweave.plans.consolidation import place_entities
+from firmweave.plans.gold import SOURCE_KEYS, build_master, crosswalk, read_master
 from firmweave.plans.silver import read_clean, read_clean_feeds
 from firmweave.sources.scratch import materialize
 
@@ -25,8 +25,8 @@ def storefront_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_through_crosswalks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the master leaves out, brought back through the crosswalks: phones, operating state and opening date."""
     feeds = read_clean_feeds(spark, data_dir)
-    links = materialize(build_master(feeds).select("id", *gold.SOURCE_KEYS.values()))
-    return reports.enrich(links, FeedFrames.of(lambda feed: gold.crosswalk(links, feed)), feeds)
+    links = materialize(build_master(feeds).select("id", *SOURCE_KEYS.values()))
+    return reports.enrich(links, FeedFrames.of(lambda feed: crosswalk(links, feed)), feeds)
 
 
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated active businesses not yet on delivery, for each city and type of place."""
-    return reports.delivery_prospects(read_master(spark, data_dir))
+    return reports.delivery_prospects(place_entities(read_clean_feeds(spark, data_dir)))
 
 
 def category_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,13 +87,12 @@ def company_groups(master: DataFrame) -> DataFrame:
     return companies.selectExpr("company_root", "rfb_social_name AS legal_name", *kinds)
 
 
-def delivery_prospects(master: DataFrame, per_group: int = 10, min_ratings: int = 10) -> DataFrame:
-    """The best-rated active businesses that are on the map but not on delivery, by city and type of place."""
+def delivery_prospects(from_places: DataFrame, per_group: int = 10, min_ratings: int = 10) -> DataFrame:
+    """Of the businesses that start from an unclaimed listing, the best-rated active ones by city and type."""
     details = ["name", "rfb_document_number", "google_rating", "google_rating_count"]
     group = {"state": fold("address_state"), "city": fold("address_city"), "place_type": F.col("google_place_type")}
-    eligible = master.where(
-        f"source = '{PLACES.origin}' AND rfb_situation = '{ACTIVE}'"
-        f" AND google_rating IS NOT NULL AND google_rating_count >= {min_ratings}"
+    eligible = from_places.where(
+        f"rfb_situation = '{ACTIVE}' AND google_rating IS NOT NULL AND google_rating_count >= {min_ratings}"
     )
     order = [F.desc("google_rating"), F.desc("google_rating_count"), "google_cid"]
     ranked = top_per_key(eligible.withColumns(group), list(group), order, per_group, "prospect_rank")

@@ -280,13 +280,15 @@ def stack_entities(parts: Mapping[Feed, DataFrame]) -> DataFrame:
     return stacked.selectExpr(*ENTITY_COLUMNS, ORIGIN)
 
 
-def consolidate(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS) -> DataFrame:
-    """Run the whole cascade over cleaned feeds."""
+def consolidate(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS, up_to: Feed = REGISTRY) -> DataFrame:
+    """Run the cascade over cleaned feeds. Stopping at the step of `up_to` still gives every row with its key."""
 
     def from_storefronts() -> dict[Feed, DataFrame]:
         return {DELIVERY: delivery_entities(feeds, keys)}
 
     def from_the_rest() -> dict[Feed, DataFrame]:
+        if up_to is not REGISTRY:
+            return {PLACES: place_entities(feeds, keys)} if up_to is PLACES else {}
         # Step 2 is both a part of the result and an input of step 3.
         from_places = materialize(place_entities(feeds, keys))
         return {PLACES: from_places, REGISTRY: registry_entities(feeds, from_places)}

@@ -108,5 +108,5 @@ def _publish_cleaned(spark: SparkSession, data_dir: str, feed: Feed, warehouse_d
 
 
 def _publish_crosswalk(spark: SparkSession, data_dir: str, feed: Feed, warehouse_dir: str | None) -> DataFrame:
-    crosswalk = gold.crosswalk(gold.read_entities(spark, data_dir), feed)
+    crosswalk = gold.crosswalk(consolidation.consolidate(read_clean_feeds(spark, data_dir), up_to=feed), feed)
     return Warehouse(spark, warehouse_dir).publish_table(crosswalk, *models.CROSSWALKS[feed])

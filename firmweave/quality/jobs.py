@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmweave.concurrency import run_together
 from firmweave.feeds import DELIVERY, FEEDS, PLACES, REGISTRY, Feed, FeedFrames
+from firmweave.plans.consolidation import consolidate
 from firmweave.plans.gold import build_master, read_master
 from firmweave.plans.silver import read_clean, read_clean_feeds
 from firmweave.quality import audit, profiling
@@ -91,7 +92,7 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_link_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the master's links against clerks' verdicts."""
     feeds = read_clean_feeds(spark, data_dir)
-    return audit.evaluate_links(build_master(feeds), labelled_pairs(read_reviews(spark, data_dir), feeds))
+    return audit.evaluate_links(consolidate(feeds, up_to=PLACES), labelled_pairs(read_reviews(spark, data_dir), feeds))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

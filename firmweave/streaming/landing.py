@@ -17,16 +17,16 @@ from firmweave.streaming.runner import Pace, for_each_batch
 def load_landed_files(warehouse: Warehouse, landing_dir: str, pace: Pace = Pace()) -> None:
     """Append each new file's sound lines to its feed's table, and its other lines to the quarantine.
 
-    Files must appear whole, at any depth below a folder named for their feed.
+    Files must appear whole, at any depth below a folder named for their feed. Lines end in LF or CRLF.
     """
     spark = warehouse.spark
     root = Folder(spark, landing_dir).absolute_path().rstrip("/") + "/"
     # A scan reports its file as a URI, in which a plus sign stands for itself.
     path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
-    text = pace.reader(spark).text(landing_dir, recursiveFileLookup=True).selectExpr(
+    text = pace.reader(spark).text(landing_dir, lineSep="\n", recursiveFileLookup=True).selectExpr(
         f"substr({path}, {len(root) + 1}) AS file_name",
         "_metadata.file_block_start AS block_start",
-        "value AS line_text",
+        "if(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text",
     )
 
     def load(lines: DataFrame, batch_id: int) -> None:

@@ -74,11 +74,11 @@ def test_landed_files_are_loaded_once_even_when_read_in_blocks(spark, tables, tm
     for name, number, text in tables.tuples("FROM feed_lines"):
         files[name][number] = text
     landing, warehouse = tmp_path / "landing zone", Warehouse(spark, str(tmp_path / "warehouse"))
-    for half in (0, 1):
+    for half, line_end in enumerate(["\n", "\r\n"]):
         for name in sorted(files)[half::2]:
             (landing / name).parent.mkdir(parents=True, exist_ok=True)
             lines = (files[name].get(number, "") for number in range(1, max(files[name]) + 1))
-            (landing / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+            (landing / name).write_bytes("".join(line + line_end for line in lines).encode())
         load_landed_files(warehouse, str(landing), Pace(files_per_batch=20))
         forget_last_commit(Path(warehouse.root))
 
