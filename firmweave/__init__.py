@@ -1,3 +1,10 @@
 """Weave map listings, delivery storefronts and tax registrations into one master of businesses."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers travel with their tasks, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

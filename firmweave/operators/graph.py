@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.operators.joins import drop_matching, keep_matching, lookup
 from firmweave.operators.merge import filter_linked, union_all
-from firmweave.sources.scratch import materialize
+from firmweave.sources.scratch import materialize, supersede
 
 # The most rows of a connected part that one task may be given.
 ROWS_PER_TASK = 500_000
@@ -19,32 +22,42 @@ ROWS_PER_TASK = 500_000
 _STEPS_BEFORE_SPLITTING = 6
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, key: str, out: str = "component") -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, key: str, out: str = "component", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add to each row of `nodes` a label that it shares with exactly the nodes it is connected to.
 
     `edges` has two columns of node keys, in either direction. The label is some node of the component.
 
     Each pass merges nodes with their neighbours and goes on with the graph of the merged nodes. That
     graph shrinks by a constant factor, so the passes are logarithmic in number even for long chains,
-    and together cost little more than the first.
+    and together cost little more than the first. Once at most `rows_per_task` edges are left, a
+    single task does the remaining passes in memory.
     """
     graph = materialize(_simple(edges.toDF("a", "b")))
     merges = []
-    for seed in count():
-        if graph.isEmpty():
-            break
-        merged = materialize(_merge_neighbours(graph, seed))
+    while graph.count() > rows_per_task:
+        merged = materialize(_merge_neighbours(graph, seed=len(merges)))
         merges.append(merged)
-        graph = materialize(_simple(_relabel(_relabel(graph, "a", merged), "b", merged)))
+        graph = supersede(graph, _simple(_relabel(_relabel(graph, "a", merged), "b", merged)))
 
-    labelled = nodes.withColumn(out, F.col(key))
-    if not merges:
-        return labelled
+    final = supersede(graph, graph.coalesce(1).mapInArrow(_label_in_memory, graph.toDF("node", "label").schema))
     # The smallest mappings are chained first, so the largest is joined only once.
-    final = merges.pop()
     for merged in reversed(merges):
         final = _relabel(merged, "label", final)
-    return _relabel(labelled, out, final)
+    return _relabel(nodes.withColumn(out, F.col(key)), out, final)
+
+
+def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node, numbered from 0, the lowest node that the edges from `a` to `b` connect it to."""
+    labels = np.arange(nodes)
+    while len(a):
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := labels[labels], labels):
+            labels = further
+        apart = labels[a] != labels[b]
+        a, b = labels[a[apart]], labels[b[apart]]
+    return labels
 
 
 def split_parts(rows: DataFrame, edges: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -101,6 +114,13 @@ def _search_parts(parts: DataFrame, first_hops: int) -> DataFrame:
     return with_sources.groupBy("part").applyInPandas(search, "node string, source string, hops bigint")
 
 
+def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        ends = pa.concat_arrays([batch[side] for side in "ab" for batch in edges]).dictionary_encode()
+        labels = lowest_connected(len(ends.dictionary), *ends.indices.to_numpy().reshape(2, -1))
+        yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(labels)})
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

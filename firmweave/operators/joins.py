@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
+from firmweave.operators.merge import spare_name
 from firmweave.sources.literals import literal_frame
 
 Keys = str | Sequence[str] | Mapping[str, str]
@@ -35,7 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", null_
     hash gives the join a partitioning of its own, and a numeric sort prefix with it.
     """
     pairs = _key_pairs(on)
-    left_keys, right_keys = list(pairs), _private_names(pairs)
+    left_keys, right_keys = list(pairs), _private_names(rows, pairs)
     # Both sides must hash alike even if one holds an integer key in a narrower type.
     widen = ["::bigint" if isinstance(table.schema[name].dataType, IntegralType) else "" for name in pairs.values()]
     # Successive lookups on one key must not share a partitioning either.
@@ -43,7 +44,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", null_
     hashes = (", ".join(f"`{key}`{cast}" for key, cast in zip(keys, widen)) for keys in (left_keys, right_keys))
     same_hash = " = ".join(f"xxhash64({seed}, {keys})" for keys in hashes)
     condition = F.expr(f"{same_hash} AND {_all_equal(left_keys, right_keys, null_safe)}")
-    return rows.join(_with_private_keys(table, pairs), condition, how).drop(*right_keys)
+    return rows.join(_with_keys_named(table, pairs, right_keys), condition, how).drop(*right_keys)
 
 
 def keep_matching(rows: DataFrame, other: DataFrame, on: Keys, null_safe: bool = False) -> DataFrame:
@@ -73,8 +74,8 @@ def link(
     visits every slice. The sample decides only where rows meet, never which do.
     """
     pairs = _key_pairs(on)
-    left_keys, right_keys = list(pairs), _private_names(pairs)
-    right = _with_private_keys(right, pairs)
+    left_keys, right_keys = list(pairs), _private_names(left, pairs)
+    right = _with_keys_named(right, pairs, right_keys)
     same_key = _all_equal(left_keys, right_keys)
     hot = _hot_keys(right.select(*right_keys), rows_per_slice)
     if hot is None:
@@ -126,12 +127,12 @@ def _key_pairs(on: Keys) -> dict[str, str]:
     return {name: name for name in ([on] if isinstance(on, str) else on)}
 
 
-def _private_names(pairs: Mapping[str, str]) -> list[str]:
-    return [f"_right_{name}" for name in pairs.values()]
+def _private_names(left: DataFrame, pairs: Mapping[str, str]) -> list[str]:
+    return [spare_name(left, f"_right_{name}") for name in pairs.values()]
 
 
-def _with_private_keys(right: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
-    return right.withColumnsRenamed(dict(zip(pairs.values(), _private_names(pairs))))
+def _with_keys_named(right: DataFrame, pairs: Mapping[str, str], names: Sequence[str]) -> DataFrame:
+    return right.withColumnsRenamed(dict(zip(pairs.values(), names)))
 
 
 def _distinct_keys(frame: DataFrame, on: Keys) -> DataFrame:

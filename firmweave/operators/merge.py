@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,21 @@ def prefixed(frame: DataFrame, prefix: str, columns: Iterable[str]) -> DataFrame
     return frame.selectExpr(*(f"`{name}` AS `{prefix}_{name}`" for name in columns))
 
 
+def spare_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that the frame doesn't use."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_fields(frame: DataFrame, record: Column) -> DataFrame:
+    """Add each field of a struct as a column, computing the struct once."""
+    name = spare_name(frame, "_record")
+    staged = frame.withColumn(name, record)
+    return staged.withColumns({field: F.col(name)[field] for field in staged.schema[name].dataType.names}).drop(name)
+
+
 def first_non_null(columns: Sequence[str]) -> str:
     return "coalesce({})".format(", ".join(f"`{name}`" for name in columns))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firmweave.functions import ColumnOrName
 from firmweave.operators.joins import lookup
+from firmweave.operators.merge import spare_name
 from firmweave.sources.scratch import materialize
 
 
@@ -31,7 +32,8 @@ def top_per_key(
 
 def best_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key."""
-    return top_per_key(frame, keys, order, 1, "_position").drop("_position")
+    position = spare_name(frame, "_position")
+    return top_per_key(frame, keys, order, 1, position).drop(position)
 
 
 @dataclass(frozen=True)

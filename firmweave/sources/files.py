@@ -19,6 +19,10 @@ class Folder:
         """The path from the file system's root, without scheme or host."""
         return self._file_system.makeQualified(self._location).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full address, which means the same to a reader that doesn't know Hadoop's default file system."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def subfolders_holding(self, file_name: str, prefix: str = "") -> list[str]:
         """Sorted names of the subfolders that start with `prefix` and hold the file."""
         found = self._file_system.globStatus(self._new_path(self._location, f"{prefix}*/{file_name}"))

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from firmweave.sources.files import NewFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,7 +50,22 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
         folder.remove_on_exit()
     else:
         made.append(folder)
-    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(folder.path)
+    stored = (reader or frame.sparkSession).read.schema(frame.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that `materialize` returned and that nothing will read again."""
+    for frame in frames:
+        _folder_of.pop(frame).remove()
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materialise a loop's next pass and release the one it was made from."""
+    stored = materialize(new)
+    release(old)
+    return stored
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
