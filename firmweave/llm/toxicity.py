@@ -22,6 +22,8 @@ from firmweave.operators.merge import spare_name, union_all
 from firmweave.sources.scratch import materialize, scratch_scope
 
 NGRAM_LENGTHS = range(3, 7)
+# Every mean includes so many zero vectors, about thirty words' worth, so one stray n-gram can't condemn a short text.
+BLANK_SUBWORDS = 500
 _HASH_BITS = 22
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # In the counts by label, this stands for all words together.
@@ -44,7 +46,7 @@ class Training:
     dimensions: int = 16
     epochs: int = 200
     learning_rate: float = 0.2
-    weight_decay: float = 1e-6
+    weight_decay: float = 1e-7
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,7 @@ def _telling_subwords(examples: DataFrame, training: Training) -> tuple[np.ndarr
     totals = counts.where(F.col("subword") == _ALL_WORDS).first()
     log_ratio = F.log(F.col("toxic") / F.col("clean") * (totals.clean / totals.toxic if totals else 1.0))
     chosen = (
-        counts.select("subword", (F.abs(log_ratio) - F.expr("sqrt(1 / toxic + 1 / clean)")).alias("evidence"))
+        counts.select("subword", (F.abs(log_ratio) - F.expr("2 * sqrt(1 / toxic + 1 / clean)")).alias("evidence"))
         .where(F.exp("evidence") > training.min_rate_ratio)
         .orderBy(F.desc("evidence"), "subword")
         .limit(training.vocabulary)
@@ -172,7 +174,7 @@ def _bags(words: Words, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     slot_of = np.zeros(1 << _HASH_BITS, np.int32)
     slot_of[subwords] = np.arange(1, len(subwords) + 1)
     word, subword = _subwords(words.spellings)
-    totals = row_sums(np.bincount(word)[words.codes], words.counts)
+    totals = row_sums(np.bincount(word)[words.codes], words.counts) + BLANK_SUBWORDS
 
     slot = slot_of[subword] - 1
     word, slot = word[slot >= 0], slot[slot >= 0]

@@ -57,9 +57,11 @@ def test_without_examples_nothing_is_rejected(spark):
 
 
 def test_held_out_accuracy(scores):
+    """In 6% of the toxic texts junk has replaced every toxic word, so full recall is possible only on sound texts."""
     labels = [row for row in supplied_rows("sf0.1", "labels") if scores[row["doc_id"]]["held_out"]]
-    truth, predicted = np.array([(row["toxic"], scores[row["doc_id"]]["predicted"]) for row in labels]).T
-    assert truth[predicted == 1].mean() > 0.97 and predicted[truth == 1].mean() > 0.95
+    truth, sound, predicted = np.array([(r["toxic"], r["quality"], scores[r["doc_id"]]["predicted"]) for r in labels]).T
+    assert truth[predicted == 1].mean() > 0.97 and predicted[truth == 1].mean() > 0.93
+    assert predicted[(truth == 1) & (sound == 1)].mean() > 0.99
     assert all(row["held_out"] == (zlib.crc32(str(key).encode()) % 3 == 1) for key, row in scores.items())
 
 
