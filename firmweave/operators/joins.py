@@ -6,25 +6,20 @@ The right side's key columns are dropped from the result, and its other names mu
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType
 
 from firmweave.operators.merge import spare_name
-from firmweave.sources.literals import literal_frame
+from firmweave.sources.scratch import materialize
 
 Keys = str | Sequence[str] | Mapping[str, str]
 
-# A right-hand key with more rows than this is spread over several tasks.
-ROWS_PER_SLICE = 2_000
-# Bounds on the broadcast list of hot keys and on each key's spread. Keys beyond them join unsliced.
-MAX_HOT_KEYS = 1_000
-MAX_SLICES = 10_000
-_SAMPLED_ROWS_PER_SLICE = 20
+# A cell of one key has about so many rows of either side at most, and an eighth of this, squared, in pairs.
+ROWS_PER_SLICE = 4_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", null_safe: bool = False) -> DataFrame:
@@ -68,57 +63,76 @@ def link(
 ) -> DataFrame:
     """Left or inner join that keeps every match, where either side may have hot keys.
 
-    Adaptive execution splits the left side's hot keys, but never the right side of a left join,
-    and it doesn't see that a small partition will multiply. So a sample of the right side's keys
-    is counted first. The rows of a hot key are dealt into slices, and each left row of that key
-    visits every slice. The sample decides only where rows meet, never which do.
+    Adaptive execution goes by input bytes, so it doesn't see that a small partition will multiply.
+    Here both sides' keys are counted first. The pairs of a key with many rows or a large product
+    form a grid: each side is dealt into slices, and every two slices meet in a cell of their own.
+    The hot keys stay a table that is joined like any other, so there may be any number of them.
     """
     pairs = _key_pairs(on)
     left_keys, right_keys = list(pairs), _private_names(left, pairs)
     right = _with_keys_named(right, pairs, right_keys)
     same_key = _all_equal(left_keys, right_keys)
-    hot = _hot_keys(right.select(*right_keys), rows_per_slice)
-    if hot is None:
+    hot = materialize(_grids(left.select(*left_keys), right.select(*right_keys), rows_per_slice))
+    if hot.isEmpty():
         return left.join(right, F.expr(same_key), how).drop(*right_keys)
 
-    every_slice = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
-    visits = left.join(hot.toDF(*left_keys, "_slices"), left_keys, "left").withColumn("_visit", F.explode(every_slice))
-    sliced = _deal_into_slices(right, hot, right_keys, rows_per_slice)
-    return (
-        visits.join(sliced.hint("merge"), F.expr(f"{same_key} AND _visit = _slice"), how)
-        .where(F.isnull("_slices") | F.isnotnull("_slice"))
-        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), "_copies")))
-        .select(*left.columns, *right.drop(*right_keys).columns)
+    left_on, right_on = (dict(zip(keys, hot.columns)) for keys in (left_keys, right_keys))
+    ordinary = lookup(left, hot, left_on, "left_anti").join(
+        lookup(right, hot, right_on, "left_anti"), F.expr(same_key), how
+    )
+    in_cells = _deal_into_cells(left, hot, left_on, "left").join(
+        _deal_into_cells(right, hot, right_on, "right").hint("merge"),
+        F.expr(f"{same_key} AND _left_cell = _right_cell"),
     )
+    for side in ("left", "right"):
+        in_cells = in_cells.withColumn("_copy", F.explode(F.sequence(F.lit(1), f"_{side}_copies")))
+    return ordinary.unionByName(in_cells.select(*ordinary.columns)).drop(*right_keys)
 
 
-def _hot_keys(keys: DataFrame, rows_per_slice: int) -> DataFrame | None:
-    """The commonest keys that need several slices, and how many, ready to broadcast."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
-    sampled_per_slice = rows_per_slice * fraction
-    counts = keys.sample(fraction=fraction, seed=0).dropna().groupBy(*keys.columns).count()
-    found = counts.where(F.col("count") > sampled_per_slice).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not found:
-        return None
-    slices = [(*key, min(MAX_SLICES, math.ceil(count / sampled_per_slice))) for *key, count in found]
-    schema = StructType([*keys.schema, StructField("_slices", IntegerType())])
-    return F.broadcast(literal_frame(keys.sparkSession, slices, schema))
+def _grids(left_keys: DataFrame, right_keys: DataFrame, rows_per_slice: int) -> DataFrame:
+    """The keys that need several cells, with the number of each side's slices and the most rows in one."""
+    keys = [f"_hot_{number}" for number in range(len(left_keys.columns))]
+    left, right = (
+        side.toDF(*keys).selectExpr("*", f"{side is left_keys} AS is_left") for side in (left_keys, right_keys)
+    )
+    counts = left.union(right).groupBy(*keys).agg(F.expr("count_if(is_left) AS l"), F.expr("count_if(NOT is_left) AS r"))
+    # A cell is square unless one side has too few rows; then the other side's slices are so much longer.
+    square = max(1, rows_per_slice // 8)
+    sizes = {"left": ("l", "r"), "right": ("r", "l")}
+    return (
+        counts.where(" AND ".join(["l > 0 AND r > 0", *(f"{key} IS NOT NULL" for key in keys)]))
+        .withColumns(
+            {
+                f"_{side}_rows": F.expr(f"least({rows_per_slice}, {square**2} DIV least({square}, greatest({other}, 1)))")
+                for side, (_, other) in sizes.items()
+            }
+        )
+        .withColumns({f"_{side}_slices": F.expr(f"ceil({own} / _{side}_rows)") for side, (own, _) in sizes.items()})
+        .where("_left_slices * _right_slices > 1")
+        .drop("l", "r")
+    )
 
 
-def _deal_into_slices(rows: DataFrame, hot: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:
-    """Add `_slice`, and `_copies`: how many equal rows this one stands for.
+def _deal_into_cells(rows: DataFrame, hot: DataFrame, on: Keys, side: str) -> DataFrame:
+    """The rows of hot keys, once for each cell of their slice, with how many equal copies each stands for.
 
     The slice is a hash of the row, so a retried task deals the same way. Exact copies would all
     hash alike, so they are counted and then dealt in bundles, each to the next slice.
     """
-    ordinary = rows.join(hot, keys, "left_anti").withColumns({"_slice": F.lit(0), "_copies": F.lit(1)})
-    counted = rows.join(hot, keys).groupBy(*rows.columns, "_slices").agg(F.count("*").alias("_count"))
-    bundles = counted.selectExpr("*", f"explode(sequence(0, (_count - 1) DIV {rows_per_slice})) AS _bundle")
+    marked = lookup(rows, hot, on, "inner")
+    other = "right" if side == "left" else "left"
     dealt = {
-        "_slice": F.pmod(F.hash(*rows.columns) + F.col("_bundle"), "_slices"),
-        "_copies": F.expr(f"least(_count - _bundle * {rows_per_slice}, {rows_per_slice})"),
+        f"_{side}_slice": F.pmod(F.hash(*rows.columns) + F.col("_bundle"), f"_{side}_slices"),
+        f"_{side}_copies": F.expr(f"least(_count - _bundle * _{side}_rows, _{side}_rows)"),
     }
-    return ordinary.unionByName(bundles.withColumns(dealt).select(*ordinary.columns))
+    return (
+        marked.groupBy(*marked.columns)
+        .agg(F.count("*").alias("_count"))
+        .selectExpr("*", f"explode(sequence(0, (_count - 1) DIV _{side}_rows)) AS _bundle")
+        .withColumns(dealt)
+        .selectExpr("*", f"explode(sequence(0, _{other}_slices - 1)) AS _{other}_slice")
+        .select(*rows.columns, f"_{side}_copies", F.expr(f"_left_slice * _right_slices + _right_slice AS _{side}_cell"))
+    )
 
 
 def _key_pairs(on: Keys) -> dict[str, str]:

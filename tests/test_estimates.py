@@ -76,7 +76,9 @@ def test_rating_quantiles(spark, inputs):
             assert estimated[group][name] in allowed
 
 
-def test_similar_names_in_a_city(spark, tables):
+@pytest.mark.parametrize("fixture", ["tables", "realistic_tables"])
+def test_similar_names_in_a_city(spark, request, fixture):
+    tables = request.getfixturevalue(fixture)
     found, true = bag(dicts(approx_similar_names(spark, tables.path))), bag(tables.dicts(ALL_SIMILAR_NAMES))
     assert found <= true
     assert found.total() >= int(0.9 * true.total()) > 0
