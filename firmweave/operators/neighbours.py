@@ -3,8 +3,9 @@
 Rows have an `id`, `latitude` and `longitude`. An id may have several rows and counts at its closest.
 
 Distances are taken between distinct positions, or sites. The ids that have just one site stand
-there as a weight, so a coordinate shared by millions of rows costs as much as one. Pairs of sites
-are summed as they are found, before any shuffle.
+there as a weight, so a coordinate shared by millions of rows costs as much as one, and a tree of
+boxes counts them without forming pairs. Only an id with several sites close together, which one
+circle may hold twice, is paired with the sites around it.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmweave.concurrency import run_each
 from firmweave.functions.geo import on_globe
+from firmweave.operators.circles import count_in_circles
 from firmweave.operators.joins import drop_matching, lookup
+from firmweave.operators.merge import union_all
 from firmweave.operators.partners import count_distinct_partners
 from firmweave.operators.spatial import AXES, POSITION, pairs_within
 from firmweave.sources.scratch import materialize, materialize_all
@@ -26,26 +30,18 @@ def nearest_neighbours(left: DataFrame, right: DataFrame, radius_m: int) -> Data
 
     Ties go to the lowest id.
     """
-    origins, others = materialize_all(*(_located_ids(points, (), radius_m) for points in (left, right)))
-    in_order = _targets(others, POSITION).orderBy("id", *POSITION)
-    targets = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()))
-    # Distance and rank share one integer, so the nearest target is a plain minimum and needs no sort.
-    rank_bits = 63 - radius_m.bit_length()
-    found = _search(origins, targets, (), radius_m, f"shiftleft(distance_m, {rank_bits}) + other_rank", "min(nearest)")
-    unpacked = found.selectExpr(
-        "id", "partners", f"nearest & {2**rank_bits - 1} AS rank", f"shiftright(nearest, {rank_bits}) AS distance_m"
+    origins, targets = materialize_all(
+        _located_ids(left, (), radius_m), _targets(_located_ids(right, (), radius_m), POSITION)
     )
-    named = lookup(unpacked, targets.selectExpr("rank", "id AS nearest_id"), "rank", "inner")
-    return named.select("id", "partners", "nearest_id", "distance_m")
+    found = _search(origins, targets, (), radius_m, mutual=False)
+    return found.selectExpr("id", "partners", "nearest.id AS nearest_id", "nearest.distance_m")
 
 
 def mutual_neighbours(points: DataFrame, radius_m: int, same: Sequence[str] = ()) -> DataFrame:
     """For each `id` with others in reach that agree in `same`: their number (`partners`) and least `distance_m`."""
     origins = materialize(_located_ids(points, same, radius_m))
-    targets = materialize(_targets(origins, [*same, *POSITION]))
-    nearest_other = "if(sum(partners) FILTER (WHERE on_site) > 1, 0, min(nearest) FILTER (WHERE NOT on_site))"
-    found = _search(origins, targets, same, radius_m, "distance_m", nearest_other)
-    return found.where("partners > 1").selectExpr("id", "partners - 1 AS partners", "nearest AS distance_m")
+    found = _search(origins, materialize(_targets(origins, [*same, *POSITION])), same, radius_m, mutual=True)
+    return found.where("partners > 1").selectExpr("id", "partners - 1 AS partners", "nearest.distance_m")
 
 
 def _located_ids(points: DataFrame, same: Sequence[str], radius_m: int) -> DataFrame:
@@ -64,27 +60,30 @@ def _targets(ids: DataFrame, site: Sequence[str]) -> DataFrame:
     return by_site.agg(F.min("id").alias("id"), F.count("*").alias("weight")).drop("alone")
 
 
-def _search(
-    origins: DataFrame, targets: DataFrame, same: Sequence[str], radius_m: int, measure: str, nearest_at_site: str
-) -> DataFrame:
-    """Each origin's distinct `partners`, and the least `measure` of a pair as `nearest`.
+def _search(origins: DataFrame, targets: DataFrame, same: Sequence[str], radius_m: int, mutual: bool) -> DataFrame:
+    """Each origin's distinct `partners`, and the `distance_m` and `id` of the `nearest`.
 
-    A site's targets are summed as one group, except those on the site and those it may meet twice.
-    `nearest_at_site` is the aggregate that chooses among these groups.
+    If `mutual`, an origin is among the targets. It counts as its own partner, but not as its nearest.
     """
     site = [*same, *POSITION]
-    on_site = "latitude = other_latitude AND longitude = other_longitude"
-    sites = (
-        pairs_within(origins.select(*site).distinct(), targets, radius_m, same)
-        .groupBy(*site, "other_meet_twice", F.expr(f"if(other_meet_twice OR {on_site}, ':' || other_id, '')"))
-        .agg(
-            F.expr("if(other_meet_twice, 1, sum(other_weight)) AS partners"),
-            F.expr(f"min({measure}) AS nearest"),
-            F.expr(f"bool_or({on_site}) AS on_site"),
+    centres = origins.select(*site).distinct()
+
+    def in_bulk() -> DataFrame:
+        return count_in_circles(centres, targets.where("NOT meet_twice"), radius_m, same, skip_centre=mutual)
+
+    def one_by_one() -> DataFrame:
+        on_site = F.expr("bool_or(latitude = other_latitude AND longitude = other_longitude) AS on_site")
+        met = pairs_within(centres, targets.where("meet_twice"), radius_m, same).groupBy(*site, "other_id")
+        return met.agg(on_site, F.min("distance_m").alias("distance_m")).selectExpr(
+            *site,
+            "1L AS weight",
+            "bigint(on_site) AS at_centre",
+            f"if({mutual} AND on_site, NULL, struct(distance_m, other_id AS id)) AS nearest",
         )
-        .groupBy(*site)
-        .agg(F.expr(f"{nearest_at_site} AS nearest"), F.sum("partners").alias("partners"))
-    )
+
+    nearest = f"if({mutual} AND sum(at_centre) > 1, struct(0L AS distance_m, '' AS id), min(nearest)) AS nearest"
+    counted = union_all(run_each(origins.sparkSession, in_bulk, one_by_one)).groupBy(*site)
+    sites = counted.agg(F.sum("weight").alias("partners"), F.expr(nearest))
     held = materialize(lookup(origins, sites, site, "inner"))
 
     def beyond_fullest(others: DataFrame) -> DataFrame:
