@@ -10,11 +10,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.graph import ROWS_PER_TASK, split_parts
+from firmweave.operators.graph import ROWS_PER_TASK, bounded_parts
 from firmweave.operators.joins import drop_matching, keep_matching, lookup
 from firmweave.operators.merge import union_all
 from firmweave.operators.ranking import best_per_key, number_rows
-from firmweave.sources.scratch import materialize
+from firmweave.sources.scratch import materialize, supersede
 
 # A pass that leaves more than this share of the offers open has usually run into ties.
 _STALLED = 0.5
@@ -34,22 +34,30 @@ def greedy_matching(members: DataFrame, offers: DataFrame, rows_per_task: int =
     `left_group` and `right_group` whose ids are candidates.
 
     A candidate that comes first for both of its ids is one that the sequential algorithm keeps, so
-    each pass keeps all of those and drops their ids. Ties can slow that to one match per pass. Then
-    each connected part of at most `rows_per_task` rows is finished in a task of its own, and in
-    larger parts whole blocks of ties are paired off.
+    each pass keeps all of those and drops their ids. Ties and long chains can slow that to one match
+    per pass. Then the groups are cut into connected parts of at most `rows_per_task` rows, and each
+    pass goes as far in every part as it can without the others. Among groups that no part can
+    finish, whole blocks of ties are paired off.
     """
     kept: list[DataFrame] = []
-    free, open_before = members, math.inf
-    while True:
-        offers = materialize(_with_first_free_ids(offers, free))
-        open_now = offers.count()
-        if not open_now:
-            return union_all([*kept, offers.select("left_id", "right_id", "score")])
+    free, open_before, parts = members, math.inf, None
+    offers = materialize(_with_first_free_ids(offers, free))
+    while open_now := offers.count():
         pairs = _first_for_both(offers)
         if open_now > _STALLED * open_before:
-            pairs, kept = union_all([*kept, pairs, *_break_ties(offers, free, rows_per_task)]).distinct(), []
+            involved = keep_matching(free, _seen_from_both_sides(offers), ["side", "group"])
+            rows = union_all([involved, _seen_from_both_sides(offers)]).selectExpr("*", "side || group AS node")
+            if parts is None:
+                edges = offers.selectExpr("'left' || left_group", "'right' || right_group")
+                parts = bounded_parts(rows, edges, "node", rows_per_task)
+            else:
+                pairs = pairs.unionByName(_pair_off_tie_blocks(offers, involved))
+            in_parts = lookup(rows, parts, "node", "inner").groupBy("part").applyInPandas(_match_part, pairs.schema)
+            pairs, kept = union_all([*kept, pairs, in_parts]).distinct(), []
         kept.append(materialize(pairs))
         free, open_before = drop_matching(members, _matched_ids(union_all(kept)), ["side", "id"]), open_now
+        offers = supersede(offers, _with_first_free_ids(offers, free))
+    return union_all([*kept, offers.select("left_id", "right_id", "score")])
 
 
 def _matched_ids(pairs: DataFrame) -> DataFrame:
@@ -77,41 +85,32 @@ def _first_for_both(offers: DataFrame) -> DataFrame:
     return firsts.groupBy("left_id", "right_id", "score").count().where("count = 2").drop("count")
 
 
-def _break_ties(offers: DataFrame, free: DataFrame, rows_per_task: int) -> list[DataFrame]:
-    involved = keep_matching(free, _seen_from_both_sides(offers), ["side", "group"])
-    rows = union_all(
-        [
-            involved.selectExpr("*", "side || group AS node"),
-            offers.selectExpr("left_group", "right_group", "score", "'left' || left_group AS node"),
-        ]
-    )
-    edges = offers.selectExpr("'left' || left_group", "'right' || right_group")
-    small, large = split_parts(rows, edges, "node", rows_per_task)
-    return [_finish_parts(small)] if large.isEmpty() else [_finish_parts(small), _pair_off_tie_blocks(offers, involved)]
-
-
-def _finish_parts(parts: DataFrame) -> DataFrame:
-    # Nested, so that it travels with the task and executors don't need this package.
-    def match_in_order(part: pd.DataFrame) -> pd.DataFrame:
-        waiting, partners, pairs = defaultdict(list), defaultdict(lambda: defaultdict(list)), []
-        for row in part.sort_values("id", ascending=False).itertuples():
-            if pd.isna(row.score):
-                waiting[row.side, row.group].append(row.id)
-            else:
-                partners[row.score][row.left_group].append(waiting["right", row.right_group])
-
-        for score in sorted(partners, reverse=True):
-            turns = sorted((waiting["left", group][-1], group) for group in partners[score] if waiting["left", group])
-            while turns:
-                _, group = heapq.heappop(turns)
-                lefts = waiting["left", group]
-                if rights := min(filter(None, partners[score][group]), key=lambda ids: ids[-1], default=None):
-                    pairs.append((lefts.pop(), rights.pop(), score))
-                    if lefts:
-                        heapq.heappush(turns, (lefts[-1], group))
-        return pd.DataFrame(pairs, columns=["left_id", "right_id", "score"])
-
-    return parts.groupBy("part").applyInPandas(match_in_order, "left_id string, right_id string, score double")
+def _match_part(part: pd.DataFrame) -> pd.DataFrame:
+    """The sequential algorithm, for as long as its outcome can't depend on a group outside the part.
+
+    When an offer to such a group comes up, its own group's state becomes unknown as well.
+    """
+    waiting = defaultdict(list)
+    for member in part[part["score"].isna()].sort_values("id", ascending=False).itertuples():
+        waiting[member.side, member.group].append(member.id)
+    offers = part.dropna(subset="score").itertuples()
+    queue = sorted({(-row.score, (row.left_id, row.right_id), (row.left_group, row.right_group)) for row in offers})
+
+    known, pairs = set(waiting), []
+    while queue:
+        rank, ids, names = heapq.heappop(queue)
+        groups = list(zip(_SIDES, names))
+        queues = [waiting.get(group, [first]) for group, first in zip(groups, ids)]
+        if not all(queues):
+            continue
+        if (firsts := tuple(free[-1] for free in queues)) != ids:
+            heapq.heappush(queue, (rank, firsts, names))
+        elif known.issuperset(groups):
+            pairs.append((*(free.pop() for free in queues), -rank))
+            heapq.heappush(queue, (rank, ids, names))
+        else:
+            known.difference_update(groups)
+    return pd.DataFrame(pairs, columns=["left_id", "right_id", "score"])
 
 
 def _pair_off_tie_blocks(offers: DataFrame, free: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from firmweave.operators.joins import drop_matching, keep_matching, lookup
 from firmweave.operators.merge import filter_linked, union_all
-from firmweave.sources.scratch import materialize, supersede
+from firmweave.sources.scratch import materialize, release, supersede
 
-# The most rows of a connected part that one task may be given.
+# The most rows of a graph that one task may be given.
 ROWS_PER_TASK = 500_000
 # Most searches end within this many steps. One that goes on has run into long chains.
 _STEPS_BEFORE_SPLITTING = 6
@@ -60,11 +61,37 @@ def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
-def split_parts(rows: DataFrame, edges: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with their connected `part`: first those of parts with at most `max_rows` rows, then the others."""
-    parts = materialize(connected_components(rows, edges, key, out="part"))
-    large = materialize(parts.groupBy("part").count().where(F.col("count") > max_rows))
-    return drop_matching(parts, large, "part"), keep_matching(parts, large, "part")
+def bounded_parts(rows: DataFrame, edges: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """A connected `part` of at most `max_rows` rows for each `node` in the column `key`, unless it alone has more.
+
+    A component that fits is one part. Larger ones are contracted for as long as the merged nodes fit.
+    """
+    sizes = rows.groupBy(F.col(key).alias("node")).count()
+    nodes = materialize(connected_components(sizes, edges, "node", out="part"))
+
+    def too_large(parted: DataFrame, part: str) -> DataFrame:
+        return parted.groupBy(part).agg(F.sum("count").alias("total")).where(F.col("total") > max_rows)
+
+    large = materialize(too_large(nodes, "part"))
+    if large.isEmpty():
+        return nodes.drop("count")
+    parts = [drop_matching(nodes, large, "part").withColumn("part", F.expr("'whole ' || part"))]
+    fitting = keep_matching(nodes, large, "part").where(F.col("count") <= max_rows)
+    growing, graph = materialize(fitting.withColumn("part", F.col("node"))), materialize(_simple(edges.toDF("a", "b")))
+    for seed in count():
+        graph = supersede(graph, keep_matching(keep_matching(graph, growing, {"a": "part"}), growing, {"b": "part"}))
+        if graph.isEmpty():
+            parts.append(growing.withColumn("part", F.expr(f"'{seed} ' || part")))
+            return materialize(union_all(parts).select("node", "part"))
+        merged = materialize(_merge_neighbours(graph, seed))
+        proposed = supersede(growing, _relabel(growing.withColumn("next", F.col("part")), "next", merged))
+        refused = materialize(too_large(proposed, "next"))
+        # A merged node may be named after one that stays behind here, so these parts get names of their own.
+        finished = keep_matching(proposed, refused, "next").withColumn("part", F.expr(f"'{seed} ' || part"))
+        parts.append(materialize(finished))
+        growing = supersede(proposed, drop_matching(proposed, refused, "next").selectExpr("node", "count", "next part"))
+        graph = supersede(graph, _simple(_relabel(_relabel(graph, "a", merged), "b", merged)))
+        release(merged)
 
 
 def nearest_sources(ports: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -76,42 +103,55 @@ def nearest_sources(ports: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
 
     The search runs breadth first from all sources at once. A step passes one name through each link,
     and goes on with the nodes not yet reached. Long chains would take a step for each node, so after
-    a few steps the connected parts that fit a task are finished there.
+    a few steps the graph is cut into parts that fit a task, and a round crosses a whole part.
     """
     reached = []
-    for hops in count(1):
-        if hops == _STEPS_BEFORE_SPLITTING + 1:
-            edges = ports.selectExpr("'node ' || node", "'link ' || link")
-            small, ports = split_parts(ports.selectExpr("*", "'link ' || link AS end"), edges, "end", rows_per_task)
-            reached.append(_search_parts(small, hops))
+    for hops in range(1, _STEPS_BEFORE_SPLITTING + 1):
         offering = filter_linked(ports, "source").groupBy("link", F.expr("NOT is_left AS is_left"))
         waiting = ports.where("source IS NULL").select("node", "link", "is_left")
         offered = lookup(waiting, offering.agg(F.min("source").alias("source")), ["link", "is_left"], "inner")
-        ports = materialize(lookup(waiting, offered.groupBy("node").agg(F.min("source").alias("source")), "node"))
-        reached.append(filter_linked(ports, "source").selectExpr("node", "source", f"{hops}L AS hops"))
+        stepped = lookup(waiting, offered.groupBy("node").agg(F.min("source").alias("source")), "node")
+        ports = supersede(ports, stepped) if reached else materialize(stepped)
+        reached.append(materialize(filter_linked(ports, "source").selectExpr("node", "source", f"{hops}L AS hops")))
         if reached[-1].isEmpty():
             return union_all(reached).distinct()
-
-
-def _search_parts(parts: DataFrame, first_hops: int) -> DataFrame:
-    # Nested, so that it travels with the task and executors don't need this package.
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        sides, exits = defaultdict(list), defaultdict(list)
-        for port in part.itertuples():
-            sides[port.link, port.is_left].append(port.node)
-            exits[port.node].append((port.link, not port.is_left))
-
-        # The queue starts in the order of the sources' names and stays so, so the lowest arrives first.
-        starts = sorted(set(part.dropna(subset="source")[["source", "node"]].itertuples(index=False)))
-        queue, seen = [(node, source, first_hops - 1) for source, node in starts], {node for _, node in starts}
-        for node, source, hops in queue:
-            arrivals = {other for side in exits[node] for other in sides.pop(side, ())} - seen
-            queue.extend((other, source, hops + 1) for other in arrivals)
-            seen |= arrivals
-        return pd.DataFrame(queue[len(starts) :], columns=["node", "source", "hops"])
-
-    with_sources = keep_matching(parts, filter_linked(parts, "source"), "part")
-    return with_sources.groupBy("part").applyInPandas(search, "node string, source string, hops bigint")
+    return union_all([*reached, _search_by_parts(ports.drop("source"), reached[-1], rows_per_task)]).distinct()
+
+
+def _search_by_parts(ports: DataFrame, frontier: DataFrame, rows_per_task: int) -> DataFrame:
+    """Correct the nodes' labels until none improves. A link too large for any part passes names on one hop a round."""
+    lowest_links = ports.groupBy("node").agg(F.min("link").alias("lowest"))
+    adjoining = lookup(ports, lowest_links, "node").select("link", "lowest")
+    ports = materialize(lookup(ports, bounded_parts(ports, adjoining, "link", rows_per_task), {"link": "node"}))
+    best = materialize(frontier.distinct().withColumn("improved", F.lit(True)))
+    while not best.where("improved").isEmpty():
+        active = lookup(ports, best.where("improved"), "node", "inner")
+        touched = lookup(keep_matching(ports, active, "part"), best.drop("improved"), "node")
+        within = touched.groupBy("part").applyInPandas(_search_part, "node string, source string, hops bigint")
+        offering = active.where("part IS NULL").groupBy("link", F.expr("NOT is_left AS is_left"))
+        offers = offering.agg(F.expr("min(struct(hops + 1 AS hops, source)) AS label"))
+        across = lookup(ports.where("part IS NULL"), offers, ["link", "is_left"], "inner").select("node", "label.*")
+        labels = union_all([best.withColumn("improved", F.lit(False)), within, across]).fillna(True, "improved")
+        least = labels.groupBy("node").agg(F.min(F.struct("hops", "source", "improved")).alias("label"))
+        best = supersede(best, least.select("node", "label.*"))
+    return best.drop("improved")
+
+
+def _search_part(part: pd.DataFrame) -> pd.DataFrame:
+    sides, exits = defaultdict(list), defaultdict(list)
+    for port in part.itertuples():
+        sides[port.link, port.is_left].append(port.node)
+        exits[port.node].append((port.link, not port.is_left))
+
+    labelled = part.dropna(subset="source").astype({"hops": int})
+    queue, settled = sorted(set(zip(labelled["hops"], labelled["source"], labelled["node"]))), {}
+    while queue:
+        hops, source, node = heapq.heappop(queue)
+        if node not in settled:
+            settled[node] = node, source, hops
+            for other in (other for side in exits[node] for other in sides.pop(side, ())):
+                heapq.heappush(queue, (hops + 1, source, other))
+    return pd.DataFrame(settled.values(), columns=["node", "source", "hops"])
 
 
 def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
