@@ -15,6 +15,7 @@ from firmweave.feeds import Feed
 from firmweave.operators.joins import drop_matching, keep_matching
 from firmweave.operators.merge import filter_linked, union_all, union_tagged
 from firmweave.operators.ranking import best_per_key
+from firmweave.plans.suppression import admit
 from firmweave.sources.keyed_table import KEY, KeyedTable
 from firmweave.sources.scratch import materialize
 from firmweave.sources.warehouse import Warehouse
@@ -76,15 +77,15 @@ class CurrentFeed:
     def start_from(self, raw: DataFrame) -> None:
         """Store the snapshot, unless an earlier run did."""
         if self.warehouse.latest(*self.table) is None:
-            KeyedTable.stage(self.warehouse, *self.table, as_snapshot(self.feed, raw)).commit()
+            rows = as_snapshot(self.feed, admit(self.warehouse, self.feed, raw))
+            KeyedTable.stage(self.warehouse, *self.table, rows, hidden=["op", "changed_at"], live=IS_LIVE).commit()
 
     def merge(self, changes: DataFrame, fold: bool = False) -> None:
         """Insert, update and delete. `fold` leaves the result as a single table, as after a large batch."""
         table = KeyedTable.open(self.warehouse, *self.table)
-        fresh = newer_than_stored(contenders(table.read(), with_key(self.feed, changes)))
-        table.replacing(materialize(fresh), fold=fold).commit()
+        arriving = with_key(self.feed, admit(self.warehouse, self.feed, changes))
+        table.replacing(materialize(newer_than_stored(contenders(table.read(), arriving))), fold=fold).commit()
 
     def read(self) -> DataFrame:
         """The live rows, each with the `change_id` that made it; null for rows of the snapshot."""
-        rows = KeyedTable.open(self.warehouse, *self.table).read()
-        return rows.where(IS_LIVE).selectExpr(*self.feed.columns, "change_id")
+        return self.warehouse.read(*self.table)

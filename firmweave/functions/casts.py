@@ -1,34 +1,41 @@
-"""Conversions from text that accept one spelling only, whatever the session's settings."""
+"""Conversions from text that accept one spelling only, whatever the session's settings.
 
-from __future__ import annotations
+Each is written as Spark SQL over a column's name, so that a stored view can use it too.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmweave.functions import ColumnOrName
-
 _INTEGER = r"[+-]?[0-9]++"
 _NUMERAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE_AND_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?"
 
 
-def _is_written(text: ColumnOrName, pattern: str) -> Column:
-    return F.rlike(text, F.lit(rf"\A *+{pattern} *+\z"))
+def _cast_if_written(name: str, pattern: str, data_type: str) -> str:
+    return rf"if(`{name}` RLIKE r'\A *+{pattern} *+\z', try_cast(trim(`{name}`) AS {data_type}), NULL)"
+
+
+def number_sql(name: str) -> str:
+    """A finite decimal numeral as a double; `4,5`, `NaN`, `1d` and `1e999` are null."""
+    finite = f"abs(try_cast(trim(`{name}`) AS double)) < double('Infinity')"
+    return f"if({finite}, {_cast_if_written(name, _NUMERAL, 'double')}, NULL)"
 
 
-def to_integer(text: ColumnOrName) -> Column:
+def local_timestamp_sql(name: str) -> str:
+    """A real `yyyy-MM-dd`, with or without `HH:mm:ss`, as a timestamp without zone; else null."""
+    return _cast_if_written(name, _DATE_AND_TIME, "timestamp_ntz")
+
+
+def to_integer(name: str) -> Column:
     """A signed 64-bit integer written in digits, else null."""
-    return F.when(_is_written(text, _INTEGER), F.trim(text).try_cast("bigint"))
+    return F.expr(_cast_if_written(name, _INTEGER, "bigint"))
 
 
-def to_number(text: ColumnOrName) -> Column:
-    """A finite decimal numeral as a double; `4,5`, `NaN`, `1d` and `1e999` are null."""
-    number = F.trim(text).try_cast("double")
-    return F.when(_is_written(text, _NUMERAL) & (F.abs(number) < math.inf), number)
+def to_number(name: str) -> Column:
+    return F.expr(number_sql(name))
 
 
-def to_local_timestamp(text: ColumnOrName) -> Column:
-    """A real `yyyy-MM-dd`, with or without `HH:mm:ss`, as a timestamp without zone; else null."""
-    return F.when(_is_written(text, _DATE_AND_TIME), F.trim(text).try_cast("timestamp_ntz"))
+def to_local_timestamp(name: str) -> Column:
+    return F.expr(local_timestamp_sql(name))

@@ -8,22 +8,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmweave.functions import ColumnOrName
-
 EARTH_RADIUS_M = 6_371_000
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 
-def plain_decimal(number: ColumnOrName) -> Column:
-    """A double as text, rounded to ten places, without exponent or trailing fraction zeros."""
-    return F.call_function("format_number", F.round(number, 10), F.lit("0.##########"))
-
+def coordinate_key_sql(latitude: str, longitude: str, separator: str = "") -> str:
+    """Both coordinates as one text, rounded to ten places, without exponents or trailing fraction zeros.
 
-def coordinate_key(latitude: ColumnOrName, longitude: ColumnOrName, separator: str = "") -> Column:
-    """Both coordinates as one text. Null if either is, so rows without a position never match."""
+    It is null if either is, so rows without a position never match.
+    """
+    plain = ", ".join(f"format_number(round(`{name}`, 10), '0.##########')" for name in (latitude, longitude))
+    joined = f"concat_ws(string(X'{separator.encode().hex()}'), {plain})"
     # In this form the null check that a join pushes down reduces to the condition and formats nothing.
-    located = F.isnotnull(latitude) & F.isnotnull(longitude)
-    return F.when(located, F.concat_ws(separator, plain_decimal(latitude), plain_decimal(longitude)))
+    return f"CASE WHEN `{latitude}` IS NOT NULL AND `{longitude}` IS NOT NULL THEN {joined} END"
+
+
+def coordinate_key(latitude: str, longitude: str, separator: str = "") -> Column:
+    return F.expr(coordinate_key_sql(latitude, longitude, separator))
 
 
 def on_globe(latitude: str = "latitude", longitude: str = "longitude") -> Column:

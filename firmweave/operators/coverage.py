@@ -1,6 +1,7 @@
 """Counts of how any number of sources overlap. All are aggregate columns, so one pass gives them all.
 
-`sources` maps a source's name to the column that is not null in the rows it covers.
+`sources` maps a source's name to the column that is not null in the rows it covers. `weight` is
+SQL for how many rows each row stands for.
 """
 
 from __future__ import annotations
@@ -14,28 +15,26 @@ from pyspark.sql import functions as F
 Sources = Mapping[str, str]
 
 
-def _count_rows(present: Collection[str], absent: Collection[str] = ()) -> Column:
-    tests = [f"`{key}` IS NOT NULL" for key in present] + [f"`{key}` IS NULL" for key in absent]
-    return F.count_if(F.expr(" AND ".join(tests)))
+def count_rows(present: Collection[str] = (), absent: Collection[str] = (), weight: str = "1") -> Column:
+    tests = ["true", *(f"`{key}` IS NOT NULL" for key in present), *(f"`{key}` IS NULL" for key in absent)]
+    return F.expr(f"coalesce(sum({weight}) FILTER (WHERE {' AND '.join(tests)}), 0)")
 
 
-def totals(sources: Sources) -> dict[str, Column]:
+def totals(sources: Sources, weight: str = "1") -> dict[str, Column]:
     """Rows in each source."""
-    return {name: _count_rows([key]) for name, key in sources.items()}
+    return {name: count_rows([key], weight=weight) for name, key in sources.items()}
 
 
-def pairwise(sources: Sources) -> dict[tuple[str, str], Column]:
+def pairwise(sources: Sources, weight: str = "1") -> dict[tuple[str, str], Column]:
     """Rows in both sources of each pair, with or without the others."""
-    return {(a, b): _count_rows([sources[a], sources[b]]) for a, b in combinations(sources, 2)}
+    return {(a, b): count_rows([sources[a], sources[b]], weight=weight) for a, b in combinations(sources, 2)}
 
 
-def exclusive(sources: Sources) -> dict[str, Column]:
+def exclusive(sources: Sources, weight: str = "1") -> dict[str, Column]:
     """Rows in one source and no other."""
-    return {
-        name: _count_rows([key], [other for other in sources.values() if other != key]) for name, key in sources.items()
-    }
+    return {name: count_rows([key], set(sources.values()) - {key}, weight) for name, key in sources.items()}
 
 
-def in_all(sources: Sources) -> Column:
+def in_all(sources: Sources, weight: str = "1") -> Column:
     """Rows in every source."""
-    return _count_rows(sources.values())
+    return count_rows(sources.values(), weight=weight)

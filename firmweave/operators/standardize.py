@@ -12,22 +12,23 @@ from firmweave.functions.geo import coordinate_key
 from firmweave.functions.identifiers import format_postal_code, format_tax_id, surrogate_key
 from firmweave.functions.text import digits, non_digits, tidy
 
-Converters = Mapping[str, Callable[[str], Column]]
+# For each column, a function from its name to SQL for its converted value.
+Converters = Mapping[str, Callable[[str], str]]
 
 
 def conversion_failures(converters: Converters) -> dict[str, Column]:
     """For each column, whether it holds a value that its converter rejects. Nulls pass."""
-    return {name: F.isnotnull(name) & F.isnull(convert(name)) for name, convert in converters.items()}
+    return {name: F.expr(f"`{name}` IS NOT NULL AND {convert(name)} IS NULL") for name, convert in converters.items()}
+
+
+def conversions_sql(converters: Converters, strict: bool = False) -> dict[str, str]:
+    """Each converted column. A value that doesn't convert becomes null, or fails the job if `strict`."""
+    otherwise = "coalesce({1}, if(`{0}` IS NULL, NULL, raise_error('cannot convert {0}: ' || `{0}`)))"
+    return {name: (otherwise if strict else "{1}").format(name, convert(name)) for name, convert in converters.items()}
 
 
 def convert_columns(frame: DataFrame, converters: Converters, strict: bool = False) -> DataFrame:
-    """Convert columns in place. A value that doesn't convert becomes null, or fails the job if `strict`."""
-    converted = {name: convert(name) for name, convert in converters.items()}
-    if strict:
-        for name, failed in conversion_failures(converters).items():
-            error = F.raise_error(F.concat(F.lit(f"cannot convert {name}: "), name))
-            converted[name] = F.when(failed, error).otherwise(converted[name])
-    return frame.withColumns(converted)
+    return frame.withColumns({name: F.expr(value) for name, value in conversions_sql(converters, strict).items()})
 
 
 def stamp_lineage(frame: DataFrame, time_column: str, as_of: datetime | None = None, **tags: str) -> DataFrame:

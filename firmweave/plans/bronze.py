@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from firmweave.feeds import DELIVERY, PLACES, REGISTRY, Feed
-from firmweave.functions.casts import to_local_timestamp, to_number
-from firmweave.operators.standardize import Converters, add_coordinate_key, convert_columns, stamp_lineage
+from firmweave.functions.casts import local_timestamp_sql, number_sql
+from firmweave.functions.geo import coordinate_key_sql
+from firmweave.operators import standardize
 
 LOADED_AT = "data_carga_bronze"
 ORIGIN = "sistema_origem"
@@ -21,16 +22,29 @@ _ADDED_COLUMNS = {
 }
 
 
-def converters(feed: Feed) -> Converters:
-    return {**dict.fromkeys(feed.numbers, to_number), **dict.fromkeys(feed.timestamps, to_local_timestamp)}
+def converters(feed: Feed) -> standardize.Converters:
+    return {**dict.fromkeys(feed.numbers, number_sql), **dict.fromkeys(feed.timestamps, local_timestamp_sql)}
 
 
 def add_types(feed: Feed, raw: DataFrame, as_of: datetime | None = None, strict: bool = False) -> DataFrame:
     """Type a feed's columns and keep any others, such as those that describe a change."""
-    typed = convert_columns(raw, converters(feed), strict)
+    typed = standardize.convert_columns(raw, converters(feed), strict)
     if "lat_lon" in _ADDED_COLUMNS[feed]:
-        typed = add_coordinate_key(typed)
-    return stamp_lineage(typed, LOADED_AT, as_of, **{ORIGIN: feed.origin})
+        typed = standardize.add_coordinate_key(typed)
+    return standardize.stamp_lineage(typed, LOADED_AT, as_of, **{ORIGIN: feed.origin})
+
+
+def view_sql(feed: Feed, as_of: datetime, strict: bool = False) -> str:
+    """`type_feed` as the definition of a view over the source `<raw>`."""
+    converted = standardize.conversions_sql(converters(feed), strict)
+    typed = ", ".join(f"{converted.get(name, name)} AS {name}" for name in feed.columns)
+    added = {
+        "lat_lon": coordinate_key_sql("latitude", "longitude"),
+        LOADED_AT: f"TIMESTAMP_LTZ '{as_of.astimezone(UTC).isoformat()}'",
+        ORIGIN: f"'{feed.origin}'",
+    }
+    following = ", ".join(f"{added[name]} AS {name}" for name in _ADDED_COLUMNS[feed])
+    return f"SELECT *, {following} FROM (SELECT {typed} FROM <raw>)"
 
 
 def type_feed(feed: Feed, raw: DataFrame, as_of: datetime | None = None, strict: bool = False) -> DataFrame:

@@ -53,6 +53,12 @@ ATTRIBUTES = (
 ENTITY_COLUMNS = ("sk_ifood", "sk_google", "sk_rfb", *ATTRIBUTES)
 _NUMERIC_ATTRIBUTES = ("latitude", "longitude", "google_rating", "google_rating_count")
 
+# A tallied row stands for `WEIGHT` businesses. It has only what tells their sources and the record they start from.
+WEIGHT = "businesses"
+TALLY_COLUMNS = (
+    "sk_ifood", "sk_google", "sk_rfb", "ifood_slug", "google_cid", "rfb_document_number", "latitude", "longitude", WEIGHT
+)
+
 # The cleaned columns that each feed brings to a business.
 _SHARED = ("name", "street_name", "street_number", "district", "city", "state")
 _CONTRIBUTED = {
@@ -159,24 +165,24 @@ NATIONWIDE_KEYS = AddressKeys(
 )
 
 
-def _in_role(cleaned: DataFrame, feed: Feed, role: str | None = None) -> DataFrame:
+def in_role(cleaned: DataFrame, feed: Feed, role: str | None = None) -> DataFrame:
     return prefixed(cleaned, role or feed.name, _CONTRIBUTED[feed])
 
 
 def link_by_tax_id(delivery: DataFrame, registry: DataFrame) -> DataFrame:
     """Each storefront with every registration of its tax id, or with none."""
-    registrations = _in_role(registry, REGISTRY).withColumn("tax_id", F.col("registry_cnpj"))
-    return link(_in_role(delivery, DELIVERY), registrations, {"delivery_cnpj": "tax_id"})
+    registrations = in_role(registry, REGISTRY).withColumn("tax_id", F.col("registry_cnpj"))
+    return link(in_role(delivery, DELIVERY), registrations, {"delivery_cnpj": "tax_id"})
 
 
 def link_by_coordinates(storefronts: DataFrame, places: DataFrame) -> DataFrame:
     """Add every listing at the storefront's coordinates, as `near_`."""
-    return link(storefronts, _in_role(places, PLACES, "near"), {"delivery_lat_lon": "near_lat_lon"})
+    return link(storefronts, in_role(places, PLACES, "near"), {"delivery_lat_lon": "near_lat_lon"})
 
 
 def link_by_address(storefronts: DataFrame, places: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """Add every listing at the address of the storefront's registration, as `fallback_`."""
-    listings = keys.add_to(_in_role(places, PLACES, "fallback"), "fallback")
+    listings = keys.add_to(in_role(places, PLACES, "fallback"), "fallback")
     return link(keys.add_to(storefronts, "registry"), listings, keys.between("registry", "fallback"))
 
 
@@ -184,15 +190,19 @@ def link_storefronts(
     feeds: FeedFrames, keys: AddressKeys = STREET_KEYS, fallback_fields: Mapping[str, str] = FALLBACK_FIELDS
 ) -> DataFrame:
     """Every combination of a storefront's partners, its two listings merged field by field."""
-    listing = {f"places_{name}": [f"near_{name}", f"fallback_{other}"] for name, other in fallback_fields.items()}
     return (
         link_by_tax_id(feeds.delivery, feeds.registry)
         .transform(link_by_coordinates, feeds.places)
         .transform(link_by_address, feeds.places, keys)
-        .transform(apply_survivorship, listing)
+        .transform(merge_listings, fallback_fields)
     )
 
 
+def merge_listings(linked: DataFrame, fallback_fields: Mapping[str, str] = FALLBACK_FIELDS) -> DataFrame:
+    listing = {f"places_{name}": [f"near_{name}", f"fallback_{other}"] for name, other in fallback_fields.items()}
+    return apply_survivorship(linked, listing)
+
+
 def claimed_by_coordinates(places: DataFrame, delivery: DataFrame) -> DataFrame:
     """The cid of each listing row that stands at some storefront's coordinates."""
     return keep_matching(places, delivery, "lat_lon").select("cid")
@@ -200,8 +210,8 @@ def claimed_by_coordinates(places: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def claimed_by_address(places: DataFrame, delivery: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """The cid of each listing row that stands at some storefront's own address."""
-    listings = keys.add_to(_in_role(places, PLACES), "places")
-    storefronts = keys.add_to(_in_role(delivery, DELIVERY), "delivery")
+    listings = keys.add_to(in_role(places, PLACES), "places")
+    storefronts = keys.add_to(in_role(delivery, DELIVERY), "delivery")
     return keep_matching(listings, storefronts, keys.between("places", "delivery")).selectExpr("places_cid AS cid")
 
 
@@ -223,15 +233,15 @@ def link_by_address_district(
     virtual office with millions of registrations joins as a single row.
     """
     keys = keys.with_district()
-    listings = keys.add_to(_in_role(places, PLACES), "places")
-    registrations = keys.add_to(_in_role(registry, REGISTRY), "registry")
+    listings = keys.add_to(in_role(places, PLACES), "places")
+    registrations = keys.add_to(in_role(registry, REGISTRY), "registry")
     if not lowest_only:
         return link(listings, registrations, keys.between("places", "registry"))
-    lowest = best_per_key(registrations, keys.names("registry"), _lowest_tax_id_first(_OWNED_BY_REGISTRY))
+    lowest = best_per_key(registrations, keys.names("registry"), lowest_tax_id_first(_OWNED_BY_REGISTRY))
     return lookup(listings, lowest, keys.between("places", "registry"))
 
 
-def _lowest_tax_id_first(fields: Priorities) -> list[Column]:
+def lowest_tax_id_first(fields: Priorities) -> list[Column]:
     """Ties go to the least published row, its columns in alphabetical order, so reruns agree."""
     return nulls_last(*dict.fromkeys(["registry_cnpj", *(fields[name][0] for name in sorted(fields))]))
 
@@ -240,7 +250,7 @@ def link_unclaimed_places(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS) ->
     """One row for each unclaimed listing, with the lowest tax id at any of its addresses."""
     unclaimed = unclaimed_places(feeds.places, feeds.delivery, keys)
     candidates = link_by_address_district(unclaimed, feeds.registry, keys, lowest_only=True)
-    return best_per_key(candidates, ["places_cid"], _lowest_tax_id_first(PRIORITIES[PLACES]))
+    return best_per_key(candidates, ["places_cid"], lowest_tax_id_first(PRIORITIES[PLACES]))
 
 
 def unclaimed_registry(registry: DataFrame, delivery: DataFrame, from_places: DataFrame) -> DataFrame:
@@ -250,7 +260,7 @@ def unclaimed_registry(registry: DataFrame, delivery: DataFrame, from_places: Da
 
 
 def leftover_registrations(feeds: FeedFrames, from_places: DataFrame) -> DataFrame:
-    return _in_role(unclaimed_registry(feeds.registry, feeds.delivery, from_places), REGISTRY)
+    return in_role(unclaimed_registry(feeds.registry, feeds.delivery, from_places), REGISTRY)
 
 
 def to_entities(linked: DataFrame, origin: Feed) -> DataFrame:
@@ -274,10 +284,44 @@ def registry_entities(feeds: FeedFrames, from_places: DataFrame) -> DataFrame:
     return to_entities(leftover_registrations(feeds, from_places), REGISTRY)
 
 
-def stack_entities(parts: Mapping[Feed, DataFrame]) -> DataFrame:
+def stack_entities(parts: Mapping[Feed, DataFrame], columns: Sequence[str] = ENTITY_COLUMNS) -> DataFrame:
     """The businesses of each origin in one table, tagged with the feed they started from."""
     stacked = union_tagged({feed.origin: part for feed, part in parts.items()}, ORIGIN)
-    return stacked.selectExpr(*ENTITY_COLUMNS, ORIGIN)
+    return stacked.selectExpr(*(f"nvl({name}, 1) AS {name}" if name == WEIGHT else name for name in columns), ORIGIN)
+
+
+def tally_storefronts(feeds: FeedFrames) -> DataFrame:
+    """How many businesses each storefront row makes with a listing and without, from counts of its partners.
+
+    `sk_google` and `sk_rfb` only say that there are such partners, not which.
+    """
+    address = STREET_KEYS.columns
+    near = feeds.places.groupBy("lat_lon").agg(F.count("*").alias("near"))
+    fallback = feeds.places.groupBy(*address).agg(F.count("*").alias("fallback"))
+    registered = lookup(feeds.registry, fallback, address).groupBy("cnpj")
+    by_tax_id = registered.agg(F.sum("fallback").alias("listed"), F.count_if(F.isnull("fallback")).alias("unlisted"))
+    outcomes = "'some', nvl(near, 1) * listed, nvl2(near, 'some', NULL), nvl(near, 1) * nvl(unlisted, 1)"
+    return (
+        feeds.delivery.transform(lookup, by_tax_id, "cnpj")
+        .transform(lookup, near, "lat_lon")
+        .selectExpr(
+            "sk_ifood",
+            "slug AS ifood_slug",
+            "cnpj AS rfb_document_number",
+            "latitude",
+            "longitude",
+            "nvl2(unlisted, 'some', NULL) AS sk_rfb",
+            f"stack(2, {outcomes}) AS (sk_google, {WEIGHT})",
+        )
+        .where(F.col(WEIGHT) > 0)
+    )
+
+
+def tally(feeds: FeedFrames) -> DataFrame:
+    """The cascade's businesses for counting: a storefront's combinations of partners are multiplied, not listed."""
+    from_places = materialize(place_entities(feeds).select(*(name for name in TALLY_COLUMNS if name != WEIGHT)))
+    parts = {DELIVERY: tally_storefronts(feeds), PLACES: from_places, REGISTRY: registry_entities(feeds, from_places)}
+    return stack_entities(parts, TALLY_COLUMNS)
 
 
 def consolidate(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS, up_to: Feed = REGISTRY) -> DataFrame:

@@ -12,8 +12,9 @@ from firmweave.feeds import DELIVERY, FEEDS, PLACES, REGISTRY, Feed, FeedFrames
 from firmweave.operators import coverage
 from firmweave.operators.merge import filter_linked
 from firmweave.operators.standardize import add_surrogate_key, stamp_lineage
+from firmweave.plans import models
 from firmweave.plans.bronze import ORIGIN
-from firmweave.plans.consolidation import ATTRIBUTES, STREET_KEYS, AddressKeys, consolidate
+from firmweave.plans.consolidation import ATTRIBUTES, STREET_KEYS, AddressKeys, consolidate, tally
 from firmweave.plans.silver import read_clean_feeds, surrogate_column
 
 # Each feed's key as a business holds it, in the order in which the master id hashes them.
@@ -41,34 +42,42 @@ def crosswalk(entities: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Data
     return linked.select("company_id", key, F.lit(MATCH_POLICY).alias("match_policy"), *keep)
 
 
-def total_counts() -> list[Column]:
-    by_source = coverage.totals(COVERED_BY)
+def total_counts(weight: str = "1") -> list[Column]:
+    by_source = coverage.totals(COVERED_BY, weight)
     published_order = (DELIVERY, REGISTRY, PLACES)
     return [
-        F.count("*").alias("total_geral_empresas"),
+        coverage.count_rows(weight=weight).alias("total_geral_empresas"),
         *(by_source[feed.origin].alias(f"total_{feed.origin}") for feed in published_order),
     ]
 
 
-def pairwise_counts() -> list[Column]:
-    return [count.alias(f"intersecao_{a}_x_{b}") for (a, b), count in coverage.pairwise(COVERED_BY).items()]
+def pairwise_counts(weight: str = "1") -> list[Column]:
+    return [count.alias(f"intersecao_{a}_x_{b}") for (a, b), count in coverage.pairwise(COVERED_BY, weight).items()]
 
 
-def exclusive_counts() -> list[Column]:
-    return [count.alias(f"apenas_{source}") for source, count in coverage.exclusive(COVERED_BY).items()]
+def exclusive_counts(weight: str = "1") -> list[Column]:
+    return [count.alias(f"apenas_{source}") for source, count in coverage.exclusive(COVERED_BY, weight).items()]
 
 
-def all_sources_count() -> Column:
-    return coverage.in_all(COVERED_BY).alias("contem_nas_tres_fontes")
+def all_sources_count(weight: str = "1") -> Column:
+    return coverage.in_all(COVERED_BY, weight).alias("contem_nas_tres_fontes")
 
 
-def coverage_counts() -> list[Column]:
-    """The report's eleven aggregates. They count business rows, not distinct source records."""
-    return [*total_counts(), *pairwise_counts(), *exclusive_counts(), all_sources_count()]
+def coverage_counts(weight: str = "1") -> list[Column]:
+    """The report's eleven aggregates. They count business rows, each `weight` times, not distinct source records."""
+    return [*total_counts(weight), *pairwise_counts(weight), *exclusive_counts(weight), all_sources_count(weight)]
 
 
-def coverage_report(entities: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    return stamp_lineage(entities.agg(*coverage_counts()), REPORTED_AT, as_of)
+def coverage_report(entities: DataFrame, as_of: datetime | None = None, weight: str = "1") -> DataFrame:
+    return stamp_lineage(entities.agg(*coverage_counts(weight)), REPORTED_AT, as_of)
+
+
+def all_tables(entities: DataFrame, as_of: datetime | None = None) -> dict[models.Model, DataFrame]:
+    return {
+        models.MASTER: master_table(entities),
+        **{model: crosswalk(entities, feed) for feed, model in models.CROSSWALKS.items()},
+        models.COVERAGE: coverage_report(entities, as_of),
+    }
 
 
 def build_master(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS) -> DataFrame:
@@ -80,5 +89,10 @@ def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate(read_clean_feeds(spark, data_dir))
 
 
+def read_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted rows that count like `read_entities`, but are never more than two for each source row."""
+    return tally(read_clean_feeds(spark, data_dir))
+
+
 def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_table(read_entities(spark, data_dir))

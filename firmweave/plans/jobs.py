@@ -12,6 +12,7 @@ from firmweave.feeds import DELIVERY, PLACES, REGISTRY, Feed
 from firmweave.plans import consolidation, gold, models
 from firmweave.plans.refresh import Refresh
 from firmweave.plans.silver import read_clean, read_clean_feeds
+from firmweave.sources import catalog
 from firmweave.sources.warehouse import Warehouse
 
 
@@ -22,6 +23,20 @@ def build_layers(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return refresh.build_report()
 
 
+def publish_sql_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the layers, and list every model's columns as SQL finds them given only the warehouse's location."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    Refresh(warehouse, raw_dir=data_dir).build()
+    return catalog.describe(Warehouse(spark, warehouse.root), models.BUILT)
+
+
+def apply_clerk_verdicts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the layers with the matches that clerks confirmed and without those they rejected, and return the master."""
+    refresh = Refresh(Warehouse(spark, warehouse_dir), raw_dir=data_dir, reviews_dir=data_dir)
+    refresh.build()
+    return refresh.read(*models.MASTER)
+
+
 def type_places(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The view of listings with numeric ratings and coordinates, a coordinate key and lineage."""
     return _publish_typed(spark, data_dir, PLACES, strict)
@@ -95,12 +110,14 @@ def registry_crosswalk(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def coverage_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row that counts the businesses covered by each source, each pair of sources and all three."""
-    report = gold.coverage_report(gold.read_entities(spark, data_dir))
+    report = gold.coverage_report(gold.read_tally(spark, data_dir), weight=consolidation.WEIGHT)
     return Warehouse(spark, warehouse_dir).publish_table(report, *models.COVERAGE)
 
 
 def _publish_typed(spark: SparkSession, data_dir: str, feed: Feed, strict: bool) -> DataFrame:
-    return Refresh(Warehouse(spark), raw_dir=data_dir, strict=strict).read(*models.TYPED[feed])
+    refresh = Refresh(Warehouse(spark), raw_dir=data_dir, strict=strict)
+    refresh.publish_views([feed])
+    return refresh.read(*models.TYPED[feed])
 
 
 def _publish_cleaned(spark: SparkSession, data_dir: str, feed: Feed, warehouse_dir: str | None) -> DataFrame:

@@ -26,4 +26,5 @@ MASTER = Model("gold", "companies")
 CROSSWALKS = {feed: Model("gold", f"{feed.origin}_matches") for feed in FEEDS}
 COVERAGE = Model("gold", "cobertura")
 
-BUILT = (*TYPED.values(), *CLEANED.values(), ENTITIES, MASTER, *CROSSWALKS.values(), COVERAGE)
+GOLD = (MASTER, *CROSSWALKS.values(), COVERAGE)
+BUILT = (*TYPED.values(), *CLEANED.values(), ENTITIES, *GOLD)

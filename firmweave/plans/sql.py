@@ -101,8 +101,9 @@ _FROM_REGISTRATION = """r.sk_rfb, r.cnpj IS NOT NULL AS has_rfb, r.status AS rfb
 _LOCALITY = ("street_name", "district", "city", "state")
 
 
-def entities(nationwide: bool = False, **feeds: str) -> str:
+def entities(nationwide: bool = False, links: tuple[str, str] | None = None, **feeds: str) -> str:
     """The consolidated table over statements for the cleaned `places`, `delivery` and `registry`."""
+    of_storefronts, of_listings = links or (storefront_links(nationwide), listing_links(nationwide))
     return query(
         """SELECT *, 'ifood' AS sistema_origem FROM from_delivery
            UNION ALL BY NAME SELECT *, 'google' AS sistema_origem FROM from_places
@@ -119,14 +120,14 @@ def entities(nationwide: bool = False, **feeds: str) -> str:
                    ifnull(near.cid, fallback.cid) AS google_cid, ifnull(near.rating, fallback.rating) AS google_rating,
                    ifnull(near.place_type, fallback.place_type) AS google_place_type,
                    ifnull(near.rating_count, fallback.rating) AS google_rating_count
-            FROM {storefront_links(nationwide)}""",
+            FROM {of_storefronts}""",
         from_places=f"""
             SELECT DISTINCT ON (google_cid) * FROM (
                 SELECT {_FROM_REGISTRATION}, r.cnpj AS rfb_document_number, r.street_number AS address_street_number,
                        p.sk_google, p.name, p.latitude, p.longitude,
                        {", ".join(f"p.{c} AS address_{c}" for c in (*_LOCALITY, "zipcode"))},
                        {", ".join(f"p.{c} AS google_{c}" for c in ("cid", "place_type", "rating", "rating_count"))}
-                FROM {listing_links(nationwide)})
+                FROM {of_listings})
             ORDER BY rfb_document_number, address_city, address_district, address_state, address_street_name,
                      address_street_number, address_zipcode, google_place_type, google_rating, google_rating_count,
                      latitude, longitude, name, rfb_cnae, rfb_situation, rfb_social_name, rfb_trading_name, sk_rfb""",
@@ -186,6 +187,46 @@ DELIVERY_CROSSWALK = crosswalk("ifood_slug", MASTER)
 REGISTRY_CROSSWALK = crosswalk("rfb_document_number", MASTER)
 COVERAGE = f"SELECT {COVERAGE_COUNTS} FROM ({ENTITIES})"
 
+OVERRULED_MASTER = master(
+    entities(
+        links=(
+            """numbered n JOIN delivery d USING (d_row) LEFT JOIN registry r USING (r_row)
+               LEFT JOIN near_options near USING (d_row) LEFT JOIN fallback_options fallback USING (link_row)""",
+            "unclaimed p LEFT JOIN registry_options r USING (p_row)",
+        ),
+        **{name: f"SELECT *, row_number() OVER () AS {name[0]}_row FROM ({rows})" for name, rows in CLEAN.items()},
+        verdicts=f"""
+            SELECT cid, other_feed AS feed, last(is_match ORDER BY reviewed_at, review_id) AS label,
+                   if(other_feed = 'registry', {sql.tax_id(trim("other_key"))}, other_key) AS k
+            FROM match_reviews WHERE is_match IS NOT NULL GROUP BY cid, other_feed, other_key""",
+        on_slug="FROM verdicts WHERE feed = 'delivery' AND k IN (SELECT slug FROM delivery)",
+        on_cnpj="FROM verdicts WHERE feed = 'registry' AND k IN (SELECT cnpj FROM registry)",
+        numbered="""SELECT d_row, r_row, row_number() OVER () AS link_row, slug, r.cnpj, r.street_name, r.street_number
+                    FROM delivery d LEFT JOIN registry r ON r.cnpj = d.cnpj""",
+        near_options="""
+            FROM (SELECT d_row, p_row, slug FROM delivery JOIN places USING (lat_lon) UNION
+                  SELECT d_row, p_row, slug FROM delivery JOIN on_slug ON k = slug AND label JOIN places USING (cid)) o
+            JOIN places p USING (p_row) ANTI JOIN on_slug v ON k = o.slug AND v.cid = p.cid AND NOT label""",
+        fallback_options="""
+            SELECT link_row, p.*
+            FROM (SELECT link_row, p_row FROM numbered JOIN places USING (street_name, street_number) UNION
+                  SELECT link_row, p_row FROM numbered JOIN on_cnpj ON k = cnpj AND label JOIN places USING (cid))
+            JOIN numbered n USING (link_row) JOIN places p USING (p_row)
+            ANTI JOIN on_slug s ON s.k = n.slug AND s.cid = p.cid AND NOT s.label
+            ANTI JOIN on_cnpj c ON c.k = n.cnpj AND c.cid = p.cid AND NOT c.label""",
+        unclaimed="""
+            FROM places WHERE cid IS NOT NULL AND cid NOT IN (
+                SELECT cid FROM on_slug WHERE label UNION
+                SELECT cid FROM (SELECT cid, slug FROM places JOIN delivery USING (lat_lon) UNION
+                                 SELECT cid, slug FROM places JOIN delivery USING (street_name, street_number) EXCEPT
+                                 SELECT cid, k FROM on_slug WHERE NOT label) WHERE cid IS NOT NULL)""",
+        registry_options="""
+            SELECT p_row, r.* FROM unclaimed JOIN on_cnpj USING (cid) JOIN registry r ON r.cnpj = k WHERE label
+            UNION ALL
+            SELECT p_row, r.* FROM unclaimed p JOIN registry r USING (street_name, street_number, district)
+            ANTI JOIN on_cnpj v ON v.cid = p.cid AND (label OR k = r.cnpj)""",
+    )
+)
 MODEL_ROW_COUNTS = query(
     f"""FROM ({union_all([
         *(f"SELECT 'bronze', 'stg_{feed.origin}', 'view', count(*) FROM {feed.raw_table}" for feed in FEEDS),

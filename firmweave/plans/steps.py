@@ -13,16 +13,18 @@ from firmweave.operators import merge, standardize
 from firmweave.operators.joins import keep_matching
 from firmweave.operators.ranking import nulls_last, number_rows
 from firmweave.plans import bronze, consolidation, gold, models, silver
+from firmweave.plans.refresh import Refresh
 from firmweave.plans.silver import read_clean, read_clean_feeds
+from firmweave.sources import catalog
 from firmweave.sources.tables import read_raw
 from firmweave.sources.warehouse import Warehouse
 
 
 def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed listings as a view, and query it by name in SQL."""
-    model = models.TYPED[PLACES]
-    Warehouse(spark).publish_view(bronze.type_feed(PLACES, read_raw(spark, data_dir, PLACES)), *model)
-    return spark.sql(f"SELECT cid, rating, rating_count, lat_lon FROM {model.layer}_{model.name}")
+    refresh = Refresh(Warehouse(spark), raw_dir=data_dir)
+    refresh.publish_views([PLACES])
+    return catalog.query(refresh.warehouse, "SELECT cid, rating, rating_count, lat_lon FROM bronze.stg_google")
 
 
 def publish_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -192,22 +194,22 @@ def filter_linked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many businesses there are, and how many each source covers."""
-    return gold.read_entities(spark, data_dir).agg(*gold.total_counts())
+    return gold.read_tally(spark, data_dir).agg(*gold.total_counts(consolidation.WEIGHT))
 
 
 def coverage_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many businesses each pair of sources covers."""
-    return gold.read_entities(spark, data_dir).agg(*gold.pairwise_counts())
+    return gold.read_tally(spark, data_dir).agg(*gold.pairwise_counts(consolidation.WEIGHT))
 
 
 def coverage_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many businesses each source alone covers."""
-    return gold.read_entities(spark, data_dir).agg(*gold.exclusive_counts())
+    return gold.read_tally(spark, data_dir).agg(*gold.exclusive_counts(consolidation.WEIGHT))
 
 
 def coverage_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many businesses all three sources cover."""
-    return gold.read_entities(spark, data_dir).agg(gold.all_sources_count())
+    return gold.read_tally(spark, data_dir).agg(gold.all_sources_count(consolidation.WEIGHT))
 
 
 def _places_and_delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

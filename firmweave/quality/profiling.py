@@ -54,8 +54,8 @@ def infer_types(raw: FeedFrames) -> DataFrame:
     """The narrowest type that fits all of a column's values, and how many values inference would damage."""
     value = F.col("value")
     kind = (
-        F.when(to_integer(value).isNotNull(), "integer")
-        .when(to_number(value).isNotNull(), "decimal")
+        F.when(to_integer("value").isNotNull(), "integer")
+        .when(to_number("value").isNotNull(), "decimal")
         .when(value.rlike(r"(?i)\A(?:true|false)\z"), "boolean")
         .when(value != "", "text")
     )

@@ -19,6 +19,10 @@ class Folder:
         """The path from the file system's root, without scheme or host."""
         return self._file_system.makeQualified(self._location).toUri().getPath()
 
+    def qualified_path(self) -> str:
+        """The path with its scheme and host, which means the same from any working folder."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def uri(self) -> str:
         """The full address, which means the same to a reader that doesn't know Hadoop's default file system."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
@@ -28,6 +32,10 @@ class Folder:
         found = self._file_system.globStatus(self._new_path(self._location, f"{prefix}*/{file_name}"))
         return sorted(status.getPath().getParent().getName() for status in found or ())
 
+    def subfolders(self) -> list[str]:
+        found = self._file_system.globStatus(self._new_path(self._location, "*"))
+        return sorted(status.getPath().getName() for status in found or () if status.isDirectory())
+
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._location).getLength()
 

@@ -3,6 +3,7 @@
 Overwriting a Parquet folder empties it first, so a failed write would lose the table and a job
 could not read what it replaces. Each write therefore goes to a new folder,
 `<root>/<layer>/<name>/<number>-<id>`, and counts only once a marker file stands beside the data.
+A view is such a marker alone, which holds its definition.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict, deque
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,8 +21,13 @@ from firmweave.sources.scratch import scratch_folder
 
 FINISHED_MARKER = "_finished.json"
 VERSIONS_KEPT_PER_RUN = 3
+# Appended batches are merged in runs of this many, and those runs likewise, so a table keeps few folders.
+BATCHES_PER_MERGE = 16
 _BEFORE_FIRST = -1
 
+# What a view reads: a folder of Parquet files, or the layer and name of something in the warehouse.
+Source = str | tuple[str, str]
+
 
 class TableNotFoundError(LookupError):
     """No finished table has that layer and name."""
@@ -39,6 +45,14 @@ class Version:
     notes: dict[str, Any]
 
 
+class _Batches(NamedTuple):
+    """A folder with the appended batches from `first` to `last`."""
+
+    first: int
+    last: int
+    path: str
+
+
 class Warehouse:
     """Layered tables under one root folder; without a root, under a new one in shared storage.
 
@@ -48,15 +62,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "warehouse").path).rstrip("/")
-        self._views: dict[tuple[str, str], DataFrame] = {}
         self._staged: dict[str, NewFolder] = {}
         self._committed: dict[tuple[str, str], deque[NewFolder]] = defaultdict(deque)
+        self._appended: dict[tuple[str, str], list[NewFolder]] = defaultdict(list)
+
+    def publish_view(self, sql: str, layer: str, name: str, sources: dict[str, Source], **notes: Any) -> None:
+        """Store a definition instead of rows. In `sql`, each source stands as its name in angle brackets."""
+        self._publish_marker(StructType(), layer, name, {"view": sql, "sources": sources, **notes})
 
-    def publish_view(self, frame: DataFrame, layer: str, name: str) -> DataFrame:
-        """Expose a frame without storing it; SQL sees it as `<layer>_<name>`."""
-        frame.createOrReplaceTempView(f"{layer}_{name}")
-        self._views[layer, name] = frame
-        return frame
+    def publish_files(self, path: str, schema: StructType, layer: str, name: str) -> None:
+        """Give a name to a folder that something else, such as a stream's file sink, keeps filling."""
+        self._publish_marker(schema, layer, name, {"files": path})
 
     def publish_table(self, frame: DataFrame, layer: str, name: str, **notes: Any) -> DataFrame:
         """Replace a table, and return what was stored."""
@@ -66,8 +82,7 @@ class Warehouse:
 
     def stage(self, frame: DataFrame, layer: str, name: str, **notes: Any) -> Version:
         """Write a table's next version. Readers see the previous one until `commit`."""
-        current = self.latest(layer, name)
-        version, folder = self._write(frame, layer, name, current.number + 1 if current else 0, notes)
+        version, folder = self._write(frame, layer, name, self._next_number(layer, name), notes)
         self._staged[version.path] = folder
         return version
 
@@ -78,6 +93,17 @@ class Warehouse:
         while len(own_versions) > VERSIONS_KEPT_PER_RUN:
             own_versions.popleft().remove()
 
+    def discard(self, version: Version) -> None:
+        """Remove a staged version that is not to be published."""
+        self._staged.pop(version.path).remove()
+
+    def remove_superseded(self, layer: str, name: str) -> list[str]:
+        """Remove this run's older versions of a replaced table, and return the folders of other runs' older ones."""
+        own_versions = self._committed[layer, name]
+        while len(own_versions) > 1:
+            own_versions.popleft().remove()
+        return self._finished(layer, name)[:-1]
+
     def declare(self, schema: StructType | str, layer: str, name: str) -> None:
         """Make a table readable, as empty, before anything is written to it."""
         if self.latest(layer, name) is None:
@@ -87,8 +113,23 @@ class Warehouse:
 
     def append_batch(self, frame: DataFrame, layer: str, name: str, batch_id: int) -> None:
         """Add a stream's batch to an append-only table, unless an earlier attempt already did."""
-        if not self._finished(layer, name, prefix=_padded(batch_id)):
-            self._mark_finished(self._write(frame, layer, name, batch_id, {"appended": True})[0])
+        stored = self._batches(layer, name)
+        if any(batches.first <= batch_id <= batches.last for batches in stored):
+            return
+        self._append(frame, layer, name, batch_id, batch_id)
+        if (batch_id + 1) % BATCHES_PER_MERGE:
+            return
+
+        # What the merge before this one replaced has had a whole run of batches to go out of use.
+        own, in_use = self._appended[layer, name], {batches.path for batches in self._batches(layer, name)}
+        for folder in [folder for folder in own if folder.path not in in_use]:
+            folder.remove()
+            own.remove(folder)
+        span = BATCHES_PER_MERGE
+        while (batch_id + 1) % (span * BATCHES_PER_MERGE) == 0:
+            span *= BATCHES_PER_MERGE
+        paths = [batches.path for batches in self._batches(layer, name) if 0 <= batch_id - batches.first < span]
+        self._append(self.spark.read.schema(frame.schema).parquet(*paths), layer, name, batch_id + 1 - span, batch_id)
 
     def latest(self, layer: str, name: str) -> Version | None:
         finished = self._finished(layer, name)
@@ -106,20 +147,75 @@ class Warehouse:
         return version
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """A view, a table's latest version, or all batches of an append-only table."""
-        if (layer, name) in self._views:
-            return self._views[layer, name]
+        """The current rows of a view, of a table's latest version, or of all batches of an append-only table."""
         version = self.require(layer, name)
-        if version.notes.get("appended"):
-            return self.spark.read.schema(version.schema).parquet(*self._finished(layer, name))
-        return self.read_version(version)
+        if "view" in version.notes:
+            return self.spark.sql(self.definition(layer, name))
+        return self.spark.read.schema(version.schema).parquet(*self._paths(version))
 
     def read_version(self, version: Version) -> DataFrame:
         return self.spark.read.schema(version.schema).parquet(version.path)
 
+    def definition(self, layer: str, name: str) -> str:
+        """A statement that gives what `read` does now, in any session."""
+        version = self.require(layer, name)
+        if "view" in version.notes:
+            return self.resolve(version.notes["view"], version.notes["sources"])
+        if not self.read(layer, name).inputFiles():
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in version.schema)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        return " UNION ALL ".join(self.resolve("SELECT * FROM <rows>", {"rows": path}) for path in self._paths(version))
+
+    def resolve(self, sql: str, sources: dict[str, Source]) -> str:
+        """Put each source's current files in place of its name in angle brackets."""
+        for name, source in sources.items():
+            if isinstance(source, str):
+                sql = sql.replace(f"<{name}>", f"parquet.`{source.replace('`', '``')}`")
+            else:
+                sql = sql.replace(f"<{name}>", f"({self.definition(*source)})")
+        return sql
+
+    def names(self, layer: str) -> list[str]:
+        """What a layer has published."""
+        folders = Folder(self.spark, f"{self.root}/{layer}").subfolders()
+        return [name for name in folders if self._finished(layer, name)]
+
     def location(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _next_number(self, layer: str, name: str) -> int:
+        current = self.latest(layer, name)
+        return current.number + 1 if current else 0
+
+    def _publish_marker(self, schema: StructType, layer: str, name: str, notes: dict[str, Any]) -> None:
+        number = self._next_number(layer, name)
+        folder = NewFolder(self.spark, self.location(layer, name), _padded(number))
+        self._staged[folder.path] = folder
+        self.commit(Version(layer, name, number, folder.path, schema, notes))
+
+    def _append(self, frame: DataFrame, layer: str, name: str, first: int, last: int) -> None:
+        folder = NewFolder(self.spark, self.location(layer, name), f"{_padded(last)}-{_padded(first)}")
+        frame.write.parquet(folder.path)
+        self._mark_finished(Version(layer, name, last, folder.path, frame.schema, {"appended": True}))
+        self._appended[layer, name].append(folder)
+
+    def _batches(self, layer: str, name: str) -> list[_Batches]:
+        """The folders of an append-only table that no merge has replaced."""
+        found = []
+        for path in self._finished(layer, name, prefix="[0-9]"):
+            numbers = path.rpartition("/")[2].split("-")[:-1]
+            found.append(_Batches(int(numbers[-1]), int(numbers[0]), path))
+        current: list[_Batches] = []
+        for batches in sorted(found, key=lambda batches: (batches.first, -batches.last)):
+            if not current or batches.last > current[-1].last:
+                current.append(batches)
+        return current
+
+    def _paths(self, version: Version) -> list[str]:
+        if version.notes.get("appended"):
+            return [batches.path for batches in self._batches(version.layer, version.name)]
+        return [version.notes.get("files", version.path)]
+
     def _write(
         self, frame: DataFrame, layer: str, name: str, number: int, notes: dict[str, Any]
     ) -> tuple[Version, NewFolder]:

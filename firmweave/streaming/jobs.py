@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.changes import history
-from firmweave.changes.incremental import IncrementalMaster
+from firmweave.changes.incremental import IncrementalCoverage
 from firmweave.changes.log import CurrentFeed
 from firmweave.concurrency import run_each
 from firmweave.feeds import DELIVERY, PLACES, REGISTRY, FeedFrames
 from firmweave.operators.joins import keep_matching
-from firmweave.plans import gold, models
+from firmweave.operators.merge import union_all
+from firmweave.plans import models
 from firmweave.plans.silver import read_clean
 from firmweave.sources.keyed_table import KEY, KeyedTable
+from firmweave.sources.literals import literal_frame
 from firmweave.sources.scratch import materialize
 from firmweave.sources.tables import read_raw, read_raw_feeds
 from firmweave.sources.warehouse import Warehouse
@@ -32,12 +34,17 @@ from firmweave.streaming.runner import (
 )
 
 STOREFRONT_LINKS = ("streamed", "storefront_links")
+LOCATED_CHANGES = ("streamed", "located_changes")
+COORDINATE_MATCHES = ("streamed", "coordinate_matches")
 HOURLY_VOLUME = ("streamed", "hourly_volume")
 STATUS_CHANGES = ("streamed", "status_changes")
 CLOSURE_ALERTS = ("streamed", "closure_alerts")
 CURRENT_COVERAGE = ("streamed", models.COVERAGE.name)
 
 _LINK_COLUMNS = "change_id bigint, slug string, cnpj string, has_rfb boolean, cid string, match_rule string"
+_MATCH_COLUMNS = (
+    "delivery_change_id bigint, places_change_id bigint, slug string, cid string, lat_lon string, matched_at timestamp"
+)
 _ALERT_COLUMNS = (
     "change_id bigint, cnpj string, changed_at timestamp, deleted boolean, status string, storefronts bigint"
 )
@@ -85,17 +92,30 @@ def stream_link_storefronts(
 
 
 def stream_match_by_coordinates(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace(), slices: int = 4
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Match storefront and listing changes made at the same coordinates within a week, as both stream in.
 
-    `slices` is how many tasks share a coordinate's fortnight of changes. It must stay the same when resuming.
+    No pair may be lost however late a change is, so every change is kept, once, in a table. A batch
+    is joined to the stored changes at its coordinates, and a busy coordinate is spread by its load.
     """
-    storefronts, listings = (
-        transforms.cleaned_upserts(feed, read_change_stream(spark, data_dir, feed, pace)) for feed in (DELIVERY, PLACES)
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def append_matches(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), *LOCATED_CHANGES, batch_id)
+        known = materialize(keep_matching(warehouse.read(*LOCATED_CHANGES), batch, "lat_lon"))
+        new, old = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
+        matches = run_each(
+            spark, lambda: transforms.match_by_coordinates(new, known), lambda: transforms.match_by_coordinates(old, new)
+        )
+        warehouse.append_batch(union_all(matches), *COORDINATE_MATCHES, batch_id)
+
+    located = union_all(
+        transforms.located_changes(feed, read_change_stream(spark, data_dir, feed, pace)) for feed in (DELIVERY, PLACES)
     )
-    matches = transforms.match_by_coordinates(storefronts, listings, slices)
-    return append_to_files(matches, Warehouse(spark, warehouse_dir), "coordinate_matches", pace)
+    warehouse.declare(_MATCH_COLUMNS, *COORDINATE_MATCHES)
+    for_each_batch(located, warehouse, "coordinate_matches", pace, append_matches)
+    return warehouse.read(*COORDINATE_MATCHES)
 
 
 def stream_change_volume(
@@ -125,7 +145,9 @@ def stream_registry_closures(
     warehouse = Warehouse(spark, warehouse_dir)
     snapshots = (read_clean(spark, data_dir, feed) for feed in (REGISTRY, DELIVERY))
     baseline = materialize(history.closure_baseline(*snapshots))
-    warehouse.declare(f"{_ALERT_COLUMNS}, {KEY} string", *CLOSURE_ALERTS)
+    if not KeyedTable.is_published(warehouse, *CLOSURE_ALERTS):
+        no_alerts = literal_frame(spark, [], f"{_ALERT_COLUMNS}, {KEY} string")
+        KeyedTable.stage(warehouse, *CLOSURE_ALERTS, no_alerts).commit()
 
     def redo_alerts(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch(batch, *STATUS_CHANGES, batch_id)
@@ -135,26 +157,20 @@ def stream_registry_closures(
 
     changes = history.status_changes(read_change_stream(spark, data_dir, REGISTRY, pace))
     for_each_batch(changes, warehouse, "closure_alerts", pace, redo_alerts)
-    return KeyedTable.open(warehouse, *CLOSURE_ALERTS).read().drop(KEY)
+    return warehouse.read(*CLOSURE_ALERTS)
 
 
 def stream_coverage_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the coverage report current, by updating the master with each batch of all three feeds' changes."""
+    """Keep the coverage report current, by updating a tally of businesses with each batch of all three feeds."""
     warehouse = Warehouse(spark, warehouse_dir)
-    master = IncrementalMaster(warehouse, layer="streamed", crosswalks=False)
-    master.store_feeds(read_raw_feeds(spark, data_dir))
-
-    def publish_counts() -> None:
-        warehouse.publish_table(master.read(models.MASTER).agg(*gold.coverage_counts()), *CURRENT_COVERAGE)
+    coverage = IncrementalCoverage(warehouse)
+    coverage.store_feeds(read_raw_feeds(spark, data_dir))
 
     def update(batch: DataFrame, _: int) -> None:
-        master.apply(FeedFrames.of(lambda feed: changes_of(feed, batch)))
-        publish_counts()
+        coverage.apply(FeedFrames.of(lambda feed: changes_of(feed, batch)))
 
     for_each_batch(read_all_change_streams(spark, data_dir, pace), warehouse, "current_coverage", pace, update)
-    if warehouse.latest(*CURRENT_COVERAGE) is None:
-        master.store_master()
-        publish_counts()
+    coverage.store_master()
     return warehouse.read(*CURRENT_COVERAGE)

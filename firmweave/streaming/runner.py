@@ -52,9 +52,10 @@ def changes_of(feed: Feed, batch: DataFrame) -> DataFrame:
 
 def append_to_files(stream: DataFrame, warehouse: Warehouse, name: str, pace: Pace) -> DataFrame:
     """Run a stream into Spark's exactly-once file sink, and return all that the sink holds."""
-    path = warehouse.location("streamed", name)
+    path = warehouse.location("streamed_store", name)
+    warehouse.publish_files(path, stream.schema, "streamed", name)
     _run(stream.writeStream.format("parquet").option("path", path), warehouse, name, pace)
-    return warehouse.spark.read.schema(stream.schema).parquet(path)
+    return warehouse.read("streamed", name)
 
 
 def for_each_batch(

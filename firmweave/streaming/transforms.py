@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.changes.log import IS_LIVE
-from firmweave.feeds import Feed
+from firmweave.feeds import DELIVERY, PLACES, Feed
 from firmweave.functions.utc import MICROS_PER_HOUR, micros_between, period_number, utc_hour
 from firmweave.matching.rules import ADDRESS
-from firmweave.operators.joins import keep_matching, lookup
+from firmweave.operators.joins import keep_matching, link, lookup
 from firmweave.operators.merge import filter_linked
 from firmweave.plans.bronze import LOADED_AT, ORIGIN
 from firmweave.plans.silver import CLEANED_AT, clean_raw
@@ -42,25 +42,32 @@ def link_storefronts(batch: DataFrame, by_coordinates: DataFrame, by_tax_id: Dat
     )
 
 
-def match_by_coordinates(storefronts: DataFrame, listings: DataFrame, slices: int, hours: int = 168) -> DataFrame:
-    """Cleaned storefront and listing changes at the same coordinates, at most so many hours apart.
+def located_changes(feed: Feed, changes: DataFrame) -> DataFrame:
+    """The feed, key, coordinates and time of each cleaned change that has coordinates."""
+    located = filter_linked(cleaned_upserts(feed, changes), "lat_lon")
+    return located.selectExpr(f"'{feed.name}' AS feed", "change_id", f"{feed.key} AS source_key", "lat_lon", "changed_at")
 
-    Besides the coordinates, the join's key has a period of time and a slice of the listing changes.
-    A busy coordinate's state is thereby spread over tasks, and a change is compared only with those
-    close to it in time. A storefront change visits every slice of the two periods it can match in.
+
+def match_by_coordinates(storefronts: DataFrame, listings: DataFrame, hours: int = 168) -> DataFrame:
+    """Located storefront and listing changes at the same coordinates, at most so many hours apart. For batches only.
+
+    Besides the coordinates, the join's key has a period of time, so a change is compared only with
+    those close to it. A storefront change visits the two periods it can match in.
     """
     earliest = F.timestamp_micros(F.unix_micros("changed_at") - hours * MICROS_PER_HOUR)
     earliest_period = period_number(earliest, 2 * hours)
     visiting = (
-        storefronts.selectExpr("change_id AS delivery_change_id", "slug", "lat_lon", "changed_at")
+        storefronts.where(F.col("feed") == DELIVERY.name)
+        .selectExpr("change_id AS delivery_change_id", "source_key AS slug", "lat_lon", "changed_at")
         .withColumn("period", F.explode(F.array(earliest_period, earliest_period + 1)))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     )
-    resident = listings.withColumns(
-        {"period": period_number("changed_at", 2 * hours), "slice": F.pmod(F.hash("change_id"), F.lit(slices))}
-    ).selectExpr("change_id AS places_change_id", "cid", "lat_lon", "changed_at AS listed_at", "period", "slice")
+    resident = (
+        listings.where(F.col("feed") == PLACES.name)
+        .selectExpr("change_id AS places_change_id", "source_key AS cid", "lat_lon", "changed_at AS listed_at")
+        .withColumn("period", period_number("listed_at", 2 * hours))
+    )
     return (
-        visiting.join(resident, ["lat_lon", "period", "slice"])
+        link(visiting, resident, ["lat_lon", "period"], "inner")
         .where(F.abs(micros_between("changed_at", "listed_at")) <= hours * MICROS_PER_HOUR)
         .withColumn("matched_at", F.greatest("changed_at", "listed_at"))
         .select("delivery_change_id", "places_change_id", "slug", "cid", "lat_lon", "matched_at")

@@ -35,6 +35,7 @@ SCHEMAS = {
             ("reviewed_at", _INSTANT),
         ]
     ),
+    "erasure_requests": pa.schema([("request_id", pa.int64()), *_text("feed", "source_key")]),
 }
 
 NAMES = [
@@ -78,6 +79,12 @@ DATES = [
     "2020-02-29", " 2021-07-01 ", "2020-12-31 23:59:59", "2021-02-29", "2020-01-01 24:00:00", "31/12/2020", "00000000",
     "2020-1-1", "1500-03-01", "",
 ]
+ERASED_KEYS = [
+    *(("places", cid) for cid in ("1", " 7", "", "40", "41", "unknown", None)),
+    *(("delivery", slug) for slug in ("loja-1", "loja-2", "loja-30", "5")),
+    *(("registry", tax_id) for tax_id in ("11.222.333/0001-81", " 191", "7000003000155.0", "isento", None)),
+    ("unknown", "2"),
+]
 
 _POOLS = {
     "cid": ["", " 7", "18446744073709551615", *map(str, range(170))],
@@ -123,6 +130,19 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
         **{feed.changes_table: _with_copies(rng, [_change(rng, feed, n) for n in range(90)]) for feed in FEEDS},
         "feed_lines": [line for feed in FEEDS for line in _extracts(rng, feed)],
         "match_reviews": [_review(rng, n) for n in range(400)],
+        "erasure_requests": [
+            {"request_id": n, "feed": feed, "source_key": key} for n, (feed, key) in enumerate(ERASED_KEYS * 2)
+        ],
+    }
+
+
+def shopping_centre(shops: int) -> dict[str, list[dict]]:
+    """So many businesses, each in all three feeds, at one address and position."""
+    spot = {"street_name": "Rua Alfa", "street_number": "1", "latitude": "-20", "longitude": "-50"}
+    return {
+        "raw_places": [{"cid": str(n), **spot} for n in range(shops)],
+        "raw_delivery": [{"slug": f"loja-{n}", "cnpj": str(n), **spot} for n in range(shops)],
+        "raw_registry": [{"cnpj": str(n), "logradouro": "RUA ALFA", "numero": "1"} for n in range(shops)],
     }
 
 

@@ -12,8 +12,9 @@ from firmweave.changes.log import CurrentFeed
 from firmweave.feeds import DELIVERY, REGISTRY, FeedFrames
 from firmweave.plans import models
 from firmweave.plans.gold import SOURCE_KEYS, build_master
+from firmweave.plans.refresh import Refresh
 from firmweave.plans.silver import read_clean_feeds
-from firmweave.plans.sql import crosswalk
+from firmweave.plans.sql import COVERAGE_COUNTS, crosswalk
 from firmweave.sources.scratch import materialize, materialize_all
 from firmweave.sources.tables import read_all_changes, read_changes, read_raw, read_raw_feeds
 from firmweave.sources.warehouse import Warehouse
@@ -30,10 +31,11 @@ def test_older_and_repeated_changes_leave_a_merged_feed_as_it_is(spark, tables,
         assert_matches_sql(registry.read(), tables, sql.CURRENT_REGISTRY)
 
 
-def test_patched_master_and_crosswalks_equal_a_rebuild_despite_a_crash(spark, tables, tmp_path, monkeypatch):
+def test_a_refreshs_gold_is_patched_to_equal_a_rebuild_despite_a_crash(spark, tables, tmp_path, monkeypatch):
     warehouse, changes = Warehouse(spark, str(tmp_path)), read_all_changes(spark, tables.path)
-    master = IncrementalMaster(warehouse, rebuild_share=math.inf)
-    master.store_feeds(read_raw_feeds(spark, tables.path))
+    Refresh(warehouse, raw_dir=tables.path).build()
+    master, reader = IncrementalMaster(warehouse, rebuild_share=math.inf), Warehouse(spark, warehouse.root)
+    master.store_feeds(read_raw_feeds(spark, tables.path).map(lambda _, rows: rows.limit(0)))
     master.store_master()
 
     def commit_until_storefronts(version):
@@ -52,9 +54,10 @@ def test_patched_master_and_crosswalks_equal_a_rebuild_despite_a_crash(spark, ta
     for arriving, applied in ((few, few), (f"NOT {few}", "true")):
         master.apply(batch(arriving))
         expected = sql.changed_master(applied)
-        assert_matches_sql(master.read(models.MASTER), tables, expected)
+        assert_matches_sql(reader.read(*models.MASTER), tables, expected)
+        assert_matches_sql(reader.read(*models.COVERAGE), tables, f"SELECT {COVERAGE_COUNTS} FROM ({expected})")
         for feed, model in models.CROSSWALKS.items():
-            assert_matches_sql(master.read(model), tables, crosswalk(SOURCE_KEYS[feed], expected))
+            assert_matches_sql(reader.read(*model), tables, crosswalk(SOURCE_KEYS[feed], expected))
 
 
 def test_a_small_batch_rebuilds_few_businesses(spark, realistic_tables):

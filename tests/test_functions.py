@@ -70,7 +70,8 @@ CASES = {
 def test_values(spark, function):
     expected = {**CASES[function], None: None}
     values = literal_frame(spark, [(value,) for value in expected], "value string")
-    assert dict(values.select("value", function(F.col("value"))).collect()) == expected
+    argument = "value" if function.__module__ == casts.__name__ else F.col("value")
+    assert dict(values.select("value", function(argument)).collect()) == expected
 
 
 def test_a_field_of_any_length_is_split(spark):

@@ -5,19 +5,24 @@ from __future__ import annotations
 import random
 import statistics
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from firmweave.operators import coverage, joins, neighbours, ranking
+from firmweave.operators import circles, coverage, joins, neighbours, ranking, similarity
 from firmweave.operators.assignment import greedy_matching
 from firmweave.operators.graph import connected_components, nearest_sources
 from firmweave.operators.similarity import MinHash, similar_names
+from firmweave.plans.jobs import delivery_entities
 from firmweave.sources.literals import literal_frame
-from firmweave.sources.scratch import materialize
+from firmweave.sources.scratch import materialize, supersede
 from tests import brute_force
+from tests.odd_tables import shopping_centre, write_tables
 from tests.support import assert_same_rows
 
+UNBROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}
 
 
@@ -26,6 +31,20 @@ def rng():
     return random.Random(1)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """A file of each pass that a loop has replaced by the next."""
+    files = []
+
+    def remembered(old, new):
+        files.append(old.inputFiles()[0])
+        return supersede(old, new)
+
+    for module in ("graph", "assignment"):
+        monkeypatch.setattr(f"firmweave.operators.{module}.supersede", remembered)
+    return files
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_link_keeps_every_match_of_sliced_keys_and_copies(spark, rng, how):
     keys = ["hot"] * 5 + ["copied", "a", "b", "", None]
@@ -40,14 +59,31 @@ def test_link_keeps_every_match_of_sliced_keys_and_copies(spark, rng, how):
     assert_same_rows(joins.link(*frames, {"k": "other"}, how, rows_per_slice=7).collect(), expected)
 
 
+def task_loads(frame) -> list[int]:
+    return [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.mark.parametrize("payload", ["id", "0L"])
-def test_link_spreads_a_hot_right_key_over_tasks(spark, configure, payload):
-    configure(UNCOALESCED)
-    left = spark.range(3).selectExpr("'hot' AS k")
-    right = spark.range(60_000).selectExpr("'hot' AS k", f"{payload} AS y")
-    loads = dict(joins.link(left, right, "k").groupBy(F.spark_partition_id()).count().collect())
-    assert sum(loads.values()) == 180_000
-    assert max(loads.values()) < 180_000 / 3
+@pytest.mark.parametrize("hot_on_the_left", [False, True])
+def test_link_spreads_a_key_that_is_hot_on_one_side(spark, configure, payload, hot_on_the_left):
+    configure(UNCOALESCED | UNBROADCAST)
+    few, many = spark.range(3).selectExpr("'hot' AS k"), spark.range(120_000).selectExpr("'hot' AS k", f"{payload} AS y")
+    loads = task_loads(joins.link(many, few, "k") if hot_on_the_left else joins.link(few, many, "k"))
+    assert sum(loads) == 360_000 and max(loads) < 360_000 / 3
+
+
+def test_link_spreads_any_number_of_hot_keys(spark, configure):
+    configure(UNCOALESCED | UNBROADCAST)
+    left, right = (spark.range(1_500 * 12).selectExpr("id % 1500 AS k", f"id AS {name}") for name in "xy")
+    linked = joins.link(left, right, "k", rows_per_slice=8).withColumn("task", F.spark_partition_id())
+    spread = linked.groupBy("k").agg(F.count_distinct("x", "y"), F.count("*"), F.count_distinct("task") > 3)
+    assert_same_rows(spread.collect(), [(key, 144, 144, True) for key in range(1_500)])
+
+
+def test_a_shopping_centres_combinations_are_spread_evenly(spark, configure, tmp_path):
+    configure(UNCOALESCED | UNBROADCAST | {"spark.sql.shuffle.partitions": "8"})
+    loads = task_loads(delivery_entities(spark, str(write_tables(tmp_path, shopping_centre(300)))))
+    assert sum(loads) == 300**3 and max(loads) <= 2 * 300**3 / 8
 
 
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, configure, capsys):
@@ -125,8 +161,12 @@ def scattered_points(rng, prefix, count):
     return [(f"{prefix}{rng.randrange(2 * count)}", *((-20.0, -50.0) if n % 3 == 0 else point())) for n in range(count)]
 
 
+@pytest.mark.parametrize("small_tiles", [False, True])
 @pytest.mark.parametrize("among_themselves", [False, True])
-def test_neighbours_within_a_radius(spark, rng, among_themselves):
+def test_neighbours_within_a_radius(spark, rng, monkeypatch, among_themselves, small_tiles):
+    if small_tiles:
+        monkeypatch.setattr(circles, "CENTRES_PER_TILE", 9)
+        monkeypatch.setattr(circles, "TARGETS_PER_TILE", 5)
     left = [*scattered_points(rng, "l", 300), ("lonely", 40.0, 40.0)]
     right = left if among_themselves else scattered_points(rng, "r", 300)
     reached = defaultdict(list)
@@ -166,13 +206,31 @@ def test_similar_names_are_exact_in_small_and_crowded_blocks(spark, rng, thresho
 
 def test_minhash_finds_nearly_all_similar_names_and_no_others(spark, rng):
     frames, pairs = named_blocks(spark, rng)
-    found = set(map(tuple, similar_names(*frames, ["block"], 0.7, MinHash(min_names=100)).collect()))
+    found = set(map(tuple, similar_names(*frames, ["block"], 0.7, MinHash()).collect()))
     true = {pair for pair in pairs if pair[3] >= 0.7}
     assert found <= true
     assert len(found) >= 0.97 * len(true) > 100
 
 
-def test_components_of_long_chains_stars_and_loners(spark, rng):
+def test_a_crowded_blocks_common_trigrams_are_spread_over_tasks(spark, configure, monkeypatch):
+    configure(UNCOALESCED | UNBROADCAST)
+    meetings = []
+
+    def remembered_link(*arguments):
+        meetings.append(joins.link(*arguments, rows_per_slice=200))
+        return meetings[-1]
+
+    monkeypatch.setattr(similarity, "link", remembered_link)
+    names = [f"BAR {n}" for n in range(600)]
+    frame = materialize(literal_frame(spark, [("hot", name) for name in names], "block string, name string"))
+    pairs = (("hot", a, b, brute_force.similarity(a, b)) for a in names for b in names)
+    assert_same_rows(similar_names(frame, frame, ["block"], 0.4).collect(), [pair for pair in pairs if pair[3] >= 0.4])
+    loads = task_loads(meetings[0])
+    assert sum(loads) > 600**2 and max(loads) < 2 * sum(loads) / 12
+
+
+@pytest.mark.parametrize("rows_per_task", [0, 200, 100_000])
+def test_components_of_long_chains_stars_and_loners(spark, rng, rows_per_task):
     chain = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(1_500)]
     star = [(f"leaf{n}", "star") for n in range(1_000)]
     sparse = [(f"n{rng.randrange(600)}", f"n{rng.randrange(600)}") for _ in range(330)]
@@ -180,16 +238,17 @@ def test_components_of_long_chains_stars_and_loners(spark, rng):
     nodes = {node for edge in edges for node in edge} | {"alone"}
     frames = literal_frame(spark, zip(nodes), "node string"), literal_frame(spark, edges, "x string, y string")
     groups = defaultdict(set)
-    for node, component in connected_components(*frames, "node").collect():
+    for node, component in connected_components(*frames, "node", rows_per_task=rows_per_task).collect():
         groups[component].add(node)
     assert set(map(frozenset, groups.values())) == set(brute_force.components(nodes, edges).values())
     assert all(component in members for component, members in groups.items())
 
 
-@pytest.mark.parametrize(("chain_length", "rows_per_task"), [(400, 100_000), (22, 5)])
-def test_nearest_sources_along_long_chains(spark, rng, chain_length, rows_per_task):
+@pytest.mark.parametrize(("chain_length", "rows_per_task"), [(400, 100_000), (22, 5), (2_000, 1_500)])
+def test_nearest_sources_along_long_chains(spark, rng, passes, chain_length, rows_per_task):
     links = [([f"c{n}"], [f"c{n + 1}"]) for n in range(chain_length)] + [(["far"], ["off"])]
     links += [tuple([f"n{rng.randrange(60)}" for _ in range(rng.randint(1, 3))] for _ in "lr") for _ in range(25)]
+    links.append((["c9"], [f"fan{n}" for n in range(9)]))
     sources = {"c0": "z", f"c{chain_length}": "y", "n1": "b", "n2": "a"}
     ports = [
         (node, str(number), side == 0, sources.get(node))
@@ -205,6 +264,19 @@ def test_nearest_sources_along_long_chains(spark, rng, chain_length, rows_per_ta
     frame = literal_frame(spark, ports, "node string, link string, is_left boolean, source string")
     expected = [(node, name, hops) for node, (hops, name) in best.items() if hops]
     assert_same_rows(nearest_sources(frame, rows_per_task).collect(), expected)
+    assert len(passes) < 60
+
+
+def test_a_chain_of_falling_scores_is_matched_in_far_fewer_passes_than_its_length(spark, passes):
+    members = [(side, f"{n:03}", f"{n:03}") for side in ("left", "right") for n in range(400)]
+    offers = [(f"{(step + 1) // 2:03}", f"{step // 2:03}", 1 - step / 1_000) for step in range(799)]
+    matched = greedy_matching(
+        literal_frame(spark, members, "side string, id string, group string"),
+        literal_frame(spark, offers, "left_group string, right_group string, score double"),
+        rows_per_task=1_500,
+    )
+    assert_same_rows(matched.collect(), brute_force.greedy(offers))
+    assert len(passes) < 60 and not any(Path(urlparse(file).path).exists() for file in passes)
 
 
 @pytest.mark.parametrize("rows_per_task", [10, 100_000])

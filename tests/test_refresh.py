@@ -11,14 +11,14 @@ from pyspark.errors import AnalysisException
 from firmweave.cli import all_jobs, main
 from firmweave.feeds import DELIVERY, FEEDS, PLACES, REGISTRY
 from firmweave.plans import bronze, gold, jobs, models, sql
-from firmweave.plans.database import copy_feed, copy_feeds
+from firmweave.plans.database import copy_feed, copy_feeds, refresh_database
 from firmweave.plans.refresh import Refresh
 from firmweave.sources.csv_feed import MissingColumnsError, read_csv, write_csv
-from firmweave.sources.jdbc import Database
+from firmweave.sources.jdbc import Database, read_snapshot, write_snapshot
 from firmweave.sources.literals import literal_frame
 from firmweave.sources.tables import read_raw, read_raw_feeds
 from firmweave.sources.warehouse import Warehouse
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import odd_rows, shopping_centre, write_tables
 from tests.support import Tables, assert_matches_sql, assert_same_rows, dicts
 
 GOLD_SQL = {
@@ -123,8 +123,23 @@ def test_gold_is_built_alone_and_switched_only_when_all_of_it_is_written(spark,
 
 
 def test_bronze_stores_no_rows_and_is_readable_in_a_later_run(spark, refreshed, loaded):
-    assert not Path(refreshed.root, "bronze").exists()
-    assert_matches_sql(Refresh(Warehouse(spark, refreshed.root)).read("bronze", "stg_google"), loaded, sql.TYPED_PLACES)
+    assert not list(Path(refreshed.root, "bronze").rglob("*.parquet"))
+    assert_matches_sql(Warehouse(spark, refreshed.root).read("bronze", "stg_google"), loaded, sql.TYPED_PLACES)
+
+
+def test_a_later_run_needs_only_the_warehouse_to_read_bronze_and_build_silver(spark, tables, tmp_path):
+    jobs.build_layers(spark, tables.path, str(tmp_path))
+    later = Warehouse(spark.newSession(), str(tmp_path))
+    assert_matches_sql(later.read("bronze", "stg_ifood"), tables, sql.TYPED_DELIVERY)
+    before = stored_paths(later, [models.ENTITIES])
+    main(["build", "--warehouse", later.root, "--layers", "silver"])
+    assert stored_paths(later, [models.ENTITIES]) != before
+    assert_matches_sql(later.read(*models.ENTITIES), tables, sql.ENTITIES)
+
+
+def test_coverage_is_counted_without_listing_a_shopping_centres_eight_billion_rows(spark, tmp_path):
+    report = jobs.coverage_report(spark, str(write_tables(tmp_path, shopping_centre(2_000))))
+    assert report.first()[:-1] == (*[2_000**3] * 7, 0, 0, 0, 2_000**3)
 
 
 def test_a_resumed_run_keeps_finished_tables_but_not_half_written_or_outdated_ones(spark, feed_paths, loaded, tmp_path):
@@ -196,6 +211,20 @@ def test_database_tables_are_replaced_and_read_back_unchanged(spark, tables):
     assert_same_rows(copy_feeds(raw, database).collect(), expected)
 
 
+def test_gold_is_built_from_a_database_and_delivered_to_it(spark, tables):
+    database = Database("jdbc:derby:memory:gold_delivery;create=true", connections=3)
+    raw = read_raw_feeds(spark, tables.path)
+    copy_feeds(raw, database)
+    write_snapshot(spark.range(3), database, "gold.companies")
+    assert_matches_sql(refresh_database(Refresh(Warehouse(spark)), database), tables, sql.MASTER)
+
+    write_snapshot(raw.places.drop("phone").limit(1), database, PLACES.raw_table)
+    with pytest.raises(AnalysisException):
+        refresh_database(Refresh(Warehouse(spark)), database)
+    for model, statement in GOLD_SQL.items():
+        assert_matches_sql(read_snapshot(spark, database, ".".join(model)), tables, statement)
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tables, tmp_path, capsys):
     main(["jobs"])
     listed = capsys.readouterr().out

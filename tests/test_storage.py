@@ -44,6 +44,16 @@ def test_a_batch_is_appended_once(spark, warehouse):
     assert_same_rows(warehouse.read("streamed", "numbers").collect(), [(0,), (1,), (10,)])
 
 
+def test_appended_batches_are_merged_and_still_count_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("firmweave.sources.warehouse.BATCHES_PER_MERGE", 3)
+    for batch_id in [*range(13), 2, 8, 12]:
+        warehouse.append_batch(spark.range(batch_id, batch_id + 1), "streamed", "numbers", batch_id)
+    numbers = Warehouse(spark, warehouse.root).read("streamed", "numbers")
+    assert_same_rows(numbers.collect(), zip(range(13)))
+    assert len({Path(file).parent for file in numbers.inputFiles()}) == 3
+    assert len(list(Path(warehouse.location("streamed", "numbers")).iterdir())) == 6
+
+
 def test_keyed_rows_are_replaced_and_removed_before_and_after_folding(spark, warehouse):
     def rows(*pairs):
         return literal_frame(spark, pairs, "record_key string, value int")
@@ -57,6 +67,8 @@ def test_keyed_rows_are_replaced_and_removed_before_and_after_folding(spark, war
         assert_same_rows(KeyedTable.open(warehouse, "current", "values").read().collect(), state)
         folded.add(table.commit().recent is None)
         state = [row for row in state if row[0] not in {*removed, *dict(new)}] + new
+        by_name = Warehouse(spark, warehouse.root).read("current", "values")
+        assert_same_rows(by_name.collect(), [(value,) for _, value in state])
     assert_same_rows(KeyedTable.open(warehouse, "current", "values").read().collect(), state)
     assert folded == {True, False}
 

@@ -13,7 +13,7 @@ import pytest
 
 from firmweave.feeds import FEEDS, PLACES
 from firmweave.quality.sql import HEADER_DRIFT, PARSED_LISTINGS, REJECTED_LINES
-from firmweave.sources import extracts
+from firmweave.sources import catalog, extracts
 from firmweave.sources.warehouse import Warehouse
 from firmweave.streaming import jobs, sql
 from firmweave.streaming.landing import lines_per_file, load_landed_files
@@ -30,6 +30,15 @@ STATEMENTS = {
     jobs.stream_registry_closures: sql.CLOSURE_ALERTS,
     jobs.stream_coverage_report: sql.CURRENT_COVERAGE,
 }
+STORED_AS = {
+    jobs.stream_clean_places: "streamed.cleaned_places",
+    jobs.stream_current_storefronts: "current.raw_delivery",
+    jobs.stream_link_storefronts: "streamed.storefront_links",
+    jobs.stream_match_by_coordinates: "streamed.coordinate_matches",
+    jobs.stream_change_volume: "streamed.hourly_volume",
+    jobs.stream_registry_closures: "streamed.closure_alerts",
+    jobs.stream_coverage_report: "streamed.cobertura",
+}
 
 
 def forget_last_commit(warehouse_dir: Path) -> None:
@@ -58,6 +67,9 @@ def test_shuffled_batches_with_a_restart(spark, tables, tmp_path, job):
     run_after_arrival_of(0)
     forget_last_commit(warehouse_dir)
     assert_matches_sql(run_after_arrival_of(1), tables, STATEMENTS[job])
+    later = Warehouse(spark.newSession(), str(warehouse_dir))
+    assert_matches_sql(later.read(*STORED_AS[job].split(".")), tables, STATEMENTS[job])
+    assert_matches_sql(catalog.query(later, f"SELECT * FROM {STORED_AS[job]}"), tables, STATEMENTS[job])
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
