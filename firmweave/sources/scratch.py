@@ -14,6 +14,7 @@ from firmweave.concurrency import run_together
 from firmweave.sources.files import NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("made_in_scope", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
@@ -55,6 +56,17 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     return stored
 
 
+def materialize_and_free_shuffles(frame: DataFrame) -> DataFrame:
+    """Materialise a frame, and remove its shuffle files at once instead of at some later garbage collection."""
+    settings = frame.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def release(*frames: DataFrame) -> None:
     """Remove the files of frames that `materialize` returned and that nothing will read again."""
     for frame in frames:
