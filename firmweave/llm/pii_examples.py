@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from firmweave.llm.word_shapes import CUE_WORDS
 from firmweave.sources.literals import literal_frame
 
-# In a pattern, # is a digit, ^ a capital, ~ a capitalised word, % a random key and ` a password.
-# {a|b} is one of its parts, and the personal data is what stands in angle brackets.
+# In a pattern, # is a digit, ^ a capital, * either, ~ a capitalised word, % a random key, & a checksum and
+# ` a password. {a|b} is one of its parts, and the personal data is what stands in angle brackets.
 PATTERNS = {
     "name": (
         "{Mr.|Mrs.|Ms.|Miss|Dr.|Prof.|Mr|Dr|Herr|Frau|Madame|Monsieur|Mme|Sr.|Sra.} <{~|~ ~|~ ~}>{,| said| and|.}",
@@ -29,7 +29,7 @@ PATTERNS = {
         "<~ {Strasse|Weg|Platz} {#|##}>",
     ),
     "telephone": (
-        "{|||call |Phone: |Tel. |fax }<{(###) ###-####|###-###-####|###.###.####|(##) #####-####}>",
+        "{|||call |Phone: |Tel. |fax }<{(###) ###-####|###-###-####|###.###.####|(##) #####-####|+# (###) ###-####}>",
         "{call|Phone:|phone|Tel.|Tel:|Fax:|mobile} <{### ### ####|## ## ## ## ##|#### #######|###-####|##########}>",
     ),
     "account": (
@@ -41,8 +41,10 @@ PATTERNS = {
     "secret": (
         '{token|TOKEN|api_key|API_KEY|apikey|secret|SECRET|key}{ = |=|: }"<%>"',
         "{token: |token=|api_key=|API key: |secret = |Bearer }<{%|%|sk_%|sk-%}>",
-        "{password|Password|PASSWORD|pwd}{: |=| = }<`>",
-        '{password|PASSWORD|passwd}{ = |=|: }"<`>"',
+        "{password|Password|PASSWORD|pwd}{: |=| = }<{`|%}>",
+        '{password|PASSWORD|passwd}{ = |=|: }"<{`|%}>"',
+        "<^^^^*******#********>",
+        "{|key |id=}<^^**#*******************>",
     ),
     "birthdate": (
         "{born|born on|Born:|DOB:|date of birth:|geboren am} <{####-##-##|##/##/####|##.##.####|## ~ ####}>",
@@ -54,7 +56,7 @@ HARMLESS = (
     "{|on |since |updated }{####-##-##|##/##/####|##.##.####|## ~ ####|~ ##, ####}",
     "{version |Version |v|}{#|#.#|#.#.#|#.##.#|#.#.#.#|###.##.###.##|###.###.#.###|##.###.###.###}",
     "{~ ~|~ ~ ~|~ ~ ~ ~|^^^ ~ ~|^^ ^^-^^ #.#|~ ~, ~ #.#|~ ##|## ~|## ~ ~|#### ~|~: ~ ~|~. ~ ~}",
-    "{## ## ##|### ###|#### ####|# # # #|ISBN ###-#-##-######-#|^##|^^###|commit %|ab.##@mail#.example.com}",
+    "{## ## ##|### ###|#### ####|# # # #|ISBN ###-#-##-######-#|^##|^^###|commit &|&|ab.##@mail#.example.com}",
     '{"~"|~ = "~"|size = ##|~=#|https://example.org/~/####|~_~|(~)}',
 )
 _SIGNS = ".,;:!?|#*$%&-/\"'()<>=+@"
@@ -63,7 +65,7 @@ _SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: big
 Example = tuple[str, list[tuple[str, int, int]]]
 
 
-def starter_table(spark: SparkSession, rows: int = 3_000, seed: int = 0) -> DataFrame:
+def starter_table(spark: SparkSession, rows: int = 4_000, seed: int = 0) -> DataFrame:
     """Lines of `text` with their `spans` of personal data, in code points with exclusive ends."""
     return literal_frame(spark, made_up_examples(rows, seed), _SCHEMA)
 
@@ -87,8 +89,9 @@ def _example(random: Random) -> Example:
             text += before + value + after
         elif roll < 0.22:
             text += _fill(random.choice(HARMLESS), random)
-        elif roll < 0.23:
-            text += " ".join([_letters(random, 1).capitalize()] * random.randint(4, 30))
+        elif roll < 0.24:
+            stuck = random.choice([_letters(random, 1), _cue_word(random)])
+            text += " ".join([stuck.capitalize()] * random.randint(4, 16))
         else:
             text += cased(_prose_word(random))
         if noisy:
@@ -99,9 +102,13 @@ def _example(random: Random) -> Example:
     return text.rstrip(), spans
 
 
+def _cue_word(random: Random) -> str:
+    """Any but a title. These also turn up in prose, so that a cue alone isn't taken for personal data."""
+    return random.choice(random.choice(CUE_WORDS[1:]).split())
+
+
 def _prose_word(random: Random) -> str:
-    """Now and then a cue word other than a title, so that a cue alone isn't taken for personal data."""
-    word = random.choice(random.choice(CUE_WORDS[1:]).split()) if random.random() < 0.08 else _letters(random, 1)
+    word = _cue_word(random) if random.random() < 0.08 else _letters(random, 1)
     return word.capitalize() if random.random() < 0.2 else word
 
 
@@ -112,13 +119,15 @@ def _letters(random: Random, least: int) -> str:
 def _fill(pattern: str, random: Random) -> str:
     def key() -> str:
         alphabets = ["0123456789abcdef", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits]
-        return "".join(random.choices(random.choice(alphabets), k=random.randint(19, 40))) + str(random.randrange(10))
+        return "".join(random.choices(random.choice(alphabets), k=random.randint(11, 40))) + str(random.randrange(10))
 
     fillers = {
         "#": lambda: random.choice(string.digits),
         "^": lambda: random.choice(string.ascii_uppercase),
+        "*": lambda: random.choice(string.ascii_uppercase + string.digits),
         "~": lambda: _letters(random, 3).capitalize(),
         "%": key,
+        "&": lambda: random.randbytes(random.choice([4, 16, 20])).hex(),
         "`": lambda: random.choice([str.lower, str.capitalize])(_letters(random, 4)) + str(random.randrange(1_000)),
     }
     chosen = re.sub(r"\{(.*?)\}", lambda options: random.choice(options[1].split("|")), pattern)

@@ -89,6 +89,8 @@ def test_masking(spark, tagger):
         "from 192.0.2.1 with 4111 1111 1111 1111, ring +1 (202) 555-0143": "from [IP] with [CARD], ring [PHONE]",
         "both at once +411111111117 here": "both at once [PHONE] here",
         f"{prose(0, 20_000)} SSN 000-12-3456": f"{prose(0, 20_000)} SSN [ACCOUNT]",
+        "keys ZZZZ0TEST1KEY2ONLY34 and password=0a1b2c3d4e5f6a7b": "keys [SECRET] and password=[SECRET]",
+        "St St St St St St St": "St St St St St St St",
         "The Old Town Hall opened in 1987, version 2.0.": "The Old Town Hall opened in 1987, version 2.0.",
     }
     docs = documents(spark, [*odd_documents(), *((7, text) for text in cases)])
