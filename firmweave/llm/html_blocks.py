@@ -30,10 +30,11 @@ _IMPLIES_END = {
 } | dict.fromkeys(HEADINGS, HEADINGS)
 # Words in a class, id or role by which pages name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
@@ -48,6 +49,7 @@ class TagPath:
 
     parent: TagPath | None
     tag: str
+    has_name: bool = False
     named_as_furniture: bool = False
     elements: int = 0
     children: dict[tuple, TagPath] = field(default_factory=dict)
@@ -126,10 +128,12 @@ class _BlockParser(HTMLParser):
             tag = "article"
         elif attributes.get("role") in ("main", "article"):
             tag = attributes["role"]
+        elif attributes.get("class", attributes.get("id")) in ("header", "site-header"):
+            tag = "header"
         # Nothing says that two boxes without a class are of one kind, so each has a path of its own.
         key = (tag, furniture, attributes.get("class") or (len(self.paths) if tag in ("div", "td") else ""))
         if key not in parent.children:
-            parent.children[key] = TagPath(parent, tag, furniture)
+            parent.children[key] = TagPath(parent, tag, "class" in attributes or "id" in attributes, furniture)
             self.paths.append(parent.children[key])
         parent.children[key].elements += 1
         return parent.children[key]

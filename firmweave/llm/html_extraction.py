@@ -20,8 +20,8 @@ from firmweave.llm.html_blocks import HEADINGS, Block, TagPath, parse_blocks
 
 # The share of a score that passes between a box and the one around it. Within an article all of it does.
 DECAY = 0.1
-# How much more a path counts within an element that declares itself the content, and beside the page's title.
-DECLARED_WEIGHT, TITLED_WEIGHT = 16.0, 4.0
+# How much more a path counts within a main element, within an article element, and beside the page's title.
+MAIN_WEIGHT, ARTICLE_WEIGHT, TITLED_WEIGHT = 8.0, 16.0, 4.0
 MAX_LINK_SHARE = 0.6
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _LAYOUT_TAGS = frozenset("article center div main section".split())
@@ -121,27 +121,33 @@ def _is_page_region(path: TagPath) -> bool:
     return path.tag in _LAYOUT_TAGS and path.parent.parent is None
 
 
+def _stands_apart(path: TagPath) -> bool:
+    """Whether an element is a box even if it holds one block, unlike a wrapper around each paragraph."""
+    one_of_its_kind = path.elements == 1 and (path.tag == "td" or path.has_name and path.tag in _LAYOUT_TAGS)
+    return path.parent is None or path.tag in ("article", "main") or one_of_its_kind or _is_page_region(path)
+
+
 def _is_link_list(totals: _Totals) -> bool:
     return totals.link_chars > MAX_LINK_SHARE * totals.chars
 
 
 def _fuse(paths: list[TagPath], own: dict[TagPath, _Totals], below: dict[TagPath, _Totals]) -> dict[TagPath, float]:
-    """Each path's fused ratios, credited to its box: the nearest element around it that holds several blocks.
+    """Each path's fused ratios, credited to its box: the nearest element that stands apart or holds several blocks.
 
     Text per box tells one long article from many comments, and text per block from many short labels.
     """
-    declared = _within(paths, {path for path in paths if path.tag in ("article", "main")})
+    in_main, in_article = (_within(paths, {path for path in paths if path.tag == tag}) for tag in ("main", "article"))
     box_of, scores = {}, dict.fromkeys(paths, 0.0)
     for path in paths:
-        stands_apart = path.parent is None or path.tag in ("article", "main") or _is_page_region(path)
-        box = box_of[path] = path if stands_apart or below[path].blocks > path.elements else box_of[path.parent]
+        box = box_of[path] = path if _stands_apart(path) or below[path].blocks > path.elements else box_of[path.parent]
         totals = own[path]
         if totals.blocks and not _is_link_list(totals):
             chars = totals.chars - totals.link_chars
             fused = (chars / box.elements) ** 0.75 * (chars / totals.blocks) ** 0.25
             fused *= 1 + math.log1p(totals.marks / box.elements)
             titled = box.parent is not None and below[box].titles > 0
-            scores[box] += fused * DECLARED_WEIGHT ** (path in declared) * TITLED_WEIGHT**titled
+            declared = MAIN_WEIGHT ** (path in in_main) * ARTICLE_WEIGHT ** (path in in_article)
+            scores[box] += fused * declared * TITLED_WEIGHT**titled
     return scores
 
 

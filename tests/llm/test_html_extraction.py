@@ -38,6 +38,9 @@ LAYOUTS = {
     "no names": f"<div>{LINKS}</div><div><p>{NOISE}</div><div><h1>Title</h1>{BODY}</div><div><p>{NOISE}<p>{C}</div>",
     "table": f"<table><tr><td colspan=2>{C}<tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td><p>{NOISE}<tr><td>{C}</table>",
     "form around all": f'<form><div class="menu">{LINKS}</div><div><h1>Title</h1>{BODY}</div></form>',
+    "line breaks": f'<div><div class="c1">{TEXT.replace(". ", ".<br>")}</div><div class="c2"><p>{C}</div></div>',
+    "a box per block": f"<div>{C}</div><div><div>{TEXT.replace('. ', '.</div><div>')}</div></div>",
+    "long remarks": f'<main><article><h1>Title</h1>{BODY}</article><div>{f"<p>{A}" * 8}</div></main>',
     "bare": f"<h1>Title</h1>{BODY}<div>{C}</div>",
     "sections": f"""<div>{NOISE}</div><article><h1>Title</h1><div><p>{A}</p><h2>Part two</h2></div><section><ol><li>one
         <li>two</ol></section><div><div>{C}</div><div>{B}<br>Ok.</div></div></article>""",
