@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -77,14 +77,14 @@ class Tagger:
     crf: Crf
 
     def spans(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
-        """Each text with its spans by start. A learned span that overlaps a pattern's gives way to it."""
+        """Each text with its spans by start. A learned span that lies within a pattern's is left out."""
         strings = texts.to_pylist()
         may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
         for text, learned, search in zip(strings, self._learned_spans(strings), may_match):
             fixed = pattern_spans(text) if search else []
             starts, reach = [span.start for span in fixed], [0, *accumulate((span.end for span in fixed), max)]
-            apart = [span for span in learned if reach[bisect_left(starts, span.end)] <= span.start]
-            yield text, sorted(fixed + apart, key=lambda span: span.start)
+            added = [span for span in learned if reach[bisect_right(starts, span.start)] < span.end]
+            yield text, sorted(fixed + added, key=lambda span: span.start)
 
     def _learned_spans(self, texts: list[str]) -> list[list[Span]]:
         tokens = tokenize(texts)

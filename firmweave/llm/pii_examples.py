@@ -90,8 +90,8 @@ def _example(random: Random) -> Example:
         elif roll < 0.22:
             text += _fill(random.choice(HARMLESS), random)
         elif roll < 0.24:
-            stuck = random.choice([_letters(random, 1), _cue_word(random)])
-            text += " ".join([stuck.capitalize()] * random.randint(4, 16))
+            stuck = random.choice([_letters(random, 1), _cue_word(random)]) + random.choice(["", "", ",", "."])
+            text += " ".join([random.choice([str, str.upper, str.capitalize])(stuck)] * random.randint(4, 16))
         else:
             text += cased(_prose_word(random))
         if noisy:

@@ -89,7 +89,8 @@ def tokenize(texts: list[str]) -> Tokens:
     surplus_bits = (8 * (8 - np.minimum(lengths, 8))).astype(np.uint64)
     keys = eight_bytes_at(ascii_only | 0x20)[starts] << surplus_bits >> surplus_bits
     nearest = np.minimum(np.searchsorted(_CUE_KEYS, keys), len(_CUE_KEYS) - 1)
-    is_cue = (_CUE_KEYS[nearest] == keys) & (lengths <= 8)
+    # A word that is stuttered announces nothing.
+    is_cue = (_CUE_KEYS[nearest] == keys) & (lengths <= 8) & (keys != np.roll(keys, 1)) & (keys != np.roll(keys, -1))
     cue = is_cue * (2 * _CUE_GROUPS[nearest].astype(np.int32) + (first == _UPPER))
 
     features = [np.roll(shape, -offset) + n * _SHAPES for n, offset in enumerate(SHAPE_OFFSETS)]

@@ -90,6 +90,7 @@ def test_masking(spark, tagger):
         "both at once +411111111117 here": "both at once [PHONE] here",
         f"{prose(0, 20_000)} SSN 000-12-3456": f"{prose(0, 20_000)} SSN [ACCOUNT]",
         "keys ZZZZ0TEST1KEY2ONLY34 and password=0a1b2c3d4e5f6a7b": "keys [SECRET] and password=[SECRET]",
+        'token = "ab4111111111111111cd0123456789abcdef"': 'token = "[SECRET]"',
         "St St St St St St St": "St St St St St St St",
         "The Old Town Hall opened in 1987, version 2.0.": "The Old Town Hall opened in 1987, version 2.0.",
     }
