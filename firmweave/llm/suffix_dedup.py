@@ -14,6 +14,7 @@ their anchors lie equally far in and the text agrees on both sides, so no repeat
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -36,12 +37,15 @@ from firmweave.sources.scratch import materialize
 
 # Every task that deals suffixes gets all splitters: about 100 MB at this bound.
 MAX_BUCKETS = 1_000_000
+# With more buckets than this, parcels would be too small to compress, so suffixes are dealt in two steps.
+MAX_FAN_OUT = 1_000
 _SAMPLES_PER_BUCKET = 128
 _TEXT_BYTES_PER_STEP = 8 << 20
 _WINDOWS_PER_STRIDE = 1 << 16
 
 # A suffix starts at byte `anchor` of a document, and stands for the windows that start `low` to `high` bytes earlier.
 _PLACE = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("anchor", "<i4"), ("low", "<i2"), ("high", "<i2")])
+_PARCELS = "bucket int, places binary, contexts binary"
 _FINDINGS = "doc_id bigint, version int, start bigint, end bigint, undecided binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"removed_spans": _SPANS, "kept_bytes": pa.binary()})
@@ -99,8 +103,7 @@ def remove_repeats(
 
 def _repeated_spans(corpus: DataFrame, shape: _Shape, suffixes_per_bucket: int) -> DataFrame:
     splitters = _splitters(corpus, shape, suffixes_per_bucket)
-    parcels = corpus.mapInArrow(partial(_deal, shape, splitters), "bucket int, places binary, contexts binary")
-    buckets = parcels.repartitionById(len(splitters) + 1, "bucket")
+    buckets = _into_buckets(corpus, shape, splitters)
     findings = materialize(buckets.mapInArrow(partial(_search_bucket, shape, splitters), _FINDINGS))
 
     # Each bucket offers a window only once, so no group here is larger than the number of buckets.
@@ -110,6 +113,17 @@ def _repeated_spans(corpus: DataFrame, shape: _Shape, suffixes_per_bucket: int)
     return findings.where("undecided IS NULL").unionByName(across.drop("is_later")).drop("undecided")
 
 
+def _into_buckets(corpus: DataFrame, shape: _Shape, splitters: np.ndarray) -> DataFrame:
+    """Parcels of suffixes, each bucket's in a partition of its own."""
+    buckets = len(splitters) + 1
+    width = math.isqrt(buckets) if buckets > MAX_FAN_OUT else 1
+    parcels = corpus.mapInArrow(lambda docs: _deal(shape, splitters, width, _suffixes(shape, docs)), _PARCELS)
+    if width > 1:
+        ranges = parcels.repartitionById(buckets, F.col("bucket") + F.spark_partition_id() % width)
+        parcels = ranges.mapInArrow(lambda coarse: _deal(shape, splitters, 1, _reopened(shape, coarse)), _PARCELS)
+    return parcels.repartitionById(buckets, "bucket")
+
+
 def _splitters(corpus: DataFrame, shape: _Shape, suffixes_per_bucket: int) -> np.ndarray:
     one_in = max(1, suffixes_per_bucket // _SAMPLES_PER_BUCKET)
 
@@ -167,12 +181,14 @@ def _sort_keys(shape: _Shape, places: np.ndarray, contexts: np.ndarray) -> np.nd
     return keys.view(f"S{shape.length + 4}").ravel()
 
 
-def _deal(shape: _Shape, splitters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes bound for one bucket travel in compressed parcels, far smaller than a shuffle row for each."""
+def _deal(
+    shape: _Shape, splitters: np.ndarray, width: int, suffixes: Iterator[tuple[np.ndarray, np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
+    """Suffixes bound for the same `width` buckets travel in compressed parcels, far smaller than a row for each."""
     waiting, waiting_bytes = [], 0
-    for places, contexts in _suffixes(shape, batches):
+    for places, contexts in suffixes:
         buckets = np.searchsorted(splitters, _sort_keys(shape, places, contexts), side="right")
-        waiting.append((buckets, places, contexts))
+        waiting.append((buckets - buckets % width, places, contexts))
         waiting_bytes += contexts.nbytes
         if waiting_bytes > 4 * _TEXT_BYTES_PER_STEP:
             yield _pack(shape, *map(np.concatenate, zip(*waiting)))
@@ -196,7 +212,11 @@ def _pack(shape: _Shape, buckets: np.ndarray, places: np.ndarray, contexts: np.n
     )
 
 
-def _unpack(shape: _Shape, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _reopened(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_unpack(shape, batch[row : row + 1]) for batch in batches for row in range(len(batch)))
+
+
+def _unpack(shape: _Shape, parcels: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     def opened(column: str) -> list[np.ndarray]:
         return [np.frombuffer(zstandard.decompress(parcel.as_py()), np.uint8) for parcel in parcels[column]]
 

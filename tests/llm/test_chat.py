@@ -53,7 +53,7 @@ def windows_by_hand(turns: list[tuple[str, str]], budget: chat.Budget) -> list[t
             windows[-1][2].append(turn)
             continue
         history = turns[max(len(system), n - budget.history_turns) : n]
-        while history and (size(history) > budget.history_tokens or size([*system, *history, turn]) > budget.max_tokens):
+        while history and size(history) > min(budget.history_tokens, budget.max_tokens - size([*system, turn])):
             history = history[1:]
         windows.append((n, system + history if n else [], [turn]))
     return windows

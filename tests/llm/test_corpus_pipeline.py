@@ -30,7 +30,8 @@ def test_every_stages_decisions_take_effect(spark):
 
     assert len(set(distinct.values())) == len(distinct) > 0.9 * len(set(civil.values()))
     items = [item["text"] for item in supplied_rows("sf0.01", "benchmark")]
-    assert unseen == {key: text for key, text in distinct.items() if not any(item in text for item in items)} != distinct
+    assert unseen == {key: text for key, text in distinct.items() if not any(item in text for item in items)}
+    assert len(unseen) < len(distinct)
 
     assert masked.keys() == unseen.keys() and any(map(pattern_spans, unseen.values()))
     assert not any(map(pattern_spans, masked.values()))

@@ -57,7 +57,7 @@ def test_the_article_is_found_in_any_layout(layout):
     ("page", "text"),
     [
         ("<p>a&amp;b &lt;p&gt; &eacute;&#x1F600;&#233;\n\t c<b>d</b>e<br>f<!-- no --></p>", "a&b <p> é😀é cde f"),
-        ('<p>Read <a href="x">this</a> first, <span hidden><span>no</span>no</span>please.', "Read this first, please."),
+        ('<p>Read <a href=x>this</a> first, <span hidden><span>no</span>no</span>please.', "Read this first, please."),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         (f"<nav>{LINKS}</nav><div class=ad>{NOISE}</div><article></article><footer>{NOISE}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
@@ -71,7 +71,8 @@ def test_text_details(page, text):
 
 def test_tag_soup_never_fails():
     random = Random(0)
-    parts = re.findall(r"<[^>]*>", "".join(LAYOUTS.values())) + ["<", ">", "&", "<!", "<![", "text. ", "<svg>", '"'] * 30
+    parts = re.findall(r"<[^>]*>", "".join(LAYOUTS.values()))
+    parts += ["<", ">", "&", "<!", "<![", "text. ", "<svg>", '"'] * 30
     for _ in range(3_000):
         text = main_text("".join(random.choices(parts, k=30)))
         assert text == " ".join(text.split())

@@ -26,7 +26,8 @@ def tagger(spark) -> pii.Tagger:
 
 def spans_by_hand(text: str) -> list[tuple]:
     def luhn(digits: str) -> bool:
-        return sum(int(part) for n, digit in enumerate(digits[::-1]) for part in str(int(digit) * (1 + n % 2))) % 10 == 0
+        doubled = "".join(str(int(digit) * (1 + n % 2)) for n, digit in enumerate(reversed(digits)))
+        return sum(map(int, doubled)) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match, digits: True),
@@ -103,7 +104,8 @@ def test_masking(spark, tagger):
 
 @pytest.mark.parametrize("rows", [odd_documents(), []])
 def test_odd_rows_have_no_spans(spark, tagger, rows):
-    assert [row["pii_spans"] for row in dicts(pii.find_personal_data(documents(spark, rows), tagger))] == [[]] * len(rows)
+    found = dicts(pii.find_personal_data(documents(spark, rows), tagger))
+    assert [row["pii_spans"] for row in found] == [[]] * len(rows)
 
 
 @pytest.mark.parametrize("missing", ["text", "spans"])

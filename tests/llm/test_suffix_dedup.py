@@ -33,7 +33,8 @@ def cut_by_hand(rows: list[tuple], length: int) -> list[tuple]:
 
 def assert_exact(spark, rows: list[tuple], length: int, suffixes_per_bucket: int) -> None:
     found = dicts(remove_repeats(documents(spark, rows), length, suffixes_per_bucket))
-    cuts = [(row["doc_id"], [tuple(span.values()) for span in row["removed_spans"]], row["kept_bytes"]) for row in found]
+    spans = ([tuple(span.values()) for span in row["removed_spans"]] for row in found)
+    cuts = [(row["doc_id"], removed, row["kept_bytes"]) for row, removed in zip(found, spans)]
     assert_same_rows(cuts, cut_by_hand(rows, length))
     assert untouched(found)
 
@@ -51,7 +52,9 @@ def test_dense_chance_repeats_across_many_buckets(spark, length, alphabet):
     assert_exact(spark, rows, length, suffixes_per_bucket=1_000 // length)
 
 
-def test_a_passage_in_most_documents_spans_many_buckets(spark):
+@pytest.mark.parametrize("fan_out", [2, 1_000])
+def test_a_passage_in_most_documents_spans_many_buckets(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("firmweave.llm.suffix_dedup.MAX_FAN_OUT", fan_out)
     passage = prose(0, 25)
     rows = [(n, f"{prose(n % 50, 12)} {passage} {prose(n % 70, 9)}") for n in range(1, 400)]
     assert_exact(spark, rows + [(1_000 + n, passage) for n in range(200)], 100, suffixes_per_bucket=200)

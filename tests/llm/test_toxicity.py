@@ -66,7 +66,9 @@ def test_held_out_accuracy(scores):
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path, scores):
-    labels = [row | {"toxic": row["toxic"] ^ scores[row["doc_id"]]["held_out"]} for row in supplied_rows("sf0.1", "labels")]
+    labels = supplied_rows("sf0.1", "labels")
+    for row in labels:
+        row["toxic"] ^= scores[row["doc_id"]]["held_out"]
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{supplied_tables('sf0.1')}/documents.parquet")
     assert_same_rows(dicts(jobs.toxicity_scores(spark, str(tmp_path))), scores.values())
