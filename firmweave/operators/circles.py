@@ -154,7 +154,8 @@ def _search_tiles(limit: float, skip_centre: bool, batches: Iterator[pa.RecordBa
         points, places = (np.stack([side.field(axis) for axis in AXES]) for side in (centres, targets))
         by_id = pc.sort_indices(targets.field("id")).to_numpy()
         sizes = batch["targets"].value_lengths().to_numpy()
-        levels, by_rank = _grow_trees(places, targets.field("weight").to_numpy(), by_id.argsort(), sizes), places[:, by_id]
+        levels = _grow_trees(places, targets.field("weight").to_numpy(), by_id.argsort(), sizes)
+        by_rank = places[:, by_id]
 
         roots = np.repeat(np.arange(len(batch)), batch["centres"].value_lengths())
         weight, at_centre, best = np.empty((3, len(roots)), np.int64)

@@ -20,6 +20,8 @@ Keys = str | Sequence[str] | Mapping[str, str]
 
 # A cell of one key has about so many rows of either side at most, and an eighth of this, squared, in pairs.
 ROWS_PER_SLICE = 4_000
+# Fewer hot keys than this are held in the plan itself, which saves writing them out.
+_LISTED_HOT_KEYS = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", null_safe: bool = False) -> DataFrame:
@@ -72,10 +74,12 @@ def link(
     left_keys, right_keys = list(pairs), _private_names(left, pairs)
     right = _with_keys_named(right, pairs, right_keys)
     same_key = _all_equal(left_keys, right_keys)
-    hot = materialize(_grids(left.select(*left_keys), right.select(*right_keys), rows_per_slice))
-    if hot.isEmpty():
+    grids = _grids(left.select(*left_keys), right.select(*right_keys), rows_per_slice)
+    first_few = grids.limit(_LISTED_HOT_KEYS).toArrow()
+    if not first_few:
         return left.join(right, F.expr(same_key), how).drop(*right_keys)
 
+    hot = left.sparkSession.createDataFrame(first_few) if len(first_few) < _LISTED_HOT_KEYS else materialize(grids)
     left_on, right_on = (dict(zip(keys, hot.columns)) for keys in (left_keys, right_keys))
     ordinary = lookup(left, hot, left_on, "left_anti").join(
         lookup(right, hot, right_on, "left_anti"), F.expr(same_key), how
@@ -95,22 +99,15 @@ def _grids(left_keys: DataFrame, right_keys: DataFrame, rows_per_slice: int) ->
     left, right = (
         side.toDF(*keys).selectExpr("*", f"{side is left_keys} AS is_left") for side in (left_keys, right_keys)
     )
-    counts = left.union(right).groupBy(*keys).agg(F.expr("count_if(is_left) AS l"), F.expr("count_if(NOT is_left) AS r"))
+    counts = left.union(right).groupBy(*keys).agg(F.count_if("is_left"), F.count_if(~F.col("is_left")))
+    matched = " AND ".join(["on_left > 0 AND on_right > 0", *(f"{key} IS NOT NULL" for key in keys)])
+    grids = counts.toDF(*keys, "on_left", "on_right").where(matched)
     # A cell is square unless one side has too few rows; then the other side's slices are so much longer.
     square = max(1, rows_per_slice // 8)
-    sizes = {"left": ("l", "r"), "right": ("r", "l")}
-    return (
-        counts.where(" AND ".join(["l > 0 AND r > 0", *(f"{key} IS NOT NULL" for key in keys)]))
-        .withColumns(
-            {
-                f"_{side}_rows": F.expr(f"least({rows_per_slice}, {square**2} DIV least({square}, greatest({other}, 1)))")
-                for side, (_, other) in sizes.items()
-            }
-        )
-        .withColumns({f"_{side}_slices": F.expr(f"ceil({own} / _{side}_rows)") for side, (own, _) in sizes.items()})
-        .where("_left_slices * _right_slices > 1")
-        .drop("l", "r")
-    )
+    for side, other in (("left", "right"), ("right", "left")):
+        rows = f"least({rows_per_slice}, {square**2} DIV least({square}, greatest(on_{other}, 1)))"
+        grids = grids.selectExpr("*", f"{rows} AS _{side}_rows", f"ceil(on_{side} / {rows}) AS _{side}_slices")
+    return grids.where("_left_slices * _right_slices > 1").drop("on_left", "on_right")
 
 
 def _deal_into_cells(rows: DataFrame, hot: DataFrame, on: Keys, side: str) -> DataFrame:

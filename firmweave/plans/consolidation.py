@@ -56,7 +56,8 @@ _NUMERIC_ATTRIBUTES = ("latitude", "longitude", "google_rating", "google_rating_
 # A tallied row stands for `WEIGHT` businesses. It has only what tells their sources and the record they start from.
 WEIGHT = "businesses"
 TALLY_COLUMNS = (
-    "sk_ifood", "sk_google", "sk_rfb", "ifood_slug", "google_cid", "rfb_document_number", "latitude", "longitude", WEIGHT
+    "sk_ifood", "sk_google", "sk_rfb", "ifood_slug", "google_cid", "rfb_document_number", "latitude", "longitude",
+    WEIGHT,
 )
 
 # The cleaned columns that each feed brings to a business.

@@ -31,7 +31,7 @@ def publish_sql_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def apply_clerk_verdicts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the layers with the matches that clerks confirmed and without those they rejected, and return the master."""
+    """Build the layers with the matches that clerks confirmed and none that they rejected; return the master."""
     refresh = Refresh(Warehouse(spark, warehouse_dir), raw_dir=data_dir, reviews_dir=data_dir)
     refresh.build()
     return refresh.read(*models.MASTER)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmweave.changes import history
 from firmweave.changes.incremental import IncrementalCoverage
 from firmweave.changes.log import CurrentFeed
-from firmweave.concurrency import run_each
+from firmweave.concurrency import run_each, run_together
 from firmweave.feeds import DELIVERY, PLACES, REGISTRY, FeedFrames
 from firmweave.operators.joins import keep_matching
 from firmweave.operators.merge import union_all
@@ -105,9 +105,7 @@ def stream_match_by_coordinates(
         warehouse.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), *LOCATED_CHANGES, batch_id)
         known = materialize(keep_matching(warehouse.read(*LOCATED_CHANGES), batch, "lat_lon"))
         new, old = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
-        matches = run_each(
-            spark, lambda: transforms.match_by_coordinates(new, known), lambda: transforms.match_by_coordinates(old, new)
-        )
+        matches = run_together(spark, lambda sides: transforms.match_by_coordinates(*sides), [(new, known), (old, new)])
         warehouse.append_batch(union_all(matches), *COORDINATE_MATCHES, batch_id)
 
     located = union_all(

@@ -45,7 +45,8 @@ def link_storefronts(batch: DataFrame, by_coordinates: DataFrame, by_tax_id: Dat
 def located_changes(feed: Feed, changes: DataFrame) -> DataFrame:
     """The feed, key, coordinates and time of each cleaned change that has coordinates."""
     located = filter_linked(cleaned_upserts(feed, changes), "lat_lon")
-    return located.selectExpr(f"'{feed.name}' AS feed", "change_id", f"{feed.key} AS source_key", "lat_lon", "changed_at")
+    named = f"'{feed.name}' AS feed", f"{feed.key} AS source_key"
+    return located.selectExpr(*named, "change_id", "lat_lon", "changed_at")
 
 
 def match_by_coordinates(storefronts: DataFrame, listings: DataFrame, hours: int = 168) -> DataFrame:

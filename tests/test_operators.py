@@ -67,7 +67,8 @@ def task_loads(frame) -> list[int]:
 @pytest.mark.parametrize("hot_on_the_left", [False, True])
 def test_link_spreads_a_key_that_is_hot_on_one_side(spark, configure, payload, hot_on_the_left):
     configure(UNCOALESCED | UNBROADCAST)
-    few, many = spark.range(3).selectExpr("'hot' AS k"), spark.range(120_000).selectExpr("'hot' AS k", f"{payload} AS y")
+    few = spark.range(3).selectExpr("'hot' AS k")
+    many = spark.range(120_000).selectExpr("'hot' AS k", f"{payload} AS y")
     loads = task_loads(joins.link(many, few, "k") if hot_on_the_left else joins.link(few, many, "k"))
     assert sum(loads) == 360_000 and max(loads) < 360_000 / 3
 
