@@ -86,7 +86,7 @@ def train_classifier(
 
     Spark counts the sample's subwords and reduces each text to its bag; embeddings and softmax are
     then fitted together to the bags. Other labels, null keys and keys with both labels are left
-    out, and equal texts with one label count once. With no examples every text scores 0.5.
+    out, and equal texts with one label count once. Without examples of both labels, every text scores 0.5.
     """
     with scratch_scope():
         examples = materialize(_sample(docs, labels, training.max_examples, key, text, label))
@@ -197,6 +197,9 @@ def _fit(
     embeddings = np.zeros((len(subwords), training.dimensions))
     output = np.random.default_rng(0).normal(size=(training.dimensions, 2))
     bias = np.zeros(2)
+    if len(np.unique(labels)) < 2:
+        return ToxicityModel(subwords, embeddings, output, bias)
+
     parameters = (embeddings, output, bias)
     paces = ((evidence / evidence.max(initial=1))[:, None] ** 2, 1.0, 1.0)
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))

@@ -50,9 +50,10 @@ def test_odd_rows_stay_and_toxic_ones_go(spark, model):
     assert toxicity.drop_toxic(documents(spark, []), model, 0.7).isEmpty()
 
 
-def test_without_examples_nothing_is_rejected(spark):
+@pytest.mark.parametrize("labels", [[], [(101, 1)]])
+def test_without_examples_of_both_labels_nothing_is_rejected(spark, labels):
     docs = documents(spark, odd_documents())
-    untrained = toxicity.train_classifier(docs, literal_frame(spark, [], LABELS))
+    untrained = toxicity.train_classifier(docs, literal_frame(spark, labels, LABELS))
     assert {row[0] for row in docs.select(untrained.score()).collect()} == {0.5}
 
 
