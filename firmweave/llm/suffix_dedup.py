@@ -33,7 +33,7 @@ from firmweave.llm.suffix_sort import MIXER, SuffixArray, common_prefix, window_
 from firmweave.operators.joins import lookup
 from firmweave.operators.merge import spare_name, with_fields
 from firmweave.operators.ranking import number_rows
-from firmweave.sources.scratch import materialize
+from firmweave.sources.scratch import materialize, materialize_and_free_shuffles
 
 # Every task that deals suffixes gets all splitters: about 100 MB at this bound.
 MAX_BUCKETS = 1_000_000
@@ -104,7 +104,7 @@ def remove_repeats(
 def _repeated_spans(corpus: DataFrame, shape: _Shape, suffixes_per_bucket: int) -> DataFrame:
     splitters = _splitters(corpus, shape, suffixes_per_bucket)
     buckets = _into_buckets(corpus, shape, splitters)
-    findings = materialize(buckets.mapInArrow(partial(_search_bucket, shape, splitters), _FINDINGS))
+    findings = materialize_and_free_shuffles(buckets.mapInArrow(partial(_search_bucket, shape, splitters), _FINDINGS))
 
     # Each bucket offers a window only once, so no group here is larger than the number of buckets.
     place = F.struct("doc_id", "version", "start")
