@@ -47,8 +47,8 @@ class RiskLimit:
     signals: Mapping[str, str] = field(default_factory=SIGNALS.copy)
 
     def __post_init__(self) -> None:
-        if not (0 < self.false_rejection < 1 and 0 < self.confidence < 1 and self.signals):
-            raise ValueError("false_rejection and confidence must lie between 0 and 1, and there must be a signal")
+        if not (0 < self.false_rejection < 1 and 0.5 < self.confidence < 1 and self.signals):
+            raise ValueError("false_rejection must lie between 0 and 1, confidence between 0.5 and 1, with some signal")
 
 
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -109,8 +109,10 @@ def choose_cutoffs(
         F.sum("good").over(higher).alias("good_rejected"),
         F.sum("bad").over(higher).alias("bad_rejected"),
     ).where("bad_rejected > good_rejected")
-    p_value = binomial_cdf(F.col("good_rejected"), F.col("n_good"), limit.false_rejection / len(limit.signals))
-    safe = candidates.withColumn("p_value", p_value).where(F.col("p_value") <= (1 - limit.confidence) / tests)
+    risk, rejected, good = limit.false_rejection / len(limit.signals), F.col("good_rejected"), F.col("n_good")
+    # From the mean up the tail is at least a half, so those long sums needn't be taken.
+    tested = candidates.withColumn("p_value", F.when(rejected < good * risk, binomial_cdf(rejected, good, risk)))
+    safe = tested.where(F.col("p_value") <= (1 - limit.confidence) / tests)
     return best_per_key(safe, ["stratum", "rule"], [F.expr("good_rejected - bad_rejected"), F.desc("cutoff")])
 
 

@@ -91,11 +91,11 @@ def remove_repeats(
     document = F.struct(F.col(key).cast("bigint").alias("doc_id"), F.hash(data).alias("version"))
     keyed = docs.withColumn(identity, document)
     corpus = keyed.where(F.isnotnull(key)).select(f"{identity}.*", data.alias("data"))
-    # A document's spans are fewer than its bytes, so they fit wherever it does.
+    # A document's distinct spans are in proportion to its length, so they fit wherever it does.
     per_document = (
         _repeated_spans(corpus, _Shape(length), suffixes_per_bucket)
         .groupBy(F.struct("doc_id", "version").alias(identity))
-        .agg(F.collect_list(F.struct("start", "end")).alias(spans))
+        .agg(F.collect_set(F.struct("start", "end")).alias(spans))
     )
     cut = with_fields(lookup(keyed, per_document, identity), _cut_out(data, F.col(spans))).drop(identity, spans)
     return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
@@ -142,7 +142,7 @@ def _splitters(corpus: DataFrame, shape: _Shape, suffixes_per_bucket: int) -> np
 
 def _suffixes(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places and contexts of the documents' suffixes, for a bounded stretch of text at a time."""
-    for batch in batches:
+    for batch in _without_repeated_rows(batches):
         for rows in bounded_slices(pc.binary_length(batch["data"]).to_numpy(), _TEXT_BYTES_PER_STEP):
             docs = batch[rows]
             bounds = offsets_of(pc.binary_length(docs["data"]).to_numpy())
@@ -154,6 +154,16 @@ def _suffixes(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[tupl
                 yield _stride_suffixes(shape, docs, bounds, padded, starts)
 
 
+def _without_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """No splitter could part the suffixes of a row's repeats, so a task sends them only once."""
+    seen = set()
+    for batch in batches:
+        rows = dict(zip(zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist()), range(len(batch))))
+        new = np.array([row for document, row in rows.items() if document not in seen], np.int64)
+        yield batch if len(new) == len(batch) else batch.take(new)
+        seen.update(rows)
+
+
 def _stride_suffixes(
     shape: _Shape, docs: pa.RecordBatch, bounds: np.ndarray, padded: np.ndarray, starts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

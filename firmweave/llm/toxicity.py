@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from firmweave.llm.batches import as_lists, code_points, offsets_of, over_texts, owners, ranges, row_sums, text_steps
 from firmweave.llm.words import Words, plain_words
 from firmweave.operators.merge import spare_name, union_all
+from firmweave.operators.ranking import best_per_key
 from firmweave.sources.scratch import materialize, scratch_scope
 
 NGRAM_LENGTHS = range(3, 7)
@@ -86,7 +87,8 @@ def train_classifier(
 
     Spark counts the sample's subwords and reduces each text to its bag; embeddings and softmax are
     then fitted together to the bags. Other labels, null keys and keys with both labels are left
-    out, and equal texts with one label count once. Without examples of both labels, every text scores 0.5.
+    out. A key gives one example, and equal texts with one label count once. Without examples of
+    both labels, every text scores 0.5.
     """
     with scratch_scope():
         examples = materialize(_sample(docs, labels, training.max_examples, key, text, label))
@@ -110,8 +112,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, key: str, tex
         for value in (0, 1)
     )
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    examples = texts.join(F.broadcast(chosen), "key").select(F.col("label").cast("int"), "text")
-    return examples.distinct().withColumn("digest", F.xxhash64("text"))
+    examples = best_per_key(texts.join(F.broadcast(chosen), "key"), ["key"], ["text"])
+    return examples.select(F.col("label").cast("int"), "text").distinct().withColumn("digest", F.xxhash64("text"))
 
 
 def _telling_subwords(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
