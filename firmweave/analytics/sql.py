@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from firmweave.functions import sql
 from firmweave.functions.sql import fold, query, union_all
-from firmweave.matching.rules import MATCH_RULES
+from firmweave.matching.sql import EXACT_RULES
 from firmweave.matching.sql import LOCATED
 from firmweave.plans.sql import CLEAN, COVERAGE_COUNTS, MASTER
 
@@ -110,12 +110,12 @@ TRUE_DISTINCT_COVERAGE = f"""
     FROM ({MASTER}) GROUP BY ROLLUP (address_state)"""
 TRUE_KEY_OVERLAP = query(
     union_all(
-        f"""SELECT '{rule.name}' AS match_rule,
+        f"""SELECT '{rule}' AS match_rule,
                    count(l) AS left_keys, count(r) AS right_keys, count(l + r) AS shared_keys
-            FROM (SELECT DISTINCT {", ".join(rule.columns)}, 1 AS l FROM {rule.left.name})
-            NATURAL FULL JOIN (SELECT DISTINCT {", ".join(rule.columns)}, 1 AS r FROM {rule.right.name})
-            WHERE {" || ".join(rule.columns)} IS NOT NULL"""
-        for rule in MATCH_RULES
+            FROM (SELECT DISTINCT {", ".join(columns)}, 1 AS l FROM {left})
+            NATURAL FULL JOIN (SELECT DISTINCT {", ".join(columns)}, 1 AS r FROM {right})
+            WHERE {" || ".join(columns)} IS NOT NULL"""
+        for rule, left, right, columns in EXACT_RULES
     ),
     **CLEAN,
 )

@@ -5,9 +5,16 @@ from __future__ import annotations
 from firmweave.feeds import REGISTRY
 from firmweave.functions import sql
 from firmweave.functions.sql import fold, query, union_all
-from firmweave.matching.rules import MATCH_RULES
 from firmweave.plans.sql import CANDIDATES, CLEAN, claims, entities, master, natural_key, same_address, storefront_links
 
+# Each rule's name, feeds and key. They are stated here again, so that a mistake in the code's own list shows.
+EXACT_RULES = (
+    ("tax_id", "delivery", "registry", ("cnpj",)),
+    ("coordinates", "delivery", "places", ("lat_lon",)),
+    ("address", "delivery", "places", ("street_name", "street_number")),
+    ("address_district", "places", "registry", ("street_name", "street_number", "district")),
+)
+
 COMPARABLE_RECORDS = query(
     rf"""SELECT feed, source_key, name_key, nullif(ltrim(regexp_extract(street_number, '\d+'), '0'), '') AS number_key,
                 regexp_replace(regexp_replace({fold("street_name")}, '^R( |$)', 'RUA\1'), '^AV( |$)', 'AVENIDA\1')
@@ -47,13 +54,13 @@ RANKED_CANDIDATES = f"""
     QUALIFY candidate_rank <= greatest(candidates, 1)"""
 FANOUT_FORECAST = query(
     union_all(
-        f"""SELECT '{rule.name}' AS match_rule, count(*) AS shared_keys,
+        f"""SELECT '{rule}' AS match_rule, count(*) AS shared_keys,
                    count(*) FILTER (least(l, r) > 1) AS many_to_many_keys,
                    ifnull(sum(l), 0)::BIGINT AS left_matched, ifnull(sum(r), 0)::BIGINT AS right_matched,
                    ifnull(sum(l * r), 0)::BIGINT AS pairs, ifnull(max(l * r), 0) AS max_key_pairs
-            FROM (SELECT {", ".join(rule.columns)}, count(*) AS l FROM {rule.left.name} GROUP BY ALL)
-            NATURAL JOIN (SELECT {", ".join(rule.columns)}, count(*) AS r FROM {rule.right.name} GROUP BY ALL)"""
-        for rule in MATCH_RULES
+            FROM (SELECT {", ".join(columns)}, count(*) AS l FROM {left} GROUP BY ALL)
+            NATURAL JOIN (SELECT {", ".join(columns)}, count(*) AS r FROM {right} GROUP BY ALL)"""
+        for rule, left, right, columns in EXACT_RULES
     ),
     **CLEAN,
 )

@@ -103,7 +103,7 @@ def nearest_sources(ports: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
 
     The search runs breadth first from all sources at once. A step passes one name through each link,
     and goes on with the nodes not yet reached. Long chains would take a step for each node, so after
-    a few steps the graph is cut into parts that fit a task, and a round crosses a whole part.
+    a few steps the graph is cut into parts that fit a task, and a pass crosses a whole part.
     """
     reached = []
     for hops in range(1, _STEPS_BEFORE_SPLITTING + 1):
@@ -119,7 +119,7 @@ def nearest_sources(ports: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
 
 
 def _search_by_parts(ports: DataFrame, frontier: DataFrame, rows_per_task: int) -> DataFrame:
-    """Correct the nodes' labels until none improves. A link too large for any part passes names on one hop a round."""
+    """Correct the nodes' labels until none improves. A link too large for any part is crossed between passes."""
     lowest_links = ports.groupBy("node").agg(F.min("link").alias("lowest"))
     adjoining = lookup(ports, lowest_links, "node").select("link", "lowest")
     ports = materialize(lookup(ports, bounded_parts(ports, adjoining, "link", rows_per_task), {"link": "node"}))

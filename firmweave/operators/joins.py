@@ -7,7 +7,7 @@ The right side's key columns are dropped from the result, and its other names mu
 from __future__ import annotations
 
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,16 +70,41 @@ def link(
     form a grid: each side is dealt into slices, and every two slices meet in a cell of their own.
     The hot keys stay a table that is joined like any other, so there may be any number of them.
     """
+    return prepare_link(left, right, on, how, rows_per_slice)(left)
+
+
+def prepare_link(
+    expected: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    how: str = "left",
+    rows_per_slice: int = ROWS_PER_SLICE,
+    weight: str = "1",
+) -> Callable[[DataFrame], DataFrame]:
+    """`link` for a left side that is costly to count: each `expected` row stands for `weight` of its rows.
+
+    The counts decide only where rows meet, never which do.
+    """
     pairs = _key_pairs(on)
+    weighted = expected.select(*pairs, F.expr(weight), F.lit(0)), right.select(*pairs.values(), F.lit(0), F.lit(1))
+    grids = _grids(weighted[0].union(weighted[1]), rows_per_slice)
+    first_few = grids.limit(_LISTED_HOT_KEYS).toArrow()
+    if len(first_few) == _LISTED_HOT_KEYS:
+        hot = materialize(grids)
+    else:
+        hot = right.sparkSession.createDataFrame(first_few) if first_few else None
+    return lambda left: _join_in_grids(left, right, pairs, how, hot)
+
+
+def _join_in_grids(
+    left: DataFrame, right: DataFrame, pairs: Mapping[str, str], how: str, hot: DataFrame | None
+) -> DataFrame:
     left_keys, right_keys = list(pairs), _private_names(left, pairs)
     right = _with_keys_named(right, pairs, right_keys)
     same_key = _all_equal(left_keys, right_keys)
-    grids = _grids(left.select(*left_keys), right.select(*right_keys), rows_per_slice)
-    first_few = grids.limit(_LISTED_HOT_KEYS).toArrow()
-    if not first_few:
+    if hot is None:
         return left.join(right, F.expr(same_key), how).drop(*right_keys)
 
-    hot = left.sparkSession.createDataFrame(first_few) if len(first_few) < _LISTED_HOT_KEYS else materialize(grids)
     left_on, right_on = (dict(zip(keys, hot.columns)) for keys in (left_keys, right_keys))
     ordinary = lookup(left, hot, left_on, "left_anti").join(
         lookup(right, hot, right_on, "left_anti"), F.expr(same_key), how
@@ -93,15 +118,14 @@ def link(
     return ordinary.unionByName(in_cells.select(*ordinary.columns)).drop(*right_keys)
 
 
-def _grids(left_keys: DataFrame, right_keys: DataFrame, rows_per_slice: int) -> DataFrame:
-    """The keys that need several cells, with the number of each side's slices and the most rows in one."""
-    keys = [f"_hot_{number}" for number in range(len(left_keys.columns))]
-    left, right = (
-        side.toDF(*keys).selectExpr("*", f"{side is left_keys} AS is_left") for side in (left_keys, right_keys)
-    )
-    counts = left.union(right).groupBy(*keys).agg(F.count_if("is_left"), F.count_if(~F.col("is_left")))
-    matched = " AND ".join(["on_left > 0 AND on_right > 0", *(f"{key} IS NOT NULL" for key in keys)])
-    grids = counts.toDF(*keys, "on_left", "on_right").where(matched)
+def _grids(weighted: DataFrame, rows_per_slice: int) -> DataFrame:
+    """The keys that need several cells, with the number of each side's slices and the most rows in one.
+
+    `weighted` has the key's columns, and then how many rows it stands for on the left and on the right.
+    """
+    keys, sides = [f"_hot_{number}" for number in range(len(weighted.columns) - 2)], ["on_left", "on_right"]
+    counts = weighted.toDF(*keys, *sides).groupBy(*keys).agg(*(F.sum(side).alias(side) for side in sides))
+    grids = counts.where(" AND ".join(["on_left > 0 AND on_right > 0", *(f"{key} IS NOT NULL" for key in keys)]))
     # A cell is square unless one side has too few rows; then the other side's slices are so much longer.
     square = max(1, rows_per_slice // 8)
     for side, other in (("left", "right"), ("right", "left")):

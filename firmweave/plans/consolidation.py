@@ -15,7 +15,7 @@ While rows are linked, each partner's columns carry its role as a prefix: `deliv
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from firmweave.concurrency import run_each
 from firmweave.feeds import DELIVERY, PLACES, REGISTRY, Feed, FeedFrames
 from firmweave.functions.text import fold
-from firmweave.operators.joins import drop_matching, keep_matching, link, lookup
+from firmweave.operators.joins import drop_matching, keep_matching, link, lookup, prepare_link
 from firmweave.operators.merge import (
     apply_survivorship,
     distinct_keys,
@@ -178,25 +178,47 @@ def link_by_tax_id(delivery: DataFrame, registry: DataFrame) -> DataFrame:
 
 def link_by_coordinates(storefronts: DataFrame, places: DataFrame) -> DataFrame:
     """Add every listing at the storefront's coordinates, as `near_`."""
-    return link(storefronts, in_role(places, PLACES, "near"), {"delivery_lat_lon": "near_lat_lon"})
+    return _coordinate_link(storefronts, places)(storefronts)
 
 
 def link_by_address(storefronts: DataFrame, places: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """Add every listing at the address of the storefront's registration, as `fallback_`."""
+    addressed = keys.add_to(storefronts, "registry")
+    return _address_link(addressed, places, keys)(addressed)
+
+
+def _coordinate_link(expected: DataFrame, places: DataFrame, weight: str = "1") -> Callable[[DataFrame], DataFrame]:
+    return prepare_link(expected, in_role(places, PLACES, "near"), {"delivery_lat_lon": "near_lat_lon"}, weight=weight)
+
+
+def _address_link(
+    expected: DataFrame, places: DataFrame, keys: AddressKeys, weight: str = "1"
+) -> Callable[[DataFrame], DataFrame]:
     listings = keys.add_to(in_role(places, PLACES, "fallback"), "fallback")
-    return link(keys.add_to(storefronts, "registry"), listings, keys.between("registry", "fallback"))
+    return prepare_link(expected, listings, keys.between("registry", "fallback"), weight=weight)
 
 
 def link_storefronts(
     feeds: FeedFrames, keys: AddressKeys = STREET_KEYS, fallback_fields: Mapping[str, str] = FALLBACK_FIELDS
 ) -> DataFrame:
-    """Every combination of a storefront's partners, its two listings merged field by field."""
-    return (
-        link_by_tax_id(feeds.delivery, feeds.registry)
-        .transform(link_by_coordinates, feeds.places)
-        .transform(link_by_address, feeds.places, keys)
-        .transform(merge_listings, fallback_fields)
+    """Every combination of a storefront's partners, its two listings merged field by field.
+
+    How many rows each key brings to the second and third join is worked out from counts, so the
+    joins before them run only once.
+    """
+    storefronts = in_role(feeds.delivery, DELIVERY)
+    registrations = keys.add_to(in_role(feeds.registry, REGISTRY), "registry")
+    at_coordinates = lookup(storefronts, feeds.registry.groupBy("cnpj").count(), {"delivery_cnpj": "cnpj"})
+    with_listings = lookup(feeds.delivery, feeds.places.groupBy("lat_lon").count(), "lat_lon")
+    per_tax_id = with_listings.groupBy("cnpj").agg(F.expr("sum(nvl(count, 1)) AS count"))
+    at_address = lookup(registrations, per_tax_id, {"registry_cnpj": "cnpj"}, "inner")
+    registered, add_near, add_fallback = run_each(
+        storefronts.sparkSession,
+        lambda: link_by_tax_id(feeds.delivery, feeds.registry),
+        lambda: _coordinate_link(at_coordinates, feeds.places, weight="nvl(count, 1)"),
+        lambda: _address_link(at_address, feeds.places, keys, weight="count"),
     )
+    return merge_listings(add_fallback(keys.add_to(add_near(registered), "registry")), fallback_fields)
 
 
 def merge_listings(linked: DataFrame, fallback_fields: Mapping[str, str] = FALLBACK_FIELDS) -> DataFrame:
