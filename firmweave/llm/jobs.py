@@ -11,7 +11,7 @@ from firmweave.llm import chat, decontamination, packing, pii, quality_rules, si
 from firmweave.llm.html_extraction import extract_main_text
 from firmweave.llm.pii_examples import starter_table
 from firmweave.llm.suffix_dedup import remove_repeats
-from firmweave.llm.tokenizing import WordEncoder
+from firmweave.llm.tokenizing import UncasedWordEncoder
 from firmweave.llm.warc import Archive
 from firmweave.operators.joins import lookup
 from firmweave.sources.scratch import materialize, scratch_folder
@@ -49,7 +49,7 @@ def conversation_digests(turns: DataFrame, budget: chat.Budget = chat.Budget())
 def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces in sequences of 4,096 tokens, each with its ids and their checksum."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, encoder=WordEncoder)
+    pieces = packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, encoder=UncasedWordEncoder)
     return pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
     )

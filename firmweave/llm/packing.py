@@ -84,9 +84,13 @@ def pack_documents(
     if max_tokens < 1 or open_bins < 1:
         raise ValueError("max_tokens and open_bins must be positive")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast from task to task, and so its encoder with the words that it has met.
+    worker_encoder = docs.sparkSession.sparkContext.broadcast([])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, bins = encoder(definition), OpenBins(max_tokens, open_bins)
+        if not worker_encoder.value:
+            worker_encoder.value.append(encoder(definition))
+        tokenizer, bins = worker_encoder.value[0], OpenBins(max_tokens, open_bins)
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
         for batch in batches:
             for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_PER_STEP):

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from firmweave.llm.batches import as_lists, row_sums
-from firmweave.llm.words import spaced_words
+from firmweave.llm.words import Words, spaced_words
 
-# The most words whose ids a task remembers. Common words turn up early, so the first to come are kept.
+# The most words whose ids an encoder remembers. Common words turn up early, so the first to come are kept.
 REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
+_IDS = pa.list_(pa.uint32())
 # Stands between the words of one call, so that their ids can be told apart.
 _DIVIDER = "^"
+# The letters of Latin-1, which Unicode composition leaves alone and every library lower-cases alike.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_MARKS = ".,;:!?"
 
 
 class TextEncoder:
@@ -28,7 +33,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
+        return pa.array(map(self._ids, texts.to_pylist()), _IDS)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -43,25 +48,77 @@ class WordEncoder(TextEncoder):
         if len(self._divider) != 1 or self._ids(f" {_DIVIDER} \t{_DIVIDER}\n") != 2 * self._divider:
             raise ValueError("this tokenizer encodes white space, so its texts can't be encoded word by word")
         self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._word_ids = pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = spaced_words(texts.cast(pa.string()))
-        places = pc.index_in(words.spellings, self._words).fill_null(-1).to_numpy().copy()
+        return _per_text(words, self._encode_distinct(words.spellings))
+
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         is_new = places < 0
-        new_words = words.spellings.filter(is_new)
+        new_words = words.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new_words))
-        new_ids = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        known = pa.concat_arrays([self._word_ids, *new_ids])
+        known = pa.concat_arrays([self._word_ids, self._encode_new(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])[:REMEMBERED_WORDS]
         self._word_ids = known[:REMEMBERED_WORDS]
+        return known.take(places)
 
-        used = known.take(places[words.codes])
-        return as_lists(used.flatten(), row_sums(used.value_lengths().to_numpy(), words.counts))
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        return _in_calls(self._encode_divided, words)
 
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
+    def _encode_divided(self, words: tuple[str, ...]) -> pa.ListArray:
         ids = np.array(self._ids(f" {_DIVIDER} ".join(chain(words, [""]))), np.uint32)
         divides = ids == self._divider[0]
         if divides.sum() != len(words):
             return super().encode(pa.array(words))
         return as_lists(ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1)
+
+
+class UncasedWordEncoder(WordEncoder):
+    """For byte-level BPE that lower-cases, parts letters from punctuation and marks each word's last token.
+
+    "Word", "word" and "word," then share their first ids, and a run of lower-case letters can go
+    straight to the tokenizer's model. Anything but such a plain word takes all of the tokenizer's steps.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        suffix, vocabulary = getattr(self._bare.model, "end_of_word_suffix", None), self._bare.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        trial = pa.array([f"ÉCOLE Straße{mark} año" for mark in _MARKS])
+        if not suffix or self.encode(trial) != TextEncoder.encode(self, trial):
+            raise ValueError("this tokenizer doesn't lower-case words, part them from punctuation and mark their ends")
+
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, f"^{_LETTERS}[{_MARKS}]?$")
+        lower = pc.utf8_lower(words)
+        has_mark = pc.not_equal(pc.ascii_rtrim(words, _MARKS), words)
+        parted = pc.if_else(has_mark, pc.utf8_replace_slice(lower, -1, -1, " "), lower)
+        parts = spaced_words(pc.if_else(is_plain, parted, words))
+        return _per_text(parts, super()._encode_distinct(parts.spellings))
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+        others = super()._encode_new(words.filter(~is_plain))
+        plain = _in_calls(self._encode_bare, words.filter(is_plain))
+        return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_bare(self, words: tuple[str, ...]) -> pa.ListArray:
+        ids = np.array(self._bare.encode_batch_fast([" ".join(words)])[0].ids, np.uint32)
+        return as_lists(ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1))
+
+
+def _in_calls(encode: Callable[[tuple[str, ...]], pa.ListArray], words: pa.Array) -> pa.ListArray:
+    calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+    return pa.chunked_array(map(encode, calls), _IDS).combine_chunks()
+
+
+def _per_text(words: Words, ids_of_spellings: pa.ListArray) -> pa.ListArray:
+    used = ids_of_spellings.take(words.codes)
+    return as_lists(used.flatten(), row_sums(used.value_lengths().to_numpy(), words.counts))

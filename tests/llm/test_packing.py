@@ -52,7 +52,12 @@ def test_each_item_takes_the_tightest_open_bin_and_the_fullest_closes(limit):
 
 
 @pytest.mark.parametrize(
-    ("name", "encoder"), [(jobs.TOKENIZER_FILE, tokenizing.WordEncoder), ("byte_bpe_50k.json", tokenizing.TextEncoder)]
+    ("name", "encoder"),
+    [
+        (jobs.TOKENIZER_FILE, tokenizing.WordEncoder),
+        (jobs.TOKENIZER_FILE, tokenizing.UncasedWordEncoder),
+        ("byte_bpe_50k.json", tokenizing.TextEncoder),
+    ],
 )
 def test_odd_documents_keep_the_tokenizers_ids(spark, name, encoder):
     packed = packing.pack_documents(documents(spark, odd_documents()), vocabulary(name), 7, 256, 4, encoder)
@@ -72,6 +77,23 @@ def test_a_full_word_memory_changes_no_id(monkeypatch):
         assert by_word.encode(pa.array(texts)).to_pylist() == whole.encode(pa.array(texts)).to_pylist()
 
 
+def test_plain_words_and_all_others_get_the_ids_of_the_whole_text():
+    definition, random = Tokenizer.from_file(vocabulary()).to_str(), Random(0)
+    by_word, whole = tokenizing.UncasedWordEncoder(definition), tokenizing.TextEncoder(definition)
+    parts = [*"aBstÉßÿİΣ'.,;:!?^7    \n\xa0\u0301", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
+    mixed = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(5_000)]
+    every_character = [f"{chr(code)} A{chr(code)}b, {chr(code)}." for code in range(0x250)]
+    for texts in ([""], mixed, every_character, ODD_TEXTS[1:]):
+        assert by_word.encode(pa.array(texts)).to_pylist() == whole.encode(pa.array(texts)).to_pylist()
+
+
+def test_a_tokenizer_that_keeps_case_is_not_taken_for_an_uncased_one():
+    cased = Tokenizer.from_file(vocabulary())
+    cased.normalizer = None
+    with pytest.raises(ValueError, match="lower-case"):
+        tokenizing.UncasedWordEncoder(cased.to_str())
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_used_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         tokenizing.WordEncoder(Tokenizer.from_file(vocabulary("byte_bpe_50k.json")).to_str())
