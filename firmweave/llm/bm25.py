@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 from firmweave.llm.batches import offsets_of, owners, ranges
@@ -12,6 +14,34 @@ ENTRIES_PER_BLOCK = 16
 _QUERIES_PER_STEP = 2_048
 # Sums of the same impacts in different orders differ by less than this.
 _ROUNDING = 1e-9
+_SKIP_BITS = 20
+# A cursor is the entry it stands at, followed by the place of its posting in so many bits.
+_PLACE_BITS = 32
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
+
+
+class _SortedMap:
+    """Values under rising integer keys. Skip pointers settle most searches in one step, and bisection the rest."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self._values = keys, values
+        self._shift = max(0, int(keys[-1]).bit_length() - _SKIP_BITS)
+
+    @cached_property
+    def _skips(self) -> np.ndarray:
+        return offsets_of(np.bincount(self.keys >> self._shift))
+
+    def seek(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of the first key from each wanted one on."""
+        places = self._skips[wanted >> self._shift]
+        short = np.flatnonzero(self.keys[places] < wanted)
+        places[short] = np.searchsorted(self.keys, wanted[short])
+        return places
+
+    def get(self, wanted: np.ndarray) -> np.ndarray:
+        """Each wanted key's value, or 0."""
+        places = self.seek(wanted)
+        return self._values[places] * (self.keys[places] == wanted)
 
 
 class Bm25Index:
@@ -35,12 +65,15 @@ class Bm25Index:
         # Each list ends in a posting past the last entry, where a finished cursor rests and counts for nothing.
         ends = np.arange(vocabulary) * self._stride + self._entries
         end_places = np.searchsorted(keys, ends)
-        self._keys, self._impact = np.insert(keys, end_places, ends), np.insert(impact, end_places, 0)
-        term, self._entry = np.divmod(self._keys, self._stride)
-        self._first = np.searchsorted(term, np.arange(vocabulary))
-        self._list_max = np.maximum.reduceat(self._impact, self._first)[term] * (self._entry < self._entries)
-        self._blocks, block_starts = np.unique(self._keys // ENTRIES_PER_BLOCK, return_index=True)
-        self._block_max = np.maximum.reduceat(self._impact, block_starts)
+        keys, impact = np.insert(keys, end_places, ends), np.insert(impact, end_places, 0)
+        term, entry = np.divmod(keys, self._stride)
+        self._postings = _SortedMap(keys, impact)
+        self._cursor_at = entry << _PLACE_BITS | np.arange(len(keys))
+        list_starts = np.searchsorted(term, np.arange(vocabulary))
+        self._first = self._cursor_at[list_starts]
+        self._list_max = np.maximum.reduceat(impact, list_starts)[term] * (entry < self._entries)
+        blocks, block_starts = np.unique(keys // ENTRIES_PER_BLOCK, return_index=True)
+        self._block_max = _SortedMap(blocks, np.maximum.reduceat(impact, block_starts))
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """Query, entry and score wherever that reaches a positive `threshold`. Query `queries[i]` has `terms[i]`."""
@@ -54,7 +87,7 @@ class Bm25Index:
         for first in range(0, len(by_size), _QUERIES_PER_STEP):
             step = by_size[first : first + _QUERIES_PER_STEP]
             filled = np.arange(sizes[step[-1]]) < sizes[step, None]
-            cursors = np.full(filled.shape, len(self._keys) - 1)
+            cursors = np.full(filled.shape, self._cursor_at[-1])
             cursors[filled] = self._first[terms[ranges(starts[step], sizes[step])]]
             hits += self._wand(step, cursors, threshold - _ROUNDING)
         return hits
@@ -64,24 +97,25 @@ class Bm25Index:
         hits = []
         while True:
             # The pivot is the first entry at which the lists so far could reach the threshold.
-            ordered = np.sort(self._entry[cursors] << 32 | cursors, axis=1)
-            enough = np.cumsum(self._list_max[ordered & 0xFFFFFFFF], axis=1) >= threshold
+            cursors.sort(axis=1)
+            enough = np.cumsum(self._list_max[cursors & _PLACE_MASK], axis=1) >= threshold
             alive = enough[:, -1]
             if not alive.any():
                 return hits
-            queries, ordered = queries[alive], ordered[alive]
-            at, cursors = ordered >> 32, ordered & 0xFFFFFFFF
+            queries, cursors = queries[alive], cursors[alive]
+            at = cursors >> _PLACE_BITS
             pivot = at[np.arange(len(at)), enough[alive].argmax(axis=1)]
             leading = at <= pivot[:, None]
             row = owners(leading.sum(axis=1))
-            list_start = self._keys[cursors[leading]] - at[leading]
+            moving = cursors[leading]
+            list_start = self._postings.keys[moving & _PLACE_MASK] - (moving >> _PLACE_BITS)
             target = list_start + pivot[row]
 
             # Postings are read only if the blocks around the pivot could reach it too.
-            bound = _values_at(self._blocks, self._block_max, target // ENTRIES_PER_BLOCK)
+            bound = self._block_max.get(target // ENTRIES_PER_BLOCK)
             promising = np.bincount(row, bound) >= threshold
             read = promising[row]
-            score = np.bincount(row[read], _values_at(self._keys, self._impact, target[read]), len(at))
+            score = np.bincount(row[read], self._postings.get(target[read]), len(at))
             found = promising & (score >= threshold)
             hits += zip(queries[found].tolist(), pivot[found].tolist(), score[found].tolist())
 
@@ -89,9 +123,4 @@ class Bm25Index:
             block_end = (pivot // ENTRIES_PER_BLOCK + 1) * ENTRIES_PER_BLOCK
             next_list = at.min(axis=1, where=~leading, initial=self._entries)
             onward = np.where(promising, pivot + 1, np.minimum(block_end, next_list))
-            cursors[leading] = np.searchsorted(self._keys, list_start + onward[row])
-
-
-def _values_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    places = np.searchsorted(keys, wanted)
-    return np.where(keys[places] == wanted, values[places], 0)
+            cursors[leading] = self._cursor_at[self._postings.seek(list_start + onward[row])]

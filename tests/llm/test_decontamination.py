@@ -20,8 +20,10 @@ ITEMS = [
 ]
 
 
+@pytest.mark.parametrize("skip_bits", [6, 20])
 @pytest.mark.parametrize(("entries", "threshold"), [(1, 0.1), (64, 0.3), (300, 0.15), (300, 1.0)])
-def test_block_max_wand_equals_scoring_every_entry(entries, threshold):
+def test_block_max_wand_equals_scoring_every_entry(monkeypatch, entries, threshold, skip_bits):
+    monkeypatch.setattr(bm25, "_SKIP_BITS", skip_bits)
     random = np.random.default_rng(entries)
     lengths = random.integers(1, 25, entries)
     _, terms = np.unique(random.zipf(1.3, lengths.sum()) % 400, return_inverse=True)
