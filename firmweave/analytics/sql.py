@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from firmweave.functions import sql
 from firmweave.functions.sql import fold, query, union_all
-from firmweave.matching.sql import EXACT_RULES
-from firmweave.matching.sql import LOCATED
+from firmweave.matching.sql import EXACT_RULES, LOCATED
 from firmweave.plans.sql import CLEAN, COVERAGE_COUNTS, MASTER
 
 COVERAGE_BY_AREA = f"""
