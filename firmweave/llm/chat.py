@@ -124,7 +124,8 @@ def _segment(turns: DataFrame, budget: Budget) -> DataFrame:
     long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > size))
     whole = turns.withColumns({"segment": F.lit(0).cast("bigint"), "reason": F.lit(_OWN)})
     if long.isEmpty():
-        return whole
+        # Dealt by conversation alone, the windows can be grouped by it later without another shuffle.
+        return whole.repartition("conv_id")
     of_long = lookup(turns, long, "conv_id", "inner", null_safe=True)
     numbered = number_rows(of_long, ["conv_id"], ["unnumbered", "turn", "role", "text"], "number")
     last_needed = f"if(number = 1 AND role = 'system', count, least(count, number + {budget.history_turns}))"
