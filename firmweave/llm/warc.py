@@ -33,6 +33,8 @@ from firmweave.sources.scratch import materialize, scratch_scope
 # Reading through a gap up to this size costs less than another request. No request is much larger than the second.
 MAX_GAP_BYTES = 64 << 10
 MAX_READ_BYTES = 8 << 20
+# A reading task fetches and unpacks about so many bytes.
+BYTES_PER_TASK = 64 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEADERS_END = b"\r\n\r\n"
 
@@ -122,8 +124,10 @@ class Archive:
         responses = index.where("record_type = 'response'").groupBy("page_id", "payload_digest")
         originals = responses.agg(F.min(place).alias("original"))
         resolved = lookup(chosen, originals, {"refers_to": "page_id", "payload_digest": "payload_digest"})
+        # Left to itself, Spark would size the tasks by the index rows, which are far smaller than their records.
+        tasks = 1 + (chosen.selectExpr("sum(length + payload_bytes)").first()[0] or 0) // BYTES_PER_TASK
         # Neighbouring records meet in one task, and a large file is shared by many.
-        wanted = resolved.repartition("file", F.expr(f"offset DIV {MAX_READ_BYTES // 8}"))
+        wanted = resolved.repartition(tasks, "file", F.expr(f"offset DIV {MAX_READ_BYTES // 8}"))
         return (
             wanted.sortWithinPartitions("file", "offset")
             .select("url", "payload_bytes", place.alias("own"), F.coalesce("original", place).alias("original"))
