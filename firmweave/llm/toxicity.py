@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,10 @@ BLANK_SUBWORDS = 500
 _HASH_BITS = 22
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # In the counts by label, this stands for all words together.
-_ALL_WORDS = -1
+_ALL_WORDS = 1 << _HASH_BITS
+# The subwords of a step take some sixty times the memory of its text.
+_TEXT_BYTES_PER_STEP = 256 << 10
+_COUNTS_PER_BATCH = 1 << 18
 _BAG = pa.list_(pa.struct({"slot": pa.int32(), "share": pa.float32()}))
 
 
@@ -50,11 +54,32 @@ class Training:
     weight_decay: float = 1e-7
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The hashes of the subwords that have an embedding. A hash's place among them is its slot."""
+
+    hashes: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def __getstate__(self) -> dict:
+        """The table of slots is far larger than the hashes, so each task builds its own."""
+        return {"hashes": self.hashes}
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """The slot of every possible hash, or -1."""
+        slots = np.full(1 << _HASH_BITS, -1, np.min_scalar_type(-1 - len(self)))
+        slots[self.hashes] = np.arange(len(self))
+        return slots
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row `i` of `embeddings` belongs to the subwords that hash to `subwords[i]`."""
+    """Row `i` of `embeddings` belongs to slot `i` of `subwords`."""
 
-    subwords: np.ndarray
+    subwords: Vocabulary
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
@@ -66,7 +91,7 @@ class ToxicityModel:
 
     def score(self, text: str = "text") -> Column:
         """How likely the whole text is to be toxic. One without words, or null, scores as the bias alone does."""
-        return over_texts(self.probabilities, pa.float64(), text)
+        return over_texts(self.probabilities, pa.float64(), text, _TEXT_BYTES_PER_STEP)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text: str = "text") -> DataFrame:
@@ -99,7 +124,8 @@ def train_classifier(
             entries = pa.StructArray.from_arrays([slot.astype(np.int32), share.astype(np.float32)], ["slot", "share"])
             return as_lists(entries, np.bincount(owner, minlength=len(texts)))
 
-        table = examples.select("digest", "label", over_texts(bags, _BAG, "text").alias("bag")).toArrow()
+        bag = over_texts(bags, _BAG, "text", _TEXT_BYTES_PER_STEP)
+        table = examples.select("digest", "label", bag.alias("bag")).toArrow()
     ordered = table.sort_by([("digest", "ascending"), ("label", "ascending")])
     return _fit(ordered["bag"].combine_chunks(), ordered["label"].to_numpy(), subwords, evidence, training)
 
@@ -116,7 +142,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, key: str, tex
     return examples.select(F.col("label").cast("int"), "text").distinct().withColumn("digest", F.xxhash64("text"))
 
 
-def _telling_subwords(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+def _telling_subwords(examples: DataFrame, training: Training) -> tuple[Vocabulary, np.ndarray]:
     """The subwords to embed, and for each a lower confidence bound on the size of its log rate ratio."""
     counts = materialize(
         examples.mapInArrow(_count_subwords, "subword int, clean bigint, toxic bigint")
@@ -127,30 +153,34 @@ def _telling_subwords(examples: DataFrame, training: Training) -> tuple[np.ndarr
     log_ratio = F.log(F.col("toxic") / F.col("clean") * (totals.clean / totals.toxic if totals else 1.0))
     chosen = (
         counts.select("subword", (F.abs(log_ratio) - F.expr("2 * sqrt(1 / toxic + 1 / clean)")).alias("evidence"))
-        .where(F.exp("evidence") > training.min_rate_ratio)
+        .where((F.col("subword") != _ALL_WORDS) & (F.exp("evidence") > training.min_rate_ratio))
         .orderBy(F.desc("evidence"), "subword")
         .limit(training.vocabulary)
         .toArrow()
     )
-    return chosen["subword"].to_numpy(), chosen["evidence"].to_numpy()
+    return Vocabulary(chosen["subword"].to_numpy()), chosen["evidence"].to_numpy()
 
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A word counts once for each text that has it, so that one repetitive text can't make it telling."""
+    """A word counts once for each text that has it, so that one repetitive text can't make it telling.
+
+    A task adds up its counts in one table of fixed size, and returns each subword once.
+    """
+    totals = np.zeros((2, _ALL_WORDS + 1), np.int64)
     for batch in batches:
         for label in (0, 1):
-            for texts in text_steps(batch["text"].filter(pc.equal(batch["label"], label))):
+            for texts in text_steps(batch["text"].filter(pc.equal(batch["label"], label)), _TEXT_BYTES_PER_STEP):
                 words = plain_words(texts)
                 distinct = words.spellings.dictionary_encode()
                 spellings = len(distinct.dictionary)
                 pairs = np.sort(owners(words.counts) * spellings + distinct.indices.to_numpy()[words.codes])
                 uses = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % spellings, minlength=spellings)
                 word, subword = _subwords(distinct.dictionary)
-                totals = np.bincount(subword, uses[word])
-                seen = np.flatnonzero(totals)
-                counts = np.append(totals[seen], uses.sum()).astype(np.int64)
-                columns = [np.append(seen, _ALL_WORDS).astype(np.int32), counts * (1 - label), counts * label]
-                yield pa.record_batch(columns, names=["subword", "clean", "toxic"])
+                np.add.at(totals[label], subword, uses[word])
+                totals[label, _ALL_WORDS] += uses.sum()
+    seen = np.flatnonzero(totals.any(axis=0))
+    counts = pa.table([seen.astype(np.int32), *(row[seen] for row in totals)], names=["subword", "clean", "toxic"])
+    yield from counts.to_batches(_COUNTS_PER_BATCH)
 
 
 def _subwords(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -171,14 +201,12 @@ def _subwords(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(words), (np.concatenate(hashes) >> (64 - _HASH_BITS)).view(np.int64)
 
 
-def _bags(words: Words, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place in `subwords`, and that subword's share of all the text's subwords; ordered by text."""
-    slot_of = np.zeros(1 << _HASH_BITS, np.int32)
-    slot_of[subwords] = np.arange(1, len(subwords) + 1)
+def _bags(words: Words, subwords: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, slot, and that subword's share of all the text's subwords; ordered by text."""
     word, subword = _subwords(words.spellings)
     totals = row_sums(np.bincount(word)[words.codes], words.counts) + BLANK_SUBWORDS
 
-    slot = slot_of[subword] - 1
+    slot = subwords.slots[subword]
     word, slot = word[slot >= 0], slot[slot >= 0]
     embedded = np.bincount(word, minlength=len(words.spellings))
     used = slot[np.argsort(word, kind="stable")][ranges(offsets_of(embedded)[words.codes], embedded[words.codes])]
@@ -189,7 +217,7 @@ def _bags(words: Words, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _fit(
-    bags: pa.ListArray, labels: np.ndarray, subwords: np.ndarray, evidence: np.ndarray, training: Training
+    bags: pa.ListArray, labels: np.ndarray, subwords: Vocabulary, evidence: np.ndarray, training: Training
 ) -> ToxicityModel:
     """Adam on the cross-entropy, with both labels weighing the same. Surer subwords take longer steps."""
     text = owners(bags.value_lengths().to_numpy())

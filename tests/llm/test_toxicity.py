@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pickle
 import zlib
 
 import numpy as np
@@ -42,6 +43,18 @@ def test_the_end_of_a_very_long_text_counts(model):
     assert clean < 0.3 and toxic > 0.7
 
 
+def test_a_score_does_not_depend_on_the_texts_around_it(spark, model):
+    rows = [(n, prose(n, 4_000) + f" {INSULTS[0]}" * n) for n in range(40)]
+    together = dict(documents(spark, rows).coalesce(1).select("doc_id", model.score()).collect())
+    assert together == {key: model.probabilities(pa.array([text]))[0].as_py() for key, text in rows}
+
+
+def test_a_model_that_has_been_used_is_still_small_to_send(model):
+    texts = pa.array([prose(1, 20), INSULTS[0]])
+    expected, sent = model.probabilities(texts), pickle.dumps(model)
+    assert len(sent) < 1 << 20 and pickle.loads(sent).probabilities(texts) == expected
+
+
 def test_odd_rows_stay_and_toxic_ones_go(spark, model):
     docs = documents(spark, [*odd_documents(), (None, INSULTS[0]), (5_000, INSULTS[1]), (5_000, INSULTS[1])])
     kept = dicts(toxicity.drop_toxic(docs, model, 0.7))
