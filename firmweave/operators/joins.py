@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from firmweave.operators.merge import spare_name
-from firmweave.sources.scratch import materialize
+from firmweave.operators.merge import spare_name, union_all
+from firmweave.sources.scratch import freeing_shuffles, materialize
 
 Keys = str | Sequence[str] | Mapping[str, str]
 
@@ -22,6 +22,7 @@ Keys = str | Sequence[str] | Mapping[str, str]
 ROWS_PER_SLICE = 4_000
 # Fewer hot keys than this are held in the plan itself, which saves writing them out.
 _LISTED_HOT_KEYS = 1_000
+_ON_BOTH_SIDES = "_left_slices > 0 AND _right_slices > 0"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", null_safe: bool = False) -> DataFrame:
@@ -63,7 +64,7 @@ def flag_matching(rows: DataFrame, other: DataFrame, on: Keys, out: str) -> Data
 def link(
     left: DataFrame, right: DataFrame, on: Keys, how: str = "left", rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """Left or inner join that keeps every match, where either side may have hot keys.
+    """Left, inner or full join that keeps every match, where either side may have hot keys.
 
     Adaptive execution goes by input bytes, so it doesn't see that a small partition will multiply.
     Here both sides' keys are counted first. The pairs of a key with many rows or a large product
@@ -74,21 +75,19 @@ def link(
 
 
 def prepare_link(
-    expected: DataFrame,
-    right: DataFrame,
-    on: Keys,
-    how: str = "left",
-    rows_per_slice: int = ROWS_PER_SLICE,
-    weight: str = "1",
+    expected: DataFrame, right: DataFrame, on: Keys, how: str = "left", rows_per_slice: int = ROWS_PER_SLICE
 ) -> Callable[[DataFrame], DataFrame]:
-    """`link` for a left side that is costly to count: each `expected` row stands for `weight` of its rows.
+    """`link` for a left side that is costly to count, by the keys of `expected` rows, which include all of its own.
 
     The counts decide only where rows meet, never which do.
     """
     pairs = _key_pairs(on)
-    weighted = expected.select(*pairs, F.expr(weight), F.lit(0)), right.select(*pairs.values(), F.lit(0), F.lit(1))
+    weighted = expected.select(*pairs, F.lit(1), F.lit(0)), right.select(*pairs.values(), F.lit(0), F.lit(1))
     grids = _grids(weighted[0].union(weighted[1]), rows_per_slice)
-    first_few = grids.limit(_LISTED_HOT_KEYS).toArrow()
+    if how != "full":
+        grids = grids.where(_ON_BOTH_SIDES)
+    with freeing_shuffles(grids.sparkSession):
+        first_few = grids.limit(_LISTED_HOT_KEYS).toArrow()
     if len(first_few) == _LISTED_HOT_KEYS:
         hot = materialize(grids)
     else:
@@ -102,20 +101,30 @@ def _join_in_grids(
     left_keys, right_keys = list(pairs), _private_names(left, pairs)
     right = _with_keys_named(right, pairs, right_keys)
     same_key = _all_equal(left_keys, right_keys)
+    # Adaptive execution can't split a full join, so crowds of rows that match nothing go around it.
+    unmatched = []
+    if how == "full":
+        left_keyed, right_keyed = _none_null(left_keys), _none_null(right_keys)
+        unmatched = [left.where(f"NOT ({left_keyed})"), right.where(f"NOT ({right_keyed})")]
+        left, right = left.where(left_keyed), right.where(right_keyed)
     if hot is None:
-        return left.join(right, F.expr(same_key), how).drop(*right_keys)
+        return union_all([left.join(right, F.expr(same_key), how), *unmatched]).drop(*right_keys)
 
     left_on, right_on = (dict(zip(keys, hot.columns)) for keys in (left_keys, right_keys))
     ordinary = lookup(left, hot, left_on, "left_anti").join(
         lookup(right, hot, right_on, "left_anti"), F.expr(same_key), how
     )
+    if how == "full":
+        unmatched.append(lookup(left, hot.where("_right_slices = 0"), left_on, "left_semi"))
+        unmatched.append(lookup(right, hot.where("_left_slices = 0"), right_on, "left_semi"))
+        hot = hot.where(_ON_BOTH_SIDES)
     in_cells = _deal_into_cells(left, hot, left_on, "left").join(
         _deal_into_cells(right, hot, right_on, "right").hint("merge"),
         F.expr(f"{same_key} AND _left_cell = _right_cell"),
     )
     for side in ("left", "right"):
         in_cells = in_cells.withColumn("_copy", F.explode(F.sequence(F.lit(1), f"_{side}_copies")))
-    return ordinary.unionByName(in_cells.select(*ordinary.columns)).drop(*right_keys)
+    return union_all([ordinary, in_cells.select(*ordinary.columns), *unmatched]).drop(*right_keys)
 
 
 def _grids(weighted: DataFrame, rows_per_slice: int) -> DataFrame:
@@ -125,13 +134,13 @@ def _grids(weighted: DataFrame, rows_per_slice: int) -> DataFrame:
     """
     keys, sides = [f"_hot_{number}" for number in range(len(weighted.columns) - 2)], ["on_left", "on_right"]
     counts = weighted.toDF(*keys, *sides).groupBy(*keys).agg(*(F.sum(side).alias(side) for side in sides))
-    grids = counts.where(" AND ".join(["on_left > 0 AND on_right > 0", *(f"{key} IS NOT NULL" for key in keys)]))
+    grids = counts.where(_none_null(keys))
     # A cell is square unless one side has too few rows; then the other side's slices are so much longer.
     square = max(1, rows_per_slice // 8)
     for side, other in (("left", "right"), ("right", "left")):
         rows = f"least({rows_per_slice}, {square**2} DIV least({square}, greatest(on_{other}, 1)))"
         grids = grids.selectExpr("*", f"{rows} AS _{side}_rows", f"ceil(on_{side} / {rows}) AS _{side}_slices")
-    return grids.where("_left_slices * _right_slices > 1").drop("on_left", "on_right")
+    return grids.where("greatest(_left_slices, _right_slices) > 1").drop("on_left", "on_right")
 
 
 def _deal_into_cells(rows: DataFrame, hot: DataFrame, on: Keys, side: str) -> DataFrame:
@@ -174,5 +183,9 @@ def _distinct_keys(frame: DataFrame, on: Keys) -> DataFrame:
     return frame.select(*_key_pairs(on).values()).distinct()
 
 
+def _none_null(keys: Sequence[str]) -> str:
+    return " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+
+
 def _all_equal(left: Sequence[str], right: Sequence[str], null_safe: bool = False) -> str:
     return " AND ".join(f"`{a}` {'<=>' if null_safe else '='} `{b}`" for a, b in zip(left, right))

@@ -14,6 +14,11 @@ def prefixed(frame: DataFrame, prefix: str, columns: Iterable[str]) -> DataFrame
     return frame.selectExpr(*(f"`{name}` AS `{prefix}_{name}`" for name in columns))
 
 
+def blanked(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Set these columns to null. The schema stays, but their values are neither read nor shuffled."""
+    return frame.withColumns({name: F.lit(None).cast(frame.schema[name].dataType) for name in columns})
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that the frame doesn't use."""
     taken = {column.lower() for column in frame.columns}

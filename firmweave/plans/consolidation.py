@@ -11,32 +11,38 @@ Names never decide a match, nothing is deduplicated, and a null key matches noth
 
 While rows are linked, each partner's columns carry its role as a prefix: `delivery_`, `registry_`,
 `near_` (the listing at the coordinates), `fallback_` (the one at the address) and `places_`.
+`<role>_found` says that there is such a partner. Its surrogate key is computed only after the joins,
+because digests don't compress and would be a fifth of every shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.concurrency import run_each
-from firmweave.feeds import DELIVERY, PLACES, REGISTRY, Feed, FeedFrames
+from firmweave.feeds import DELIVERY, FEEDS, PLACES, REGISTRY, Feed, FeedFrames
+from firmweave.functions.identifiers import surrogate_key
 from firmweave.functions.text import fold
-from firmweave.operators.joins import drop_matching, keep_matching, link, lookup, prepare_link
+from firmweave.operators.joins import drop_matching, keep_matching, link, lookup
 from firmweave.operators.merge import (
     apply_survivorship,
+    blanked,
     distinct_keys,
     filter_linked,
     first_non_null,
     flag_matched,
     prefixed,
+    union_all,
     union_tagged,
 )
 from firmweave.operators.ranking import best_per_key, nulls_last
 from firmweave.plans.bronze import ORIGIN
-from firmweave.sources.scratch import materialize
+from firmweave.plans.silver import CLEAN_COLUMNS, surrogate_column
+from firmweave.sources.scratch import materialize, materialize_alone, supersede
 
 Priorities = Mapping[str, Sequence[str]]
 
@@ -60,16 +66,20 @@ TALLY_COLUMNS = (
     WEIGHT,
 )
 
-# The cleaned columns that each feed brings to a business.
-_SHARED = ("name", "street_name", "street_number", "district", "city", "state")
+# The cleaned columns that each feed brings to a business. Rows compress best with those of one width in front.
+_SHARED = ("state", "city", "district", "street_name", "street_number", "name")
 _CONTRIBUTED = {
-    PLACES: (
-        *_SHARED, "sk_google", "cid", "place_type", "zipcode", "rating", "rating_count", "latitude",
-        "longitude", "lat_lon",
-    ),
-    DELIVERY: (*_SHARED, "sk_ifood", "slug", "category", "cnpj", "zipcode", "latitude", "longitude", "lat_lon"),
-    REGISTRY: (*_SHARED, "sk_rfb", "cnpj", "real_name", "cep", "cnae_principal", "status"),
+    PLACES: ("rating", "rating_count", "latitude", "longitude", "lat_lon", "cid", "zipcode", *_SHARED, "place_type"),
+    DELIVERY: ("latitude", "longitude", "lat_lon", "cnpj", "zipcode", *_SHARED, "category", "slug"),
+    REGISTRY: ("cnpj", "status", "cnae_principal", "cep", *_SHARED, "real_name"),
 }
+# Those that decide who links to whom. City and state break ties between the rows of one listing.
+_LINKING = {
+    PLACES: ("cid", "lat_lon", "street_name", "street_number", "district", "city", "state"),
+    DELIVERY: ("slug", "cnpj", "lat_lon", "street_name", "street_number"),
+    REGISTRY: ("cnpj", "street_name", "street_number", "district"),
+}
+_FEED_OF_ROLE = {**{feed.name: feed for feed in FEEDS}, "near": PLACES, "fallback": PLACES}
 
 # Which column of the fallback listing fills each gap in the listing at the coordinates. Two entries
 # cross fields, as the published master always has; pass another mapping to straighten them.
@@ -166,36 +176,38 @@ NATIONWIDE_KEYS = AddressKeys(
 )
 
 
-def in_role(cleaned: DataFrame, feed: Feed, role: str | None = None) -> DataFrame:
-    return prefixed(cleaned, role or feed.name, _CONTRIBUTED[feed])
+def in_role(cleaned: DataFrame, feed: Feed, role: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    return prefixed(cleaned.withColumn("found", F.lit(True)), role or feed.name, ["found", *keep, *_CONTRIBUTED[feed]])
+
+
+def links_only(feed: Feed, cleaned: DataFrame) -> DataFrame:
+    """Blank what merely describes a record. With the default address keys, businesses keep their keys and sources."""
+    return blanked(cleaned, (name for name in CLEAN_COLUMNS[feed] if name not in _LINKING[feed]))
+
+
+def _with_surrogate_keys(linked: DataFrame) -> DataFrame:
+    digests = {
+        f"{role}_{surrogate_column(feed)}": F.when(F.col(f"{role}_found"), surrogate_key([f"{role}_{feed.key}"]))
+        for role, feed in _FEED_OF_ROLE.items()
+        if f"{role}_found" in linked.columns
+    }
+    return linked.withColumns(digests)
 
 
 def link_by_tax_id(delivery: DataFrame, registry: DataFrame) -> DataFrame:
     """Each storefront with every registration of its tax id, or with none."""
-    registrations = in_role(registry, REGISTRY).withColumn("tax_id", F.col("registry_cnpj"))
-    return link(in_role(delivery, DELIVERY), registrations, {"delivery_cnpj": "tax_id"})
+    return _add_registrations(in_role(delivery, DELIVERY), registry)
 
 
 def link_by_coordinates(storefronts: DataFrame, places: DataFrame) -> DataFrame:
     """Add every listing at the storefront's coordinates, as `near_`."""
-    return _coordinate_link(storefronts, places)(storefronts)
+    return link(storefronts, in_role(places, PLACES, "near"), {"delivery_lat_lon": "near_lat_lon"})
 
 
 def link_by_address(storefronts: DataFrame, places: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """Add every listing at the address of the storefront's registration, as `fallback_`."""
-    addressed = keys.add_to(storefronts, "registry")
-    return _address_link(addressed, places, keys)(addressed)
-
-
-def _coordinate_link(expected: DataFrame, places: DataFrame, weight: str = "1") -> Callable[[DataFrame], DataFrame]:
-    return prepare_link(expected, in_role(places, PLACES, "near"), {"delivery_lat_lon": "near_lat_lon"}, weight=weight)
-
-
-def _address_link(
-    expected: DataFrame, places: DataFrame, keys: AddressKeys, weight: str = "1"
-) -> Callable[[DataFrame], DataFrame]:
     listings = keys.add_to(in_role(places, PLACES, "fallback"), "fallback")
-    return prepare_link(expected, listings, keys.between("registry", "fallback"), weight=weight)
+    return link(keys.add_to(storefronts, "registry"), listings, keys.between("registry", "fallback"))
 
 
 def link_storefronts(
@@ -203,27 +215,43 @@ def link_storefronts(
 ) -> DataFrame:
     """Every combination of a storefront's partners, its two listings merged field by field.
 
-    How many rows each key brings to the second and third join is worked out from counts, so the
-    joins before them run only once.
+    A partner's address field may be null where the storefront has its own. The first two joins are
+    stored, so that counting and slicing the keys of the next doesn't run them again.
     """
-    storefronts = in_role(feeds.delivery, DELIVERY)
-    registrations = keys.add_to(in_role(feeds.registry, REGISTRY), "registry")
-    at_coordinates = lookup(storefronts, feeds.registry.groupBy("cnpj").count(), {"delivery_cnpj": "cnpj"})
-    with_listings = lookup(feeds.delivery, feeds.places.groupBy("lat_lon").count(), "lat_lon")
-    per_tax_id = with_listings.groupBy("cnpj").agg(F.expr("sum(nvl(count, 1)) AS count"))
-    at_address = lookup(registrations, per_tax_id, {"registry_cnpj": "cnpj"}, "inner")
-    registered, add_near, add_fallback = run_each(
-        storefronts.sparkSession,
-        lambda: link_by_tax_id(feeds.delivery, feeds.registry),
-        lambda: _coordinate_link(at_coordinates, feeds.places, weight="nvl(count, 1)"),
-        lambda: _address_link(at_address, feeds.places, keys, weight="count"),
-    )
-    return merge_listings(add_fallback(keys.add_to(add_near(registered), "registry")), fallback_fields)
+    located = _located_storefronts(feeds, keys, fallback_fields)
+    registered = supersede(located, _without_outranked(_add_registrations(located, feeds.registry), keys))
+    return _add_fallback(registered, feeds.places, keys, fallback_fields)
+
+
+def _located_storefronts(feeds: FeedFrames, keys: AddressKeys, fallback_fields: Mapping[str, str]) -> DataFrame:
+    linked = link_by_coordinates(in_role(feeds.delivery, DELIVERY), feeds.places)
+    unused = (f"near_{name}" for name in _CONTRIBUTED[PLACES] if name not in (PLACES.key, *fallback_fields))
+    return materialize(_without_outranked(linked.drop("delivery_lat_lon", *unused), keys))
+
+
+def _add_registrations(storefronts: DataFrame, registry: DataFrame, how: str = "left") -> DataFrame:
+    registrations = in_role(filter_linked(registry, "cnpj"), REGISTRY).withColumn("tax_id", F.col("registry_cnpj"))
+    return link(storefronts, registrations, {"delivery_cnpj": "tax_id"}, how)
+
+
+def _add_fallback(
+    storefronts: DataFrame, places: DataFrame, keys: AddressKeys, fallback_fields: Mapping[str, str]
+) -> DataFrame:
+    addressed = link_by_address(storefronts.where("registry_found"), places, keys)
+    return merge_listings(union_all([addressed, storefronts.where("registry_found IS NULL")]), fallback_fields)
+
+
+def _without_outranked(linked: DataFrame, keys: AddressKeys) -> DataFrame:
+    """Blank each address field of a partner that loses to the storefront's own and that no later join needs."""
+    spare = set(linked.columns) - {f"registry_{name}" for name in keys.columns}
+    offers = (PRIORITIES[DELIVERY][field] for field in ADDRESS_FIELDS)
+    rivals = ((other.replace("places_", "near_"), own) for own, *others in offers for other in others)
+    return linked.withColumns({name: F.when(F.isnull(own), F.col(name)) for name, own in rivals if name in spare})
 
 
 def merge_listings(linked: DataFrame, fallback_fields: Mapping[str, str] = FALLBACK_FIELDS) -> DataFrame:
     listing = {f"places_{name}": [f"near_{name}", f"fallback_{other}"] for name, other in fallback_fields.items()}
-    return apply_survivorship(linked, listing)
+    return apply_survivorship(_with_surrogate_keys(linked), listing)
 
 
 def claimed_by_coordinates(places: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -244,36 +272,56 @@ def claimed_cids(places: DataFrame, delivery: DataFrame, keys: AddressKeys = STR
 
 def unclaimed_places(places: DataFrame, delivery: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """All rows of the listings that no storefront claims. Rows without a cid are left out."""
-    return drop_matching(filter_linked(places, "cid"), claimed_cids(places, delivery, keys), "cid")
+    return _unclaimed_rows(places, delivery, keys).drop("is_repeated")
+
+
+def _unclaimed_rows(places: DataFrame, delivery: DataFrame, keys: AddressKeys) -> DataFrame:
+    """The same join that drops the claimed listings marks as `is_repeated` those with several rows."""
+    listed = filter_linked(places, "cid")
+    mentions = union_all([listed.select("cid"), claimed_cids(places, delivery, keys).withColumn("claim", F.lit(True))])
+    standing = mentions.groupBy("cid").agg(F.expr("count(*) > 1 AS is_repeated"), F.max("claim").alias("is_claimed"))
+    return lookup(listed, standing.where("is_repeated"), "cid").where("is_claimed IS NULL").drop("is_claimed")
 
 
 def link_by_address_district(
-    places: DataFrame, registry: DataFrame, keys: AddressKeys = STREET_KEYS, lowest_only: bool = False
+    places: DataFrame,
+    registry: DataFrame,
+    keys: AddressKeys = STREET_KEYS,
+    lowest_only: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each listing with the registrations at its address and district, or with none.
 
     With `lowest_only`, each address is first reduced to the one registration that can win, so a
-    virtual office with millions of registrations joins as a single row.
+    virtual office with millions of registrations joins as a single row. It brings only the columns
+    that a listing's business takes. The listing's columns in `keep` pass through, with its prefix.
     """
     keys = keys.with_district()
-    listings = keys.add_to(in_role(places, PLACES), "places")
+    listings = keys.add_to(in_role(places, PLACES, keep=keep), "places")
     registrations = keys.add_to(in_role(registry, REGISTRY), "registry")
     if not lowest_only:
         return link(listings, registrations, keys.between("places", "registry"))
     lowest = best_per_key(registrations, keys.names("registry"), lowest_tax_id_first(_OWNED_BY_REGISTRY))
-    return lookup(listings, lowest, keys.between("places", "registry"))
+    # Both sides have each address once and are already partitioned by it, so this join shuffles nothing.
+    listed = listings.select(*keys.names("places")).distinct().toDF(*keys.names("registry"))
+    taken = {"registry_found", *keys.names("registry"), *(name for name, *_ in PRIORITIES[PLACES].values())}
+    offered = lowest.join(listed, listed.columns).select(*(name for name in lowest.columns if name in taken))
+    return lookup(listings, materialize(offered), keys.between("places", "registry"))
 
 
 def lowest_tax_id_first(fields: Priorities) -> list[Column]:
     """Ties go to the least published row, its columns in alphabetical order, so reruns agree."""
-    return nulls_last(*dict.fromkeys(["registry_cnpj", *(fields[name][0] for name in sorted(fields))]))
+    published = (fields[name][0] for name in sorted(fields) if name in ATTRIBUTES)
+    return nulls_last(*dict.fromkeys(["registry_cnpj", *published, "registry_found"]))
 
 
 def link_unclaimed_places(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """One row for each unclaimed listing, with the lowest tax id at any of its addresses."""
-    unclaimed = unclaimed_places(feeds.places, feeds.delivery, keys)
-    candidates = link_by_address_district(unclaimed, feeds.registry, keys, lowest_only=True)
-    return best_per_key(candidates, ["places_cid"], lowest_tax_id_first(PRIORITIES[PLACES]))
+    rows = _unclaimed_rows(feeds.places.select(*_CONTRIBUTED[PLACES]), feeds.delivery, keys)
+    unclaimed = materialize(blanked(rows, ["lat_lon"]))
+    candidates = link_by_address_district(unclaimed, feeds.registry, keys, lowest_only=True, keep=["is_repeated"])
+    best = best_per_key(candidates.where("places_is_repeated"), ["places_cid"], lowest_tax_id_first(PRIORITIES[PLACES]))
+    return candidates.where("places_is_repeated IS NULL").unionByName(best).drop("places_is_repeated")
 
 
 def unclaimed_registry(registry: DataFrame, delivery: DataFrame, from_places: DataFrame) -> DataFrame:
@@ -291,7 +339,7 @@ def to_entities(linked: DataFrame, origin: Feed) -> DataFrame:
     absent = {name: "double(NULL)" if name in _NUMERIC_ATTRIBUTES else "string(NULL)" for name in ENTITY_COLUMNS}
     chosen = {name: first_non_null(candidates) for name, candidates in PRIORITIES[origin].items()}
     fields = {**absent, **chosen, "has_rfb": "has_rfb"}
-    flagged = flag_matched(linked, "registry_cnpj", "has_rfb")
+    flagged = flag_matched(_with_surrogate_keys(linked), "registry_cnpj", "has_rfb")
     return flagged.selectExpr(*(f"{value} AS {name}" for name, value in fields.items()))
 
 
@@ -316,7 +364,7 @@ def stack_entities(parts: Mapping[Feed, DataFrame], columns: Sequence[str] = ENT
 def tally_storefronts(feeds: FeedFrames) -> DataFrame:
     """How many businesses each storefront row makes with a listing and without, from counts of its partners.
 
-    `sk_google` and `sk_rfb` only say that there are such partners, not which.
+    The surrogate keys only say that there are such records, not which.
     """
     address = STREET_KEYS.columns
     near = feeds.places.groupBy("lat_lon").agg(F.count("*").alias("near"))
@@ -328,7 +376,7 @@ def tally_storefronts(feeds: FeedFrames) -> DataFrame:
         feeds.delivery.transform(lookup, by_tax_id, "cnpj")
         .transform(lookup, near, "lat_lon")
         .selectExpr(
-            "sk_ifood",
+            "'some' AS sk_ifood",
             "slug AS ifood_slug",
             "cnpj AS rfb_document_number",
             "latitude",
@@ -342,23 +390,32 @@ def tally_storefronts(feeds: FeedFrames) -> DataFrame:
 
 def tally(feeds: FeedFrames) -> DataFrame:
     """The cascade's businesses for counting: a storefront's combinations of partners are multiplied, not listed."""
-    from_places = materialize(place_entities(feeds).select(*(name for name in TALLY_COLUMNS if name != WEIGHT)))
+    unweighted = [name for name in TALLY_COLUMNS if name != WEIGHT]
+    from_places = materialize_alone(lambda: place_entities(feeds.map(links_only)).select(*unweighted))
     parts = {DELIVERY: tally_storefronts(feeds), PLACES: from_places, REGISTRY: registry_entities(feeds, from_places)}
     return stack_entities(parts, TALLY_COLUMNS)
 
 
 def consolidate(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS, up_to: Feed = REGISTRY) -> DataFrame:
     """Run the cascade over cleaned feeds. Stopping at the step of `up_to` still gives every row with its key."""
-
-    def from_storefronts() -> dict[Feed, DataFrame]:
-        return {DELIVERY: delivery_entities(feeds, keys)}
-
-    def from_the_rest() -> dict[Feed, DataFrame]:
-        if up_to is not REGISTRY:
-            return {PLACES: place_entities(feeds, keys)} if up_to is PLACES else {}
-        # Step 2 is both a part of the result and an input of step 3.
-        from_places = materialize(place_entities(feeds, keys))
-        return {PLACES: from_places, REGISTRY: registry_entities(feeds, from_places)}
-
-    first, rest = run_each(feeds.places.sparkSession, from_storefronts, from_the_rest)
-    return stack_entities(first | rest)
+    spark = feeds.places.sparkSession
+    if up_to is DELIVERY:
+        return stack_entities({DELIVERY: delivery_entities(feeds, keys)})
+    if up_to is PLACES:
+        first, second = run_each(spark, lambda: delivery_entities(feeds, keys), lambda: place_entities(feeds, keys))
+        return stack_entities({DELIVERY: first, PLACES: second})
+
+    # Step 2 is both a part of the result and an input of step 3.
+    located, from_places = run_each(
+        spark,
+        lambda: _located_storefronts(feeds, keys, FALLBACK_FIELDS),
+        lambda: materialize_alone(lambda: place_entities(feeds, keys)),
+    )
+    # Steps 1 and 3 share one shuffle of the registry: what a full join to all taken tax ids leaves alone is left over.
+    taken = distinct_keys("delivery_cnpj", from_places.selectExpr("rfb_document_number AS delivery_cnpj"))
+    linked = _add_registrations(union_all([located, taken]), feeds.registry, "full")
+    is_left_over = "registry_found AND delivery_cnpj IS NULL"
+    registered = supersede(located, _without_outranked(linked.where(f"delivery_found OR ({is_left_over})"), keys))
+    storefronts = _add_fallback(registered.where("delivery_found"), feeds.places, keys, FALLBACK_FIELDS)
+    from_registry = to_entities(registered.where(is_left_over), REGISTRY)
+    return stack_entities({DELIVERY: to_entities(storefronts, DELIVERY), PLACES: from_places, REGISTRY: from_registry})

@@ -125,5 +125,6 @@ def _publish_cleaned(spark: SparkSession, data_dir: str, feed: Feed, warehouse_d
 
 
 def _publish_crosswalk(spark: SparkSession, data_dir: str, feed: Feed, warehouse_dir: str | None) -> DataFrame:
-    crosswalk = gold.crosswalk(consolidation.consolidate(read_clean_feeds(spark, data_dir), up_to=feed), feed)
+    feeds = read_clean_feeds(spark, data_dir).map(consolidation.links_only)
+    crosswalk = gold.crosswalk(consolidation.consolidate(feeds, up_to=feed), feed)
     return Warehouse(spark, warehouse_dir).publish_table(crosswalk, *models.CROSSWALKS[feed])

@@ -5,15 +5,20 @@ from __future__ import annotations
 import random
 import time
 from contextlib import suppress
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from firmweave.changes import snapshots
 from firmweave.concurrency import run_each
+from firmweave.operators import joins
+from firmweave.plans import gold
 from firmweave.sources import scratch
 from firmweave.sources.literals import literal_frame
 from firmweave.sources.warehouse import Warehouse
+from tests.odd_tables import write_tables
+from tests.support import assert_same_rows
 
 TEXTS = [random.Random(number).randbytes(1_000).hex().upper() for number in range(400)]
 TEXT_BYTES = sum(map(len, TEXTS))
@@ -70,3 +75,37 @@ def test_masters_are_compared_without_shuffling_their_texts(spark, times_shuffle
     new = literal_frame(spark, [*same, same[0], ("moved", None, "A", 1.0), ("zero", None, None, -0.0)], schema)
     assert snapshots.master_diff(old, new).collect() == [("moved", "changed", 1, 1)]
     assert times_shuffled() < 0.2
+
+
+@pytest.fixture(scope="module")
+def wordy_registry(tmp_path_factory) -> str:
+    """Registrations with long legal names. A storefront takes the first, a listing the second, and the third goes."""
+    street, when = {"logradouro": "RUA ALFA", "bairro": "CENTRO", "municipio": "BETA"}, datetime(2026, 1, 5, tzinfo=UTC)
+    shop = {"name": "Bar Sol", "street_name": "Rua Alfa", "district": "Centro", "city": "Beta", "longitude": "-50"}
+    rows = {
+        "raw_registry": [
+            {"cnpj": str(number), "numero": str(number), "razao_social": text, **street}
+            for number, text in enumerate(TEXTS, start=1)
+        ],
+        "raw_delivery": [{"slug": "bar", "cnpj": "1", "street_number": "1", "latitude": "-20", **shop}],
+        "raw_places": [{"cid": "2", "street_number": "2", "latitude": "-20.0001", **shop}],
+        "registry_changes": [{"change_id": 1, "op": "delete", "changed_at": when, "received_at": when, "cnpj": "3"}],
+    }
+    return str(write_tables(tmp_path_factory.mktemp("wordy"), rows))
+
+
+def test_the_cascade_shuffles_the_registry_twice(spark, wordy_registry, times_shuffled):
+    assert scratch.materialize(gold.read_master(spark, wordy_registry)).count() == len(TEXTS)
+    assert times_shuffled() < 2.5
+
+
+def test_a_full_link_keeps_unmatched_crowds_without_shuffling_them(spark, times_shuffled):
+    left = [(key, text) for key in ("left only", None) for text in TEXTS] + [("one", "a"), ("lone", "a")]
+    right = [(key, text) for key in ("right only", None) for text in TEXTS] + [("one", "b"), ("single", "b")]
+    hot = [("hot", str(number)) for number in range(9)]
+    frames = (literal_frame(spark, rows + hot, f"k string, {name} string") for name, rows in zip("xy", (left, right)))
+    expected = [(key, x, "b" if key == "one" else None) for key, x in left]
+    expected += [(None, None, y) for key, y in right if key != "one"] + [(*row, y) for row in hot for _, y in hot]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert_same_rows(joins.link(*frames, "k", "full", rows_per_slice=16).collect(), expected)
+    assert times_shuffled() < 0.2
