@@ -7,16 +7,21 @@ import time
 from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from firmweave.changes import snapshots
 from firmweave.concurrency import run_each
-from firmweave.operators import joins
+from firmweave.learning.linkage import candidate_pairs
+from firmweave.matching.comparable import record_profiles
+from firmweave.operators import joins, similarity
 from firmweave.plans import gold
 from firmweave.sources import scratch
 from firmweave.sources.literals import literal_frame
+from firmweave.sources.tables import read_raw_feeds
 from firmweave.sources.warehouse import Warehouse
+from tests import brute_force
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows
 
@@ -109,3 +114,35 @@ def test_a_full_link_keeps_unmatched_crowds_without_shuffling_them(spark, times_
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     assert_same_rows(joins.link(*frames, "k", "full", rows_per_slice=16).collect(), expected)
     assert times_shuffled() < 0.2
+
+
+@pytest.fixture
+def stored_steps(tmp_path, monkeypatch):
+    """The intermediate results that the test has stored and that are still there."""
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    return lambda: set(tmp_path.glob("firmweave-step-*"))
+
+
+def test_proposing_candidates_leaves_only_the_pairs(spark, wordy_registry, stored_steps):
+    profiles = scratch.materialize(record_profiles(read_raw_feeds(spark, wordy_registry)))
+    earlier = stored_steps()
+    assert candidate_pairs(profiles).where("b = 'delivery:bar'").collect() == [("places:2", "delivery:bar")]
+    assert len(stored_steps() - earlier) == 1
+
+
+def test_crowded_blocks_are_indexed_a_share_at_a_time(spark, monkeypatch):
+    rows = [(block, f"BAR {number}") for block in range(8) for number in range(100, 100 + 3 * block)]
+    indexes = []
+
+    def remembered_link(own, *arguments):
+        assert not any(file.exists() for file in indexes)
+        indexes.append(Path(urlparse(own.inputFiles()[0]).path))
+        return joins.link(own, *arguments)
+
+    monkeypatch.setattr(similarity, "link", remembered_link)
+    monkeypatch.setattr(similarity, "NAMES_PER_PASS", 60)
+    names = literal_frame(spark, rows, "block int, name string")
+    pairs = ((x, a, b, brute_force.similarity(a, b)) for x, a in rows for y, b in rows if x == y)
+    found = similarity.similar_names(names, names, ["block"], 0.5, few_names=4).collect()
+    assert_same_rows(found, [pair for pair in pairs if pair[3] >= 0.5])
+    assert len(indexes) == 3
