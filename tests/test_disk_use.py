@@ -12,11 +12,13 @@ from urllib.parse import urlparse
 import pytest
 
 from firmweave.changes import snapshots
+from firmweave.clustering import golden
 from firmweave.concurrency import run_each
 from firmweave.learning.linkage import candidate_pairs
 from firmweave.matching.comparable import record_profiles
 from firmweave.operators import joins, similarity
 from firmweave.plans import gold
+from firmweave.plans.silver import read_clean_feeds
 from firmweave.sources import scratch
 from firmweave.sources.literals import literal_frame
 from firmweave.sources.tables import read_raw_feeds
@@ -146,3 +148,16 @@ def test_crowded_blocks_are_indexed_a_share_at_a_time(spark, monkeypatch):
     found = similarity.similar_names(names, names, ["block"], 0.5, few_names=4).collect()
     assert_same_rows(found, [pair for pair in pairs if pair[3] >= 0.5])
     assert len(indexes) == 3
+
+
+@pytest.mark.parametrize("small_group_rows", [3, 10_000])
+def test_votes_of_small_groups_are_counted_in_place(spark, tmp_path, monkeypatch, times_shuffled, small_group_rows):
+    monkeypatch.setattr(golden, "SMALL_GROUP_ROWS", small_group_rows)
+    alone = [(str(number), str(number), text) for number, text in enumerate(TEXTS)]
+    rows = [*alone, *[("crowd", "a", "A")] * 3, ("crowd", "b", "B"), ("crowd", "c", "B")]
+    folder = write_tables(tmp_path, {"raw_places": [{"cid": cid, "name": name} for _, cid, name in rows]})
+    members = literal_frame(spark, {(group, f"places:{cid}") for group, cid, _ in rows}, "id string, record_id string")
+    records = golden.golden_records(read_clean_feeds(spark, str(folder)), members, "id")
+    expected = [*((group, 1, name) for group, _, name in alone), ("crowd", 3, "B")]
+    assert_same_rows(records.select("id", "listings", "name").collect(), expected)
+    assert times_shuffled() < 3.6
