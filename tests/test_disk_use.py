@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from firmweave.changes import snapshots
+from firmweave.changes import erasure, snapshots
 from firmweave.clustering import golden
 from firmweave.concurrency import run_each
 from firmweave.learning.linkage import candidate_pairs
@@ -21,7 +21,7 @@ from firmweave.plans import gold
 from firmweave.plans.silver import read_clean_feeds
 from firmweave.sources import scratch
 from firmweave.sources.literals import literal_frame
-from firmweave.sources.tables import read_raw_feeds
+from firmweave.sources.tables import read_all_changes, read_raw_feeds
 from firmweave.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.odd_tables import write_tables
@@ -161,3 +161,11 @@ def test_votes_of_small_groups_are_counted_in_place(spark, tmp_path, monkeypatch
     expected = [*((group, 1, name) for group, _, name in alone), ("crowd", 3, "B")]
     assert_same_rows(records.select("id", "listings", "name").collect(), expected)
     assert times_shuffled() < 3.6
+
+
+def test_searching_for_traces_leaves_no_shuffle_files(spark, wordy_registry, tmp_path, shuffle_bytes):
+    warehouse = Warehouse(spark, str(tmp_path))
+    erasure.store_all(warehouse, read_raw_feeds(spark, wordy_registry), read_all_changes(spark, wordy_registry))
+    report = erasure.erase(warehouse, literal_frame(spark, [("places", "unknown")], "feed string, source_key string"))
+    assert soon(lambda: shuffle_bytes() < 64 * len(TEXTS))
+    assert report.where("table_name = 'companies'").first()[1:] == (len(TEXTS), len(TEXTS), 0, 0)
