@@ -13,6 +13,7 @@ import pytest
 
 from firmweave.changes import erasure, snapshots
 from firmweave.clustering import golden
+from firmweave.clustering.jobs import split_overmerged_clusters
 from firmweave.concurrency import run_each
 from firmweave.learning.linkage import candidate_pairs
 from firmweave.matching.comparable import record_profiles
@@ -169,3 +170,8 @@ def test_searching_for_traces_leaves_no_shuffle_files(spark, wordy_registry, tmp
     report = erasure.erase(warehouse, literal_frame(spark, [("places", "unknown")], "feed string, source_key string"))
     assert soon(lambda: shuffle_bytes() < 64 * len(TEXTS))
     assert report.where("table_name = 'companies'").first()[1:] == (len(TEXTS), len(TEXTS), 0, 0)
+
+
+def test_splitting_clusters_leaves_only_clusters_and_businesses(spark, wordy_registry, stored_steps):
+    assert split_overmerged_clusters(spark, wordy_registry).count() == len(TEXTS) + 2
+    assert len(stored_steps()) == 2
