@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 import pytest
 
 from firmweave.changes import erasure, snapshots
+from firmweave.changes.jobs import entity_id_succession
 from firmweave.clustering import golden
 from firmweave.clustering.jobs import split_overmerged_clusters
 from firmweave.concurrency import run_each
@@ -175,3 +176,8 @@ def test_searching_for_traces_leaves_no_shuffle_files(spark, wordy_registry, tmp
 def test_splitting_clusters_leaves_only_clusters_and_businesses(spark, wordy_registry, stored_steps):
     assert split_overmerged_clusters(spark, wordy_registry).count() == len(TEXTS) + 2
     assert len(stored_steps()) == 2
+
+
+def test_id_succession_shuffles_no_names(spark, wordy_registry, times_shuffled):
+    assert [row[1:] for row in entity_id_succession(spark, wordy_registry).collect()] == [(None, None, 0)]
+    assert times_shuffled() < 0.9
