@@ -12,7 +12,7 @@ from urllib.parse import urlparse
 import pytest
 
 from firmweave.changes import erasure, snapshots
-from firmweave.changes.jobs import entity_id_succession
+from firmweave.changes.jobs import coverage_trend, entity_id_succession
 from firmweave.clustering import golden
 from firmweave.clustering.jobs import split_overmerged_clusters
 from firmweave.concurrency import run_each
@@ -181,3 +181,8 @@ def test_splitting_clusters_leaves_only_clusters_and_businesses(spark, wordy_reg
 def test_id_succession_shuffles_no_names(spark, wordy_registry, times_shuffled):
     assert [row[1:] for row in entity_id_succession(spark, wordy_registry).collect()] == [(None, None, 0)]
     assert times_shuffled() < 0.9
+
+
+def test_the_coverage_trend_shuffles_no_names(spark, wordy_registry, times_shuffled):
+    assert coverage_trend(spark, wordy_registry).select("total_rfb").collect() == [(len(TEXTS) - 1,)]
+    assert times_shuffled() < 0.5
