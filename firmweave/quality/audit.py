@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmweave.feeds import DELIVERY, PLACES, REGISTRY, Feed, FeedFrames
 from firmweave.functions.text import fold
-from firmweave.operators.joins import flag_matching, link
+from firmweave.operators.joins import flag_matching, link, lookup
 from firmweave.operators.merge import filter_linked, prefixed, union_tagged
 from firmweave.operators.ranking import top_per_key
 from firmweave.plans import consolidation
@@ -51,7 +51,9 @@ def reconcile(feeds: FeedFrames, master: DataFrame) -> DataFrame:
 
 def repeated_ids(master: DataFrame) -> DataFrame:
     """The ids that stand in several rows, and the columns in which those rows disagree."""
-    versions = master.groupBy(*master.columns).count()
+    repeated = materialize(master.groupBy("id").count().where("count > 1").select("id"))
+    # Unlike a semi-join, this one isn't pushed down into each part of the master.
+    versions = lookup(master, repeated, "id", "inner").groupBy(*master.columns).count()
     names_if_differing = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1, '{name}', NULL)"
         for name in sorted(set(master.columns) - {"id"})

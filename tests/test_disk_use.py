@@ -21,6 +21,7 @@ from firmweave.matching.comparable import record_profiles
 from firmweave.operators import joins, similarity
 from firmweave.plans import gold
 from firmweave.plans.silver import read_clean_feeds
+from firmweave.quality.audit import repeated_ids
 from firmweave.sources import scratch
 from firmweave.sources.literals import literal_frame
 from firmweave.sources.tables import read_all_changes, read_raw_feeds
@@ -186,3 +187,9 @@ def test_id_succession_shuffles_no_names(spark, wordy_registry, times_shuffled):
 def test_the_coverage_trend_shuffles_no_names(spark, wordy_registry, times_shuffled):
     assert coverage_trend(spark, wordy_registry).select("total_rfb").collect() == [(len(TEXTS) - 1,)]
     assert times_shuffled() < 0.5
+
+
+def test_only_repeated_ids_have_their_columns_compared(spark, times_shuffled):
+    master = literal_frame(spark, [*enumerate(TEXTS), (0, None)], "id int, name string")
+    assert repeated_ids(master).collect() == [(0, 2, 2, ["name"])]
+    assert times_shuffled() < 1.5
