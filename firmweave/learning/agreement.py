@@ -9,14 +9,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.merge import filter_linked, union_tagged
+from firmweave.operators.joins import drop_matching, keep_matching, link
+from firmweave.operators.merge import prefixed, union_tagged
 from firmweave.sources.literals import literal_frame
+from firmweave.sources.scratch import materialize
 
 FIELDS = ("name", "street_name", "street_number", "lat_lon", "phone")
 ITERATIONS = 25
 # Where expectation-maximisation starts, and how close to 0 and 1 an estimate may come.
 INITIAL_MATCH_SHARE, INITIAL_M, INITIAL_U = 0.1, 0.9, 0.1
 LOWEST, HIGHEST = 0.000001, 0.999999
+# Where one side of a block has no more rows than this, comparing its pairs is cheaper than grouping by every subset.
+FEW_ROWS = 1_000
 
 
 def _patterns(fields: int) -> np.ndarray:
@@ -27,11 +31,28 @@ def _patterns(fields: int) -> np.ndarray:
 def count_agreement_patterns(left: DataFrame, right: DataFrame, block: str, fields: Sequence[str]) -> list[int]:
     """How many pairs of a left and a right row in one block agree in exactly each subset of the fields.
 
-    No pair is formed. The pairs that agree in *at least* a subset are the sum, over its values, of
-    left rows times right rows, and inclusion-exclusion turns those sums into exact counts.
+    The pairs of a block with a small side are counted as the join makes them, so none is shuffled.
     """
-    sides = union_tagged({"left": left.select(block, *fields), "right": right.select(block, *fields)}, "side")
-    rows = filter_linked(sides, block).groupBy(block, *fields).agg(
+    left, right = (rows.select(block, *fields) for rows in (left, right))
+    sides = union_tagged({"left": left, "right": right}, "side")
+    smaller_side = F.expr("least(count_if(side = 'left'), count_if(side = 'right')) AS crowd")
+    crowded = materialize(sides.groupBy(block).agg(smaller_side).where(F.col("crowd") > FEW_ROWS))
+
+    others = prefixed(right, "other", right.columns)
+    pairs = link(drop_matching(left, crowded, block), others, {block: f"other_{block}"}, "inner")
+    pattern = " + ".join(f"if({name} = other_{name}, {1 << bit}, 0)" for bit, name in enumerate(reversed(fields)))
+    compared = dict(pairs.groupBy(F.expr(pattern)).count().collect())
+    grouped = _count_without_pairs(keep_matching(sides, crowded, block), block, fields)
+    return [count + compared.get(subset, 0) for subset, count in enumerate(grouped)]
+
+
+def _count_without_pairs(sides: DataFrame, block: str, fields: Sequence[str]) -> list[int]:
+    """The same counts for blocks of any size.
+
+    The pairs that agree in *at least* a subset are the sum, over its values, of left rows times
+    right rows, and inclusion-exclusion turns those sums into exact counts.
+    """
+    rows = sides.groupBy(block, *fields).agg(
         F.expr("count_if(side = 'left') AS lefts"), F.expr("count_if(side = 'right') AS rights")
     )
     subsets = [[block, *compress(fields, flags)] for flags in _patterns(len(fields))]

@@ -6,6 +6,7 @@ import random
 import time
 from contextlib import suppress
 from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -16,6 +17,7 @@ from firmweave.changes.jobs import coverage_trend, entity_id_succession
 from firmweave.clustering import golden
 from firmweave.clustering.jobs import split_overmerged_clusters
 from firmweave.concurrency import run_each
+from firmweave.learning import agreement
 from firmweave.learning.linkage import candidate_pairs
 from firmweave.matching.comparable import record_profiles
 from firmweave.operators import joins, similarity
@@ -193,3 +195,18 @@ def test_only_repeated_ids_have_their_columns_compared(spark, times_shuffled):
     master = literal_frame(spark, [*enumerate(TEXTS), (0, None)], "id int, name string")
     assert repeated_ids(master).collect() == [(0, 2, 2, ["name"])]
     assert times_shuffled() < 1.5
+
+
+@pytest.mark.parametrize("few_rows", [10, 1_000])
+def test_agreement_in_small_blocks_is_counted_in_the_join(spark, monkeypatch, times_shuffled, few_rows):
+    monkeypatch.setattr(agreement, "FEW_ROWS", few_rows)
+    rows = [(number % 50 or None, text, str(number % 3), str(number % 7)) for number, text in enumerate(TEXTS)]
+    rows += [(-1, *values) for values in product(["x", "y", None], repeat=3)]
+    expected = [0] * 8
+    for left, right in product(rows, rows):
+        if left[0] is not None and left[0] == right[0]:
+            agrees = (a is not None and a == b for a, b in zip(left[1:], right[1:]))
+            expected[sum(bit * agreed for bit, agreed in zip((4, 2, 1), agrees))] += 1
+    frame = literal_frame(spark, rows, "block int, a string, b string, c string")
+    assert agreement.count_agreement_patterns(frame, frame, "block", ["a", "b", "c"]) == expected
+    assert times_shuffled() < 5.5
