@@ -138,12 +138,15 @@ def one_to_one_links(
 
 def _match_groups(left: DataFrame, right: DataFrame, radius_m: int, threshold: float) -> DataFrame:
     """Records with the same signs form a `group` and have the same candidates."""
+    # Each of these is read several times, for counting keys and in every pass of the matching.
+    similar, members = materialize_all(
+        similar_signs(left, right, radius_m, threshold).drop("distance_m"),
+        union_tagged({"left": left, "right": right}, "side").select("side", "id", "group").distinct(),
+    )
     offers = (
-        similar_signs(left, right, radius_m, threshold)
-        .transform(link, left.selectExpr(*SIGN, "group AS left_group").distinct(), SIGN, "inner")
+        materialize(link(similar, left.selectExpr(*SIGN, "group AS left_group").distinct(), SIGN, "inner").drop(*SIGN))
         .transform(link, right.selectExpr(*SIGN, "group AS right_group").distinct(), OTHER_SIGN, "inner")
         .groupBy("left_group", "right_group")
         .agg(F.max("similarity").alias("score"))
     )
-    members = union_tagged({"left": left, "right": right}, "side").select("side", "id", "group").distinct()
     return greedy_matching(members, offers)

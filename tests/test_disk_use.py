@@ -11,6 +11,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmweave.changes import erasure, snapshots
 from firmweave.changes.jobs import coverage_trend, entity_id_succession
@@ -19,6 +20,7 @@ from firmweave.clustering.jobs import split_overmerged_clusters
 from firmweave.concurrency import run_each
 from firmweave.learning import agreement
 from firmweave.learning.linkage import candidate_pairs
+from firmweave.matching import fuzzy
 from firmweave.matching.comparable import record_profiles
 from firmweave.operators import joins, similarity
 from firmweave.plans import gold
@@ -210,3 +212,12 @@ def test_agreement_in_small_blocks_is_counted_in_the_join(spark, monkeypatch, ti
     frame = literal_frame(spark, rows, "block int, a string, b string, c string")
     assert agreement.count_agreement_patterns(frame, frame, "block", ["a", "b", "c"]) == expected
     assert times_shuffled() < 5.5
+
+
+def test_one_to_one_links_compare_the_signs_once(spark, wordy_registry, monkeypatch):
+    seen, similar_signs = spark.sparkContext.accumulator(0), fuzzy.similar_signs
+    counted = F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(fuzzy, "similar_signs", lambda *arguments: similar_signs(*arguments).where(counted()))
+    feeds = read_clean_feeds(spark, wordy_registry)
+    assert fuzzy.one_to_one_links(feeds.places, feeds.delivery).collect() == [("bar", "2", 1.0)]
+    assert seen.value == 1
