@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmweave.analytics import estimates, geography, reports
 from firmweave.feeds import DELIVERY, PLACES, REGISTRY, FeedFrames
-from firmweave.plans.consolidation import place_entities
+from firmweave.plans.consolidation import links_only, place_entities
 from firmweave.plans.gold import SOURCE_KEYS, build_master, crosswalk, read_master
 from firmweave.plans.silver import read_clean, read_clean_feeds
 from firmweave.sources.scratch import materialize
@@ -25,7 +25,7 @@ def storefront_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_through_crosswalks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the master leaves out, brought back through the crosswalks: phones, operating state and opening date."""
     feeds = read_clean_feeds(spark, data_dir)
-    links = materialize(build_master(feeds).select("id", *SOURCE_KEYS.values()))
+    links = materialize(build_master(feeds.map(links_only)).select("id", *SOURCE_KEYS.values()))
     return reports.enrich(links, FeedFrames.of(lambda feed: crosswalk(links, feed)), feeds)
 
 

@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from firmweave.analytics.jobs import enrich_through_crosswalks
 from firmweave.changes import erasure, snapshots
 from firmweave.changes.jobs import coverage_trend, entity_id_succession
 from firmweave.clustering import golden
@@ -221,3 +222,8 @@ def test_one_to_one_links_compare_the_signs_once(spark, wordy_registry, monkeypa
     feeds = read_clean_feeds(spark, wordy_registry)
     assert fuzzy.one_to_one_links(feeds.places, feeds.delivery).collect() == [("bar", "2", 1.0)]
     assert seen.value == 1
+
+
+def test_enriching_shuffles_no_names(spark, wordy_registry, times_shuffled):
+    assert len(enrich_through_crosswalks(spark, wordy_registry).collect()) == len(TEXTS)
+    assert times_shuffled() < 0.5
