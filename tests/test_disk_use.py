@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from firmweave.analytics.jobs import enrich_through_crosswalks
 from firmweave.changes import erasure, snapshots
+from firmweave.changes.incremental import IncrementalMaster
 from firmweave.changes.jobs import coverage_trend, entity_id_succession
 from firmweave.clustering import golden
 from firmweave.clustering.jobs import split_overmerged_clusters
@@ -24,7 +25,7 @@ from firmweave.learning.linkage import candidate_pairs
 from firmweave.matching import fuzzy
 from firmweave.matching.comparable import record_profiles
 from firmweave.operators import joins, similarity
-from firmweave.plans import gold
+from firmweave.plans import gold, models
 from firmweave.plans.silver import read_clean_feeds
 from firmweave.quality.audit import repeated_ids
 from firmweave.sources import scratch
@@ -158,6 +159,14 @@ def test_crowded_blocks_are_indexed_a_share_at_a_time(spark, monkeypatch):
     assert len(indexes) == 3
 
 
+def test_a_large_batch_meets_only_the_stamps_of_stored_rows(spark, wordy_registry, tmp_path, times_shuffled):
+    master = IncrementalMaster(Warehouse(spark, str(tmp_path)), rebuild_share=0)
+    master.store_feeds(read_raw_feeds(spark, wordy_registry))
+    master.apply(read_all_changes(spark, wordy_registry))
+    assert master.read(models.MASTER).count() == len(TEXTS) - 1
+    assert times_shuffled() < 3.6
+
+
 @pytest.mark.parametrize("small_group_rows", [3, 10_000])
 def test_votes_of_small_groups_are_counted_in_place(spark, tmp_path, monkeypatch, times_shuffled, small_group_rows):
     monkeypatch.setattr(golden, "SMALL_GROUP_ROWS", small_group_rows)
