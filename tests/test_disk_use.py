@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import time
 from contextlib import suppress
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmweave.analytics.jobs import enrich_through_crosswalks
-from firmweave.changes import erasure, snapshots
+from firmweave.changes import erasure, snapshots, stable_ids
 from firmweave.changes.incremental import IncrementalMaster
 from firmweave.changes.jobs import coverage_trend, entity_id_succession
 from firmweave.clustering import golden
@@ -193,6 +193,18 @@ def test_splitting_clusters_leaves_only_clusters_and_businesses(spark, wordy_reg
     assert len(stored_steps()) == 2
 
 
+def test_heirs_are_sought_only_among_related_businesses(spark, times_shuffled):
+    schema = "master_id string, ifood_slug string, google_cid string, rfb_document_number string"
+    rows = [(str(number), text, str(number), str(number)) for number, text in enumerate(TEXTS)]
+    first_issue = "master_id AS stable_id", "date(NULL) AS issued_month", "'active' AS status"
+    issued = literal_frame(spark, rows, schema).selectExpr("*", *first_issue)
+    holders = literal_frame(spark, [("heir", TEXTS[0], None, "0"), *rows[1:]], schema)
+    followed = scratch.materialize(stable_ids.succeed(issued, holders, date(2026, 1, 1)))
+    expected = [("0", "heir", "active"), *((name, name, "active") for name, *_ in rows[1:])]
+    assert_same_rows(followed.select("stable_id", "master_id", "status").collect(), expected)
+    assert times_shuffled() < 6
+
+
 def test_id_succession_shuffles_no_names(spark, wordy_registry, times_shuffled):
     assert [row[1:] for row in entity_id_succession(spark, wordy_registry).collect()] == [(None, None, 0)]
     assert times_shuffled() < 0.9
