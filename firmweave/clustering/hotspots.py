@@ -89,8 +89,11 @@ def _touching(patches: DataFrame, cores: DataFrame, radius_m: int) -> DataFrame:
     around = with_cells_within(anchored, Grid(radius_m / math.sqrt(2)), 2 * radius_m, "other_patch")
     corners = ({axis: f"box.{end}_{axis}" for axis in AXES} for end in ("min", "max"))
     settled = F.exists("outermost", lambda a: F.exists("other_outermost", lambda b: in_reach(a, b)))
+    # Most cells around a patch hold no core site, so its box and sites are copied only for those that do.
+    cells = around.where("patch < other_patch").select("patch", "other_patch")
     pairs = materialize(
-        around.where("patch < other_patch")
+        lookup(cells, patches.select("patch"), {"other_patch": "patch"}, "left_semi")
+        .transform(lookup, patches, "patch", "inner")
         .transform(lookup, prefixed(patches, "other", patches.columns), "other_patch", "inner")
         .where(near_box("other_box", *corners))
         .select("patch", "other_patch", "box", "other_box", settled.alias("settled"))

@@ -17,7 +17,7 @@ from firmweave.analytics.jobs import enrich_through_crosswalks
 from firmweave.changes import erasure, snapshots, stable_ids
 from firmweave.changes.incremental import IncrementalMaster
 from firmweave.changes.jobs import coverage_trend, entity_id_succession
-from firmweave.clustering import golden
+from firmweave.clustering import golden, hotspots
 from firmweave.clustering.jobs import split_overmerged_clusters
 from firmweave.concurrency import run_each
 from firmweave.learning import agreement
@@ -248,3 +248,18 @@ def test_one_to_one_links_compare_the_signs_once(spark, wordy_registry, monkeypa
 def test_enriching_shuffles_no_names(spark, wordy_registry, times_shuffled):
     assert len(enrich_through_crosswalks(spark, wordy_registry).collect()) == len(TEXTS)
     assert times_shuffled() < 0.5
+
+
+def test_a_patchs_sites_are_not_copied_for_empty_cells(spark, monkeypatch):
+    copies = []
+
+    def counted_lookup(rows, *arguments):
+        if {"outermost", "other_patch"} <= set(rows.columns):
+            copies.append(rows.count())
+        return joins.lookup(rows, *arguments)
+
+    monkeypatch.setattr(hotspots, "lookup", counted_lookup)
+    rows = [(f"{town}{shop}", float(town), 0.0) for town in (1, 2) for shop in range(8)]
+    found = hotspots.find_hotspots(literal_frame(spark, rows, "cid string, latitude double, longitude double"))
+    assert_same_rows(found.collect(), [(cid, "core", f"{cid[0]}0") for cid, *_ in rows])
+    assert copies == [0]
