@@ -33,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", null_
     key, or a grouping just after, would silently switch it off. Leading the join keys with their
     hash gives the join a partitioning of its own, and a numeric sort prefix with it.
     """
-    pairs = _key_pairs(on)
+    pairs = key_pairs(on)
     left_keys, right_keys = list(pairs), _private_names(rows, pairs)
     # Both sides must hash alike even if one holds an integer key in a narrower type.
     widen = ["::bigint" if isinstance(table.schema[name].dataType, IntegralType) else "" for name in pairs.values()]
@@ -81,7 +81,7 @@ def prepare_link(
 
     The counts decide only where rows meet, never which do.
     """
-    pairs = _key_pairs(on)
+    pairs = key_pairs(on)
     weighted = expected.select(*pairs, F.lit(1), F.lit(0)), right.select(*pairs.values(), F.lit(0), F.lit(1))
     grids = _grids(weighted[0].union(weighted[1]), rows_per_slice)
     if how != "full":
@@ -165,7 +165,7 @@ def _deal_into_cells(rows: DataFrame, hot: DataFrame, on: Keys, side: str) -> Da
     )
 
 
-def _key_pairs(on: Keys) -> dict[str, str]:
+def key_pairs(on: Keys) -> dict[str, str]:
     if isinstance(on, Mapping):
         return dict(on)
     return {name: name for name in ([on] if isinstance(on, str) else on)}
@@ -180,7 +180,7 @@ def _with_keys_named(right: DataFrame, pairs: Mapping[str, str], names: Sequence
 
 
 def _distinct_keys(frame: DataFrame, on: Keys) -> DataFrame:
-    return frame.select(*_key_pairs(on).values()).distinct()
+    return frame.select(*key_pairs(on).values()).distinct()
 
 
 def _none_null(keys: Sequence[str]) -> str:

@@ -12,7 +12,8 @@ Names never decide a match, nothing is deduplicated, and a null key matches noth
 While rows are linked, each partner's columns carry its role as a prefix: `delivery_`, `registry_`,
 `near_` (the listing at the coordinates), `fallback_` (the one at the address) and `places_`.
 `<role>_found` says that there is such a partner. Its surrogate key is computed only after the joins,
-because digests don't compress and would be a fifth of every shuffle.
+because digests don't compress and would be a fifth of every shuffle. Most rows have no partner in any
+one join, so they are sieved out before it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from firmweave.concurrency import run_each
 from firmweave.feeds import DELIVERY, FEEDS, PLACES, REGISTRY, Feed, FeedFrames
 from firmweave.functions.identifiers import surrogate_key
 from firmweave.functions.text import fold
-from firmweave.operators.joins import drop_matching, keep_matching, link, lookup
+from firmweave.operators.joins import link, lookup
 from firmweave.operators.merge import (
     apply_survivorship,
     blanked,
@@ -40,6 +41,7 @@ from firmweave.operators.merge import (
     union_tagged,
 )
 from firmweave.operators.ranking import best_per_key, nulls_last
+from firmweave.operators.sieve import bypassing, partners_of, screened, sieved_drop, sieved_keep, sieved_lookup
 from firmweave.plans.bronze import ORIGIN
 from firmweave.plans.silver import CLEAN_COLUMNS, surrogate_column
 from firmweave.sources.scratch import materialize, materialize_alone, supersede
@@ -196,18 +198,20 @@ def _with_surrogate_keys(linked: DataFrame) -> DataFrame:
 
 def link_by_tax_id(delivery: DataFrame, registry: DataFrame) -> DataFrame:
     """Each storefront with every registration of its tax id, or with none."""
-    return _add_registrations(in_role(delivery, DELIVERY), registry)
+    return add_registrations(in_role(delivery, DELIVERY), registry)
 
 
 def link_by_coordinates(storefronts: DataFrame, places: DataFrame) -> DataFrame:
     """Add every listing at the storefront's coordinates, as `near_`."""
-    return link(storefronts, in_role(places, PLACES, "near"), {"delivery_lat_lon": "near_lat_lon"})
+    on = {"delivery_lat_lon": "near_lat_lon"}
+    return link(storefronts, partners_of(storefronts, in_role(places, PLACES, "near"), on), on)
 
 
 def link_by_address(storefronts: DataFrame, places: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """Add every listing at the address of the storefront's registration, as `fallback_`."""
     listings = keys.add_to(in_role(places, PLACES, "fallback"), "fallback")
-    return link(keys.add_to(storefronts, "registry"), listings, keys.between("registry", "fallback"))
+    addressed, on = keys.add_to(storefronts, "registry"), keys.between("registry", "fallback")
+    return bypassing(addressed, listings, on, lambda rows: link(rows, partners_of(addressed, listings, on), on))
 
 
 def link_storefronts(
@@ -219,19 +223,29 @@ def link_storefronts(
     stored, so that counting and slicing the keys of the next doesn't run them again.
     """
     located = _located_storefronts(feeds, keys, fallback_fields)
-    registered = supersede(located, _without_outranked(_add_registrations(located, feeds.registry), keys))
+    registered = supersede(located, without_outranked(add_registrations(located, feeds.registry), keys))
     return _add_fallback(registered, feeds.places, keys, fallback_fields)
 
 
 def _located_storefronts(feeds: FeedFrames, keys: AddressKeys, fallback_fields: Mapping[str, str]) -> DataFrame:
-    linked = link_by_coordinates(in_role(feeds.delivery, DELIVERY), feeds.places)
+    return store_located(link_by_coordinates(in_role(feeds.delivery, DELIVERY), feeds.places), keys, fallback_fields)
+
+
+def store_located(
+    linked: DataFrame, keys: AddressKeys, fallback_fields: Mapping[str, str] = FALLBACK_FIELDS
+) -> DataFrame:
+    """Store what later steps need of storefronts and their `near_` listings."""
     unused = (f"near_{name}" for name in _CONTRIBUTED[PLACES] if name not in (PLACES.key, *fallback_fields))
-    return materialize(_without_outranked(linked.drop("delivery_lat_lon", *unused), keys))
+    return materialize(without_outranked(linked.drop("delivery_lat_lon", *unused), keys))
+
 
+def add_registrations(storefronts: DataFrame, registry: DataFrame) -> DataFrame:
+    registrations = _by_tax_id(screened(registry, storefronts, {"cnpj": "delivery_cnpj"}))
+    return link(storefronts, registrations, {"delivery_cnpj": "tax_id"})
 
-def _add_registrations(storefronts: DataFrame, registry: DataFrame, how: str = "left") -> DataFrame:
-    registrations = in_role(filter_linked(registry, "cnpj"), REGISTRY).withColumn("tax_id", F.col("registry_cnpj"))
-    return link(storefronts, registrations, {"delivery_cnpj": "tax_id"}, how)
+
+def _by_tax_id(registry: DataFrame) -> DataFrame:
+    return in_role(filter_linked(registry, "cnpj"), REGISTRY).withColumn("tax_id", F.col("registry_cnpj"))
 
 
 def _add_fallback(
@@ -241,7 +255,7 @@ def _add_fallback(
     return merge_listings(union_all([addressed, storefronts.where("registry_found IS NULL")]), fallback_fields)
 
 
-def _without_outranked(linked: DataFrame, keys: AddressKeys) -> DataFrame:
+def without_outranked(linked: DataFrame, keys: AddressKeys) -> DataFrame:
     """Blank each address field of a partner that loses to the storefront's own and that no later join needs."""
     spare = set(linked.columns) - {f"registry_{name}" for name in keys.columns}
     offers = (PRIORITIES[DELIVERY][field] for field in ADDRESS_FIELDS)
@@ -256,14 +270,14 @@ def merge_listings(linked: DataFrame, fallback_fields: Mapping[str, str] = FALLB
 
 def claimed_by_coordinates(places: DataFrame, delivery: DataFrame) -> DataFrame:
     """The cid of each listing row that stands at some storefront's coordinates."""
-    return keep_matching(places, delivery, "lat_lon").select("cid")
+    return sieved_keep(places, delivery, "lat_lon").select("cid")
 
 
 def claimed_by_address(places: DataFrame, delivery: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """The cid of each listing row that stands at some storefront's own address."""
     listings = keys.add_to(in_role(places, PLACES), "places")
     storefronts = keys.add_to(in_role(delivery, DELIVERY), "delivery")
-    return keep_matching(listings, storefronts, keys.between("places", "delivery")).selectExpr("places_cid AS cid")
+    return sieved_keep(listings, storefronts, keys.between("places", "delivery")).selectExpr("places_cid AS cid")
 
 
 def claimed_cids(places: DataFrame, delivery: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
@@ -272,15 +286,20 @@ def claimed_cids(places: DataFrame, delivery: DataFrame, keys: AddressKeys = STR
 
 def unclaimed_places(places: DataFrame, delivery: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """All rows of the listings that no storefront claims. Rows without a cid are left out."""
-    return _unclaimed_rows(places, delivery, keys).drop("is_repeated")
+    return _unclaimed_rows(places, claimed_cids(places, delivery, keys)).drop("is_repeated")
 
 
-def _unclaimed_rows(places: DataFrame, delivery: DataFrame, keys: AddressKeys) -> DataFrame:
+def _unclaimed_rows(places: DataFrame, claimed: DataFrame) -> DataFrame:
     """The same join that drops the claimed listings marks as `is_repeated` those with several rows."""
     listed = filter_linked(places, "cid")
-    mentions = union_all([listed.select("cid"), claimed_cids(places, delivery, keys).withColumn("claim", F.lit(True))])
-    standing = mentions.groupBy("cid").agg(F.expr("count(*) > 1 AS is_repeated"), F.max("claim").alias("is_claimed"))
-    return lookup(listed, standing.where("is_repeated"), "cid").where("is_claimed IS NULL").drop("is_claimed")
+    mentions = union_all([listed.select("cid"), claimed.withColumn("claim", F.lit(True))]).groupBy("cid")
+    standing = materialize(mentions.agg(F.expr("count(*) > 1 AS is_repeated"), F.max("claim").alias("is_claimed")))
+    contested, free = standing.where("is_repeated"), standing.where("is_claimed IS NULL")
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return lookup(screened(rows, free, "cid"), contested, "cid").where("is_claimed IS NULL").drop("is_claimed")
+
+    return bypassing(listed, contested, "cid", settle)
 
 
 def link_by_address_district(
@@ -298,15 +317,16 @@ def link_by_address_district(
     """
     keys = keys.with_district()
     listings = keys.add_to(in_role(places, PLACES, keep=keep), "places")
-    registrations = keys.add_to(in_role(registry, REGISTRY), "registry")
+    on = keys.between("places", "registry")
+    registrations = partners_of(listings, keys.add_to(in_role(registry, REGISTRY), "registry"), on)
     if not lowest_only:
-        return link(listings, registrations, keys.between("places", "registry"))
+        return link(listings, registrations, on)
     lowest = best_per_key(registrations, keys.names("registry"), lowest_tax_id_first(_OWNED_BY_REGISTRY))
     # Both sides have each address once and are already partitioned by it, so this join shuffles nothing.
     listed = listings.select(*keys.names("places")).distinct().toDF(*keys.names("registry"))
     taken = {"registry_found", *keys.names("registry"), *(name for name, *_ in PRIORITIES[PLACES].values())}
     offered = lowest.join(listed, listed.columns).select(*(name for name in lowest.columns if name in taken))
-    return lookup(listings, materialize(offered), keys.between("places", "registry"))
+    return sieved_lookup(listings, materialize(offered), on)
 
 
 def lowest_tax_id_first(fields: Priorities) -> list[Column]:
@@ -317,17 +337,29 @@ def lowest_tax_id_first(fields: Priorities) -> list[Column]:
 
 def link_unclaimed_places(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS) -> DataFrame:
     """One row for each unclaimed listing, with the lowest tax id at any of its addresses."""
-    rows = _unclaimed_rows(feeds.places.select(*_CONTRIBUTED[PLACES]), feeds.delivery, keys)
-    unclaimed = materialize(blanked(rows, ["lat_lon"]))
-    candidates = link_by_address_district(unclaimed, feeds.registry, keys, lowest_only=True, keep=["is_repeated"])
+    unclaimed = store_unclaimed(feeds.places, claimed_cids(feeds.places, feeds.delivery, keys))
+    return link_lowest_tax_id(unclaimed, feeds.registry, keys)
+
+
+def store_unclaimed(places: DataFrame, claimed: DataFrame) -> DataFrame:
+    """Store the rows of listings whose cid isn't `claimed`, marked as `is_repeated` if a listing has several."""
+    return materialize(blanked(_unclaimed_rows(places.select(*_CONTRIBUTED[PLACES]), claimed), ["lat_lon"]))
+
+
+def link_lowest_tax_id(unclaimed: DataFrame, registry: DataFrame, keys: AddressKeys) -> DataFrame:
+    """One row for each listing of `store_unclaimed`, with the lowest tax id at any of its addresses."""
+    candidates = link_by_address_district(unclaimed, registry, keys, lowest_only=True, keep=["is_repeated"])
     best = best_per_key(candidates.where("places_is_repeated"), ["places_cid"], lowest_tax_id_first(PRIORITIES[PLACES]))
     return candidates.where("places_is_repeated IS NULL").unionByName(best).drop("places_is_repeated")
 
 
 def unclaimed_registry(registry: DataFrame, delivery: DataFrame, from_places: DataFrame) -> DataFrame:
     """Registry rows whose tax id no storefront gives and no business `from_places` took."""
-    taken = distinct_keys("cnpj", delivery, from_places.selectExpr("rfb_document_number AS cnpj"))
-    return drop_matching(filter_linked(registry, "cnpj"), taken, "cnpj")
+    return sieved_drop(filter_linked(registry, "cnpj"), materialize(_taken_tax_ids(delivery, from_places)), "cnpj")
+
+
+def _taken_tax_ids(delivery: DataFrame, from_places: DataFrame) -> DataFrame:
+    return filter_linked(delivery.select("cnpj").union(from_places.select("rfb_document_number")), "cnpj")
 
 
 def leftover_registrations(feeds: FeedFrames, from_places: DataFrame) -> DataFrame:
@@ -369,7 +401,7 @@ def tally_storefronts(feeds: FeedFrames) -> DataFrame:
     address = STREET_KEYS.columns
     near = feeds.places.groupBy("lat_lon").agg(F.count("*").alias("near"))
     fallback = feeds.places.groupBy(*address).agg(F.count("*").alias("fallback"))
-    registered = lookup(feeds.registry, fallback, address).groupBy("cnpj")
+    registered = lookup(screened(feeds.registry, feeds.delivery, "cnpj"), fallback, address).groupBy("cnpj")
     by_tax_id = registered.agg(F.sum("fallback").alias("listed"), F.count_if(F.isnull("fallback")).alias("unlisted"))
     outcomes = "'some', nvl(near, 1) * listed, nvl2(near, 'some', NULL), nvl(near, 1) * nvl(unlisted, 1)"
     return (
@@ -413,9 +445,14 @@ def consolidate(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS, up_to: Feed
     )
     # Steps 1 and 3 share one shuffle of the registry: what a full join to all taken tax ids leaves alone is left over.
     taken = distinct_keys("delivery_cnpj", from_places.selectExpr("rfb_document_number AS delivery_cnpj"))
-    linked = _add_registrations(union_all([located, taken]), feeds.registry, "full")
     is_left_over = "registry_found AND delivery_cnpj IS NULL"
-    registered = supersede(located, _without_outranked(linked.where(f"delivery_found OR ({is_left_over})"), keys))
+
+    def register(registrations: DataFrame) -> DataFrame:
+        linked = link(union_all([located, taken]), registrations, {"delivery_cnpj": "tax_id"}, "full")
+        return supersede(located, without_outranked(linked.where(f"delivery_found OR ({is_left_over})"), keys))
+
+    in_use = _taken_tax_ids(feeds.delivery, from_places)
+    registered = bypassing(_by_tax_id(feeds.registry), in_use, {"tax_id": "cnpj"}, register)
     storefronts = _add_fallback(registered.where("delivery_found"), feeds.places, keys, FALLBACK_FIELDS)
     from_registry = to_entities(registered.where(is_left_over), REGISTRY)
     return stack_entities({DELIVERY: to_entities(storefronts, DELIVERY), PLACES: from_places, REGISTRY: from_registry})

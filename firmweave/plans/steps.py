@@ -16,6 +16,7 @@ from firmweave.plans import bronze, consolidation, gold, models, silver
 from firmweave.plans.refresh import Refresh
 from firmweave.plans.silver import read_clean, read_clean_feeds
 from firmweave.sources import catalog
+from firmweave.sources.scratch import materialize
 from firmweave.sources.tables import read_raw
 from firmweave.sources.warehouse import Warehouse
 
@@ -108,7 +109,8 @@ def link_by_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storefront with every listing at its registered address, or with none."""
     feeds = read_clean_feeds(spark, data_dir)
-    linked = consolidation.link_by_address(consolidation.link_by_tax_id(feeds.delivery, feeds.registry), feeds.places)
+    registered = materialize(consolidation.link_by_tax_id(feeds.delivery, feeds.registry))
+    linked = consolidation.link_by_address(registered, feeds.places)
     return linked.select("delivery_slug", "registry_street_name", "registry_street_number", "fallback_cid")
 
 
@@ -143,7 +145,7 @@ def unclaimed_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_by_address_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unclaimed listing row with every registration at its street, number and district, or with none."""
     feeds = read_clean_feeds(spark, data_dir)
-    unclaimed = consolidation.unclaimed_places(feeds.places, feeds.delivery)
+    unclaimed = materialize(consolidation.unclaimed_places(feeds.places, feeds.delivery))
     return consolidation.link_by_address_district(unclaimed, feeds.registry).select("places_cid", "registry_cnpj")
 
 

@@ -24,8 +24,8 @@ from firmweave.learning import agreement
 from firmweave.learning.linkage import candidate_pairs
 from firmweave.matching import fuzzy
 from firmweave.matching.comparable import record_profiles
-from firmweave.operators import joins, similarity
-from firmweave.plans import gold, models
+from firmweave.operators import joins, sieve, similarity
+from firmweave.plans import gold, jobs, models, sql
 from firmweave.plans.silver import read_clean_feeds
 from firmweave.quality.audit import repeated_ids
 from firmweave.sources import scratch
@@ -34,7 +34,7 @@ from firmweave.sources.tables import read_all_changes, read_raw_feeds
 from firmweave.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 TEXTS = [random.Random(number).randbytes(1_000).hex().upper() for number in range(400)]
 TEXT_BYTES = sum(map(len, TEXTS))
@@ -263,3 +263,31 @@ def test_a_patchs_sites_are_not_copied_for_empty_cells(spark, monkeypatch):
     found = hotspots.find_hotspots(literal_frame(spark, rows, "cid string, latitude double, longitude double"))
     assert_same_rows(found.collect(), [(cid, "core", f"{cid[0]}0") for cid, *_ in rows])
     assert copies == [0]
+
+
+@pytest.fixture
+def sieving(shuffle_bytes, configure, monkeypatch):
+    """Treat every set of keys as one that is too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(sieve, "FEW_KEYS", -1)
+
+
+@pytest.mark.parametrize("most_blocks", [1, 1_000])
+def test_a_sieve_loses_no_match_however_full(spark, sieving, monkeypatch, most_blocks):
+    monkeypatch.setattr(sieve, "MOST_BLOCKS", most_blocks)
+    rows = spark.range(4_000).selectExpr("nullif(id DIV 2, 0) AS key")
+    other = spark.range(0, 2_000, 10).selectExpr("int(nullif(id, 0)) AS key", "id AS value")
+    expected = [(key or None, key if key and key % 10 == 0 else None) for key in range(2_000)] * 2
+    assert_same_rows(sieve.sieved_lookup(rows, other, "key").collect(), expected)
+    assert sieve.sieved_keep(rows, other, "key", null_safe=True).count() == 400
+    assert sieve.sieved_drop(rows, other, "key").count() == 3_602
+    assert (sieve.screened(rows, other, "key").count() < 500) == (most_blocks > 1)
+
+
+def test_consolidating_shuffles_only_registrations_that_may_match(spark, wordy_registry, sieving, times_shuffled):
+    assert jobs.consolidate_entities(spark, wordy_registry).count() == len(TEXTS)
+    assert times_shuffled() < 0.2
+
+
+def test_the_sieved_cascade_matches_its_sql(spark, tables, sieving):
+    assert_matches_sql(jobs.consolidate_entities(spark, tables.path), tables, sql.ENTITIES)
