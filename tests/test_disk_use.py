@@ -25,7 +25,7 @@ from firmweave.learning.linkage import candidate_pairs
 from firmweave.matching import fuzzy
 from firmweave.matching.comparable import record_profiles
 from firmweave.operators import joins, sieve, similarity
-from firmweave.plans import gold, jobs, models, sql
+from firmweave.plans import gold, jobs, models, sql, verdicts
 from firmweave.plans.silver import read_clean_feeds
 from firmweave.quality.audit import repeated_ids
 from firmweave.sources import scratch
@@ -291,3 +291,15 @@ def test_consolidating_shuffles_only_registrations_that_may_match(spark, wordy_r
 
 def test_the_sieved_cascade_matches_its_sql(spark, tables, sieving):
     assert_matches_sql(jobs.consolidate_entities(spark, tables.path), tables, sql.ENTITIES)
+
+
+def test_verdicts_shuffle_only_registrations_that_may_match(spark, wordy_registry, sieving, times_shuffled):
+    pairs = [("2", "registry", "00.000.000/0000-02", False), ("2", "registry", "00.000.000/0000-07", True)]
+    labelled = literal_frame(spark, pairs, "cid string, other_feed string, other_key string, label boolean")
+    businesses = scratch.materialize(verdicts.consolidate(read_clean_feeds(spark, wordy_registry), labelled))
+    assert businesses.where("google_cid = '2'").select("rfb_document_number").collect() == [(pairs[1][2],)]
+    assert businesses.count() == len(TEXTS) and times_shuffled() < 0.2
+
+
+def test_sieved_verdicts_match_their_sql(spark, tables, sieving):
+    assert_matches_sql(jobs.apply_clerk_verdicts(spark, tables.path), tables, sql.OVERRULED_MASTER)
