@@ -24,7 +24,7 @@ from firmweave.learning import agreement
 from firmweave.learning.linkage import candidate_pairs
 from firmweave.matching import fuzzy
 from firmweave.matching.comparable import record_profiles
-from firmweave.operators import joins, sieve, similarity
+from firmweave.operators import banding, joins, sieve, similarity
 from firmweave.plans import gold, jobs, models, sql, verdicts
 from firmweave.plans.silver import read_clean_feeds
 from firmweave.quality.audit import repeated_ids
@@ -303,3 +303,22 @@ def test_verdicts_shuffle_only_registrations_that_may_match(spark, wordy_registr
 
 def test_sieved_verdicts_match_their_sql(spark, tables, sieving):
     assert_matches_sql(jobs.apply_clerk_verdicts(spark, tables.path), tables, sql.OVERRULED_MASTER)
+
+
+def test_minhash_sends_a_name_once_and_not_for_each_band(spark, times_shuffled):
+    names = literal_frame(spark, [(0, text[:200]) for text in TEXTS], "block int, name string")
+    found = similarity.similar_names(names, names, ["block"], 0.7, similarity.MinHash()).collect()
+    assert_same_rows(found, [(0, text[:200], text[:200], 1.0) for text in TEXTS])
+    assert times_shuffled() < 0.8
+
+
+def test_tiles_find_and_miss_the_same_pairs_as_the_index(spark, monkeypatch):
+    sizes = {0: 3, 1: 18, 2: 60, None: 5}
+    rows = [(block, f"BAR {100 + number}", number) for block, size in sizes.items() for number in range(size)]
+    left, right = (literal_frame(spark, side, "block int, name string, id int") for side in (rows * 2, rows[1:]))
+    minhash = similarity.MinHash(bands=4, rows=3)
+    expected = similarity._by_index(left, right, ["block"], 0.6, minhash, few_names=100).collect()
+    monkeypatch.setattr(similarity, "NAMES_PER_SLICE", 10)
+    monkeypatch.setattr(banding, "PAIRS_PER_STEP", 3)
+    assert_same_rows(similarity.similar_names(left, right, ["block"], 0.6, minhash).collect(), expected)
+    assert {row.block for row in expected if row.similarity < 1} >= {1, 2}
