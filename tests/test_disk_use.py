@@ -32,6 +32,7 @@ from firmweave.sources import scratch
 from firmweave.sources.literals import literal_frame
 from firmweave.sources.tables import read_all_changes, read_raw_feeds
 from firmweave.sources.warehouse import Warehouse
+from firmweave.streaming.jobs import stream_coverage_report
 from tests import brute_force
 from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, assert_same_rows
@@ -322,3 +323,8 @@ def test_tiles_find_and_miss_the_same_pairs_as_the_index(spark, monkeypatch):
     monkeypatch.setattr(banding, "PAIRS_PER_STEP", 3)
     assert_same_rows(similarity.similar_names(left, right, ["block"], 0.6, minhash).collect(), expected)
     assert {row.block for row in expected if row.similarity < 1} >= {1, 2}
+
+
+def test_streamed_coverage_shuffles_no_untouched_rows(spark, wordy_registry, sieving, times_shuffled):
+    assert stream_coverage_report(spark, wordy_registry).first().total_rfb == len(TEXTS) - 1
+    assert times_shuffled() < 0.2
