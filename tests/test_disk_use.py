@@ -28,7 +28,7 @@ from firmweave.operators import banding, joins, sieve, similarity
 from firmweave.plans import gold, jobs, models, sql, verdicts
 from firmweave.plans.silver import read_clean_feeds
 from firmweave.quality.audit import repeated_ids
-from firmweave.sources import scratch
+from firmweave.sources import csv_feed, scratch
 from firmweave.sources.literals import literal_frame
 from firmweave.sources.tables import read_all_changes, read_raw_feeds
 from firmweave.sources.warehouse import Warehouse
@@ -328,3 +328,10 @@ def test_tiles_find_and_miss_the_same_pairs_as_the_index(spark, monkeypatch):
 def test_streamed_coverage_shuffles_no_untouched_rows(spark, wordy_registry, sieving, times_shuffled):
     assert stream_coverage_report(spark, wordy_registry).first().total_rfb == len(TEXTS) - 1
     assert times_shuffled() < 0.2
+
+
+def test_a_compressed_export_is_smaller_and_reads_back_alike(spark, tmp_path):
+    rows = [(f"{number:05d}", ' Bar "Sol",\nSão Bento ') for number in range(1_000)]
+    csv_feed.write_csv(literal_frame(spark, rows, "id string, name string"), f"{tmp_path}/feed", compression="gzip")
+    assert_same_rows(csv_feed.read_csv(spark, f"{tmp_path}/feed").collect(), rows)
+    assert sum(file.stat().st_size for file in tmp_path.glob("feed/part-*")) < 10 * len(rows)
