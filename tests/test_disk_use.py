@@ -18,13 +18,13 @@ from firmweave.changes import erasure, snapshots, stable_ids
 from firmweave.changes.incremental import IncrementalMaster
 from firmweave.changes.jobs import coverage_trend, entity_id_succession
 from firmweave.clustering import golden, hotspots
-from firmweave.clustering.jobs import split_overmerged_clusters
+from firmweave.clustering.jobs import cluster_golden_records, split_overmerged_clusters
 from firmweave.concurrency import run_each
 from firmweave.learning import agreement
 from firmweave.learning.linkage import candidate_pairs
 from firmweave.matching import fuzzy
 from firmweave.matching.comparable import record_profiles
-from firmweave.operators import banding, joins, sieve, similarity
+from firmweave.operators import banding, graph, joins, sieve, similarity
 from firmweave.plans import gold, jobs, models, sql, verdicts
 from firmweave.plans.silver import read_clean_feeds
 from firmweave.quality.audit import repeated_ids
@@ -335,3 +335,36 @@ def test_a_compressed_export_is_smaller_and_reads_back_alike(spark, tmp_path):
     csv_feed.write_csv(literal_frame(spark, rows, "id string, name string"), f"{tmp_path}/feed", compression="gzip")
     assert_same_rows(csv_feed.read_csv(spark, f"{tmp_path}/feed").collect(), rows)
     assert sum(file.stat().st_size for file in tmp_path.glob("feed/part-*")) < 10 * len(rows)
+
+
+@pytest.fixture(scope="module")
+def wordy_streets(tmp_path_factory) -> str:
+    """Registrations in streets with long names. A listing stands at the first, and a later one at the second."""
+    when, address = datetime(2026, 1, 5, tzinfo=UTC), {"street_number": "1", "district": "Centro"}
+    change = {"change_id": 1, "op": "insert", "changed_at": when, "received_at": when}
+    rows = {
+        "raw_registry": [
+            {"cnpj": str(number), "logradouro": text, "numero": "1", "bairro": "CENTRO"}
+            for number, text in enumerate(TEXTS)
+        ],
+        "raw_places": [{"cid": "a", "street_name": TEXTS[0], **address}],
+        "places_changes": [{"cid": "b", "street_name": TEXTS[1], **address, **change}],
+    }
+    return str(write_tables(tmp_path_factory.mktemp("streets"), rows))
+
+
+def test_clustering_shuffles_only_keys_that_both_feeds_may_have(spark, wordy_streets, sieving, times_shuffled):
+    records = cluster_golden_records(spark, wordy_streets).select("listings", "registrations").collect()
+    assert_same_rows(records, [(1, 1), *[(0, 1)] * (len(TEXTS) - 1)])
+    assert times_shuffled() < 0.3
+
+
+def test_leaves_take_no_part_in_the_passes(spark, sieving, monkeypatch):
+    monkeypatch.setattr(graph, "_merge_neighbours", lambda *_, **__: pytest.fail("the inner edges fit one task"))
+    edges = [(node - node % 10, node) for node in range(100)] + [(9, 10), (25, 35), (1, 2)]
+    frames = spark.range(101).toDF("node"), literal_frame(spark, edges, "a bigint, b bigint")
+    labels = dict(graph.connected_components(*frames, "node", rows_per_task=10).collect())
+    found = {label: {node for node in labels if labels[node] == label} for label in labels.values()}
+    expected = [range(20), range(20, 40), *(range(first, first + 10) for first in range(40, 100, 10)), [100]]
+    assert sorted(found.values(), key=min) == list(map(set, expected))
+    assert all(label in nodes for label, nodes in found.items())
