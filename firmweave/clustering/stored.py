@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from firmweave.changes.log import IS_LIVE
 from firmweave.clustering import entities
 from firmweave.feeds import FeedFrames
-from firmweave.operators.joins import drop_matching, keep_matching
+from firmweave.operators.joins import drop_matching
+from firmweave.operators.sieve import sieved_keep
 from firmweave.plans.silver import clean_raw
 from firmweave.sources.scratch import materialize, scratch_scope
 from firmweave.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ def extend_stored_clusters(warehouse: Warehouse, changes: FeedFrames) -> DataFra
     added = changes.map(lambda feed, rows: clean_raw(feed, rows.where(IS_LIVE)))
     with scratch_scope():
         keys, new_keys = warehouse.read(*LINK_KEYS), materialize(entities.link_keys(added).distinct())
-        unknown = drop_matching(new_keys, keep_matching(keys, new_keys, "record_id"), new_keys.columns)
+        unknown = drop_matching(new_keys, sieved_keep(keys, new_keys, "record_id"), new_keys.columns)
         warehouse.append_batch(unknown, *LINK_KEYS, batch_id=warehouse.require(*LINK_KEYS).number + 1)
         extended = entities.extend_clusters(warehouse.read(*CLUSTERS), keys, entities.record_ids(added), new_keys)
         return warehouse.publish_table(extended, *CLUSTERS)

@@ -18,7 +18,7 @@ from firmweave.changes import erasure, snapshots, stable_ids
 from firmweave.changes.incremental import IncrementalMaster
 from firmweave.changes.jobs import coverage_trend, entity_id_succession
 from firmweave.clustering import golden, hotspots
-from firmweave.clustering.jobs import cluster_golden_records, split_overmerged_clusters
+from firmweave.clustering.jobs import cluster_golden_records, incremental_entity_clusters, split_overmerged_clusters
 from firmweave.concurrency import run_each
 from firmweave.learning import agreement
 from firmweave.learning.linkage import candidate_pairs
@@ -368,3 +368,10 @@ def test_leaves_take_no_part_in_the_passes(spark, sieving, monkeypatch):
     expected = [range(20), range(20, 40), *(range(first, first + 10) for first in range(40, 100, 10)), [100]]
     assert sorted(found.values(), key=min) == list(map(set, expected))
     assert all(label in nodes for label, nodes in found.items())
+
+
+def test_extending_clusters_shuffles_only_the_changes_keys(spark, wordy_streets, sieving, times_shuffled):
+    moved = incremental_entity_clusters(spark, wordy_streets).where("cluster_id IS DISTINCT FROM old_cluster_id")
+    second = "registry:00.000.000/0000-01"
+    assert_same_rows(moved.collect(), [("places:b", "places:b", None), (second, "places:b", second)])
+    assert times_shuffled() < 0.3
