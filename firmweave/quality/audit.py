@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmweave.feeds import DELIVERY, PLACES, REGISTRY, Feed, FeedFrames
 from firmweave.functions.text import fold
 from firmweave.operators.joins import flag_matching, link, lookup
-from firmweave.operators.merge import filter_linked, prefixed, union_tagged
+from firmweave.operators.merge import blanked, filter_linked, prefixed, union_tagged
 from firmweave.operators.ranking import top_per_key
 from firmweave.plans import consolidation
 from firmweave.plans.gold import SOURCE_KEYS
@@ -19,6 +19,8 @@ from firmweave.sources.scratch import materialize
 
 TRACED_FIELDS = ("name", *consolidation.ADDRESS_FIELDS)
 COMPARED_FIELDS = ("street_name", "street_number", "district", "city", "state", "zipcode")
+_STOREFRONT_KEYS = ("cnpj", "lat_lon", *consolidation.STREET_KEYS.columns)
+_WORDED = ("name", "real_name", "district", "city", "state", "zipcode", "cep")
 
 
 def _source_keys(feeds: Sequence[Feed], feed_column: str, key_column: str) -> str:
@@ -75,13 +77,27 @@ def _supplier(origin: Feed, field: str) -> Column:
     return F.coalesce(*(F.when(F.isnotnull(name), name.partition("_")[0]) for name in candidates), F.lit("none"))
 
 
+def _presence(name: str) -> Column:
+    return F.when(F.isnotnull(name), "").alias(name)
+
+
+def _without_wording(_: Feed, cleaned: DataFrame) -> DataFrame:
+    """Keep what links a storefront to its partners. Of names and places, only being null or not picks a supplier."""
+    untraced = blanked(cleaned, (name for name in cleaned.columns if name not in (*_STOREFRONT_KEYS, *_WORDED)))
+    return untraced.select(*(_presence(name) if name in _WORDED else name for name in cleaned.columns))
+
+
 def field_provenance(feeds: FeedFrames) -> DataFrame:
     """How often each feed supplied each name and address field, by the origin of the business."""
-    listings = materialize(consolidation.link_unclaimed_places(feeds))
+    # Wording does break ties between the rows of a listing, so those are linked as they are.
+    listed = consolidation.link_unclaimed_places(feeds)
+    offers = dict.fromkeys(name for field in TRACED_FIELDS for name in consolidation.PRIORITIES[PLACES][field])
+    taken = F.col("registry_cnpj").alias(SOURCE_KEYS[REGISTRY])
+    listings, bare = materialize(listed.select(taken, *map(_presence, offers))), feeds.map(_without_wording)
     linked = {
-        DELIVERY: consolidation.link_storefronts(feeds),
+        DELIVERY: consolidation.link_storefronts(bare),
         PLACES: listings,
-        REGISTRY: consolidation.leftover_registrations(feeds, consolidation.to_entities(listings, PLACES)),
+        REGISTRY: consolidation.leftover_registrations(bare, listings),
     }
     suppliers = {
         origin.origin: rows.select(*(_supplier(origin, name).alias(name) for name in TRACED_FIELDS))

@@ -27,7 +27,7 @@ from firmweave.matching.comparable import record_profiles
 from firmweave.operators import banding, graph, joins, sieve, similarity
 from firmweave.plans import gold, jobs, models, sql, verdicts
 from firmweave.plans.silver import read_clean_feeds
-from firmweave.quality.audit import repeated_ids
+from firmweave.quality.audit import field_provenance, repeated_ids
 from firmweave.sources import csv_feed, scratch
 from firmweave.sources.literals import literal_frame
 from firmweave.sources.tables import read_all_changes, read_raw_feeds
@@ -375,3 +375,12 @@ def test_extending_clusters_shuffles_only_the_changes_keys(spark, wordy_streets,
     second = "registry:00.000.000/0000-01"
     assert_same_rows(moved.collect(), [("places:b", "places:b", None), (second, "places:b", second)])
     assert times_shuffled() < 0.3
+
+
+def test_provenance_shuffles_no_storefront_names(spark, tmp_path, times_shuffled):
+    position = {"latitude": "-20", "longitude": "-50"}
+    rows = [{"cnpj": str(number), "name": name, **position} for number, name in enumerate([*TEXTS, "", None])]
+    traced = field_provenance(read_clean_feeds(spark, str(write_tables(tmp_path, {"raw_delivery": rows}))))
+    names = traced.where("field_name = 'name'").select("supplier", "row_count")
+    assert_same_rows(names.collect(), [("delivery", len(TEXTS) + 1), ("none", 1)])
+    assert times_shuffled() < 0.2
