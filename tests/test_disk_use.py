@@ -26,6 +26,7 @@ from firmweave.matching import fuzzy
 from firmweave.matching.comparable import record_profiles
 from firmweave.operators import banding, graph, joins, sieve, similarity
 from firmweave.plans import gold, jobs, models, sql, verdicts
+from firmweave.plans.refresh import Refresh
 from firmweave.plans.silver import read_clean_feeds
 from firmweave.quality.audit import field_provenance, repeated_ids
 from firmweave.sources import csv_feed, scratch
@@ -337,6 +338,20 @@ def test_a_compressed_export_is_smaller_and_reads_back_alike(spark, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.glob("feed/part-*")) < 10 * len(rows)
 
 
+def test_a_refresh_resumes_from_compressed_files(spark, wordy_registry, tmp_path, sieving, times_shuffled):
+    paths = {}
+    for feed, rows in read_raw_feeds(spark, wordy_registry).items():
+        paths[feed.name] = f"{tmp_path}/{feed.name}"
+        csv_feed.write_csv(rows, paths[feed.name], compression="gzip")
+    stopped, resumed = (Refresh(Warehouse(spark, f"{tmp_path}/warehouse"), run_id="nightly") for _ in range(2))
+    stopped.load(paths)
+    stopped.clean_feeds()
+    finished = {model: stopped.warehouse.require(*model) for model in (*models.RAW.values(), *models.CLEANED.values())}
+    resumed.run(paths)
+    assert finished == {model: resumed.warehouse.require(*model) for model in finished}
+    assert resumed.read(*models.MASTER).count() == len(TEXTS) and times_shuffled() < 0.2
+
+
 @pytest.fixture(scope="module")
 def wordy_streets(tmp_path_factory) -> str:
     """Registrations in streets with long names. A listing stands at the first, and a later one at the second."""
