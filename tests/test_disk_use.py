@@ -352,6 +352,11 @@ def test_a_refresh_resumes_from_compressed_files(spark, wordy_registry, tmp_path
     assert resumed.read(*models.MASTER).count() == len(TEXTS) and times_shuffled() < 0.2
 
 
+def test_building_layers_shuffles_only_registrations_that_may_match(spark, wordy_registry, sieving, times_shuffled):
+    counts = {row.model: row.row_count for row in jobs.build_layers(spark, wordy_registry).collect()}
+    assert counts["companies"] == len(TEXTS) and times_shuffled() < 0.2
+
+
 @pytest.fixture(scope="module")
 def wordy_streets(tmp_path_factory) -> str:
     """Registrations in streets with long names. A listing stands at the first, and a later one at the second."""
