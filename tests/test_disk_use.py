@@ -357,6 +357,11 @@ def test_building_layers_shuffles_only_registrations_that_may_match(spark, wordy
     assert counts["companies"] == len(TEXTS) and times_shuffled() < 0.2
 
 
+def test_publishing_a_catalog_shuffles_no_unmatched_registrations(spark, wordy_registry, sieving, times_shuffled):
+    filled = {row[1:4:2]: row.filled for row in jobs.publish_sql_catalog(spark, wordy_registry).collect()}
+    assert filled["companies", "rfb_social_name"] == len(TEXTS) and times_shuffled() < 0.2
+
+
 @pytest.fixture(scope="module")
 def wordy_streets(tmp_path_factory) -> str:
     """Registrations in streets with long names. A listing stands at the first, and a later one at the second."""
