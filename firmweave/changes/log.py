@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.feeds import Feed
-from firmweave.operators.joins import drop_matching
 from firmweave.operators.merge import filter_linked, union_all, union_tagged
 from firmweave.operators.ranking import best_per_key
-from firmweave.operators.sieve import sieved_keep
+from firmweave.operators.sieve import sieved_drop, sieved_keep
 from firmweave.plans.suppression import admit
 from firmweave.sources.keyed_table import KEY, KeyedTable
 from firmweave.sources.scratch import materialize
@@ -51,7 +50,7 @@ def latest_changes(feed: Feed, changes: DataFrame, per: Sequence[str] = ()) -> D
 
 def apply_changes(feed: Feed, raw: DataFrame, changes: DataFrame) -> DataFrame:
     """The raw feed after all these changes."""
-    untouched = drop_matching(with_key(feed, raw), with_key(feed, changes), KEY)
+    untouched = sieved_drop(with_key(feed, raw), with_key(feed, changes), KEY)
     return union_all([untouched, latest_changes(feed, changes).where(IS_LIVE)]).selectExpr(*feed.columns)
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from firmweave.concurrency import run_together
 from firmweave.feeds import FeedFrames
 from firmweave.plans import gold, models
+from firmweave.plans.bronze import ORIGIN
 from firmweave.plans.consolidation import consolidate
 from firmweave.plans.silver import clean_raw
 from firmweave.plans.suppression import admit
 from firmweave.sources.literals import literal_frame
-from firmweave.sources.scratch import materialize, scratch_scope
+from firmweave.sources.scratch import scratch_scope
 from firmweave.sources.warehouse import Warehouse
 
 AUDIT_LOG = ("audit", "loads")
@@ -38,14 +39,17 @@ def audit_and_publish(
     before = counts(warehouse.read(*models.COVERAGE))
     with scratch_scope():
         cleaned = raw.map(lambda feed, rows: clean_raw(feed, admit(warehouse, feed, rows)))
-        tables = gold.all_tables(materialize(consolidate(cleaned)))
-        staged = run_together(warehouse.spark, lambda model: warehouse.stage(tables[model], *model), models.GOLD)
+        master = warehouse.stage(gold.master_table(consolidate(cleaned)), *models.MASTER)
+    # The master has every column of the businesses, so they needn't be stored for the other four tables.
+    tables = gold.all_tables(warehouse.read_version(master).drop("id").withColumnRenamed("source", ORIGIN))
+    others = [model for model in models.GOLD if model != models.MASTER]
+    staged = run_together(warehouse.spark, lambda model: warehouse.stage(tables[model], *model), others)
 
-    offered = counts(warehouse.read_version(staged[models.GOLD.index(models.COVERAGE)]))
+    offered = counts(warehouse.read_version(staged[others.index(models.COVERAGE)]))
     least_share = 1 - Fraction(str(allowed_drop_percent)) / 100
     passed = {measure: offered[measure] >= least_share * live for measure, live in before.items()}
     published = all(passed.values())
-    for version in staged:
+    for version in (master, *staged):
         (warehouse.commit if published else warehouse.discard)(version)
 
     after = counts(warehouse.read(*models.COVERAGE))

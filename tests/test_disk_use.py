@@ -17,6 +17,7 @@ from firmweave.analytics.jobs import enrich_through_crosswalks
 from firmweave.changes import erasure, snapshots, stable_ids
 from firmweave.changes.incremental import IncrementalMaster
 from firmweave.changes.jobs import coverage_trend, entity_id_succession
+from firmweave.changes.log import apply_changes
 from firmweave.clustering import golden, hotspots
 from firmweave.clustering.jobs import cluster_golden_records, incremental_entity_clusters, split_overmerged_clusters
 from firmweave.concurrency import run_each
@@ -25,7 +26,7 @@ from firmweave.learning.linkage import candidate_pairs
 from firmweave.matching import fuzzy
 from firmweave.matching.comparable import record_profiles
 from firmweave.operators import banding, graph, joins, sieve, similarity
-from firmweave.plans import gold, jobs, models, sql, verdicts
+from firmweave.plans import gate, gold, jobs, models, sql, verdicts
 from firmweave.plans.refresh import Refresh
 from firmweave.plans.silver import read_clean_feeds
 from firmweave.quality.audit import field_provenance, repeated_ids
@@ -307,6 +308,16 @@ def test_sieved_verdicts_match_their_sql(spark, tables, sieving):
     assert_matches_sql(jobs.apply_clerk_verdicts(spark, tables.path), tables, sql.OVERRULED_MASTER)
 
 
+def test_auditing_a_changed_load_shuffles_no_untouched_rows(spark, wordy_registry, tmp_path, sieving, times_shuffled):
+    warehouse, changes = Warehouse(spark, str(tmp_path)), read_all_changes(spark, wordy_registry)
+    nothing = literal_frame(spark, [], "sk_ifood string, sk_google string, sk_rfb string")
+    warehouse.publish_table(gold.coverage_report(nothing), *models.COVERAGE)
+    changed = read_raw_feeds(spark, wordy_registry).map(lambda feed, raw: apply_changes(feed, raw, changes.get(feed)))
+    assert gate.audit_and_publish(warehouse, "changed", changed).first().published
+    assert [warehouse.read(*model).count() for model in models.GOLD] == [len(TEXTS) - 1, 1, 1, len(TEXTS) - 1, 1]
+    assert times_shuffled() < 0.2
+
+
 def test_minhash_sends_a_name_once_and_not_for_each_band(spark, times_shuffled):
     names = literal_frame(spark, [(0, text[:200]) for text in TEXTS], "block int, name string")
     found = similarity.similar_names(names, names, ["block"], 0.7, similarity.MinHash()).collect()
