@@ -204,7 +204,8 @@ def link_by_tax_id(delivery: DataFrame, registry: DataFrame) -> DataFrame:
 def link_by_coordinates(storefronts: DataFrame, places: DataFrame) -> DataFrame:
     """Add every listing at the storefront's coordinates, as `near_`."""
     on = {"delivery_lat_lon": "near_lat_lon"}
-    return link(storefronts, partners_of(storefronts, in_role(places, PLACES, "near"), on), on)
+    listings = partners_of(storefronts, in_role(places, PLACES, "near"), on)
+    return bypassing(storefronts, listings, on, lambda rows: link(rows, listings, on))
 
 
 def link_by_address(storefronts: DataFrame, places: DataFrame, keys: AddressKeys = STREET_KEYS) -> DataFrame:
@@ -446,9 +447,11 @@ def consolidate(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS, up_to: Feed
     # Steps 1 and 3 share one shuffle of the registry: what a full join to all taken tax ids leaves alone is left over.
     taken = distinct_keys("delivery_cnpj", from_places.selectExpr("rfb_document_number AS delivery_cnpj"))
     is_left_over = "registry_found AND delivery_cnpj IS NULL"
+    # A storefront's name goes no further once it has lost to its listing's.
+    named = located.withColumn("delivery_name", F.when(F.isnull("near_name"), F.col("delivery_name")))
 
     def register(registrations: DataFrame) -> DataFrame:
-        linked = link(union_all([located, taken]), registrations, {"delivery_cnpj": "tax_id"}, "full")
+        linked = link(union_all([named, taken]), registrations, {"delivery_cnpj": "tax_id"}, "full")
         return supersede(located, without_outranked(linked.where(f"delivery_found OR ({is_left_over})"), keys))
 
     in_use = _taken_tax_ids(feeds.delivery, from_places)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import time
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from datetime import UTC, date, datetime
 from itertools import product
 from pathlib import Path
@@ -43,21 +43,21 @@ TEXTS = [random.Random(number).randbytes(1_000).hex().upper() for number in rang
 TEXT_BYTES = sum(map(len, TEXTS))
 
 
+def shuffle_files(spark) -> dict[Path, int]:
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    found = {}
+    for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            found[file] = file.stat().st_size
+    return found
+
+
 @pytest.fixture
 def shuffle_bytes(spark, configure):
     """The size of the shuffle files that the test has made and that are still there."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
-
-    def sizes() -> dict[Path, int]:
-        found = {}
-        for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
-            with suppress(FileNotFoundError):
-                found[file] = file.stat().st_size
-        return found
-
-    earlier = sizes()
-    return lambda: sum(size for file, size in sizes().items() if file not in earlier)
+    earlier = shuffle_files(spark)
+    return lambda: sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
 
 
 @pytest.fixture
@@ -420,3 +420,41 @@ def test_provenance_shuffles_no_storefront_names(spark, tmp_path, times_shuffled
     names = traced.where("field_name = 'name'").select("supplier", "row_count")
     assert_same_rows(names.collect(), [("delivery", len(TEXTS) + 1), ("none", 1)])
     assert times_shuffled() < 0.2
+
+
+@pytest.fixture
+def times_ever_shuffled(spark, monkeypatch):
+    """`times_shuffled` for long jobs. Files are noted as each write ends, before garbage collection removes them."""
+    earlier, seen = shuffle_files(spark), {}
+
+    @contextmanager
+    def noting(_):
+        yield
+        seen.update(shuffle_files(spark))
+
+    monkeypatch.setattr(scratch, "freeing_shuffles", noting)
+    monkeypatch.setattr(scratch, "_SHUFFLE_CLEANUP", "firmweave.tests.without_effect")
+    return lambda: sum(size for file, size in seen.items() if file not in earlier) / TEXT_BYTES
+
+
+def test_a_resumed_refresh_sends_a_name_only_to_its_listing(spark, tmp_path, sieving, times_ever_shuffled):
+    sites = [{"latitude": f"-20.{number}1", "longitude": "-50"} for number in range(len(TEXTS))]
+    listed = range(0, len(TEXTS), 2)
+    rows = {
+        "raw_delivery": [
+            {"slug": str(number), "name": text, "cnpj": str(number) if number in listed else None, **sites[number]}
+            for number, text in enumerate(TEXTS)
+        ],
+        "raw_places": [{"cid": str(number), "name": "BAR" if number else None, **sites[number]} for number in listed],
+    }
+    paths = {}
+    for feed, raw in read_raw_feeds(spark, str(write_tables(tmp_path, rows))).items():
+        paths[feed.name] = f"{tmp_path}/{feed.name}"
+        csv_feed.write_csv(raw, paths[feed.name])
+    stopped, resumed = (Refresh(Warehouse(spark, f"{tmp_path}/warehouse"), run_id="nightly") for _ in range(2))
+    stopped.load(paths)
+    stopped.clean_feeds()
+    resumed.run(paths)
+    expected = [(str(number), "BAR" if number in listed[1:] else text) for number, text in enumerate(TEXTS)]
+    assert_same_rows(resumed.read(*models.MASTER).select("ifood_slug", "name").collect(), expected)
+    assert times_ever_shuffled() < 0.8
