@@ -319,14 +319,17 @@ def link_by_address_district(
     keys = keys.with_district()
     listings = keys.add_to(in_role(places, PLACES, keep=keep), "places")
     on = keys.between("places", "registry")
-    registrations = partners_of(listings, keys.add_to(in_role(registry, REGISTRY), "registry"), on)
+    addressed = keys.add_to(in_role(registry, REGISTRY), "registry")
+    registrations = partners_of(listings, addressed, on)
     if not lowest_only:
         return link(listings, registrations, on)
     lowest = best_per_key(registrations, keys.names("registry"), lowest_tax_id_first(_OWNED_BY_REGISTRY))
-    # Both sides have each address once and are already partitioned by it, so this join shuffles nothing.
-    listed = listings.select(*keys.names("places")).distinct().toDF(*keys.names("registry"))
+    if registrations is addressed:
+        # No sieve has dropped the addresses without a listing. This join does, and moves no registration again.
+        listed = listings.select(*keys.names("places")).distinct().toDF(*keys.names("registry"))
+        lowest = lowest.join(listed, listed.columns)
     taken = {"registry_found", *keys.names("registry"), *(name for name, *_ in PRIORITIES[PLACES].values())}
-    offered = lowest.join(listed, listed.columns).select(*(name for name in lowest.columns if name in taken))
+    offered = lowest.select(*(name for name in lowest.columns if name in taken))
     return sieved_lookup(listings, materialize(offered), on)
 
 
@@ -384,6 +387,15 @@ def place_entities(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS) -> DataFr
     return to_entities(link_unclaimed_places(feeds, keys), PLACES)
 
 
+def _stored_place_entities(feeds: FeedFrames, claimed: DataFrame, keys: AddressKeys) -> DataFrame:
+    """`place_entities` for several readers, given the `claimed` cids, which may repeat."""
+
+    def linked() -> DataFrame:
+        return link_lowest_tax_id(store_unclaimed(feeds.places, claimed), feeds.registry, keys)
+
+    return materialize_alone(lambda: to_entities(linked(), PLACES))
+
+
 def registry_entities(feeds: FeedFrames, from_places: DataFrame) -> DataFrame:
     return to_entities(leftover_registrations(feeds, from_places), REGISTRY)
 
@@ -438,12 +450,15 @@ def consolidate(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS, up_to: Feed
         first, second = run_each(spark, lambda: delivery_entities(feeds, keys), lambda: place_entities(feeds, keys))
         return stack_entities({DELIVERY: first, PLACES: second})
 
-    # Step 2 is both a part of the result and an input of step 3.
-    located, from_places = run_each(
+    located, at_addresses = run_each(
         spark,
         lambda: _located_storefronts(feeds, keys, FALLBACK_FIELDS),
-        lambda: materialize_alone(lambda: place_entities(feeds, keys)),
+        lambda: claimed_by_address(feeds.places, feeds.delivery, keys),
     )
+    # Step 1 has already found the listings that are claimed by coordinates.
+    claimed = filter_linked(union_all([at_addresses, located.selectExpr("near_cid AS cid")]), "cid")
+    # Step 2 is both a part of the result and an input of step 3.
+    from_places = _stored_place_entities(feeds, claimed, keys)
     # Steps 1 and 3 share one shuffle of the registry: what a full join to all taken tax ids leaves alone is left over.
     taken = distinct_keys("delivery_cnpj", from_places.selectExpr("rfb_document_number AS delivery_cnpj"))
     is_left_over = "registry_found AND delivery_cnpj IS NULL"

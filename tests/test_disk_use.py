@@ -37,7 +37,7 @@ from firmweave.sources.warehouse import Warehouse
 from firmweave.streaming.jobs import stream_coverage_report
 from tests import brute_force
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import Tables, assert_matches_sql, assert_same_rows
 
 TEXTS = [random.Random(number).randbytes(1_000).hex().upper() for number in range(400)]
 TEXT_BYTES = sum(map(len, TEXTS))
@@ -458,3 +458,17 @@ def test_a_resumed_refresh_sends_a_name_only_to_its_listing(spark, tmp_path, sie
     expected = [(str(number), "BAR" if number in listed[1:] else text) for number, text in enumerate(TEXTS)]
     assert_same_rows(resumed.read(*models.MASTER).select("ifood_slug", "name").collect(), expected)
     assert times_ever_shuffled() < 0.8
+
+
+def test_building_layers_shuffles_no_address_without_a_partner(spark, tmp_path, sieving, times_ever_shuffled):
+    address, site = {"street_number": "1", "district": "Centro"}, {"latitude": "-20", "longitude": "-50"}
+    alone = [{"cid": str(number), "street_name": text, **address} for number, text in enumerate(TEXTS)]
+    rows = {
+        "raw_places": [*alone, {"cid": "1", **site}, {"cid": None, **site}],
+        "raw_delivery": [{"slug": "bar", **site}] * 2,
+        "raw_registry": [{"cnpj": "1", "logradouro": TEXTS[0], "numero": "1", "bairro": "CENTRO"}],
+    }
+    tables, warehouse = Tables(write_tables(tmp_path, rows)), Warehouse(spark, f"{tmp_path}/warehouse")
+    jobs.build_layers(spark, tables.path, warehouse.root)
+    assert assert_matches_sql(warehouse.read(*models.MASTER), tables, sql.MASTER) == len(TEXTS) + 3
+    assert times_ever_shuffled() < 0.2
