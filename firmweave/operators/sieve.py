@@ -41,6 +41,14 @@ def partners_of(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     return screened(table, rows, {theirs: own for own, theirs in key_pairs(on).items()})
 
 
+def thinned(rows: DataFrame, other: DataFrame, on: Keys, columns: Iterable[str]) -> DataFrame:
+    """All the rows, for a job that needs `columns` only where the key is in `other`. Elsewhere they may be null."""
+    marked = _marked(rows, other, on)
+    if marked is None:
+        return rows
+    return marked.withColumns({name: F.when(F.col(_PASSES), F.col(name)) for name in columns}).drop(_PASSES)
+
+
 def bypassing(rows: DataFrame, other: DataFrame, on: Keys, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`join(rows)`, for a join that only adds nulls to rows whose key isn't in `other`. Most of those go around."""
     marked = _marked(rows, other, on)

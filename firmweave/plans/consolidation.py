@@ -41,7 +41,7 @@ from firmweave.operators.merge import (
     union_tagged,
 )
 from firmweave.operators.ranking import best_per_key, nulls_last
-from firmweave.operators.sieve import bypassing, partners_of, screened, sieved_drop, sieved_keep, sieved_lookup
+from firmweave.operators.sieve import bypassing, partners_of, screened, sieved_drop, sieved_keep, sieved_lookup, thinned
 from firmweave.plans.bronze import ORIGIN
 from firmweave.plans.silver import CLEAN_COLUMNS, surrogate_column
 from firmweave.sources.scratch import materialize, materialize_alone, supersede
@@ -229,7 +229,11 @@ def link_storefronts(
 
 
 def _located_storefronts(feeds: FeedFrames, keys: AddressKeys, fallback_fields: Mapping[str, str]) -> DataFrame:
-    return store_located(link_by_coordinates(in_role(feeds.delivery, DELIVERY), feeds.places), keys, fallback_fields)
+    # A listing's address only fills the gaps in a storefront's own.
+    address = (*_LOCALITY, "zipcode")
+    with_gaps = feeds.delivery.where(" OR ".join(f"{name} IS NULL" for name in address))
+    places = thinned(feeds.places, with_gaps, "lat_lon", address)
+    return store_located(link_by_coordinates(in_role(feeds.delivery, DELIVERY), places), keys, fallback_fields)
 
 
 def store_located(
@@ -388,12 +392,14 @@ def place_entities(feeds: FeedFrames, keys: AddressKeys = STREET_KEYS) -> DataFr
 
 
 def _stored_place_entities(feeds: FeedFrames, claimed: DataFrame, keys: AddressKeys) -> DataFrame:
-    """`place_entities` for several readers, given the `claimed` cids, which may repeat."""
+    """`place_entities` for several readers, given the `claimed` cids, which may repeat. No digest is stored."""
+    taken = {"places_found", "registry_found", *(name for names in PRIORITIES[PLACES].values() for name in names)}
 
     def linked() -> DataFrame:
-        return link_lowest_tax_id(store_unclaimed(feeds.places, claimed), feeds.registry, keys)
+        rows = link_lowest_tax_id(store_unclaimed(feeds.places, claimed), feeds.registry, keys)
+        return rows.select(*(name for name in rows.columns if name in taken))
 
-    return materialize_alone(lambda: to_entities(linked(), PLACES))
+    return to_entities(materialize_alone(linked), PLACES)
 
 
 def registry_entities(feeds: FeedFrames, from_places: DataFrame) -> DataFrame:

@@ -472,3 +472,18 @@ def test_building_layers_shuffles_no_address_without_a_partner(spark, tmp_path,
     jobs.build_layers(spark, tables.path, warehouse.root)
     assert assert_matches_sql(warehouse.read(*models.MASTER), tables, sql.MASTER) == len(TEXTS) + 3
     assert times_ever_shuffled() < 0.2
+
+
+def test_publishing_shuffles_a_listings_address_only_to_fill_gaps(spark, tmp_path, sieving, times_ever_shuffled):
+    own = {"street_name": "Rua Alfa", "district": "Centro", "city": "Beta", "state": "BZ", "zipcode": "1"}
+    other = {"street_name": "Rua Gama", "district": "Sul", "state": "NA", "zipcode": "2"}
+    sites = [{"latitude": f"-20.{number}1", "longitude": "-50"} for number in range(len(TEXTS))]
+    with_gaps = [{**own, **site, name: None} for name, site in zip(own, sites)]
+    rows = {
+        "raw_places": [{"cid": str(at), "city": text, **other, **sites[at]} for at, text in enumerate(TEXTS)],
+        "raw_delivery": [*({**own, **site} for site in sites), *with_gaps],
+    }
+    tables, warehouse = Tables(write_tables(tmp_path, rows)), Warehouse(spark, f"{tmp_path}/warehouse")
+    jobs.publish_sql_catalog(spark, tables.path, warehouse.root)
+    assert assert_matches_sql(warehouse.read(*models.MASTER), tables, sql.MASTER) == len(TEXTS) + len(own)
+    assert times_ever_shuffled() < 0.3
